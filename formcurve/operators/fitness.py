@@ -30,6 +30,9 @@ STANDARD = TimeConstants()
 SERIES = TimeConstants._fields
 SERIES_COLUMNS = ("daily_training_load", "ctl", "atl", "tsb")
 
+# Values of a series that differ by less than this share are equal but for rounding.
+SERIES_TOLERANCE = "1e-12"
+
 
 def load_seed(days: DataFrame) -> DataFrame:
     """Each athlete's first day and the provider's values from which their series start."""
@@ -81,7 +84,7 @@ def training_form(
     }
     return decaying_sums(clocked, keys, series).selectExpr(
         "* EXCEPT (seed_date, seed_ctl, seed_atl, ctl_before, atl_before)",
-        "ctl_before - atl_before AS tsb",
+        f"{_form('ctl_before', 'atl_before')} AS tsb",
     )
 
 
@@ -97,7 +100,7 @@ def fitness_fatigue(
         return f"{name} * {retained(getattr(constants, name), days_later)}"
 
     eventful = training_form(with_quiet_days(days, as_of, keys), as_of, constants, keys)
-    resting_form = f"{faded('ctl', 'days_later - 1')} - {faded('atl', 'days_later - 1')}"
+    resting_form = _form(faded("ctl", "days_later - 1"), faded("atl", "days_later - 1"))
     values = {name: F.expr(faded(name, "days_later")) for name in SERIES}
     values["tsb"] = F.expr(f"if(days_later = 0, tsb, {resting_form})")
     return spread_quiet_days(eventful).withColumns(values).drop("days_later")
@@ -109,3 +112,8 @@ def load_series(
     """Load, fitness, fatigue and form of every athlete and tracked day, from stored activities."""
     series = fitness_fatigue(daily_load(activities), as_of, constants)
     return series.select(*ATHLETE_DAY, *SERIES_COLUMNS)
+
+
+def _form(ctl: str, atl: str) -> str:
+    """Fitness minus fatigue. A steady athlete's is exactly 0, so that tests see it as constant."""
+    return f"(({ctl} - {atl}) * int(abs({ctl} - {atl}) > {SERIES_TOLERANCE} * abs({ctl})) + 0D)"

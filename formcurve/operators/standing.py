@@ -6,20 +6,17 @@ from pyspark.sql import DataFrame
 
 from formcurve.functions.expressions import literal, named, only_if, over
 from formcurve.operators.days import ATHLETE
-from formcurve.operators.fitness import SERIES, training_form
+from formcurve.operators.fitness import SERIES, SERIES_TOLERANCE, training_form
 from formcurve.schemas import BODY_READINGS
 
 HABIT_DAYS = 28
 OUTLOOK_DAYS = 28
 
-# Fitness within this share of the peak is the peak, up to rounding.
-PEAK_TOLERANCE = "1e-12"
-
 
 def athlete_status(calendar: DataFrame, as_of: date) -> DataFrame:
     """Each athlete's current values, peak fitness, last activity and latest body readings."""
     last_active = f"max({only_if('is_active_day', 'calendar_date')})"
-    at_peak = f"ctl >= highest - abs(highest) * {PEAK_TOLERANCE}"
+    at_peak = f"ctl >= highest - abs(highest) * {SERIES_TOLERANCE}"
     status = named(
         **{name: _value_on(as_of, name) for name in (*SERIES, "tsb")},
         ctl_week_ago=_value_on(as_of - timedelta(weeks=1), "ctl"),

@@ -11,6 +11,23 @@ from formcurve.operators.days import daily_load, dated_activities
 from formcurve.queries.dates import STORED_THROUGH, WINTER_BREAK
 from formcurve.sources.inputs import scan_activities
 
+PLACEMENT = ("activity_id", "athlete_id", "activity_date")
+
+
+def label_segments(
+    spark: SparkSession, folder: str, segments: Segments = WINTER_BREAK
+) -> DataFrame:
+    """Whether each activity lies before a break, after it, or in neither segment."""
+    return breaks.label_segments(_diary(spark, folder).select(*PLACEMENT), segments)
+
+
+def days_since_start(
+    spark: SparkSession, folder: str, segments: Segments = WINTER_BREAK
+) -> DataFrame:
+    """For each activity after a break, the days since the athlete resumed training."""
+    since = filter_activities(_diary(spark, folder), start=segments.post_start)
+    return breaks.days_since_start(since).select(*PLACEMENT, "days_since_start")
+
 
 def training_break_study(
     spark: SparkSession, folder: str, segments: Segments = WINTER_BREAK
@@ -23,7 +40,7 @@ def training_break_study(
 def break_confounder_check(
     spark: SparkSession, folder: str, segments: Segments = WINTER_BREAK
 ) -> DataFrame:
-    """Whether sessions with power got shorter or easier after a break, which would explain less power."""
+    """Whether sessions with power got shorter or easier after a break, rather than weaker."""
     with_power = _diary(spark, folder).where(breaks.HAS_POWER)
     return significance.segment_means(breaks.label_segments(with_power, segments), EFFORT_METRICS)
 

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from formcurve.functions.expressions import literal
-from formcurve.operators import forecasts
+from formcurve.operators import forecasts, significance
 from formcurve.operators.calendars import fill_calendar
 from formcurve.operators.days import ATHLETE_DAY, daily_load
 from formcurve.operators.fitness import fitness_fatigue
@@ -21,6 +21,12 @@ def holdout_summary(spark: SparkSession, folder: str, as_of: date = STORED_THROU
     return forecasts.describe_holdout(_active_flags(spark, folder, as_of), as_of)
 
 
+def chi_square_test(spark: SparkSession, folder: str, as_of: date = STORED_THROUGH) -> DataFrame:
+    """Per athlete, whether training depends on the weekday, as the weekday forecast assumes."""
+    days = _active_flags(spark, folder, as_of).selectExpr("*", "weekday(calendar_date) AS weekday")
+    return significance.chi_square_test(days, "weekday", "is_active_day")
+
+
 def load_baseline_forecasts(
     spark: SparkSession, folder: str, as_of: date = STORED_THROUGH
 ) -> DataFrame:

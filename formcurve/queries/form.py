@@ -29,6 +29,17 @@ def pooled_form_performance(
     return performance.form_tests(with_sport, keys=["activity_type"])
 
 
+def pearson_test(spark: SparkSession, folder: str, as_of: date = STORED_THROUGH) -> DataFrame:
+    """Per athlete, whether form goes with heart-rate drift, the measure least tied to effort."""
+    return significance.pearson_test(activity_form(spark, folder, as_of), "tsb", "decoupling")
+
+
+def partial_corr_test(spark: SparkSession, folder: str, as_of: date = STORED_THROUGH) -> DataFrame:
+    """Per athlete, whether form goes with more power at the same heart rate."""
+    form = activity_form(spark, folder, as_of)
+    return significance.partial_corr_test(form, "weighted_avg_watts", "tsb", "avg_heartrate")
+
+
 def correlation_power(spark: SparkSession, folder: str, as_of: date = STORED_THROUGH) -> DataFrame:
     """How many activities each athlete's tests of form would need, and which have too few."""
     tests = form_performance_study(spark, folder, as_of).drop("dof", "p")

@@ -15,6 +15,9 @@ from formcurve.sources.inputs import scan_activities, scan_table
 from formcurve.sources.targets import read_targets, write_targets
 from formcurve.sources.warehouse import Warehouse
 
+# The key by which delivered activities are tested before they are merged.
+DELIVERED_KEY = ("athlete_id", "activity_id")
+
 
 def parse_activity_payloads(
     spark: SparkSession, folder: str, as_of: date = DELIVERED_THROUGH
@@ -45,6 +48,27 @@ def validate_body_entries(spark: SparkSession, folder: str) -> DataFrame:
     return entries.selectExpr("entry_id", *LAYOUTS["body_log_raw"], "reason AS reject_reason")
 
 
+def upsert_activities(
+    spark: SparkSession, folder: str, as_of: date = DELIVERED_THROUGH
+) -> DataFrame:
+    """A dry run of the activity load: the table as it would be, with nothing written."""
+    fetched = parse_activity_payloads(spark, folder, as_of)
+    return upsert.upsert_activities(scan_activities(spark, folder), fetched)
+
+
+def upsert_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of the weather load."""
+    fetched = explode_weather_payloads(spark, folder)
+    return upsert.upsert_weather(scan_table(spark, folder, "weather_raw"), fetched)
+
+
+def upsert_body_log(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of the body load."""
+    entries = body.validate_body_entries(scan_table(spark, folder, "body_entries"))
+    stored = scan_table(spark, folder, "body_log_raw")
+    return upsert.upsert_body_log(stored, payloads.accepted(entries))
+
+
 def ingest_activities(
     spark: SparkSession, folder: str, as_of: date = DELIVERED_THROUGH
 ) -> DataFrame:

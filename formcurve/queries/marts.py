@@ -49,6 +49,21 @@ def body_readings_filled(
     return fill_calendar(carried.select(*days.ATHLETE_DAY, *BODY_READINGS), as_of)
 
 
+def first_last_reading(spark: SparkSession, folder: str, as_of: date = STORED_THROUGH) -> DataFrame:
+    """Each athlete's body readings at the start and at the end of every month."""
+    readings = body_readings_filled(spark, folder, as_of)
+    return rollups.first_last_reading(readings, BODY_READINGS, "month")
+
+
+def yearly_daily_summary(
+    spark: SparkSession, folder: str, as_of: date = STORED_THROUGH
+) -> DataFrame:
+    """Consistency, totals, fitness and body change over each athlete's tracked days per year."""
+    body_log = scan_table(spark, folder, "body_log_raw")
+    calendar = training_calendar(scan_activities(spark, folder), body_log, as_of)
+    return rollups.yearly_daily_summary(calendar)
+
+
 def yearly_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count, variety, climbing, longest efforts and load of each athlete's activities per year."""
     return rollups.yearly_activity_summary(scan_activities(spark, folder))

@@ -14,6 +14,7 @@ from formcurve.queries.dates import (
     SPOT_CHECK_RANGE,
     STORED_THROUGH,
 )
+from formcurve.queries.loads import DELIVERED_KEY, parse_activity_payloads
 from formcurve.queries.marts import activity_diary, daily_activity_totals
 from formcurve.sources.inputs import scan_activities, scan_mart_inputs, scan_table
 
@@ -42,6 +43,17 @@ def source_freshness(
     return quality.freshness(sources, datetime.combine(as_of + timedelta(days=1), time(), UTC))
 
 
+def check_unique(spark: SparkSession, folder: str, as_of: date = DELIVERED_THROUGH) -> DataFrame:
+    """The activities that the responses hold more than once for the same athlete."""
+    return quality.check_unique(parse_activity_payloads(spark, folder, as_of), DELIVERED_KEY)
+
+
+def check_not_null(spark: SparkSession, folder: str, as_of: date = DELIVERED_THROUGH) -> DataFrame:
+    """Where the responses hold an activity without an athlete."""
+    orphans = quality.check_not_null(parse_activity_payloads(spark, folder, as_of), DELIVERED_KEY)
+    return orphans.select("payload_id", "position", *DELIVERED_KEY)
+
+
 def daily_null_profile(spark: SparkSession, folder: str, as_of: date = STORED_THROUGH) -> DataFrame:
     """The number of missing values in every column of the daily mart."""
     return profiling.null_profile(daily_training(scan_mart_inputs(spark, folder), as_of))
@@ -59,7 +71,7 @@ def value_frequencies(spark: SparkSession, folder: str, as_of: date = STORED_THR
 
 
 def diary_selections(spark: SparkSession, folder: str) -> DataFrame:
-    """Diary rows for four spot checks: one day, all rides, a date range, and sessions with power."""
+    """Diary rows for four spot checks: a day, all rides, a date range, sessions with power."""
     start, end = SPOT_CHECK_RANGE
     selections = {
         "on_date": activity_condition(on=SPOT_CHECK_DAY),

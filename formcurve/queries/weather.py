@@ -4,13 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formcurve.operators import behavior
-from formcurve.operators.days import cycling_day_venue
+from formcurve.operators import behavior, days, significance
 from formcurve.operators.odds import fit_odds
 from formcurve.operators.profiling import describe_numeric
-from formcurve.operators.weather import with_location, with_weather
+from formcurve.operators.weather import IS_RAINY, WEATHER_COLUMNS, with_location, with_weather
 from formcurve.queries.dates import STORED_THROUGH
-from formcurve.sources.inputs import scan_table
+from formcurve.sources.inputs import scan_activities, scan_table
 
 
 def weather_behavior_study(
@@ -28,6 +27,21 @@ def rain_contingency_table(
     return behavior.rain_table(_calendar(spark, folder, as_of))
 
 
+def active_rate_by(spark: SparkSession, folder: str, as_of: date = STORED_THROUGH) -> DataFrame:
+    """Each athlete's active rate in rain and in dry weather, on weekdays and at weekends."""
+    return behavior.active_rate_by(
+        _calendar(spark, folder, as_of), rain_day=IS_RAINY, weekend="weekday(calendar_date) >= 5"
+    )
+
+
+def point_biserial_test(
+    spark: SparkSession, folder: str, as_of: date = STORED_THROUGH
+) -> DataFrame:
+    """Per athlete, the correlation of training with each of the four weather measures."""
+    calendar = _calendar(spark, folder, as_of)
+    return significance.point_biserial_test(calendar, "is_active_day", list(WEATHER_COLUMNS))
+
+
 def season_adjusted_temperature_effect(
     spark: SparkSession, folder: str, as_of: date = STORED_THROUGH
 ) -> DataFrame:
@@ -46,10 +60,15 @@ def training_odds_weather_fit(
     spark: SparkSession, folder: str, as_of: date = STORED_THROUGH
 ) -> DataFrame:
     """Over all athletes, how temperature, rain and wind together change the odds of training."""
-    days = _calendar(spark, folder, as_of).selectExpr(
+    calendar = _calendar(spark, folder, as_of).selectExpr(
         "*", "location_temp_max_c AS temp_max_c", "precipitation_mm > 0 AS rain_day"
     )
-    return fit_odds(days, "is_active_day", ("temp_max_c", "rain_day", "wind_speed_max_kmh"))
+    return fit_odds(calendar, "is_active_day", ("temp_max_c", "rain_day", "wind_speed_max_kmh"))
+
+
+def cycling_day_venue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each cycling day, and whether the athlete rode outside."""
+    return days.cycling_day_venue(scan_activities(spark, folder))
 
 
 def cycling_day_weather(
@@ -64,13 +83,15 @@ def venue_choice_weather_test(
 ) -> DataFrame:
     """Per location, whether temperature and rain decide between riding outside and indoors."""
     activities, athletes, weather = _sources(spark, folder)
-    rides = with_location(cycling_day_venue(activities, as_of), athletes).dropna(subset="location_id")
-    tests = behavior.weather_tests(with_weather(rides, weather), "went_outside", ["location_id"])
+    rides = with_location(days.cycling_day_venue(activities, as_of), athletes)
+    located = with_weather(rides.where("location_id IS NOT NULL"), weather)
+    tests = behavior.weather_tests(located, "went_outside", ["location_id"])
     return tests.withColumnRenamed("outcome_days", "outdoor_days")
 
 
 def _sources(spark: SparkSession, folder: str) -> list[DataFrame]:
-    return [scan_table(spark, folder, name) for name in ("activities_raw", "athletes", "weather_raw")]
+    tables = ("activities_raw", "athletes", "weather_raw")
+    return [scan_table(spark, folder, name) for name in tables]
 
 
 def _calendar(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
