@@ -5,7 +5,7 @@ is reduced before the shuffle. A statistic that is undefined is null, never NaN
 tail probabilities come from Commons Math, which ships with Spark.
 """
 
-from formcurve.functions.expressions import all_present, only_if
+from formcurve.functions.expressions import all_present, only_if, record
 
 # Probabilities, and unexplained shares of variance, below this count as zero.
 NEGLIGIBLE = "1e-12"
@@ -18,6 +18,11 @@ def varies(value: str) -> str:
     return f"coalesce(min({value}) < max({value}), false)"
 
 
+def sample_variance(value: str) -> str:
+    """Aggregate: the sample variance, which for equal values is exactly 0."""
+    return f"(var_samp({value}) * int({varies(value)}))"
+
+
 def jointly(*values: str) -> list[str]:
     """The values as doubles, all null on a row where any of them is missing."""
     return [only_if(all_present(*values), f"cast({value} AS double)") for value in values]
@@ -35,6 +40,17 @@ def correlation(x: str, y: str) -> str:
     return only_if(f"{varies(x)} AND {varies(y)}", r)
 
 
+def fitted_line(x: str, y: str) -> str:
+    """Aggregate: the least-squares line, as its ``slope`` and the point ``x``, ``y`` of the means.
+
+    It is null with fewer than three points or a constant ``x``.
+    """
+    x, y = jointly(x, y)
+    slope = f"try_divide(covar_pop({x}, {y}), var_pop({x}))"
+    line = record({"x": f"avg({x})", "y": f"avg({y})", "slope": slope})
+    return only_if(f"count({x}) >= 3 AND {varies(x)}", line)
+
+
 def unexplained(r: str) -> str:
     """The share of variance that a correlation leaves; null if the relation is exactly linear."""
     return only_if(f"1 - {r} * {r} >= {NEGLIGIBLE}", f"1 - {r} * {r}")

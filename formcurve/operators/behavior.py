@@ -53,7 +53,7 @@ def weather_tests(days: DataFrame, outcome: str, keys: Sequence[str] = ATHLETE)
     for factor, column in TEMPERATURES.items():
         summary[f"n_{factor}"] = f"count({column})"
         summary[f"outcomes_{factor}"] = f"count_if({outcome} AND {column} IS NOT NULL)"
-        summary[f"r_{factor}"] = only_if(f"count({column}) >= 3", stats.correlation(column, outcome))
+        summary[f"r_{factor}"] = only_if(f"count({column}) > 2", stats.correlation(column, outcome))
         results[factor] = (f"r_{factor}", only_if(f"r_{factor} IS NOT NULL", f"n_{factor} - 2"))
     tests = [
         {
@@ -75,9 +75,10 @@ def weather_tests(days: DataFrame, outcome: str, keys: Sequence[str] = ATHLETE)
 
 
 def active_rate_by(days: DataFrame, keys: Sequence[str] = ATHLETE, **conditions: str) -> DataFrame:
-    """The days and their active share per value of each named condition; unknown counts as false."""
-    flags = named(**{name: f"coalesce({condition}, false)" for name, condition in conditions.items()})
-    return days.groupBy(*keys, *flags).agg(*named(days="count(*)", active_rate=share("is_active_day")))
+    """The days and their active share per value of each named condition; unknown is false."""
+    flags = {name: f"coalesce({condition}, false)" for name, condition in conditions.items()}
+    summary = named(days="count(*)", active_rate=share("is_active_day"))
+    return days.groupBy(*keys, *named(**flags)).agg(*summary)
 
 
 def rain_table(days: DataFrame) -> DataFrame:

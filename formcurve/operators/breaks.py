@@ -38,7 +38,8 @@ def label_segments(diary: DataFrame, segments: Segments) -> DataFrame:
 
 def days_since_start(diary: DataFrame) -> DataFrame:
     """Add ``days_since_start``, counted from the athlete's first activity among these rows."""
-    return with_group_values(diary, ATHLETE, "activity_id", first_date="min(activity_date)").selectExpr(
+    started = with_group_values(diary, ATHLETE, "activity_id", first_date="min(activity_date)")
+    return started.selectExpr(
         "* EXCEPT (first_date)", "datediff(activity_date, first_date) AS days_since_start"
     )
 
@@ -62,8 +63,10 @@ def longest_break_tests(diary: DataFrame, breaks: DataFrame) -> DataFrame:
 
     Effort is compared only on the sessions with power, since it is to explain their results.
     """
-    longest = breaks.groupBy("athlete_id").agg(
-        *named(**{end: f"max_by({end}, struct(gap_days, gap_start))" for end in ("gap_start", "gap_end")})
+    longest = (
+        breaks.groupBy("athlete_id")
+        .agg(*named(gap="max(struct(gap_days, gap_start, gap_end))"))
+        .select("athlete_id", "gap.gap_start", "gap.gap_end")
     )
     measures = diary.select(
         "activity_id", "athlete_id", "activity_date", *PERFORMANCE_METRICS, *EFFORT_METRICS
@@ -82,11 +85,14 @@ def longest_break_tests(diary: DataFrame, breaks: DataFrame) -> DataFrame:
 def coverage_by_month(diary: DataFrame, metrics: Sequence[str] = PERFORMANCE_METRICS) -> DataFrame:
     """How often each metric is present per athlete and month, and over their whole history."""
     history = over(["athlete_id", "metric"])
+    monthly = named(
+        month_count="count(*)", earliest="min(activity_date)", latest="max(activity_date)"
+    )
     return (
         by_metric(diary, metrics)
         .where("value IS NOT NULL")
         .groupBy("athlete_id", "metric", *named(month="trunc(activity_date, 'month')"))
-        .agg(*named(month_count="count(*)", earliest="min(activity_date)", latest="max(activity_date)"))
+        .agg(*monthly)
         .selectExpr(
             "* EXCEPT (earliest, latest)",
             f"sum(month_count) {history} AS total_count",

@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from formcurve.functions.expressions import THROUGH_THIS_ROW, named, over
 from formcurve.operators.calendars import spread_quiet_days, with_quiet_days
@@ -25,9 +26,20 @@ MIN_COMPARED_DAYS = 3
 # Errors this close to the lowest are as good, and the shortest such time constant wins.
 ERROR_TOLERANCE = 1e-9
 
+FIT_LAYOUT = pa.schema(
+    {
+        "athlete_id": pa.string(),
+        "series": pa.string(),
+        "n": pa.int64(),
+        "best_days": pa.int32(),
+        "best_rmse": pa.float64(),
+        "default_rmse": pa.float64(),
+    }
+)
+
 
 def reconcile_load(days: DataFrame, as_of: date) -> DataFrame:
-    """Per athlete, how far the series lie from the provider's on single- and multi-activity days."""
+    """How far each athlete's series lie from the provider's, by single- and multi-activity day."""
     summary = {"day_count": "count(*)"}
     for name in SERIES:
         difference = f"abs({name} - provider_{name})"
@@ -46,7 +58,8 @@ def stepwise_fitness(
     The variant is the same decaying sum on a faster clock, which ticks once for each activity and
     once for each rest day.
     """
-    days = daily_load(activities).join(_daily_gains(activities, as_of, constants), list(ATHLETE_DAY))
+    gains = _daily_gains(activities, as_of, constants)
+    days = daily_load(activities).join(gains, list(ATHLETE_DAY))
     days = with_seeds(training_form(with_quiet_days(days, as_of), as_of, constants))
     history = over(ATHLETE, "calendar_date", THROUGH_THIS_ROW)
     extra_steps = "if(calendar_date > seed_date, activity_count - 1, 0)"
@@ -77,17 +90,7 @@ def best_time_constants(
     together as a vector. In SQL every day would have to be repeated once per candidate. The
     function uses nothing from this package, so executors do not need it installed.
     """
-    default_days, min_days, tolerance = defaults._asdict(), MIN_COMPARED_DAYS, ERROR_TOLERANCE
-    layout = pa.schema(
-        {
-            "athlete_id": pa.string(),
-            "series": pa.string(),
-            "n": pa.int64(),
-            "best_days": pa.int32(),
-            "best_rmse": pa.float64(),
-            "default_rmse": pa.float64(),
-        }
-    )
+    default_days = defaults._asdict()
 
     def fit(history: pa.Table) -> pa.Table:
         history = history.sort_by("day")
@@ -96,7 +99,7 @@ def best_time_constants(
         for name, default in default_days.items():
             seed, observed = np.split(history[name].to_numpy(), [1])
             compared = ~np.isnan(observed)
-            if np.isnan(seed[0]) or compared.sum() < min_days:
+            if np.isnan(seed[0]) or compared.sum() < MIN_COMPARED_DAYS:
                 continue
             constants = np.array([*candidates, default], dtype=float)
             values, previous = np.outer(loads, 1 / constants), seed
@@ -104,10 +107,10 @@ def best_time_constants(
                 today += kept * previous
                 previous = today
             errors = np.sqrt(np.mean((values[compared] - observed[compared, None]) ** 2, axis=0))
-            best = np.argmax(errors[:-1] <= errors[:-1].min() + tolerance)
+            best = np.argmax(errors[:-1] <= errors[:-1].min() + ERROR_TOLERANCE)
             result = (history["athlete_id"][0], name, compared.sum(), candidates[best])
-            fits.append(dict(zip(layout.names, (*result, errors[best], errors[-1]))))
-        return pa.Table.from_pylist(fits, layout)
+            fits.append(dict(zip(FIT_LAYOUT.names, (*result, errors[best], errors[-1]))))
+        return pa.Table.from_pylist(fits, FIT_LAYOUT)
 
     histories = days.selectExpr(
         "athlete_id",
@@ -115,9 +118,7 @@ def best_time_constants(
         "daily_training_load AS load",
         *(f"provider_{name} AS {name}" for name in SERIES),
     )
-    return histories.groupBy("athlete_id").applyInArrow(
-        fit, "athlete_id string, series string, n bigint, best_days int, best_rmse double, default_rmse double"
-    )
+    return histories.groupBy("athlete_id").applyInArrow(fit, from_arrow_schema(FIT_LAYOUT))
 
 
 def _daily_gains(activities: DataFrame, as_of: date, constants: TimeConstants) -> DataFrame:
@@ -137,7 +138,8 @@ def _daily_gains(activities: DataFrame, as_of: date, constants: TimeConstants) -
             },
         ),
     )
-    minutes = _combined(steps, (*ATHLETE_DAY, "minute"), "struct(start_date_local, activity_id)", constants)
+    order = "struct(start_date_local, activity_id)"
+    minutes = _combined(steps, (*ATHLETE_DAY, "minute"), order, constants)
     return _combined(minutes, ATHLETE_DAY, "minute", constants).drop("steps")
 
 

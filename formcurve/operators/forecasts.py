@@ -47,7 +47,8 @@ def holdout_start(as_of: date, days: int = HOLDOUT_DAYS) -> date:
 
 def holdout_split(calendar: DataFrame, as_of: date, days: int = HOLDOUT_DAYS) -> DataFrame:
     """Add ``in_holdout``. Every calendar ends on ``as_of``, so the cut is the same for all."""
-    return calendar.selectExpr("*", f"calendar_date >= {literal(holdout_start(as_of, days))} AS in_holdout")
+    start = literal(holdout_start(as_of, days))
+    return calendar.selectExpr("*", f"calendar_date >= {start} AS in_holdout")
 
 
 def describe_holdout(calendar: DataFrame, as_of: date, days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -79,8 +80,12 @@ def load_baselines(series: DataFrame) -> DataFrame:
 
 def activity_baselines(calendar: DataFrame) -> DataFrame:
     """Add four forecasts of an active day: never, as yesterday, by last week and by weekday."""
-    rates = named(trailing7_active_rate=trailing_mean(ACTIVE), dow_active_rate=weekday_active_rate())
-    return calendar.select("*", *rates, *named(active_yesterday=previous_day("is_active_day"))).selectExpr(
+    history = named(
+        active_yesterday=previous_day("is_active_day"),
+        trailing7_active_rate=trailing_mean(ACTIVE),
+        dow_active_rate=weekday_active_rate(),
+    )
+    return calendar.select("*", *history).selectExpr(
         "* EXCEPT (active_yesterday)",
         "false AS clf_majority",
         "coalesce(active_yesterday, false) AS clf_persistence",
@@ -127,9 +132,10 @@ def activity_backtest(forecasts: DataFrame) -> DataFrame:
 
 def compare_over_folds(forecasts: DataFrame, as_of: date, days: int = HOLDOUT_DAYS) -> DataFrame:
     """Per period counted back from ``as_of``, each load baseline's mean error and its wins."""
+    fold = named(fold=f"int(datediff({literal(as_of)}, calendar_date) div {days})")
     errors = (
         complete_cases(forecasts, LOAD_BASELINES)
-        .groupBy(*ATHLETE, *named(fold=f"int(datediff({literal(as_of)}, calendar_date) div {days})"))
+        .groupBy(*ATHLETE, *fold)
         .agg(*named(**{name: f"avg(abs(daily_training_load - {name}))" for name in LOAD_BASELINES}))
         .selectExpr("*", f"least({', '.join(LOAD_BASELINES)}) AS lowest")
     )
@@ -142,4 +148,5 @@ def compare_over_folds(forecasts: DataFrame, as_of: date, days: int = HOLDOUT_DA
 
 
 def _by_baseline(rows: DataFrame, baselines: tuple[str, ...], value: str) -> DataFrame:
-    return rows.selectExpr("*", as_rows(*({"baseline": literal(name), value: name} for name in baselines)))
+    pairs = [{"baseline": literal(name), value: name} for name in baselines]
+    return rows.selectExpr("*", as_rows(*pairs))

@@ -1,84 +1,77 @@
-"""Features of an athlete's habits, as known on the morning of each day, for the learned forecasts."""
+"""Features of an athlete's habits as known on the morning of each day, for learned forecasts."""
 
 from pyspark.sql import DataFrame
 
-from formcurve.functions.expressions import BEFORE_THIS_ROW, named, only_if, over
+from formcurve.functions.expressions import BEFORE_THIS_ROW, literal, named, only_if, over
 from formcurve.operators.days import ATHLETE
-from formcurve.operators.forecasts import ACTIVE, previous_day, trailing_mean
+from formcurve.operators.forecasts import ACTIVE, TRAILING_DAYS
 
-# Before anything is known of an athlete: their assumed active share and load per active day, and
-# for how many observed days such an assumption counts.
+# What is assumed before anything is known of an athlete: their active share, their load per
+# calendar day, and for how many observed days such an assumption counts.
 PRIOR_RATE = 0.25
-PRIOR_LOAD = 50
+PRIOR_LOAD = 12.5
 PRIOR_DAYS = 4
 
+RECENT_DAYS = 28
+
 # Rest is described by flags for having lasted at least this many days.
-REST_LENGTHS = (2, 4, 7, 14, 28)
+REST_LENGTHS = (1, 2, 4, 7, 14, 28)
 
-ACTIVITY_FEATURES = (
-    "usual_logit",
-    "weekday_logit",
-    "recent_logit",
-    "active_yesterday",
-    *(f"rested_{days}" for days in REST_LENGTHS),
-)
-LOAD_FEATURES = (
-    "usual_load",
-    "weekday_load",
-    "recent_load",
-    "current_load",
-    *(f"weekday_load_rested_{days}" for days in REST_LENGTHS),
-)
+HABITS = ("usual", "weekday", "recent")
+ACTIVITY_FEATURES = {
+    **{f"{habit}_logit": f"ln({habit}_rate / (1 - {habit}_rate))" for habit in HABITS},
+    **{f"rested_{days}": f"int(rest_days >= {days})" for days in REST_LENGTHS},
+}
+LOAD_FEATURES = {
+    **{f"{habit}_load": f"{habit}_load" for habit in HABITS},
+    "current_load": "weekday_load * sqrt(recent_rate / usual_rate)",
+    **{f"rested_{days}": f"weekday_load * int(rest_days >= {days})" for days in REST_LENGTHS},
+}
 
 
-def habit_features(calendar: DataFrame) -> DataFrame:
-    """Add the features and both trailing-week baselines to a gap-free calendar of loads.
+def with_habits(calendar: DataFrame) -> DataFrame:
+    """Add to a gap-free calendar of loads what the features and the trailing baselines need.
 
-    Every window ends yesterday. Rates are shrunk towards a broader one, the weekday's towards the
-    athlete's and that towards the prior, so that short histories give moderate, non-null values.
+    Each habit is a ``<habit>_rate`` of active days and a mean ``<habit>_load``, and ends
+    yesterday. It is shrunk towards a broader one, the weekday's towards the athlete's and that
+    towards the prior, so that short histories give moderate values and never nulls.
     """
+    habits = {}
+    for measure, prior in (("rate", PRIOR_RATE), ("load", PRIOR_LOAD)):
+        total, usual = f"{measure}_sum", f"usual_{measure}"
+        habits[usual] = _shrunk(total, "days", literal(prior))
+        habits[f"weekday_{measure}"] = _shrunk(f"weekday_{total}", "weekday_days", usual)
+        habits[f"recent_{measure}"] = _shrunk(
+            f"{total} - coalesce({total}_before_recent, 0)", f"least(days, {RECENT_DAYS})", usual
+        )
+        habits[f"baseline_{measure}"] = (
+            f"coalesce(({total} - {total}_before_trailing) / {TRAILING_DAYS}, 0D)"
+        )
+    return _with_running_sums(calendar).select("*", *named(**habits))
+
+
+def _with_running_sums(calendar: DataFrame) -> DataFrame:
+    """Sums over all earlier days. A trailing sum is the difference of two, not a sliding frame."""
+    summands = {"days": "1", "rate_sum": ACTIVE, "load_sum": "daily_training_load"}
     earlier = over(ATHLETE, "calendar_date", BEFORE_THIS_ROW)
-    frames = {
-        "all": earlier,
-        "recent": over(ATHLETE, "calendar_date", "ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING"),
-        "weekday": over([*ATHLETE, "weekday(calendar_date)"], "calendar_date", BEFORE_THIS_ROW),
-    }
-    sums = {
-        f"{name}_{span}": f"coalesce(sum({value}) {frame}, 0)"
-        for span, frame in frames.items()
-        for name, value in (("days", "1"), ("active", ACTIVE), ("load", "daily_training_load"))
-    }
+    same_weekday = over([*ATHLETE, "weekday"], "calendar_date", BEFORE_THIS_ROW)
     last_active = f"max({only_if('is_active_day', 'calendar_date')}) {earlier}"
-    history = calendar.select(
-        "*",
-        *named(
-            **sums,
-            rest_days=f"coalesce(datediff(calendar_date, {last_active}) - 1, 0)",
-            active_yesterday=f"coalesce({previous_day(ACTIVE)}, 0)",
-            baseline_rate=f"coalesce({trailing_mean(ACTIVE)}, 0D)",
-            baseline_load=f"coalesce({trailing_mean('daily_training_load')}, 0D)",
-        ),
-    )
-    rates = history.select(
-        "*",
-        *named(
-            usual_rate=_shrunk("active_all", "days_all", f"{PRIOR_RATE}D"),
-            weekday_rate=_shrunk("active_weekday", "days_weekday", "usual_rate"),
-            recent_rate=_shrunk("active_recent", "days_recent", "usual_rate"),
-            usual_load=_shrunk("load_all", "days_all", f"{PRIOR_RATE * PRIOR_LOAD}D"),
-            weekday_load=_shrunk("load_weekday", "days_weekday", "usual_load"),
-            recent_load=_shrunk("load_recent", "days_recent", "usual_load"),
-            **{f"rested_{days}": f"int(rest_days >= {days})" for days in REST_LENGTHS},
-        ),
-    )
-    return rates.select(
-        "*",
-        *named(
-            **{f"{span}_logit": f"ln({span}_rate / (1 - {span}_rate))" for span in ("usual", "weekday", "recent")},
-            current_load="weekday_load * sqrt(recent_rate / usual_rate)",
-            **{f"weekday_load_rested_{days}": f"weekday_load * rested_{days}" for days in REST_LENGTHS},
-        ),
+    overall = named(
+        **{name: f"coalesce(sum({value}) {earlier}, 0)" for name, value in summands.items()},
+        rest_days=f"coalesce(datediff(calendar_date, {last_active}) - 1, 0)",
+        weekday="weekday(calendar_date)",
     )
+    lagged = {
+        f"{name}_before_{span}": f"lag({name}, {days}) {over(ATHLETE, 'calendar_date')}"
+        for name in ("rate_sum", "load_sum")
+        for span, days in (("recent", RECENT_DAYS), ("trailing", TRAILING_DAYS))
+    }
+    by_weekday = {
+        f"weekday_{name}": f"coalesce(sum({value}) {same_weekday}, 0)"
+        for name, value in summands.items()
+    }
+    in_date_order = calendar.select("*", *overall).select("*", *named(**lagged))
+    return in_date_order.select("*", *named(**by_weekday))
 
 
 def _shrunk(total: str, days: str, prior: str) -> str:

@@ -1,6 +1,6 @@
 """Turning the responses of the activity and weather services into typed rows.
 
-Both parsers return accepted and rejected rows together, so each response is parsed once. A
+Both parsers return accepted and rejected rows together, so a load reads each response once. A
 rejected row has a ``reason`` and keeps its text in ``raw_json``. A response that is rejected whole
 gives one row, at ``position`` -1.
 """
@@ -8,25 +8,25 @@ gives one row, at ``position`` -1.
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from formcurve.functions import text, variants
 from formcurve.functions.expressions import all_present, as_rows, literal, named, only_if, record
-from formcurve.schemas import ACTIVITY_FIELDS, WEATHER_MEASURES
+from formcurve.schemas import ACTIVITY_FIELDS, WEATHER_MEASURES, ActivityField
 
 # The earliest date for which activities are requested.
 OLDEST_ACTIVITY_DATE = date(2000, 1, 1)
 
 WHOLE_RESPONSE = -1
 
-# Per column type: the type as which its JSON member is first read, and the strict conversion.
-# Numbers may be quoted, so their text is enough; text and flags depend on the JSON kind.
-CONVERTERS = {
-    "string": ("variant", variants.scalar_text),
-    "boolean": ("variant", variants.json_flag),
-    "int": ("string", text.to_int),
-    "double": ("string", text.to_double),
-    "timestamp_ntz": ("string", text.to_wall_clock),
-    "timestamp": ("string", text.to_instant),
+# The strict conversion to each column type. Text and flags depend on the member's JSON kind and
+# get it as a variant. Numbers may be quoted, so for them, as for times, its text is enough.
+FROM_VARIANT = {"string": variants.scalar_text, "boolean": variants.json_flag}
+FROM_TEXT = {
+    "int": text.to_int,
+    "double": text.to_double,
+    "timestamp_ntz": text.to_wall_clock,
+    "timestamp": text.to_instant,
 }
 
 
@@ -49,35 +49,25 @@ def parse_activities(
     ``missing_id``, as ``bad_value`` if a member does not fit its column, or as ``out_of_range``
     if its local date lies outside ``oldest`` through ``newest``.
     """
-    responses = _responses(payloads).selectExpr("*", "try_cast(document AS array<variant>) AS items")
-    elements = _explode_items(responses, only_if("items IS NULL", "'bad_body'"))
-
-    members = ", ".join(f"{field.member} {CONVERTERS[field.type][0]}" for field in ACTIVITY_FIELDS)
-    given = {field: f"given_{field.column}" for field in ACTIVITY_FIELDS}
-    typed = elements.selectExpr(
-        "*",
-        f"inline_outer(array(try_cast(item AS struct<{members}>))) AS ({', '.join(given.values())})",
-    ).selectExpr(
-        "*",
-        as_rows({field.column: CONVERTERS[field.type][1](name) for field, name in given.items()}),
+    responses = _responses(payloads, element=("", "array<variant>"))
+    elements = _explode_items(
+        responses.selectExpr("*", "from_json(body, 'array<string>') AS element_text"),
+        arrays=("element", "element_text"),
+        body_fault=only_if("element IS NULL", "'bad_body'"),
     )
-
-    misfits = " OR ".join(
-        f"({field.column} IS NULL AND cast({name} AS string) IS NOT NULL)"
-        for field, name in given.items()
-    )
-    return typed.selectExpr(
+    in_range = f"date(typed.start_date_local) BETWEEN {literal(oldest)} AND {literal(newest)}"
+    reason = f"""CASE WHEN response_fault IS NOT NULL THEN response_fault
+                      WHEN NOT {variants.has_value("given.id")} THEN 'missing_id'
+                      WHEN {" OR ".join(map(_misfit, ACTIVITY_FIELDS))} THEN 'bad_value'
+                      WHEN NOT {in_range} THEN 'out_of_range' END"""
+    original = "if(given IS NULL, to_json(item.element), item.element_text)"
+    return _with_typed_members(elements).selectExpr(
         "payload_id",
         "position",
-        *(field.column for field in ACTIVITY_FIELDS),
-        "coalesce(rejected_body, to_json(item)) AS raw_json",
+        "typed.*",
+        f"coalesce(rejected_body, {original}) AS raw_json",
         "pulled_at",
-        f"""CASE WHEN response_fault IS NOT NULL THEN response_fault
-                 WHEN NOT {variants.has_value("given_activity_id")} THEN 'missing_id'
-                 WHEN {misfits} THEN 'bad_value'
-                 WHEN date(start_date_local) NOT BETWEEN {literal(oldest)} AND {literal(newest)}
-                      THEN 'out_of_range'
-            END AS reason""",
+        as_rows({"reason": reason}),
     )
 
 
@@ -86,66 +76,76 @@ def explode_weather_daily(payloads: DataFrame) -> DataFrame:
 
     Arrays that do not line up cannot be trusted in part, so any fault rejects the whole response:
     ``http_error``, ``bad_body``, ``missing_array``, ``short_array``, ``bad_date`` or ``bad_value``.
+    Measures beyond the last date are ignored.
     """
-    measures = list(WEATHER_MEASURES.values())
-    responses = _responses(payloads).select(
-        "*",
-        *named(
-            north="try_variant_get(document, '$.latitude')",
-            east="try_variant_get(document, '$.longitude')",
-            time="try_variant_get(document, '$.daily.time', 'array<string>')",
-            **{
-                name: f"slice(try_variant_get(document, '$.daily.{name}', 'array<variant>'),"
-                " 1, array_size(time))"
-                for name in measures
-            },
-        ),
-    )
+    measures = {member: column for column, member in WEATHER_MEASURES.items()}
+    responses = _responses(
+        payloads,
+        whole=("", "struct<>"),
+        north=(".latitude", "variant"),
+        east=(".longitude", "variant"),
+        time=(".daily.time", "array<string>"),
+        **{name: (f".daily.{name}", "array<variant>") for name in measures},
+    ).withColumns({name: F.expr(f"slice({name}, 1, array_size(time))") for name in measures})
     too_short = " OR ".join(f"array_size({name}) < array_size(time)" for name in measures)
     numbers = f"concat(array(north, east), {', '.join(measures)})"
-    days = _explode_items(
-        responses.selectExpr("*", f"arrays_zip(time, {', '.join(measures)}) AS items"),
-        f"""CASE WHEN NOT {variants.is_object("document")} THEN 'bad_body'
-                 WHEN NOT {all_present("time", *measures)} THEN 'missing_array'
-                 WHEN {too_short} THEN 'short_array'
-                 WHEN exists(time, day -> {text.to_date("day")} IS NULL) THEN 'bad_date'
-                 WHEN NOT {variants.numbers_or_nulls(numbers)} THEN 'bad_value'
-            END""",
-    )
-    day_json = record({name: f"item.{name}" for name in ("time", *measures)})
+    fault = f"""CASE WHEN whole IS NULL THEN 'bad_body'
+                     WHEN NOT {all_present("time", *measures)} THEN 'missing_array'
+                     WHEN {too_short} THEN 'short_array'
+                     WHEN exists(time, day -> {text.to_date("day")} IS NULL) THEN 'bad_date'
+                     WHEN NOT {variants.numbers_or_nulls(numbers)} THEN 'bad_value' END"""
+    coordinates = named(latitude="try_cast(north AS double)", longitude="try_cast(east AS double)")
+    day = record({"time": "item.time", **measures})
+    day_json = f"to_json({day}, map('ignoreNullFields', 'false'))"
+    days = _explode_items(responses.select("*", *coordinates), ("time", *measures), fault)
     return days.selectExpr(
         "payload_id",
         "position",
         "location_id",
         "try_cast(item.time AS date) AS weather_date",
-        "try_cast(north AS double) AS latitude",
-        "try_cast(east AS double) AS longitude",
-        *(f"try_cast(item.{name} AS double) AS {column}" for column, name in WEATHER_MEASURES.items()),
-        f"""if(response_fault IS NULL, to_json({day_json}, map('ignoreNullFields', 'false')),
-               rejected_body) AS raw_json""",
+        "latitude",
+        "longitude",
+        *(f"try_cast(item.{name} AS double) AS {column}" for name, column in measures.items()),
+        f"if(response_fault IS NULL, {day_json}, rejected_body) AS raw_json",
         "pulled_at",
         "response_fault AS reason",
     )
 
 
-def _responses(payloads: DataFrame) -> DataFrame:
-    """Each response once, however often it was delivered, with its body parsed."""
-    return variants.with_document(payloads.dropDuplicates(["payload_id"]), "body")
+def _responses(payloads: DataFrame, **members: tuple[str, str]) -> DataFrame:
+    """Each response once, however often it was delivered, with the given members of its body."""
+    return variants.with_members(payloads.dropDuplicates(["payload_id"]), "body", **members)
 
 
-def _explode_items(responses: DataFrame, body_fault: str) -> DataFrame:
-    """A row per element of ``items``, or a single row for a response with a fault."""
-    judged = responses.select(
-        "*",
-        *named(
-            response_fault=f"if(http_status <=> 200, {body_fault}, 'http_error')",
-            rejected_body=only_if("response_fault IS NOT NULL", "body"),
-        ),
-    )
+def _explode_items(responses: DataFrame, arrays: tuple[str, ...], body_fault: str) -> DataFrame:
+    """An ``item`` for each position of the parallel arrays, or one row for a faulty response."""
+    fault = f"if(http_status <=> 200, {body_fault}, 'http_error')"
+    items = only_if("response_fault IS NULL", f"arrays_zip({', '.join(arrays)})")
     return (
-        judged.selectExpr(
-            "*", f"posexplode_outer({only_if('response_fault IS NULL', 'items')}) AS (index, item)"
-        )
+        responses.selectExpr("*", as_rows({"response_fault": fault}))
+        .selectExpr("*", f"{only_if('response_fault IS NOT NULL', 'body')} AS rejected_body")
+        .selectExpr("*", f"posexplode_outer({items}) AS (index, item)")
         .where("index IS NOT NULL OR response_fault IS NOT NULL")
         .selectExpr("*", f"coalesce(index, {WHOLE_RESPONSE}) AS position")
     )
+
+
+def _with_typed_members(elements: DataFrame) -> DataFrame:
+    """Add the element's mapped members as ``given``, null if it is no object, and as ``typed``.
+
+    The lambda keeps the thirty conversions out of the stage's generated method, which would
+    otherwise grow past the size that the JVM still compiles.
+    """
+    kinds, values = [], {}
+    for column, member, kind in ACTIVITY_FIELDS:
+        kinds.append(f"{member} {'variant' if kind in FROM_VARIANT else 'string'}")
+        values[column] = (FROM_VARIANT | FROM_TEXT)[kind](f"members.{member}")
+    return elements.selectExpr(
+        "*", f"try_cast(item.element AS struct<{', '.join(kinds)}>) AS given"
+    ).selectExpr("*", f"transform(array(given), members -> {record(values)})[0] AS typed")
+
+
+def _misfit(field: ActivityField) -> str:
+    given = f"given.{field.member}"
+    present = variants.has_value(given) if field.type in FROM_VARIANT else all_present(given)
+    return f"({present} AND typed.{field.column} IS NULL)"

@@ -50,26 +50,30 @@ def activity_form(activities: DataFrame, as_of: date) -> DataFrame:
 
 
 def form_tests(form: DataFrame, keys: Sequence[str] = ATHLETE) -> DataFrame:
-    """Per group, form against efficiency, speed, and speed allowing for climbing, in one pass."""
-    summary = pairwise_correlations(*SAMPLES["speed"])
+    """Per group, form against efficiency, speed, and speed allowing for climbing, in one pass.
+
+    Groups that pool athletes also get the ``athlete_count`` behind each test.
+    """
+    counts = {"n": "count({})"}
+    if "athlete_id" not in keys:
+        counts = {"athlete_count": "count(DISTINCT {})"} | counts
+    summary = {
+        f"{name}_{sample}": count.format(only_if(all_present(*values), "athlete_id"))
+        for name, count in counts.items()
+        for sample, values in SAMPLES.items()
+    }
     summary["r_efficiency"] = stats.correlation(*SAMPLES["efficiency"])
-    for sample, values in SAMPLES.items():
-        summary[f"n_{sample}"] = f"count_if({all_present(*values)})"
-        summary[f"athletes_{sample}"] = f"count(DISTINCT {only_if(all_present(*values), 'athlete_id')})"
+    summary |= pairwise_correlations(*SAMPLES["speed"])
 
     def test(name: str, sample: str, r: str, controls: int = 0) -> dict[str, str]:
-        return {
-            "test_name": literal(name),
-            "athlete_count": f"athletes_{sample}",
-            "n": f"n_{sample}",
-            "r": r,
-            "controls": literal(controls),
-        }
+        sizes = {count: f"{count}_{sample}" for count in counts}
+        return {"test_name": literal(name), **sizes, "r": r, "controls": literal(controls)}
 
+    given_elevation = stats.partial_correlation("r_xy", "r_xz", "r_yz")
     tests = as_rows(
         test("efficiency", "efficiency", "r_efficiency"),
         test("speed", "speed", "r_xy"),
-        test("speed_given_elevation", "speed", stats.partial_correlation("r_xy", "r_xz", "r_yz"), 1),
+        test("speed_given_elevation", "speed", given_elevation, controls=1),
     )
     correlations = form.groupBy(*keys).agg(*named(**summary)).selectExpr(*keys, tests)
     return with_significance(correlations, "controls").drop("controls")
@@ -81,11 +85,11 @@ def climbing_residuals(form: DataFrame) -> DataFrame:
         "activity_id", "athlete_id", "elevation_gain_m", "avg_speed_kph", "tsb"
     )
     residuals = {"speed_residual": "avg_speed_kph", "tsb_residual": "tsb"}
-    return residualize(complete, residuals, "elevation_gain_m").select(*complete.columns, *residuals)
+    return residualize(complete, residuals, "elevation_gain_m")
 
 
 def speed_models(form: DataFrame) -> DataFrame:
-    """Per sport, the least-squares fit of speed on form and climbing.
+    """Per sport, the least-squares fit of speed (y) on form (x) and climbing (z).
 
     The normal equations are solved in terms of correlations, which keeps them well scaled. The fit
     is null with fewer than four activities, a constant variable or collinear predictors.
@@ -97,9 +101,10 @@ def speed_models(form: DataFrame) -> DataFrame:
         **{f"mean_{name}": f"avg({column})" for name, column in variables.items()},
         **{f"spread_{name}": f"stddev_pop({column})" for name, column in variables.items()},
     )
+    determinant = only_if("n >= 4", stats.unexplained("r_xz"))
     weights = {
-        f"weight_{name}": only_if("n >= 4", f"({own} - r_xz * {other}) / {stats.unexplained('r_xz')}")
-        for name, own, other in (("x", "r_xy", "r_yz"), ("z", "r_yz", "r_xy"))
+        "weight_x": f"(r_xy - r_xz * r_yz) / {determinant}",
+        "weight_z": f"(r_yz - r_xz * r_xy) / {determinant}",
     }
     slope_x, slope_z = (f"try_divide(weight_{name} * spread_y, spread_{name})" for name in "xz")
     return (

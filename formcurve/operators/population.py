@@ -20,11 +20,14 @@ def goal_attainment(calendar: DataFrame, goals: Goals) -> DataFrame:
     """Per day, week, month and goal, how many athletes fell below, within and above it."""
     counts = named(
         athlete_count="count(*)",
-        **{f"{side}_count": f"count_if(status = '{side}_target')" for side in ("below", "within", "above")},
+        below_count="count_if(status = 'below_target')",
+        within_count="count_if(status = 'within_target')",
+        above_count="count_if(status = 'above_target')",
         reached_rate="count_if(status <> 'below_target') / count(*)",
     )
-    statuses = (_goal_statuses(calendar, goals, period) for period in GOAL_PERIODS)
-    return reduce(DataFrame.unionByName, statuses).groupBy("period", "period_start", "metric").agg(*counts)
+    periods = (_goal_statuses(calendar, goals, period) for period in GOAL_PERIODS)
+    statuses = reduce(DataFrame.unionByName, periods)
+    return statuses.groupBy("period", "period_start", "metric").agg(*counts)
 
 
 def approximate_quantiles(value: str, quantiles: Mapping[str, float]) -> dict[str, str]:
@@ -58,6 +61,7 @@ def active_athletes(activities: DataFrame, as_of: date) -> DataFrame:
 
     Each activity enters one sketch, that of its day; the periods are unions of those.
     """
+    sketch = f"hll_sketch_agg(xxhash64(athlete_id), {SKETCH_BITS})"
     periods = [
         {"period": literal(period), "period_start": f"trunc(calendar_date, '{period}')"}
         for period in PERIOD_STARTS
@@ -65,7 +69,7 @@ def active_athletes(activities: DataFrame, as_of: date) -> DataFrame:
     return (
         dated_activities(activities, as_of)
         .groupBy("calendar_date")
-        .agg(*named(activities="count(*)", athletes=f"hll_sketch_agg(xxhash64(athlete_id), {SKETCH_BITS})"))
+        .agg(*named(activities="count(*)", athletes=sketch))
         .selectExpr("*", as_rows(*periods))
         .groupBy("period", "period_start")
         .agg(
@@ -80,7 +84,8 @@ def active_athletes(activities: DataFrame, as_of: date) -> DataFrame:
 def _goal_statuses(calendar: DataFrame, goals: Goals, period: str) -> DataFrame:
     totals = calendar if period == "day" else by_period(calendar, period).agg(*named(**EFFORT))
     statuses = [
-        {"metric": literal(metric), "status": f"{prefix}_status"} for metric, prefix in GOAL_COLUMNS.items()
+        {"metric": literal(metric), "status": f"{prefix}_status"}
+        for metric, prefix in GOAL_COLUMNS.items()
     ]
     return attach_targets(totals, goals, period).selectExpr(
         f"{literal(period)} AS period",

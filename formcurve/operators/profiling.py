@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from formcurve.functions.expressions import as_rows, literal, named
-from formcurve.functions.statistics import varies
+from formcurve.functions.statistics import sample_variance
 from formcurve.operators.days import ATHLETE
 from formcurve.operators.skew import with_position
 
@@ -22,7 +22,8 @@ def null_profile(rows: DataFrame) -> DataFrame:
         }
         for index, (name, kind) in enumerate(rows.dtypes)
     ]
-    return rows.agg(*named(total="count(*)", present=f"array({counts})")).selectExpr(as_rows(*columns))
+    totals = rows.agg(*named(total="count(*)", present=f"array({counts})"))
+    return totals.selectExpr(as_rows(*columns))
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -58,7 +59,7 @@ def describe_numeric(
     quartiles = f"percentile({column}, array(0.25, 0.5, 0.75))"
     statistics = {
         "mean": f"avg({column})",
-        "stddev": f"stddev_samp({column}) * int({varies(column)})",
+        "stddev": f"sqrt({sample_variance(column)})",
         "min": f"min({column})",
         **{name: f"{quartiles}[{index}]" for index, name in enumerate(("p25", "p50", "p75"))},
         "max": f"max({column})",

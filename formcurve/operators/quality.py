@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from formcurve.functions.expressions import all_present, as_rows, literal, named, one_of
 from formcurve.functions.text import at_offset
-from formcurve.functions.variants import has_value, with_document
+from formcurve.functions.variants import has_value, with_members
 from formcurve.operators.days import ATHLETE, ATHLETE_DAY, dated_activities
 from formcurve.operators.skew import salted_lookup
 from formcurve.schemas import ACTIVITY_FIELDS
@@ -33,16 +33,18 @@ def check_not_null(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def key_tests(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """How many rows :func:`check_not_null` and :func:`check_unique` find, from a single scan."""
-    failures = {
-        "not_null": f"coalesce(sum(row_count) FILTER (WHERE NOT {all_present(*key)}), 0)",
-        "unique": f"count_if({all_present(*key)} AND row_count > 1)",
-    }
-    tests = [
-        {"test_name": literal(name), "rows_checked": "total", "failures": f"`{name}`", "passed": f"`{name}` = 0"}
-        for name in failures
-    ]
-    totals = _key_counts(rows, key).agg(*named(total="coalesce(sum(row_count), 0)", **failures))
-    return totals.selectExpr(as_rows(*tests))
+    totals = _key_counts(rows, key).agg(
+        *named(
+            total="coalesce(sum(row_count), 0)",
+            incomplete=f"coalesce(sum(row_count) FILTER (WHERE NOT {all_present(*key)}), 0)",
+            repeated=f"count_if({all_present(*key)} AND row_count > 1)",
+        )
+    )
+    tests = as_rows(
+        {"test_name": "'not_null'", "rows_checked": "total", "failures": "incomplete"},
+        {"test_name": "'unique'", "rows_checked": "total", "failures": "repeated"},
+    )
+    return totals.selectExpr(tests).selectExpr("*", "failures = 0 AS passed")
 
 
 def freshness(sources: Mapping[str, DataFrame], now: datetime) -> DataFrame:
@@ -113,11 +115,8 @@ def unmapped_members(activities: DataFrame) -> DataFrame:
         last_date="max(date(start_date_local))",
     )
     return (
-        with_document(activities, "raw_json")
-        .selectExpr(
-            "start_date_local",
-            "explode(try_cast(document AS map<string, variant>)) AS (field_name, value)",
-        )
+        with_members(activities, "raw_json", members=("", "map<string, variant>"))
+        .selectExpr("start_date_local", "explode(members) AS (field_name, value)")
         .where(f"NOT {mapped}")
         .groupBy("field_name")
         .agg(*usage)

@@ -15,16 +15,16 @@ from formcurve.operators.skew import with_group_values
 # Residuals and correlations smaller than this are rounding noise.
 NOISE = "1e-9"
 
+SEGMENTS = ("pre", "post")
+
 Metrics = Iterable[str] | Mapping[str, str]
 
 
 def by_metric(rows: DataFrame, metrics: Metrics) -> DataFrame:
     """Each row once per metric, as ``metric`` and ``value``. A mapping gives their expressions."""
     values = metrics if isinstance(metrics, Mapping) else {name: name for name in metrics}
-    return rows.selectExpr(
-        "*",
-        as_rows(*({"metric": literal(name), "value": f"double({value})"} for name, value in values.items())),
-    )
+    pairs = [{"metric": literal(name), "value": f"double({values[name]})"} for name in values]
+    return rows.selectExpr("*", as_rows(*pairs))
 
 
 def with_significance(correlations: DataFrame, controls: str = "0") -> DataFrame:
@@ -60,7 +60,8 @@ def partial_corr_test(
     rows: DataFrame, y: str, x: str, control: str, keys: Sequence[str] = ATHLETE
 ) -> DataFrame:
     """Like :func:`pearson_test`, after removing from both what a line on ``control`` explains."""
-    summary = named(n=f"count_if({all_present(x, y, control)})", **pairwise_correlations(x, y, control))
+    n = f"count_if({all_present(x, y, control)})"
+    summary = named(n=n, **pairwise_correlations(x, y, control))
     r = stats.partial_correlation("r_xy", "r_xz", "r_yz")
     partial = rows.groupBy(*keys).agg(*summary).selectExpr(*keys, "n", f"{r} AS r")
     return with_significance(partial, controls="1")
@@ -100,23 +101,14 @@ def residualize(
 
     Residuals are null in a group with fewer than three points or a constant ``x``.
     """
-    lines = {}
+    lines, remainders = {}, {}
     for name, y in residuals.items():
-        paired_x, paired_y = stats.jointly(x, y)
-        line = (
-            f"struct(avg({paired_x}) AS x, avg({paired_y}) AS y,"
-            f" try_divide(covar_pop({paired_x}, {paired_y}), var_pop({paired_x})) AS slope)"
-        )
-        lines[f"{name}_line"] = only_if(f"count({paired_x}) >= 3 AND {stats.varies(paired_x)}", line)
-    remainders = {
-        name: f"({y} - {line}.y - {line}.slope * ({x} - {line}.x))"
-        for (name, y), line in zip(residuals.items(), lines)
-    }
-    return (
-        with_group_values(rows, keys, row_id, **lines)
-        .select("*", *named(**{name: f"if(abs({r}) < {NOISE}, 0D, {r})" for name, r in remainders.items()}))
-        .drop(*lines)
-    )
+        line = f"{name}_line"
+        lines[line] = stats.fitted_line(x, y)
+        left = f"({y} - {line}.y - {line}.slope * ({x} - {line}.x))"
+        remainders[name] = f"if(abs({left}) < {NOISE}, 0D, {left})"
+    fitted = with_group_values(rows, keys, row_id, **lines)
+    return fitted.select(*rows.columns, *named(**remainders))
 
 
 def contingency_table(
@@ -143,10 +135,12 @@ def chi_square_test(
     A two-by-two table gets Yates' correction. Empty cells need no rows: chi-square is the sum of
     observed² / expected, less ``n``.
     """
-    cells = complete_cases(rows, [row, column]).groupBy(*keys, row, column).agg(*named(observed="count(*)"))
-    margins = {"total": keys, "row_total": [*keys, row], "column_total": [*keys, column]}
-    cells = cells.select(
-        "*", *named(**{name: f"double(sum(observed) {over(group)})" for name, group in margins.items()})
+    counts = complete_cases(rows, [row, column]).groupBy(*keys, row, column).count()
+    cells = counts.withColumnRenamed("count", "observed").selectExpr(
+        "*",
+        f"sum(double(observed)) {over(keys)} AS total",
+        f"sum(double(observed)) {over([*keys, row])} AS row_total",
+        f"sum(double(observed)) {over([*keys, column])} AS column_total",
     )
     corrected = stats.yates_from_margins("observed", "row_total", "column_total", "total")
     summary = named(
@@ -173,7 +167,7 @@ def welch_t_test(labelled: DataFrame, metrics: Metrics, keys: Sequence[str] = AT
     These are null if a segment has fewer than two values or both are constant.
     """
     error = "(error_pre + error_post)"
-    spread = " + ".join(f"try_divide(pow(error_{side}, 2), n_{side} - 1)" for side in ("pre", "post"))
+    spread = " + ".join(f"try_divide(pow(error_{side}, 2), n_{side} - 1)" for side in SEGMENTS)
     test = {
         "t": f"try_divide(mean_pre - mean_post, sqrt({error}))",
         "dof": f"try_divide(pow({error}, 2), {spread})",
@@ -186,7 +180,7 @@ def welch_t_test(labelled: DataFrame, metrics: Metrics, keys: Sequence[str] = AT
 
 
 def correlation_power(tests: DataFrame, alpha: float = 0.05, power: float = 0.8) -> DataFrame:
-    """Add the sample size that each observed ``r`` needs by Fisher's z, and whether ``n`` is less."""
+    """Add the sample size that each ``r`` needs by Fisher's z, and whether ``n`` falls short."""
     z = sum(round(NormalDist().inv_cdf(level), 6) for level in (1 - alpha / 2, power))
     needed = f"double(greatest(ceil(pow({literal(z)} / atanh(abs(r)), 2) + 3), 4))"
     return tests.where("r IS NOT NULL").select(
@@ -200,11 +194,11 @@ def correlation_power(tests: DataFrame, alpha: float = 0.05, power: float = 0.8)
 
 def _segment_moments(labelled: DataFrame, metrics: Metrics, keys: Sequence[str]) -> DataFrame:
     """Counts, means and their change, and each mean's squared standard error."""
-    sides = {side: only_if(f"segment = '{side}'", "value") for side in ("pre", "post")}
+    sides = {side: only_if(f"segment = '{side}'", "value") for side in SEGMENTS}
     counts = {f"n_{side}": f"count({value})" for side, value in sides.items()}
     means = {f"mean_{side}": f"avg({value})" for side, value in sides.items()}
     errors = {
-        f"error_{side}": f"try_divide(var_samp({value}) * int({stats.varies(value)}), count({value}))"
+        f"error_{side}": f"try_divide({stats.sample_variance(value)}, count({value}))"
         for side, value in sides.items()
     }
     return (

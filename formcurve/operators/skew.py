@@ -72,5 +72,5 @@ def with_position(rows: DataFrame, keys: Sequence[str], section: str, order: str
     )
     within = f"row_number() {over([*keys, 'section'], order)}"
     return sectioned.join(offsets, [*keys, "section"], "left").selectExpr(
-        "* EXCEPT (section, rows_before)", f"coalesce(rows_before, 0L) + {within} AS position"
+        *rows.columns, f"coalesce(rows_before, 0L) + {within} AS position"
     )

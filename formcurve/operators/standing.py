@@ -14,26 +14,31 @@ OUTLOOK_DAYS = 28
 
 
 def athlete_status(calendar: DataFrame, as_of: date) -> DataFrame:
-    """Each athlete's current values, peak fitness, last activity and latest body readings."""
+    """Each athlete's current values, peak fitness, last activity and latest body readings.
+
+    Rest moves fitness towards zero, so an older rest day matters only if fitness is negative.
+    """
+    week_ago = as_of - timedelta(weeks=1)
+    relevant = calendar.where(f"is_active_day OR ctl < 0 OR calendar_date >= {literal(week_ago)}")
     last_active = f"max({only_if('is_active_day', 'calendar_date')})"
     at_peak = f"ctl >= highest - abs(highest) * {SERIES_TOLERANCE}"
     status = named(
         **{name: _value_on(as_of, name) for name in (*SERIES, "tsb")},
-        ctl_week_ago=_value_on(as_of - timedelta(weeks=1), "ctl"),
+        ctl_week_ago=_value_on(week_ago, "ctl"),
         peak_ctl="max(ctl)",
         peak_date=f"min({only_if(at_peak, 'calendar_date')})",
         last_active_date=last_active,
         days_since_active=f"datediff({literal(as_of)}, {last_active})",
         **{name: _value_on(as_of, name) for name in BODY_READINGS},
     )
-    with_peak = calendar.selectExpr("*", f"max(ctl) {over(ATHLETE)} AS highest")
+    with_peak = relevant.selectExpr("*", f"max(ctl) {over(ATHLETE)} AS highest")
     return with_peak.groupBy(*ATHLETE).agg(*status)
 
 
 def outlook(series: DataFrame, as_of: date, days: int = OUTLOOK_DAYS) -> DataFrame:
     """Continue each athlete's series in two scenarios: 'rest', and their recent weekly 'habit'."""
     weekday_loads = ", ".join(
-        f"coalesce(avg({only_if(f'weekday(calendar_date) = {weekday}', 'daily_training_load')}), 0D)"
+        f"coalesce(avg(daily_training_load) FILTER (WHERE weekday(calendar_date) = {weekday}), 0D)"
         for weekday in range(7)
     )
     present = (
@@ -46,10 +51,10 @@ def outlook(series: DataFrame, as_of: date, days: int = OUTLOOK_DAYS) -> DataFra
             )
         )
     )
-    horizon = as_of + timedelta(days=days)
+    dates = f"transform(sequence(0, {days}), ahead -> date_add({literal(as_of)}, ahead))"
     planned = (
         present.selectExpr("*", "explode(array('rest', 'habit')) AS scenario")
-        .selectExpr("*", f"explode(sequence({literal(as_of)}, {literal(horizon)})) AS calendar_date")
+        .selectExpr("*", f"explode({dates}) AS calendar_date")
         .selectExpr(
             "* EXCEPT (habit)",
             "if(scenario = 'habit', habit[weekday(calendar_date)], 0D) AS daily_training_load",
@@ -57,7 +62,7 @@ def outlook(series: DataFrame, as_of: date, days: int = OUTLOOK_DAYS) -> DataFra
     )
     keys = (*ATHLETE, "scenario")
     return (
-        training_form(planned, horizon, keys=keys)
+        training_form(planned, as_of + timedelta(days=days), keys=keys)
         .where(f"calendar_date > {literal(as_of)}")
         .selectExpr(*keys, "calendar_date", "daily_training_load AS assumed_load", *SERIES, "tsb")
     )

@@ -60,7 +60,8 @@ def merged_rows(
         recent = f"last_rank.micros >= {oldest_micros}"
         outdated = rivals.where(f"({recent}) IS NOT TRUE").drop(*rule.mutable)
         rivals = rivals.where(recent).unionByName(outdated, allowMissingColumns=True)
-    versions = rivals.join(batch, list(rule.key), "left_semi").unionByName(_ranked(batch, rule))
+    rivals = rivals.join(_keys(batch, rule), list(rule.key), "left_semi")
+    versions = rivals.unionByName(_ranked(batch, rule))
     ends = named(
         earliest=f"min(struct({', '.join(['first_rank', *rule.frozen])}))",
         latest=f"max(struct({', '.join(['last_rank', *rule.mutable])}))",
@@ -74,9 +75,13 @@ def merged_rows(
 
 
 def upsert(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
-    """The whole table after the batch. Nothing is ever deleted, and nulls overwrite values."""
-    untouched = stored.join(batch, list(rule.key), "left_anti").selectExpr(*rule.columns)
-    return untouched.unionByName(merged_rows(stored, batch, rule).drop(*RANK_COLUMNS))
+    """The whole table after the batch. Nothing is ever deleted, and nulls overwrite values.
+
+    The batch is read more than once, so one that is costly to compute should be staged first.
+    """
+    untouched = stored.join(_keys(batch, rule), list(rule.key), "left_anti")
+    merged = merged_rows(stored, batch, rule).drop(*RANK_COLUMNS)
+    return untouched.selectExpr(*rule.columns).unionByName(merged)
 
 
 def upsert_activities(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -123,6 +128,7 @@ def audit_activity_upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
             "*",
             *named(
                 kept="if(stored IS NULL, first_athlete, athlete_id)",
+                all_agree="least_athlete <=> kept AND greatest_athlete <=> kept",
                 changed_columns=f"if(stored IS NULL, '', concat_ws(',', {differences}))",
             ),
         )
@@ -134,12 +140,15 @@ def audit_activity_upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
                     WHEN changed_columns = '' THEN 'unchanged'
                     ELSE 'updated' END AS action""",
             "changed_columns",
-            """least_athlete IS NOT NULL
-               AND NOT (least_athlete <=> kept AND greatest_athlete <=> kept) AS athlete_conflict""",
+            "least_athlete IS NOT NULL AND NOT all_agree AS athlete_conflict",
         )
     )
 
 
+def _keys(batch: DataFrame, rule: MergeRule) -> DataFrame:
+    return batch.select(*rule.key).distinct()
+
+
 def _with_ranks(stored: DataFrame, rule: MergeRule) -> DataFrame:
     ranks = [
         name if name in stored.columns else f"cast(NULL AS {RANK_TYPE}) AS {name}"

@@ -12,7 +12,7 @@ from formcurve.functions.expressions import named, only_if
 from formcurve.operators import upsert
 from formcurve.operators.body import TYPED_FIELDS, evolve_body_log, validate_body_entries
 from formcurve.operators.payloads import accepted, explode_weather_daily, parse_activities, rejected
-from formcurve.session import cached
+from formcurve.sources.files import staged
 from formcurve.sources.inputs import scan_table
 from formcurve.sources.landing import land, read_landed
 from formcurve.sources.table import Table
@@ -38,7 +38,8 @@ class Feed:
 
     def quarantine(self, warehouse: Warehouse) -> Table:
         """The rejects. They are keyed, so one that is delivered again is still listed once."""
-        return Table(warehouse.spark, warehouse.path("quarantine", self.deliveries), self.reject_key)
+        path = warehouse.path("quarantine", self.deliveries)
+        return Table(warehouse.spark, path, self.reject_key)
 
     def keep_rejects(self, warehouse: Warehouse, parsed: DataFrame) -> None:
         """Add the rejected ones of the parsed rows to the quarantine."""
@@ -86,7 +87,7 @@ def load_deliveries(
     same table, so the same function serves batch runs, retries and streams.
     """
     table = warehouse.table(feed.table)
-    with cached(feed.parse(deliveries, as_of)) as parsed:
+    with staged(warehouse.spark, feed.parse(deliveries, as_of)) as parsed:
         batch = parsed.agg(
             *named(
                 accepted="count_if(reason IS NULL)",
@@ -114,14 +115,12 @@ def ingest(warehouse: Warehouse, feed: Feed, input_dir: str, as_of: date) -> Loa
     land(scan_table(spark, input_dir, feed.deliveries), feed.deliveries, folder)
     warehouse.start_from(input_dir, feed.table)
     counts = load_deliveries(warehouse, feed, read_landed(spark, feed.deliveries, folder), as_of)
-    table = warehouse.table(feed.table)
-    if table.is_adopted:
-        table.compact()
+    warehouse.table(feed.table).take_ownership()
     return counts
 
 
 def migrate_body_logs(warehouse: Warehouse, input_dir: str) -> DataFrame:
     """Merge the two older layouts of the body log into the stored log, and return it."""
     warehouse.start_from(input_dir, BODY_LOG.table)
-    older = [scan_table(warehouse.spark, input_dir, name) for name in ("body_log_v1", "body_log_v2")]
+    older = [scan_table(warehouse.spark, input_dir, f"body_log_v{layout}") for layout in (1, 2)]
     return warehouse.store(BODY_LOG.table, evolve_body_log(*older, BODY_LOG.stored(warehouse)))

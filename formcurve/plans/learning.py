@@ -1,21 +1,22 @@
 """Training next-day models on all athletes' history, and scoring them on the holdout."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from formcurve.functions.expressions import named
 from formcurve.operators.calendars import fill_calendar
 from formcurve.operators.days import ATHLETE, ATHLETE_DAY, daily_load
 from formcurve.operators.forecasts import ACTIVE, classification_scores, holdout_split
-from formcurve.operators.habits import ACTIVITY_FEATURES, LOAD_FEATURES, habit_features
+from formcurve.operators.habits import ACTIVITY_FEATURES, LOAD_FEATURES, with_habits
 from formcurve.session import cached
 from formcurve.sources.warehouse import Warehouse
 
@@ -25,74 +26,100 @@ log = logging.getLogger(__name__)
 PENALTY = 1e-4
 
 
+@dataclass(frozen=True)
+class Forecaster:
+    """What to learn and from what, and which columns to store from the resulting ``forecast``."""
+
+    name: str
+    estimator: Estimator
+    label: str
+    baseline: str
+    features: Mapping[str, str]
+    model_output: Column
+    untrained_forecast: str
+    results: Mapping[str, str]
+
+
 def forecast_load(warehouse: Warehouse, activities: DataFrame, as_of: date) -> DataFrame:
     """Train and save a load model, and store its forecasts for the holdout and their scores."""
-    kept = (*ATHLETE_DAY, "daily_training_load", "baseline_load")
-    regression = LinearRegression(solver="normal", regParam=PENALTY)
-    examples = _examples(activities, as_of, "daily_training_load", (*kept, *LOAD_FEATURES))
-    with cached(examples) as days:
-        model = _saved_model(warehouse, "load", regression, days, LOAD_FEATURES)
-        holdout = days.where("in_holdout")
-        scored = model.transform(holdout) if model else holdout.selectExpr("*", "weekday_load AS prediction")
-        forecasts = warehouse.store(
-            "load_forecasts", scored.selectExpr(*kept, "greatest(prediction, 0D) AS predicted_load")
-        )
+    forecaster = Forecaster(
+        name="load",
+        estimator=LinearRegression(solver="normal", regParam=PENALTY),
+        label="daily_training_load",
+        baseline="baseline_load",
+        features=LOAD_FEATURES,
+        model_output=F.col("prediction"),
+        untrained_forecast="weekday_load",
+        results={"predicted_load": "greatest(forecast, 0D)"},
+    )
+    forecasts = _train_and_forecast(warehouse, forecaster, activities, as_of)
+    compared = {"model": "predicted_load", "baseline": "baseline_load", "zero": "0"}
     errors = {
         f"{name}_rmse": f"sqrt(avg(pow(daily_training_load - {forecast}, 2)))"
-        for name, forecast in (("model", "predicted_load"), ("baseline", "baseline_load"), ("zero", "0"))
+        for name, forecast in compared.items()
     }
     per_athlete = forecasts.groupBy(*ATHLETE).agg(*named(**errors))
-    _report(warehouse, "load_forecast_scores", per_athlete.agg(*named(**{name: f"avg({name})" for name in errors})))
+    _report(warehouse, forecaster, per_athlete, {name: f"avg({name})" for name in errors})
     return forecasts
 
 
 def forecast_active_days(warehouse: Warehouse, activities: DataFrame, as_of: date) -> DataFrame:
     """Train and save a model of active days, and store its holdout forecasts and their scores."""
-    kept = (*ATHLETE_DAY, "is_active_day", "baseline_rate")
-    regression = LogisticRegression(family="binomial", regParam=PENALTY, maxIter=25, tol=1e-5, probabilityCol="chances")
-    examples = _examples(activities, as_of, ACTIVE, (*kept, "weekday_rate", *ACTIVITY_FEATURES))
-    with cached(examples) as days:
-        model = _saved_model(warehouse, "active_day", regression, days, ACTIVITY_FEATURES)
-        holdout = days.where("in_holdout")
-        if model:
-            scored = model.transform(holdout).withColumn("probability", vector_to_array("chances")[1])
-        else:
-            scored = holdout.selectExpr("*", "weekday_rate AS probability")
-        forecasts = warehouse.store(
-            "active_day_forecasts",
-            scored.selectExpr(*kept, "probability", "probability >= 0.5 AS predicted_active"),
-        )
-    scores = named(
-        **classification_scores("is_active_day", "predicted_active"),
-        model_brier=f"avg(pow(probability - {ACTIVE}, 2))",
-        baseline_brier=f"avg(pow(baseline_rate - {ACTIVE}, 2))",
+    forecaster = Forecaster(
+        name="active_day",
+        estimator=LogisticRegression(family="binomial", regParam=PENALTY, maxIter=25, tol=1e-5),
+        label="is_active_day",
+        baseline="baseline_rate",
+        features=ACTIVITY_FEATURES,
+        model_output=vector_to_array(F.col("probability"))[1],
+        untrained_forecast="weekday_rate",
+        results={"probability": "forecast", "predicted_active": "forecast >= 0.5"},
     )
-    _report(warehouse, "active_day_forecast_scores", forecasts.agg(*scores))
+    forecasts = _train_and_forecast(warehouse, forecaster, activities, as_of)
+    scores = {
+        **classification_scores("is_active_day", "predicted_active"),
+        "model_brier": f"avg(pow(probability - {ACTIVE}, 2))",
+        "baseline_brier": f"avg(pow(baseline_rate - {ACTIVE}, 2))",
+    }
+    _report(warehouse, forecaster, forecasts, scores)
     return forecasts
 
 
-def _examples(activities: DataFrame, as_of: date, label: str, columns: Sequence[str]) -> DataFrame:
-    days = holdout_split(habit_features(fill_calendar(daily_load(activities), as_of)), as_of)
-    return days.selectExpr(*columns, "in_holdout", f"double({label}) AS label")
-
-
-def _saved_model(
-    warehouse: Warehouse, name: str, estimator: Estimator, days: DataFrame, features: Sequence[str]
-) -> PipelineModel | None:
-    """Fit on the days before the holdout, save the model, and return it as loaded again.
-
-    Without such days there is no model, and the forecast is the athlete's weekday habit.
-    """
-    training = days.where("NOT in_holdout")
-    if training.isEmpty():
-        log.warning("No day precedes the holdout, so no %s model was trained", name)
-        return None
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), estimator])
-    path = warehouse.new_path("models", name)
-    pipeline.fit(training).save(path)
-    log.info("Saved the %s model to %s", name, path)
-    return PipelineModel.load(path)
-
-
-def _report(warehouse: Warehouse, name: str, scores: DataFrame) -> None:
-    log.info("%s: %s", name, warehouse.store(name, scores).first().asDict())
+def _train_and_forecast(
+    warehouse: Warehouse, forecaster: Forecaster, activities: DataFrame, as_of: date
+) -> DataFrame:
+    """Learn from the days before the holdout. Without any, the forecast is the weekday's habit."""
+    kept = (*ATHLETE_DAY, forecaster.label, forecaster.baseline)
+    calendar = with_habits(fill_calendar(daily_load(activities), as_of))
+    examples = holdout_split(calendar, as_of).select(
+        *kept, "in_holdout", *named(forecast=forecaster.untrained_forecast, **forecaster.features)
+    )
+    with cached(examples):
+        features = array_to_vector(F.array(*forecaster.features)).alias(
+            "features", metadata={"ml_attr": {"num_attrs": len(forecaster.features)}}
+        )
+        days = examples.select("*", features, *named(label=f"double({forecaster.label})"))
+        training, holdout = days.where("NOT in_holdout"), days.where("in_holdout")
+        if training.isEmpty():
+            log.warning("No day precedes the holdout, so no %s model is trained", forecaster.name)
+        else:
+            model = _saved_model(warehouse, forecaster, training)
+            holdout = model.transform(holdout).withColumn("forecast", forecaster.model_output)
+        forecasts = holdout.select(*kept, *named(**forecaster.results))
+        return warehouse.store(f"{forecaster.name}_forecasts", forecasts)
+
+
+def _saved_model(warehouse: Warehouse, forecaster: Forecaster, training: DataFrame) -> Model:
+    """Fit the model, save it, and return it as loaded again."""
+    path = warehouse.new_path("models", forecaster.name)
+    model = forecaster.estimator.fit(training)
+    model.save(path)
+    log.info("Saved the %s model to %s", forecaster.name, path)
+    return type(model).load(path)
+
+
+def _report(
+    warehouse: Warehouse, forecaster: Forecaster, rows: DataFrame, scores: Mapping[str, str]
+) -> None:
+    stored = warehouse.store(f"{forecaster.name}_forecast_scores", rows.agg(*named(**scores)))
+    log.info("Scores of the %s model: %s", forecaster.name, stored.first().asDict())

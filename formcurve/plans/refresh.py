@@ -9,9 +9,10 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from formcurve.plans import checks, ingest, marts, publish
+from formcurve.plans import checks, marts, publish
+from formcurve.plans.ingest import ACTIVITIES, BODY_LOG, WEATHER, ingest
 from formcurve.plans.targets import load_targets
-from formcurve.sources.inputs import scan_table
+from formcurve.sources.inputs import scan_table, scan_targets
 from formcurve.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,7 +26,7 @@ class StepOutcome(NamedTuple):
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """Whether each step ``succeeded``, ``failed`` or was ``skipped``, and the error if one failed."""
+    """Whether each step ``succeeded``, ``failed`` or was ``skipped``, and the error if any."""
 
     steps: list[StepOutcome]
     error: Exception | None
@@ -48,9 +49,9 @@ def run_refresh(
     build = marts.refresh_marts if incremental else marts.materialize_marts
     return _run_steps(
         {
-            "load activities": lambda: ingest.ingest(warehouse, ingest.ACTIVITIES, input_dir, as_of),
-            "load weather": lambda: ingest.ingest(warehouse, ingest.WEATHER, input_dir, as_of),
-            "load targets": lambda: load_targets(warehouse, scan_table(spark, input_dir, "targets")),
+            "load activities": lambda: ingest(warehouse, ACTIVITIES, input_dir, as_of),
+            "load weather": lambda: ingest(warehouse, WEATHER, input_dir, as_of),
+            "load targets": lambda: load_targets(warehouse, scan_targets(spark, input_dir)),
             "load athletes": lambda: _load_athletes(warehouse, input_dir),
             "build marts": lambda: build(warehouse, as_of),
             "test keys": lambda: checks.require_sound_keys(warehouse),
@@ -62,7 +63,8 @@ def run_refresh(
 def _load_athletes(warehouse: Warehouse, input_dir: str) -> None:
     """Take over the list of athletes. Their body log has a job of its own and is only started."""
     warehouse.table("athletes").replace(scan_table(warehouse.spark, input_dir, "athletes"))
-    warehouse.start_from(input_dir, ingest.BODY_LOG.table)
+    warehouse.start_from(input_dir, BODY_LOG.table)
+    warehouse.table(BODY_LOG.table).take_ownership()
 
 
 def _run_steps(steps: dict[str, Callable[[], object]]) -> RefreshReport:

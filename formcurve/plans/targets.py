@@ -5,18 +5,20 @@ import logging
 from pyspark.sql import DataFrame
 
 from formcurve.operators.goals import mart_goals, missing_goals, target_bands
-from formcurve.session import cached
 from formcurve.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def load_targets(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Replace the band table, warning of every repeated band and of each that the marts miss."""
-    with cached(target_bands(lines)) as bands:
-        stored = warehouse.store("targets", bands.drop("line_count"))
-        for band in bands.where("line_count > 1").toLocalIterator(prefetchPartitions=True):
-            log.warning("Goal %s per %s is given %d times", band.metric, band.period, band.line_count)
+    """Replace the band table, warning of every repeated band and of each that the marts miss.
+
+    The lines are typed by hand and do not grow with the athletes, so the repeated ones are few.
+    """
+    bands = target_bands(lines)
+    stored = warehouse.store("targets", bands.drop("line_count"))
+    for band in bands.where("line_count > 1").collect():
+        log.warning("Goal %s per %s is given %d times", band.metric, band.period, band.line_count)
     for metric, period in missing_goals(mart_goals(stored)):
         log.warning("Goal %s per %s is missing, so its bounds are open", metric, period)
     return stored

@@ -57,7 +57,8 @@ def monthly_metric_means(
     spark: SparkSession, folder: str, segments: Segments = WINTER_BREAK
 ) -> DataFrame:
     """Each athlete's efficiency, heart-rate drift and power month by month since a break."""
-    return breaks.means_by_month(filter_activities(_diary(spark, folder), start=segments.post_start))
+    since = filter_activities(_diary(spark, folder), start=segments.post_start)
+    return breaks.means_by_month(since)
 
 
 def metric_coverage(spark: SparkSession, folder: str) -> DataFrame:

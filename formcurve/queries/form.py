@@ -18,7 +18,7 @@ def form_performance_study(
     spark: SparkSession, folder: str, as_of: date = STORED_THROUGH
 ) -> DataFrame:
     """Per athlete, whether form goes with efficiency, speed, and speed allowing for climbing."""
-    return performance.form_tests(activity_form(spark, folder, as_of)).drop("athlete_count")
+    return performance.form_tests(activity_form(spark, folder, as_of))
 
 
 def pooled_form_performance(

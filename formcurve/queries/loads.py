@@ -11,6 +11,7 @@ from formcurve.plans import ingest
 from formcurve.plans.targets import load_targets
 from formcurve.queries.dates import DELIVERED_THROUGH
 from formcurve.schemas import LAYOUTS
+from formcurve.sources.files import stage
 from formcurve.sources.inputs import scan_activities, scan_table
 from formcurve.sources.targets import read_targets, write_targets
 from formcurve.sources.warehouse import Warehouse
@@ -51,14 +52,14 @@ def validate_body_entries(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_activities(
     spark: SparkSession, folder: str, as_of: date = DELIVERED_THROUGH
 ) -> DataFrame:
-    """A dry run of the activity load: the table as it would be, with nothing written."""
-    fetched = parse_activity_payloads(spark, folder, as_of)
+    """A dry run of the activity load: the table as it would be, with no table changed."""
+    fetched = stage(spark, parse_activity_payloads(spark, folder, as_of))
     return upsert.upsert_activities(scan_activities(spark, folder), fetched)
 
 
 def upsert_weather(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the weather load."""
-    fetched = explode_weather_payloads(spark, folder)
+    fetched = stage(spark, explode_weather_payloads(spark, folder))
     return upsert.upsert_weather(scan_table(spark, folder, "weather_raw"), fetched)
 
 
@@ -66,7 +67,7 @@ def upsert_body_log(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the body load."""
     entries = body.validate_body_entries(scan_table(spark, folder, "body_entries"))
     stored = scan_table(spark, folder, "body_log_raw")
-    return upsert.upsert_body_log(stored, payloads.accepted(entries))
+    return upsert.upsert_body_log(stored, stage(spark, payloads.accepted(entries)))
 
 
 def ingest_activities(

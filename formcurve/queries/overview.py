@@ -11,7 +11,7 @@ from formcurve.operators.significance import by_metric
 from formcurve.operators.standing import athlete_status
 from formcurve.queries.dates import STORED_THROUGH
 from formcurve.queries.marts import activity_diary, daily_activity_totals, fitness_fatigue_form
-from formcurve.sources.inputs import scan_activities, scan_table
+from formcurve.sources.inputs import scan_activities, scan_table, scan_targets
 
 PROFILED_METRICS = (
     "moving_time_min",
@@ -36,7 +36,7 @@ def target_attainment_rates(
     spark: SparkSession, folder: str, as_of: date = STORED_THROUGH
 ) -> DataFrame:
     """For every day, week and month, how many athletes fell below, within and above each goal."""
-    goals = mart_goals(scan_table(spark, folder, "targets"))
+    goals = mart_goals(scan_targets(spark, folder))
     return population.goal_attainment(daily_activity_totals(spark, folder, as_of), goals)
 
 

@@ -6,6 +6,7 @@ SELECT athlete_id, calendar_date,
        if(count(activity_id) = 0, 0, sum(distance_m) / 1000) AS total_distance_km,
        coalesce(sum(moving_time_secs), 0) / 60 AS total_moving_time_min,
        sum(avg_heartrate * moving_time_secs)
-           / nullif(sum(if(avg_heartrate IS NULL, 0, moving_time_secs)), 0) AS avg_heartrate_weighted
+           / nullif(sum(if(avg_heartrate IS NULL, 0, moving_time_secs)), 0)
+           AS avg_heartrate_weighted
 FROM date_spine LEFT JOIN dated_activities USING (athlete_id, calendar_date)
 GROUP BY athlete_id, calendar_date

@@ -3,7 +3,8 @@ WITH fitted AS (
     SELECT activity_id, athlete_id, elevation_gain_m, avg_speed_kph, tsb,
            count(*) OVER own >= 3 AND count(DISTINCT elevation_gain_m) OVER own > 1 AS has_line,
            avg_speed_kph - regr_intercept(avg_speed_kph, elevation_gain_m) OVER own
-               - regr_slope(avg_speed_kph, elevation_gain_m) OVER own * elevation_gain_m AS speed_left,
+               - regr_slope(avg_speed_kph, elevation_gain_m) OVER own * elevation_gain_m
+               AS speed_left,
            tsb - regr_intercept(tsb, elevation_gain_m) OVER own
                - regr_slope(tsb, elevation_gain_m) OVER own * elevation_gain_m AS tsb_left
     FROM activity_form

@@ -1,6 +1,7 @@
 -- uses: load_seed, tracked_days
 WITH histories AS (
-    SELECT *, list(daily_training_load) OVER (PARTITION BY athlete_id ORDER BY calendar_date) AS loads
+    SELECT *,
+           list(daily_training_load) OVER (PARTITION BY athlete_id ORDER BY calendar_date) AS loads
     FROM tracked_days JOIN load_seed USING (athlete_id)
 ), folded AS (
     SELECT athlete_id, calendar_date, daily_training_load,

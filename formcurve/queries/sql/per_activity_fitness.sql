@@ -9,7 +9,9 @@ WITH days AS (
     FROM days JOIN load_seed USING (athlete_id)
 )
 SELECT athlete_id, calendar_date, ctl, atl,
-       list_reduce([seed_ctl] || flatten(later_days), lambda y, x: y + (x - y) / 42) AS stepwise_ctl,
-       list_reduce([seed_atl] || flatten(later_days), lambda y, x: y + (x - y) / 7) AS stepwise_atl,
+       list_reduce([seed_ctl] || flatten(later_days), lambda y, x: y + (x - y) / 42)
+           AS stepwise_ctl,
+       list_reduce([seed_atl] || flatten(later_days), lambda y, x: y + (x - y) / 7)
+           AS stepwise_atl,
        len(list_filter(later_days, lambda steps: len(steps) > 1)) AS multi_activity_days
 FROM histories JOIN fitness_fatigue_form USING (athlete_id, calendar_date)

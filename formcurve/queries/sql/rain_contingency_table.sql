@@ -5,5 +5,8 @@ SELECT athlete_id, rain_day,
        mean(is_active_day::INT) AS active_rate,
        count(*) * overall AS expected_active,
        count(*) * (1 - overall) AS expected_inactive
-FROM (SELECT *, mean(is_active_day::INT) OVER (PARTITION BY athlete_id) AS overall FROM tracked_weather)
+FROM (
+    SELECT *, mean(is_active_day::INT) OVER (PARTITION BY athlete_id) AS overall
+    FROM tracked_weather
+)
 GROUP BY athlete_id, rain_day, overall

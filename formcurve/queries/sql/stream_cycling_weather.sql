@@ -4,5 +4,6 @@ SELECT activity_id, athlete_id, calendar_date AS activity_date,
        temp_max_c, temp_min_c, precipitation_mm, wind_speed_max_kmh
 FROM dated_activities
 LEFT JOIN athletes USING (athlete_id)
-LEFT JOIN (SELECT *, weather_date AS calendar_date FROM weather_raw) USING (location_id, calendar_date)
+LEFT JOIN (SELECT *, weather_date AS calendar_date FROM weather_raw)
+    USING (location_id, calendar_date)
 WHERE activity_type IN ('Ride', 'VirtualRide')

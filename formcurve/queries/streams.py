@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formcurve.operators.goals import mart_goals
 from formcurve.plans import ingest, marts
 from formcurve.queries.dates import DELIVERED_THROUGH, STORED_THROUGH
-from formcurve.sources.inputs import scan_table
+from formcurve.sources.inputs import scan_table, scan_targets
 from formcurve.sources.warehouse import Warehouse
 from formcurve.streaming import fitness, progress, rides
 from formcurve.streaming.ingest import stream_daily_mart, stream_upsert
@@ -63,7 +63,7 @@ def stream_weekly_target_progress(
 ) -> DataFrame:
     """Keep each athlete's weekly calories, hours and goal statuses current as activities arrive."""
     warehouse = Warehouse.scratch(spark, "progress-stream")
-    goals = mart_goals(scan_table(spark, folder, "targets"))
+    goals = mart_goals(scan_targets(spark, folder))
     history = _history(spark, folder, "activities_raw")
     replay(warehouse, history, lambda: progress.stream_weekly_progress(warehouse, goals, as_of))
     return warehouse.table(progress.PROGRESS_TABLE).read()

@@ -1,40 +1,79 @@
-"""Small text files and folder sizes on whichever file system the cluster uses."""
+"""Small text files, folder sizes and staged rows on whichever file system the cluster uses."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from formcurve.session import work_folder
 
 
 class Files:
-    """The Hadoop file system that holds ``root``."""
+    """Access to paths through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    def exists(self, location: str) -> bool:
+        system, path = self._locate(location)
+        return system.exists(path)
 
-    def exists(self, path: str) -> bool:
-        return self._system.exists(self._path(path))
+    def size(self, location: str) -> int:
+        """The bytes in a file or under a folder."""
+        system, path = self._locate(location)
+        return system.getContentSummary(path).getLength()
 
-    def size(self, path: str) -> int:
-        """The bytes in a file or under a folder, which may lie on another file system."""
-        location = self._path(path)
-        system = location.getFileSystem(self._system.getConf())
-        return system.getContentSummary(location).getLength()
+    def make_folder(self, location: str) -> None:
+        system, path = self._locate(location)
+        system.mkdirs(path)
 
-    def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
+    def read_text(self, location: str) -> str:
+        system, path = self._locate(location)
+        stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create_text(self, location: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        system, path = self._locate(location)
+        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._system.rename(draft, self._path(path)):
-            raise FileExistsError(f"{path} was written by another job")
+        if system.exists(path) or not system.rename(draft, path):
+            raise FileExistsError(f"{location} was written by another job")
+
+    def _locate(self, location: str):
+        path = self._path_class(location)
+        return path.getFileSystem(self._configuration), path
+
+
+def stage(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows as written to a new folder in the shared work folder.
+
+    That cuts their lineage in a way that survives the loss of an executor, and lets Spark choose
+    its joins by their real size.
+    """
+    return _written(spark, rows, work_folder(spark, "staged"))
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stage`, but the folder that it made is removed again after use."""
+    folder = work_folder(spark, "staged")
+    try:
+        yield _written(spark, rows, folder)
+    finally:
+        system, path = Files(spark)._locate(folder)
+        system.delete(path, True)
+
+
+def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,4 +1,7 @@
-"""The input folder: one Parquet data set per table, named ``<table>.parquet``."""
+"""Reading tables from an input folder or, by the same calls, from a warehouse.
+
+An input folder has one Parquet data set per table, named ``<table>.parquet``.
+"""
 
 from collections.abc import Sequence
 
@@ -6,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formcurve.operators.daily import MartInputs
 from formcurve.operators.goals import mart_goals
-from formcurve.schemas import ddl
-
-
-def table_path(folder: str, table: str) -> str:
-    """Where an input table lies."""
-    return f"{folder.rstrip('/')}/{table}.parquet"
+from formcurve.schemas import LAYOUTS, ddl
+from formcurve.sources.files import Files
+from formcurve.sources.targets import read_targets
+from formcurve.sources.warehouse import Warehouse, input_path
 
 
 def scan_table(
     spark: SparkSession, folder: str, table: str, columns: Sequence[str] = ()
 ) -> DataFrame:
-    """An input table with its declared schema, whole or only the given columns."""
-    rows = spark.read.schema(ddl(table)).parquet(table_path(folder, table))
+    """A table with its declared schema, whole or only the given columns."""
+    stored = Warehouse(spark, folder).table(table)
+    if stored.exists:
+        return stored.read().selectExpr(*(columns or LAYOUTS[table]))
+    rows = spark.read.schema(ddl(table)).parquet(input_path(folder, table))
     return rows.select(*columns) if columns else rows
 
 
@@ -27,12 +31,20 @@ def scan_activities(spark: SparkSession, folder: str) -> DataFrame:
     return scan_table(spark, folder, "activities_raw")
 
 
+def scan_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """The goal lines: from ``targets.csv`` if the folder has one, else from the Parquet table."""
+    goal_file = input_path(folder, "targets", "csv")
+    if Files(spark).exists(goal_file):
+        return read_targets(spark, goal_file)
+    return scan_table(spark, folder, "targets")
+
+
 def scan_mart_inputs(spark: SparkSession, folder: str) -> MartInputs:
-    """All that the marts are built from, as it lies in the input folder."""
+    """All that the marts are built from."""
     return MartInputs(
         activities=scan_activities(spark, folder),
         weather=scan_table(spark, folder, "weather_raw"),
         body_log=scan_table(spark, folder, "body_log_raw"),
         athletes=scan_table(spark, folder, "athletes"),
-        goals=mart_goals(scan_table(spark, folder, "targets")),
+        goals=mart_goals(scan_targets(spark, folder)),
     )

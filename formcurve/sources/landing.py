@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formcurve.schemas import LAYOUTS, ddl
+from formcurve.sources.files import Files
 
 # A micro-batch takes at most this much, so that a backlog is worked off in steps that commit.
 MAX_BATCH_BYTES = 256 * 1024**3
@@ -20,6 +21,7 @@ def read_landed(spark: SparkSession, layout: str, folder: str) -> DataFrame:
 
 def stream_landed(spark: SparkSession, layout: str, folder: str) -> DataFrame:
     """A landing folder as a stream that delivers each file once."""
+    Files(spark).make_folder(folder)
     reader = spark.readStream.schema(ddl(layout)).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     return reader.parquet(folder)
 
@@ -29,8 +31,8 @@ def read_activity_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
     A file's modification time stands for the time of the pull, and its path gives the id.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    return files.selectExpr(
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
+    return reader.text(folder, wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS payload_id",
         "element_at(split(_metadata.file_path, '/'), -2) AS polled_athlete_id",
         "_metadata.file_modification_time AS pulled_at",

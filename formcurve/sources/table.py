@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from formcurve.session import side_by_side
 from formcurve.sources.files import Files
 
 # Readers face at most this many upserts. Beyond it they are folded into one, or into the whole
@@ -24,6 +25,8 @@ MAX_UPSERTS = 8
 REWRITE_SHARE = 0.25
 
 Note = Mapping[str, Any]
+
+# One write: the folder of its "rows", or of "adopted" files, and perhaps one of "removed" keys.
 Part = dict[str, str]
 
 
@@ -47,7 +50,7 @@ class Table:
         self.key = list(key)
         self._format = file_format
         self._options = dict(options or {})
-        self._files = Files(spark, path)
+        self._files = Files(spark)
         self._commits: dict[int, dict[str, Any]] = {}
 
     @property
@@ -69,15 +72,10 @@ class Table:
     def note(self) -> Note:
         return self._commit()["note"] if self.exists else {}
 
-    @property
-    def is_adopted(self) -> bool:
-        """True while the table still rests on the files that it took over with :meth:`adopt`."""
-        return "adopted" in self._commit()["parts"][0]
-
     def read(
         self, version: int | None = None, scan: Callable[[str], DataFrame] | None = None
     ) -> DataFrame:
-        """The rows as of a version, by default the latest. ``scan`` may read folders its own way."""
+        """The rows of a version, by default the latest. ``scan`` may read folders its own way."""
         commit = self._commit(version)
         return self._resolve(commit["parts"], StructType.fromJson(commit["schema"]), scan)
 
@@ -98,8 +96,7 @@ class Table:
 
     def folders_in_use(self) -> list[str]:
         """The folders of the latest version. A retention job may expire the others."""
-        parts = self._commit()["parts"]
-        return [self._folder(part, role) for part in parts for role in part]
+        return [folder for part in self._commit()["parts"] for folder in self._folders(part)]
 
     def adopt(self, folder: str, schema: StructType) -> None:
         """Start the table from existing files without copying them. They are only ever read."""
@@ -107,7 +104,7 @@ class Table:
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> None:
         """Replace the whole table."""
-        self._publish([{"rows": self._write(rows)}], rows.schema, note or {})
+        self._publish([self._write_part(rows)], rows.schema, note or {})
 
     def upsert(
         self, rows: DataFrame, removed: DataFrame | None = None, note: Note | None = None
@@ -118,16 +115,14 @@ class Table:
         if not self.exists:
             self.replace(rows, note)
             return
-        part = {"rows": self._write(rows)}
-        if removed is not None:
-            part["removed"] = self._write(removed.select(*self.key))
         commit = self._commit()
-        parts = self._bounded([*commit["parts"], part], rows.schema)
+        parts = self._bounded([*commit["parts"], self._write_part(rows, removed)], rows.schema)
         self._publish(parts, rows.schema, commit["note"] if note is None else note)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder of its own files."""
-        self.replace(self.read(), self.note)
+    def take_ownership(self) -> None:
+        """If the table still rests on adopted files, write it out in full as files of its own."""
+        if "adopted" in self._commit()["parts"][0]:
+            self.replace(self.read(), self.note)
 
     def _bounded(self, parts: list[Part], schema: StructType) -> list[Part]:
         base, *upserts = parts
@@ -135,9 +130,8 @@ class Table:
             return parts
         base_size, *sizes = (self._files.size(self._folder(part)) for part in parts)
         if sum(sizes) >= REWRITE_SHARE * base_size:
-            return [{"rows": self._write(self._resolve(parts, schema))}]
-        rows, keys = self._resolve(upserts, schema), self._keys(upserts, schema).select(*self.key)
-        return [base, {"rows": self._write(rows), "removed": self._write(keys)}]
+            return [self._write_part(self._resolve(parts, schema))]
+        return [base, self._write_part(self._resolve(upserts, schema), self._keys(upserts, schema))]
 
     def _resolve(
         self, parts: list[Part], schema: StructType, scan: Callable[[str], DataFrame] | None = None
@@ -147,24 +141,36 @@ class Table:
         *older, newest = (scan(self._folder(part)) for part in parts)
         if not older:
             return newest
-        rows = _numbered(older).alias("rows")
-        keys = self._keys(parts[1:], schema).alias("later")
-        matched = [f"rows.{name} = later.{name}" for name in self.key]
-        replaced = F.expr(" AND ".join([*matched, "rows.part_number <= later.part_number"]))
-        return rows.join(keys, replaced, "left_anti").drop("part_number").unionByName(newest)
+        later = self._keys(parts[1:], schema).withColumnRenamed("part_number", "replaced_through")
+        return (
+            _numbered(older)
+            .join(later, self.key, "left")
+            .where("replaced_through IS NULL OR part_number > replaced_through")
+            .selectExpr(*(f"`{name}`" for name in newest.columns))
+            .unionByName(newest)
+        )
 
     def _keys(self, parts: list[Part], schema: StructType) -> DataFrame:
         """Each key that the parts write or remove, with the number of the last part to do so."""
         key_schema = StructType([schema[name] for name in self.key])
-        scans = [self._scan([self._folder(part, role) for role in part], key_schema) for part in parts]
+        scans = [self._scan(self._folders(part), key_schema) for part in parts]
         return _numbered(scans).groupBy(*self.key).agg(F.expr("max(part_number) AS part_number"))
 
     def _folder(self, part: Part, role: str = "rows") -> str:
         return part.get("adopted") or f"{self.path}/{part[role]}"
 
+    def _folders(self, part: Part) -> list[str]:
+        return [self._folder(part, role) for role in part]
+
     def _scan(self, folders: str | list[str], schema: StructType) -> DataFrame:
         return self.spark.read.load(folders, self._format, schema, **self._options)
 
+    def _write_part(self, rows: DataFrame, removed: DataFrame | None = None) -> Part:
+        if removed is None:
+            return {"rows": self._write(rows)}
+        folders = side_by_side(self.spark, self._write, [rows, removed.select(*self.key)])
+        return dict(zip(("rows", "removed"), folders))
+
     def _write(self, rows: DataFrame) -> str:
         folder = f"data/{uuid.uuid4().hex}"
         rows.write.save(f"{self.path}/{folder}", self._format, **self._options)
@@ -187,5 +193,5 @@ class Table:
 
 
 def _numbered(frames: Sequence[DataFrame]) -> DataFrame:
-    numbered = (rows.selectExpr("*", f"{number} AS part_number") for number, rows in enumerate(frames))
+    numbered = (rows.selectExpr("*", f"{n} AS part_number") for n, rows in enumerate(frames))
     return reduce(DataFrame.unionByName, numbered)

@@ -4,9 +4,10 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from formcurve.schemas import ddl
 from formcurve.session import work_folder
-from formcurve.sources.inputs import scan_table, table_path
 from formcurve.sources.table import Table
 
 TABLE_KEYS = {
@@ -26,6 +27,11 @@ TABLE_KEYS = {
 }
 
 
+def input_path(input_dir: str, table: str, extension: str = "parquet") -> str:
+    """Where a table lies in an input folder."""
+    return f"{input_dir.rstrip('/')}/{table}.{extension}"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Everything that the jobs write, under one root on storage that all executors share."""
@@ -59,5 +65,4 @@ class Warehouse:
         for name in names:
             table = self.table(name)
             if not table.exists:
-                schema = scan_table(self.spark, input_dir, name).schema
-                table.adopt(table_path(input_dir, name), schema)
+                table.adopt(input_path(input_dir, name), StructType.fromDDL(ddl(name)))

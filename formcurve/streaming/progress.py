@@ -31,7 +31,8 @@ def stream_weekly_progress(
             totals = weekly_progress(activities.drop("week_start"), goals, last_day)
             weeks.upsert(totals, removed=touched, note={"ledger_version": ledger.version})
 
-    return start(landed_stream(warehouse, "activities_raw"), warehouse, PROGRESS_TABLE, apply, every)
+    arrivals = landed_stream(warehouse, "activities_raw")
+    return start(arrivals, warehouse, PROGRESS_TABLE, apply, every)
 
 
 def _with_week(activities: DataFrame) -> DataFrame:

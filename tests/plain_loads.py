@@ -25,7 +25,9 @@ def strict_json(text: str | None):
 
 def with_parsed_json(rows) -> list[Row]:
     """Rows whose ``raw_json`` compares by content rather than by formatting."""
-    return [row | {"raw_json": strict_json(row["raw_json"]) or row["raw_json"]} for row in rows_of(rows)]
+    return [
+        row | {"raw_json": strict_json(row["raw_json"]) or row["raw_json"]} for row in rows_of(rows)
+    ]
 
 
 def once_each(rows: list[Row], key: str) -> list[Row]:
@@ -176,7 +178,8 @@ def loaded(tables: Tables, table: str) -> list[Row]:
         batch, _ = parse_activities(tables.rows("activity_payloads"))
         return merge(table, stored, batch, ["activity_id"], by_pull, ["athlete_id"])
     if table == "weather_raw":
-        batch, key = explode_weather(tables.rows("weather_payloads")), ["location_id", "weather_date"]
+        batch = explode_weather(tables.rows("weather_payloads"))
+        key = ["location_id", "weather_date"]
         return merge(table, stored, batch, key, by_pull, ["latitude", "longitude"])
     entries = map(validate_entry, tables.rows("body_entries"))
     batch = [entry for entry in entries if not entry["reject_reason"]]

@@ -136,7 +136,7 @@ def assert_same_rows(
     tolerance: float = 1e-9,
     key: Sequence[str] = (),
 ) -> None:
-    """Both hold the same columns and rows, in any row order; doubles within a relative tolerance."""
+    """Both hold the same columns and rows, in any row order and with doubles nearly equal."""
     actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected)
     if not actual:

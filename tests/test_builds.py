@@ -5,6 +5,7 @@ import math
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from operator import itemgetter
 
 from formcurve.queries import builds, marts, quality, streams
 from formcurve.queries.dates import DELIVERED_THROUGH
@@ -24,7 +25,8 @@ EXPORTS = {
 
 
 def test_full_refresh_builds_weeks_from_the_loaded_tables(spark, job_tables, tmp_path):
-    loaded = write_tables(tmp_path, **plain.after_loads(job_tables, "activities_raw", "weather_raw"))
+    rows = plain.after_loads(job_tables, "activities_raw", "weather_raw")
+    loaded = write_tables(tmp_path, **rows)
     expected = loaded.defined("weekly_training_mart", DELIVERED_THROUGH)
     assert_same_rows(builds.full_refresh(spark, job_tables.folder), expected)
 
@@ -68,7 +70,8 @@ def as_json(value):
 
 
 def test_exports_hold_the_marts_in_order(spark, job_tables):
-    records = grouped(rows_of(builds.export_dashboard_json(spark, job_tables.folder)), "export_name")
+    exported = rows_of(builds.export_dashboard_json(spark, job_tables.folder))
+    records = grouped(exported, "export_name")
     for name, (mart, key) in EXPORTS.items():
         expected = []
         for athlete, rows in grouped(job_tables.defined(mart), "athlete_id").items():
@@ -89,7 +92,8 @@ def test_exports_hold_the_marts_in_order(spark, job_tables):
                 )
         actual = records.get(name, [])
         for row in actual:
-            row |= {f"record.{column}": value for column, value in json.loads(row.pop("record")).items()}
+            members = json.loads(row.pop("record"))
+            row |= {f"record.{column}": value for column, value in members.items()}
         assert_same_rows(actual, expected)
 
 
@@ -104,13 +108,14 @@ def test_publishing_reports_what_differs_between_two_builds(spark, job_tables, t
     expected = []
     for name, (mart, key) in EXPORTS.items():
         previous, current = (
-            grouped(sorted(build.defined(mart, DELIVERED_THROUGH), key=lambda row: row[key]), "athlete_id")
+            grouped(build.defined(mart, DELIVERED_THROUGH), "athlete_id")
             for build in (job_tables, loaded)
         )
         for athlete in (previous.keys() | current.keys()) - {None}:
-            before, after = previous.get(athlete, []), current.get(athlete, [])
+            before = sorted(previous.get(athlete, []), key=itemgetter(key))
+            after = sorted(current.get(athlete, []), key=itemgetter(key))
             same = len(before) == len(after) and all(
-                same_value(old[column], new[column]) for old, new in zip(before, after) for column in old
+                all(map(same_value, old.values(), new.values())) for old, new in zip(before, after)
             )
             status = "unchanged" if same else "changed"
             expected.append(

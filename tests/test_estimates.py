@@ -24,7 +24,8 @@ def test_quartiles_per_sport_are_within_one_percent_in_rank(spark, tables):
         (sport, metric): values
         for sport, rows in grouped(tables.defined("activity_diary"), "activity_type").items()
         for metric in overview.PROFILED_METRICS
-        if sport is not None and (values := [row[metric] for row in rows if row[metric] is not None])
+        if sport is not None
+        if (values := [row[metric] for row in rows if row[metric] is not None])
     }
     result = rows_of(overview.approx_metric_quartiles(spark, tables.folder))
     assert len(result) == len(exact)
@@ -82,11 +83,12 @@ def test_load_model_beats_the_baselines_on_the_holdout(spark, many_athletes):
     given = ("athlete_id", "calendar_date", "daily_training_load", "baseline_load")
     assert_same_rows(pick(result, given), pick(holdout, given))
 
+    def error(days, forecast):
+        return fmean((day["daily_training_load"] - day.get(forecast, 0)) ** 2 for day in days)
+
     def score(forecast):
-        return fmean(
-            math.sqrt(fmean((day["daily_training_load"] - day.get(forecast, 0)) ** 2 for day in days))
-            for days in grouped(result, "athlete_id").values()
-        )
+        athletes = grouped(result, "athlete_id").values()
+        return fmean(math.sqrt(error(days, forecast)) for days in athletes)
 
     assert all(0 <= row["predicted_load"] < math.inf for row in result)
     assert score("predicted_load") < min(score("baseline_load"), score("always zero"))
@@ -96,7 +98,9 @@ def test_active_day_model_beats_the_rates_on_the_holdout(spark, many_athletes):
     result = rows_of(forecasts.learned_active_day_forecast(spark, many_athletes.folder))
     days = many_athletes.defined("active_day_baseline_forecasts")
     holdout = [
-        day | {"baseline_rate": day["trailing7_active_rate"] or 0.0} for day in days if day["in_holdout"]
+        day | {"baseline_rate": day["trailing7_active_rate"] or 0.0}
+        for day in days
+        if day["in_holdout"]
     ]
     given = ("athlete_id", "calendar_date", "is_active_day", "baseline_rate")
     assert_same_rows(pick(result, given), pick(holdout, given))

@@ -68,7 +68,7 @@ def test_audit_names_what_a_load_changes(spark, tables):
     expected = []
     for activity_id, versions in grouped(accepted, "activity_id").items():
         before, after = stored.get(activity_id), merged[activity_id]
-        changed = [f.column for f in ACTIVITY_FIELDS if before and before[f.column] != after[f.column]]
+        changed = [name for name, _, _ in ACTIVITY_FIELDS if before and before[name] != after[name]]
         claimed = {version["athlete_id"] for version in versions}
         expected.append(
             {
@@ -86,7 +86,8 @@ def test_audit_names_what_a_load_changes(spark, tables):
 def test_diary_changes_are_the_difference_of_two_builds(spark, tables, tmp_path):
     current = write_tables(tmp_path, activities_raw=plain.loaded(tables, "activities_raw"))
     before, after = (
-        {tuple(row.items()) for row in build.defined("activity_diary")} for build in (tables, current)
+        {tuple(row.items()) for row in build.defined("activity_diary")}
+        for build in (tables, current)
     )
     expected = [
         {"change_type": change} | dict(row)
