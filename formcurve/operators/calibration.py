@@ -20,6 +20,9 @@ from formcurve.operators.fitness import (
     with_seeds,
 )
 
+# The most steps that are combined at once; their weights then stay well within a double.
+RUN_STEPS = 256
+
 CANDIDATE_DAYS = range(2, 61)
 MIN_COMPARED_DAYS = 3
 
@@ -124,33 +127,28 @@ def best_time_constants(
 def _daily_gains(activities: DataFrame, as_of: date, constants: TimeConstants) -> DataFrame:
     """What each day's steps add to either series, as ``gain_<series>``.
 
-    A run of steps acts like one longer step, so runs can be combined in stages: first within each
-    minute, then the day's minutes. Thus not even a shared account's day is sorted by one task.
+    A run of steps acts like one longer step. So the activities are sorted by ranges, which spreads
+    even one huge day over many tasks, and are combined into short runs before a day is gathered.
     """
-    steps = dated_activities(activities, as_of).select(
-        "*",
-        *named(
-            minute="hour(start_date_local) * 60 + minute(start_date_local)",
-            steps="1L",
-            **{
-                f"gain_{name}": f"coalesce(training_load, 0D) / {constant}"
-                for name, constant in constants._asdict().items()
-            },
-        ),
+    order = (*ATHLETE, "start_date_local", "activity_id")
+    steps = (
+        dated_activities(activities, as_of)
+        .selectExpr(*order, "calendar_date", "coalesce(training_load, 0D) AS load")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("*", "monotonically_increasing_id() AS step")
+        .selectExpr("*", f"step div {RUN_STEPS} AS run", f"step % {RUN_STEPS} AS place")
+    )
+    run_gains, day_gains = {}, {}
+    for name, constant in constants._asdict().items():
+        as_of_first_place = f"sum(load / {constant} * {retained(constant, '-place')})"
+        run_gains[f"gain_{name}"] = f"{as_of_first_place} * {retained(constant, 'max(place)')}"
+        day_gains[f"gain_{name}"] = f"sum(gain_{name} * {retained(constant, 'later_steps')})"
+    later_steps = f"sum(steps) {over(ATHLETE_DAY, 'run DESC', THROUGH_THIS_ROW)} - steps"
+    return (
+        steps.groupBy(*ATHLETE_DAY, "run")
+        .agg(*named(steps="count(*)", **run_gains))
+        .selectExpr("*", f"{later_steps} AS later_steps")
+        .groupBy(*ATHLETE_DAY)
+        .agg(*named(**day_gains))
     )
-    order = "struct(start_date_local, activity_id)"
-    minutes = _combined(steps, (*ATHLETE_DAY, "minute"), order, constants)
-    return _combined(minutes, ATHLETE_DAY, "minute", constants).drop("steps")
-
-
-def _combined(
-    runs: DataFrame, keys: tuple[str, ...], order: str, constants: TimeConstants
-) -> DataFrame:
-    """Combine each group's runs of steps into one. A gain fades with every step that follows it."""
-    later = f"sum(steps) {over(keys, f'{order} DESC', THROUGH_THIS_ROW)} - steps"
-    gains = {
-        f"gain_{name}": f"sum(gain_{name} * {retained(constant, 'later_steps')})"
-        for name, constant in constants._asdict().items()
-    }
-    ordered = runs.selectExpr("*", f"{later} AS later_steps")
-    return ordered.groupBy(*keys).agg(*named(steps="sum(steps)", **gains))

@@ -60,12 +60,12 @@ def parse_activities(
                       WHEN NOT {variants.has_value("given.id")} THEN 'missing_id'
                       WHEN {" OR ".join(map(_misfit, ACTIVITY_FIELDS))} THEN 'bad_value'
                       WHEN NOT {in_range} THEN 'out_of_range' END"""
-    original = "if(given IS NULL, to_json(item.element), item.element_text)"
+    object_text = only_if("given IS NOT NULL", "item.element_text")
     return _with_typed_members(elements).selectExpr(
         "payload_id",
         "position",
         "typed.*",
-        f"coalesce(rejected_body, {original}) AS raw_json",
+        f"coalesce(rejected_body, {object_text}, to_json(item.element)) AS raw_json",
         "pulled_at",
         as_rows({"reason": reason}),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from formcurve.functions.expressions import as_rows, literal, named
 from formcurve.operators.days import dated_activities
 from formcurve.operators.goals import GOAL_COLUMNS, GOAL_PERIODS, Goals, attach_targets
-from formcurve.operators.rollups import EFFORT, PERIOD_STARTS, by_period
+from formcurve.operators.rollups import EFFORT, PERIOD_STARTS, by_period, start_of
 
 # Quantiles are off by at most 1 / accuracy in rank; distinct counts by about 0.8%.
 QUANTILE_ACCURACY = 1000
@@ -62,10 +62,7 @@ def active_athletes(activities: DataFrame, as_of: date) -> DataFrame:
     Each activity enters one sketch, that of its day; the periods are unions of those.
     """
     sketch = f"hll_sketch_agg(xxhash64(athlete_id), {SKETCH_BITS})"
-    periods = [
-        {"period": literal(period), "period_start": f"trunc(calendar_date, '{period}')"}
-        for period in PERIOD_STARTS
-    ]
+    periods = [{"period": literal(name), "period_start": start_of(name)} for name in PERIOD_STARTS]
     return (
         dated_activities(activities, as_of)
         .groupBy("calendar_date")

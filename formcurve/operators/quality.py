@@ -6,11 +6,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from formcurve.functions.expressions import all_present, as_rows, literal, named, one_of
+from formcurve.functions.expressions import all_present, as_rows, literal, named
 from formcurve.functions.text import at_offset
 from formcurve.functions.variants import has_value, with_members
 from formcurve.operators.days import ATHLETE, ATHLETE_DAY, dated_activities
-from formcurve.operators.skew import salted_lookup
+from formcurve.operators.skew import sized_lookup
 from formcurve.schemas import ACTIVITY_FIELDS
 
 # When a row of each stored table was loaded. The body log's wall clock is taken as UTC.
@@ -76,7 +76,7 @@ def placement_problems(activities: DataFrame, athletes: DataFrame, as_of: date)
     listed = athletes.selectExpr("athlete_id", "location_id IS NOT NULL AS has_location")
     starts = activities.select("activity_id", "athlete_id", "start_date_local")
     return (
-        salted_lookup(starts, listed, ATHLETE, "activity_id")
+        sized_lookup(starts, listed, listed.count(), ATHLETE, "activity_id")
         .selectExpr(
             *starts.columns,
             f"""CASE WHEN athlete_id IS NULL THEN 'no_athlete'
@@ -106,8 +106,12 @@ def double_recordings(activities: DataFrame) -> DataFrame:
 
 
 def unmapped_members(activities: DataFrame) -> DataFrame:
-    """The top-level members of the stored JSON that no column holds, and how they are used."""
-    mapped = one_of("field_name", (field.member for field in ACTIVITY_FIELDS))
+    """The top-level members of the stored JSON that no column holds, and how they are used.
+
+    Listing an object's names is cheap, so only objects with a further name are parsed in full.
+    """
+    mapped = f"array({', '.join(literal(field.member) for field in ACTIVITY_FIELDS)})"
+    extended = activities.where(f"size(array_except(json_object_keys(raw_json), {mapped})) > 0")
     usage = named(
         activity_count="count(*)",
         non_null_count=f"count_if({has_value('value')})",
@@ -115,9 +119,9 @@ def unmapped_members(activities: DataFrame) -> DataFrame:
         last_date="max(date(start_date_local))",
     )
     return (
-        with_members(activities, "raw_json", members=("", "map<string, variant>"))
+        with_members(extended, "raw_json", members=("", "map<string, variant>"))
         .selectExpr("start_date_local", "explode(members) AS (field_name, value)")
-        .where(f"NOT {mapped}")
+        .where(f"NOT array_contains({mapped}, field_name)")
         .groupBy("field_name")
         .agg(*usage)
     )

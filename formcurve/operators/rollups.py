@@ -24,10 +24,14 @@ EFFORT = {
 }
 
 
+def start_of(period: str) -> str:
+    """The first date of the week, month or year of ``calendar_date``."""
+    return f"trunc(calendar_date, '{period}')"
+
+
 def by_period(days: DataFrame, period: str) -> GroupedData:
-    """Group rows by athlete and by the week, month or year of ``calendar_date``."""
-    start = {PERIOD_STARTS[period]: f"trunc(calendar_date, '{period}')"}
-    return days.select("*", *named(**start)).groupBy("athlete_id", *start)
+    """Group rows by athlete and period."""
+    return days.groupBy("athlete_id", *named(**{PERIOD_STARTS[period]: start_of(period)}))
 
 
 def weekly_training(daily: DataFrame, goals: Goals) -> DataFrame:

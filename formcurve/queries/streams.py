@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from formcurve.operators.goals import mart_goals
-from formcurve.plans import ingest, marts
+from formcurve.plans import ingest
+from formcurve.plans.daily import MART_SOURCES, build_daily
 from formcurve.queries.dates import DELIVERED_THROUGH, STORED_THROUGH
 from formcurve.sources.inputs import scan_table, scan_targets
 from formcurve.sources.warehouse import Warehouse
@@ -40,8 +41,8 @@ def stream_daily_mart_refresh(
 ) -> DataFrame:
     """Update the stored activities and the daily mart with each batch of responses."""
     warehouse = Warehouse.scratch(spark, "daily-stream")
-    warehouse.start_from(folder, *marts.MART_SOURCES)
-    marts.build_daily(warehouse, as_of)
+    warehouse.start_from(folder, *MART_SOURCES)
+    build_daily(warehouse, as_of)
     history = _history(spark, folder, "activity_payloads")
     replay(warehouse, history, lambda: stream_daily_mart(warehouse, as_of))
     return warehouse.table("daily").read()

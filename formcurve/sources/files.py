@@ -1,4 +1,4 @@
-"""Small text files, folder sizes and staged rows on whichever file system the cluster uses."""
+"""Small text files and staged rows on whichever file system the cluster uses."""
 
 import uuid
 from collections.abc import Iterator
@@ -20,10 +20,10 @@ class Files:
         system, path = self._locate(location)
         return system.exists(path)
 
-    def size(self, location: str) -> int:
-        """The bytes in a file or under a folder."""
+    def absolute(self, location: str) -> str:
+        """The location in a form that does not depend on the working directory."""
         system, path = self._locate(location)
-        return system.getContentSummary(path).getLength()
+        return system.makeQualified(path).toString()
 
     def make_folder(self, location: str) -> None:
         system, path = self._locate(location)

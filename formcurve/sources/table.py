@@ -2,36 +2,53 @@
 
 Spark cannot overwrite files that it is reading, and an interrupted overwrite loses the table. So
 every write goes to a new folder, and a small numbered commit file then names the folders that make
-up the table. An upsert writes only the changed rows; readers leave out what these replace.
-Nothing is ever deleted. A table has one writer at a time.
+up the table. Nothing is ever deleted. Of two jobs that write at once, the later to commit fails.
+
+A small change writes only its own rows, and readers leave out the rows that it replaces by a
+broadcast of their keys. Once there are too many keys for that, the table is written anew instead,
+so reading a table never shuffles it.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from typing import Any
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import lru_cache, reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from formcurve.functions.expressions import named
 from formcurve.session import side_by_side
 from formcurve.sources.files import Files
 
-# Readers face at most this many upserts. Beyond it they are folded into one, or into the whole
-# table once they have grown to this share of it, so that a large table is rewritten rarely.
-MAX_UPSERTS = 8
-REWRITE_SHARE = 0.25
+# The most keys that readers broadcast, and the most changes before they are folded into one.
+MAX_PENDING_KEYS = 1_000_000
+MAX_CHANGES = 8
 
 Note = Mapping[str, Any]
+Scan = Callable[[str], DataFrame]
+
+
+class Write(NamedTuple):
+    """The folder of a write's rows and, for a change, that of the keys it withdraws."""
+
+    rows: str
+    keys: str | None = None
+    key_count: int = 0
+
+
+class Commit(NamedTuple):
+    """A version of the table: a full write followed by any changes."""
 
-# One write: the folder of its "rows", or of "adopted" files, and perhaps one of "removed" keys.
-Part = dict[str, str]
+    writes: list[Write]
+    schema: StructType
+    note: Note
 
 
 class Table:
-    """The table under ``path``. An upsert replaces all stored rows that share a ``key`` with it.
+    """The table under ``path``, whose rows can be changed by ``key``. Rows may share a key.
 
     Each commit carries a ``note``, in which a job records how far it has come. As the note is
     committed with the rows, the two never disagree.
@@ -51,17 +68,20 @@ class Table:
         self._format = file_format
         self._options = dict(options or {})
         self._files = Files(spark)
-        self._commits: dict[int, dict[str, Any]] = {}
+        self._version = 0
+        # A written folder never changes, so its files need to be listed only once.
+        self._scan = lru_cache(maxsize=4 * MAX_CHANGES)(self._open)
 
     @property
     def version(self) -> int:
         """The number of commits so far, found by doubling and halving rather than by a listing."""
-        version, step = max(self._commits, default=0), 1
+        version, step = self._version, 1
         while step:
             if self._files.exists(self._commit_path(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
+        self._version = version
         return version
 
     @property
@@ -70,128 +90,153 @@ class Table:
 
     @property
     def note(self) -> Note:
-        return self._commit()["note"] if self.exists else {}
+        return self._commit().note if self.exists else {}
 
-    def read(
-        self, version: int | None = None, scan: Callable[[str], DataFrame] | None = None
-    ) -> DataFrame:
+    def read(self, version: int | None = None, scan: Scan | None = None) -> DataFrame:
         """The rows of a version, by default the latest. ``scan`` may read folders its own way."""
-        commit = self._commit(version)
-        return self._resolve(commit["parts"], StructType.fromJson(commit["schema"]), scan)
+        writes, schema, _ = self._commit(version)
+        return self._latest_rows(writes, schema, scan)
 
     def written_since(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows then and now of at least all keys written since a version, which may be 0."""
-        current = self._commit()
-        if version == 0:
-            return self.read().where("false"), self.read()
-        known = self._commit(version)["parts"]
-        before, after = self.read(version), self.read()
-        if known[0] != current["parts"][0]:
-            return before, after
-        fresh = [part for part in current["parts"] if part not in known]
-        if not fresh:
-            return before.where("false"), after.where("false")
-        keys = self._keys(fresh, after.schema)
-        return before.join(keys, self.key, "left_semi"), self._resolve(fresh, after.schema)
+        """The rows withdrawn and the rows written since a version, which may be 0.
+
+        Both can hold rows that did not really change; after a full write, they hold all rows.
+        """
+        writes, schema, _ = self._commit()
+        known = self._commit(version).writes if version else []
+        none = self._scan(writes[0].rows, schema).where("false")
+        shared = sum(old == new for old, new in zip(known, writes))
+        if shared == 0:
+            return self.read(version) if version else none, self.read()
+        if shared == len(writes):
+            return none, none
+        keys = self._keys(writes[shared:], schema)
+        if shared < len(known):
+            # Folding has written the rows of the version's own changes again.
+            keys = keys[self.key].union(self._latest_rows(known[shared:], schema)[self.key])
+        withdrawn = self.read(version).join(keys, self.key, "left_semi")
+        return withdrawn, self._latest_rows(writes[shared:], schema)
+
+    def rewritten_since(self, version: int) -> bool:
+        """True if the table was written in full after that version."""
+        return version == 0 or self._commit(version).writes[0] != self._commit().writes[0]
 
     def folders_in_use(self) -> list[str]:
         """The folders of the latest version. A retention job may expire the others."""
-        return [folder for part in self._commit()["parts"] for folder in self._folders(part)]
+        names = [name for write in self._commit().writes for name in (write.rows, write.keys)]
+        return [self._folder(name) for name in dict.fromkeys(names) if name]
 
     def adopt(self, folder: str, schema: StructType) -> None:
         """Start the table from existing files without copying them. They are only ever read."""
-        self._publish([{"adopted": folder}], schema, {})
+        self._publish(1, Commit([Write(self._files.absolute(folder))], schema, {}))
+
+    def take_ownership(self) -> None:
+        """If the table still rests on adopted files, write it out in full as files of its own."""
+        if not _is_own(self._commit().writes[0].rows):
+            self.replace(self.read(), self.note)
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> None:
         """Replace the whole table."""
-        self._publish([self._write_part(rows)], rows.schema, note or {})
+        self._publish(self.version + 1, Commit([Write(self._save(rows))], rows.schema, note or {}))
 
     def upsert(
-        self, rows: DataFrame, removed: DataFrame | None = None, note: Note | None = None
+        self, rows: DataFrame, withdrawn: DataFrame | None = None, note: Note | None = None
     ) -> None:
-        """Withdraw the keys in ``removed``, then put ``rows`` in place of those with their keys."""
+        """Withdraw stored keys and add rows. By default the rows' own keys are withdrawn."""
         if not self.key:
-            raise ValueError(f"The table at {self.path} has no key to upsert by")
-        if not self.exists:
+            raise ValueError(f"The table at {self.path} has no key to change it by")
+        version = self.version
+        if version == 0:
             self.replace(rows, note)
             return
-        commit = self._commit()
-        parts = self._bounded([*commit["parts"], self._write_part(rows, removed)], rows.schema)
-        self._publish(parts, rows.schema, commit["note"] if note is None else note)
-
-    def take_ownership(self) -> None:
-        """If the table still rests on adopted files, write it out in full as files of its own."""
-        if "adopted" in self._commit()["parts"][0]:
-            self.replace(self.read(), self.note)
-
-    def _bounded(self, parts: list[Part], schema: StructType) -> list[Part]:
-        base, *upserts = parts
-        if len(upserts) <= MAX_UPSERTS:
-            return parts
-        base_size, *sizes = (self._files.size(self._folder(part)) for part in parts)
-        if sum(sizes) >= REWRITE_SHARE * base_size:
-            return [self._write_part(self._resolve(parts, schema))]
-        return [base, self._write_part(self._resolve(upserts, schema), self._keys(upserts, schema))]
-
-    def _resolve(
-        self, parts: list[Part], schema: StructType, scan: Callable[[str], DataFrame] | None = None
+        parts = [rows] if withdrawn is None else [rows, withdrawn.select(*self.key)]
+        names = side_by_side(self.spark, self._save, parts)
+        key_count = self._scan(names[-1], self._key_schema(rows.schema)).count()
+        last = self._commit(version)
+        writes = self._bounded([*last.writes, Write(names[0], names[-1], key_count)], rows.schema)
+        self._publish(version + 1, Commit(writes, rows.schema, last.note if note is None else note))
+
+    def _bounded(self, writes: list[Write], schema: StructType) -> list[Write]:
+        """The same table within both limits."""
+        base, *changes = writes
+        if _key_count(changes) > MAX_PENDING_KEYS:
+            return [Write(self._save(self._latest_rows(writes, schema)))]
+        if len(changes) > MAX_CHANGES:
+            folded = self._latest_rows(changes, schema), self._keys(changes, schema)[self.key]
+            return [base, Write(*map(self._save, folded), _key_count(changes))]
+        return writes
+
+    def _latest_rows(
+        self, writes: list[Write], schema: StructType, scan: Scan | None = None
     ) -> DataFrame:
-        """The rows of the parts, without those whose key a later part writes or removes."""
-        scan = scan or (lambda folder: self._scan(folder, schema))
-        *older, newest = (scan(self._folder(part)) for part in parts)
+        """The rows of the writes, without those whose key a later one withdraws."""
+        *older, newest = (
+            scan(self._folder(write.rows)) if scan else self._scan(write.rows, schema)
+            for write in writes
+        )
         if not older:
             return newest
-        later = self._keys(parts[1:], schema).withColumnRenamed("part_number", "replaced_through")
         return (
-            _numbered(older)
-            .join(later, self.key, "left")
-            .where("replaced_through IS NULL OR part_number > replaced_through")
+            _numbered(older, start=0)
+            .join(self._keys(writes[1:], schema), self.key, "left")
+            .where("withdrawn_by IS NULL OR withdrawn_by <= write_number")
             .selectExpr(*(f"`{name}`" for name in newest.columns))
             .unionByName(newest)
         )
 
-    def _keys(self, parts: list[Part], schema: StructType) -> DataFrame:
-        """Each key that the parts write or remove, with the number of the last part to do so."""
-        key_schema = StructType([schema[name] for name in self.key])
-        scans = [self._scan(self._folders(part), key_schema) for part in parts]
-        return _numbered(scans).groupBy(*self.key).agg(F.expr("max(part_number) AS part_number"))
-
-    def _folder(self, part: Part, role: str = "rows") -> str:
-        return part.get("adopted") or f"{self.path}/{part[role]}"
+    def _keys(self, changes: list[Write], schema: StructType) -> DataFrame:
+        """Each key that the changes withdraw, with the last of them to do so, counted from 1."""
+        scans = (self._scan(change.keys, self._key_schema(schema)) for change in changes)
+        last = named(withdrawn_by="max(write_number)")
+        keys = _numbered(scans, start=1).groupBy(*self.key).agg(*last)
+        return F.broadcast(keys) if _key_count(changes) <= MAX_PENDING_KEYS else keys
 
-    def _folders(self, part: Part) -> list[str]:
-        return [self._folder(part, role) for role in part]
+    def _key_schema(self, schema: StructType) -> StructType:
+        return StructType([schema[name] for name in self.key]).toNullable()
 
-    def _scan(self, folders: str | list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.load(folders, self._format, schema, **self._options)
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/{name}" if _is_own(name) else name
 
-    def _write_part(self, rows: DataFrame, removed: DataFrame | None = None) -> Part:
-        if removed is None:
-            return {"rows": self._write(rows)}
-        folders = side_by_side(self.spark, self._write, [rows, removed.select(*self.key)])
-        return dict(zip(("rows", "removed"), folders))
+    def _open(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.load(self._folder(name), self._format, schema, **self._options)
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.save(f"{self.path}/{folder}", self._format, **self._options)
-        return folder
+    def _save(self, rows: DataFrame) -> str:
+        name = f"data/{uuid.uuid4().hex}"
+        rows.write.save(self._folder(name), self._format, **self._options)
+        return name
 
     def _commit_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
 
-    def _commit(self, version: int | None = None) -> dict[str, Any]:
+    def _commit(self, version: int | None = None) -> Commit:
         version = self.version if version is None else version
         if version == 0:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        if version not in self._commits:
-            self._commits[version] = json.loads(self._files.read_text(self._commit_path(version)))
-        return self._commits[version]
+        stored = json.loads(self._files.read_text(self._commit_path(version)))
+        writes = [Write(**write) for write in stored["writes"]]
+        return Commit(writes, StructType.fromJson(stored["schema"]), stored["note"])
+
+    def _publish(self, version: int, commit: Commit) -> None:
+        stored = {
+            "writes": [write._asdict() for write in commit.writes],
+            "note": commit.note,
+            "schema": commit.schema.toNullable().jsonValue(),
+        }
+        self._files.create_text(self._commit_path(version), json.dumps(stored))
+
+
+def _is_own(name: str) -> bool:
+    """A table's own folders are named relative to it, adopted ones by their absolute path."""
+    return name.startswith("data/")
+
 
-    def _publish(self, parts: list[Part], schema: StructType, note: Note) -> None:
-        commit = {"parts": parts, "note": dict(note), "schema": schema.jsonValue()}
-        self._files.create_text(self._commit_path(self.version + 1), json.dumps(commit))
+def _key_count(changes: list[Write]) -> int:
+    return sum(change.key_count for change in changes)
 
 
-def _numbered(frames: Sequence[DataFrame]) -> DataFrame:
-    numbered = (rows.selectExpr("*", f"{n} AS part_number") for n, rows in enumerate(frames))
+def _numbered(frames: Iterable[DataFrame], start: int) -> DataFrame:
+    numbered = (
+        rows.selectExpr("*", f"{number} AS write_number")
+        for number, rows in enumerate(frames, start)
+    )
     return reduce(DataFrame.unionByName, numbered)

@@ -1,7 +1,7 @@
 """The output folder: where each stored table, quarantine, landing folder and model lies."""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,6 +38,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _tables: dict[str, Table] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
@@ -52,7 +53,10 @@ class Warehouse:
         return self.path(*parts, uuid.uuid4().hex)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, self.path("tables", name), TABLE_KEYS.get(name, ()))
+        if name not in self._tables:
+            path = self.path("tables", name)
+            self._tables[name] = Table(self.spark, path, TABLE_KEYS.get(name, ()))
+        return self._tables[name]
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as read back."""

@@ -11,7 +11,7 @@ from formcurve.operators.incremental import Restatement, earliest_changes
 from formcurve.session import cached
 from formcurve.sources.warehouse import Warehouse
 from formcurve.streaming.ledger import Ledger
-from formcurve.streaming.runner import landed_stream, start
+from formcurve.streaming.runner import start
 
 SERIES_TABLE = "live_load_series"
 LEDGER_VALUES = ("athlete_id", "start_date_local", "training_load", "ctl", "atl")
@@ -27,14 +27,15 @@ def stream_load_series(
     A day closes when an activity is pulled on a later UTC date, but never after ``last_day``. An
     activity of a closed day, however late, restates its athlete's rows from that day on.
     """
+    ledger = _ledger(warehouse)
 
     def apply(batch: DataFrame) -> None:
         closed = batch.selectExpr(DAY_BEFORE_LATEST_PULL).first()[0]
-        _ledger(warehouse).record(batch)
+        ledger.record(batch)
         if closed:
             close_days(warehouse, min(closed, last_day))
 
-    return start(landed_stream(warehouse, "activities_raw"), warehouse, SERIES_TABLE, apply, every)
+    return start(ledger.arrivals(), warehouse, SERIES_TABLE, apply, every)
 
 
 def close_days(warehouse: Warehouse, through: date) -> None:
@@ -57,4 +58,4 @@ def close_days(warehouse: Warehouse, through: date) -> None:
 
 
 def _ledger(warehouse: Warehouse) -> Ledger:
-    return Ledger(warehouse, SERIES_TABLE, ("activity_id",), LEDGER_VALUES)
+    return Ledger(warehouse, SERIES_TABLE, "activities_raw", LEDGER_VALUES)

@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from formcurve.plans.daily import refresh_daily
 from formcurve.plans.ingest import ACTIVITIES, Feed, load_deliveries
-from formcurve.plans.marts import refresh_daily
 from formcurve.sources.warehouse import Warehouse
 from formcurve.streaming.runner import landed_stream, start
 

@@ -9,23 +9,30 @@ from pyspark.sql import DataFrame
 from formcurve.operators.changes import snapshot_changes
 from formcurve.operators.upsert import MergeRule, merged_rows
 from formcurve.sources.table import Table
-from formcurve.sources.warehouse import Warehouse
+from formcurve.sources.warehouse import TABLE_KEYS, Warehouse
+from formcurve.streaming.runner import landed_stream
 
 
 class Ledger:
-    """For every key, the values that were pulled last."""
+    """For every key of a stored layout, the ``values`` that were pulled last."""
 
     def __init__(
-        self, warehouse: Warehouse, name: str, key: tuple[str, ...], values: tuple[str, ...]
+        self, warehouse: Warehouse, stream: str, layout: str, values: tuple[str, ...]
     ) -> None:
+        key = TABLE_KEYS[layout]
         self.columns = (*key, *values)
-        self._table = Table(warehouse.spark, warehouse.path("ledgers", name), key)
+        self._warehouse, self._layout = warehouse, layout
+        self._table = Table(warehouse.spark, warehouse.path("ledgers", stream, layout), key)
         self._rule = MergeRule((*self.columns, "pulled_at"), key, delivery="0L", position="0")
 
     @property
     def version(self) -> int:
         return self._table.version
 
+    def arrivals(self) -> DataFrame:
+        """The stream to record. Spark prunes no columns of a micro-batch, so it is cut here."""
+        return landed_stream(self._warehouse, self._layout).select(*self._rule.columns)
+
     def record(self, batch: DataFrame) -> None:
         stored = self._table.read() if self._table.exists else batch.where("false")
         self._table.upsert(merged_rows(stored, batch, self._rule))

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from formcurve.operators.days import dated_activities
 from formcurve.operators.goals import Goals
-from formcurve.operators.rollups import weekly_progress
-from formcurve.session import cached
+from formcurve.operators.rollups import start_of, weekly_progress
+from formcurve.sources.files import staged
 from formcurve.sources.warehouse import Warehouse
 from formcurve.streaming.ledger import Ledger
-from formcurve.streaming.runner import landed_stream, start
+from formcurve.streaming.runner import start
 
 PROGRESS_TABLE = "weekly_progress"
 LEDGER_VALUES = ("athlete_id", "start_date_local", "calories", "moving_time_secs")
@@ -20,20 +21,17 @@ def stream_weekly_progress(
     warehouse: Warehouse, goals: Goals, last_day: date = date.max, every: str | None = None
 ) -> StreamingQuery:
     """Recompute the weeks that each batch touches. Activities after ``last_day`` do not count."""
-    ledger = Ledger(warehouse, PROGRESS_TABLE, ("activity_id",), LEDGER_VALUES)
+    ledger = Ledger(warehouse, PROGRESS_TABLE, "activities_raw", LEDGER_VALUES)
     weeks = warehouse.table(PROGRESS_TABLE)
 
     def apply(batch: DataFrame) -> None:
         ledger.record(batch)
-        changes = _with_week(ledger.changes_since(weeks.note.get("ledger_version", 0)))
-        with cached(changes.select(*weeks.key).dropna().distinct()) as touched:
-            activities = _with_week(ledger.read()).join(touched, weeks.key, "left_semi")
-            totals = weekly_progress(activities.drop("week_start"), goals, last_day)
-            weeks.upsert(totals, removed=touched, note={"ledger_version": ledger.version})
-
-    arrivals = landed_stream(warehouse, "activities_raw")
-    return start(arrivals, warehouse, PROGRESS_TABLE, apply, every)
-
-
-def _with_week(activities: DataFrame) -> DataFrame:
-    return activities.selectExpr("*", "trunc(date(start_date_local), 'week') AS week_start")
+        changes = dated_activities(ledger.changes_since(weeks.note.get("ledger_version", 0)))
+        changed_weeks = changes.selectExpr("athlete_id", f"{start_of('week')} AS week_start")
+        with staged(warehouse.spark, changed_weeks.distinct()) as touched:
+            # Spark moves this join below the aggregation whenever the weeks fit a broadcast.
+            totals = weekly_progress(ledger.read(), goals, last_day)
+            restated = totals.join(touched, weeks.key, "left_semi")
+            weeks.upsert(restated, withdrawn=touched, note={"ledger_version": ledger.version})
+
+    return start(ledger.arrivals(), warehouse, PROGRESS_TABLE, apply, every)

@@ -5,6 +5,9 @@ to give up at its watermark, so both sides are kept as stored tables instead: a
 once, and written again when its weather arrives.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,67 +16,69 @@ from formcurve.operators.days import ATHLETE, CYCLING_TYPES, OUTDOOR_RIDE, dated
 from formcurve.operators.skew import sized_lookup
 from formcurve.schemas import WEATHER_MEASURES
 from formcurve.session import side_by_side
+from formcurve.sources.files import staged
+from formcurve.sources.table import Table
 from formcurve.sources.warehouse import Warehouse
 from formcurve.streaming.ledger import Ledger
-from formcurve.streaming.runner import landed_stream, start
+from formcurve.streaming.runner import start
 
 RIDES_TABLE = "ride_weather"
 RIDE_COLUMNS = ("activity_id", "athlete_id", "activity_date", "went_outside", "location_id")
 PLACE = ["location_id", "activity_date"]
+LEDGER_VALUES = {
+    "activities_raw": ("athlete_id", "activity_type", "start_date_local"),
+    "weather_raw": tuple(WEATHER_MEASURES),
+}
 
 
 def stream_ride_weather(
     warehouse: Warehouse, athletes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Maintain one row per ride with the weather at its athlete's location, null until known."""
-    paired, athlete_count = warehouse.table(RIDES_TABLE), athletes.count()
     ledgers = {
-        "activities_raw": Ledger(
-            warehouse,
-            f"{RIDES_TABLE}_activities",
-            key=("activity_id",),
-            values=("athlete_id", "activity_type", "start_date_local"),
-        ),
-        "weather_raw": Ledger(
-            warehouse,
-            f"{RIDES_TABLE}_weather",
-            key=("location_id", "weather_date"),
-            values=tuple(WEATHER_MEASURES),
-        ),
+        layout: Ledger(warehouse, RIDES_TABLE, layout, values)
+        for layout, values in LEDGER_VALUES.items()
     }
+    locate = partial(
+        sized_lookup,
+        lookup=athletes.select("athlete_id", "location_id"),
+        lookup_rows=athletes.count(),
+        keys=ATHLETE,
+        spread_by="activity_id",
+    )
 
     def apply(batch: DataFrame) -> None:
-        side_by_side(
-            warehouse.spark,
-            lambda layout: ledgers[layout].record(batch.where(f"layout = {literal(layout)}")),
-            ledgers,
-        )
-        activities, weather = (
-            ledger.changes_since(paired.note.get(layout, 0)) for layout, ledger in ledgers.items()
-        )
-        arrived = _rides(activities.where("change_type = 'added'"))
-        rides = sized_lookup(arrived, athletes, athlete_count, ATHLETE, "activity_id")
-        if paired.exists:
-            waiting = paired.read().join(_by_place(weather), PLACE, "left_semi")
-            unchanged = waiting.join(activities, "activity_id", "left_anti")
-            rides = rides.unionByName(unchanged.select(*RIDE_COLUMNS))
-        rows = rides.join(_by_place(ledgers["weather_raw"].read()), PLACE, "left")
-        paired.upsert(
-            rows.select(*RIDE_COLUMNS, *WEATHER_MEASURES),
-            removed=activities.where("change_type = 'removed'"),
-            note={layout: ledger.version for layout, ledger in ledgers.items()},
-        )
+        def record(layout: str) -> None:
+            ledgers[layout].record(batch.where(f"layout = {literal(layout)}"))
+
+        side_by_side(warehouse.spark, record, ledgers)
+        _pair(warehouse.table(RIDES_TABLE), *ledgers.values(), locate)
 
     activities, weather = (
-        landed_stream(warehouse, layout).selectExpr(
-            *ledger.columns, "pulled_at", f"{literal(layout)} AS layout"
-        )
+        ledger.arrivals().selectExpr("*", f"{literal(layout)} AS layout")
         for layout, ledger in ledgers.items()
     )
     arrivals = activities.unionByName(weather, allowMissingColumns=True)
     return start(arrivals, warehouse, RIDES_TABLE, apply, every)
 
 
+def _pair(
+    paired: Table, activities: Ledger, weather: Ledger, locate: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Write the rides that are new or edited, and the stored ones whose weather is."""
+    edits = activities.changes_since(paired.note.get("activities", 0))
+    revisions = weather.changes_since(paired.note.get("weather", 0))
+    rides = locate(_rides(edits.where("change_type = 'added'")))
+    if paired.exists:
+        waiting = paired.read().join(_by_place(revisions), PLACE, "left_semi")
+        rides = rides.unionByName(waiting.join(edits, paired.key, "left_anti")[list(RIDE_COLUMNS)])
+    pairs = rides.join(_by_place(weather.read()), PLACE, "left")
+    with staged(paired.spark, pairs.select(*RIDE_COLUMNS, *WEATHER_MEASURES)) as rows:
+        withdrawn = rows[paired.key].union(edits.where("change_type = 'removed'")[paired.key])
+        note = {"activities": activities.version, "weather": weather.version}
+        paired.upsert(rows, withdrawn, note)
+
+
 def _rides(activities: DataFrame) -> DataFrame:
     return (
         dated_activities(activities)

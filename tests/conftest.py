@@ -1,6 +1,7 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds the sample table sets."""
 
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -49,6 +50,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def table_set(tmp_path_factory):
+    @cache
     def find(name: str) -> Tables:
         if name == AWKWARD:
             return write_tables(tmp_path_factory.mktemp(AWKWARD), **awkward_tables())

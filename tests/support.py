@@ -38,6 +38,7 @@ class Tables:
     def __init__(self, folder: str) -> None:
         self.folder = folder
         self._database = duckdb.connect()
+        self._results: dict[str, pa.Table] = {}
         for name in LAYOUTS:
             self._database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
 
@@ -46,7 +47,10 @@ class Tables:
 
     def defined(self, relation: str, as_of: date = STORED_THROUGH) -> list[Row]:
         """The rows that the relation's SQL definition gives."""
-        return pa.table(self._database.sql(definitions.statement(relation, as_of))).to_pylist()
+        statement = definitions.statement(relation, as_of)
+        if statement not in self._results:
+            self._results[statement] = pa.table(self._database.sql(statement))
+        return self._results[statement].to_pylist()
 
 
 def arrow_table(layout: str, rows: Iterable[Row]) -> pa.Table:
@@ -58,7 +62,8 @@ def write_tables(folder: Path, **rows: Iterable[Row]) -> Tables:
     """An input folder with the given rows. Other tables are empty, other columns null."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in LAYOUTS:
-        pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
+        table = arrow_table(name, rows.get(name, []))
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=1000)
     return Tables(str(folder))
 
 

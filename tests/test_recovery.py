@@ -10,9 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from formcurve import cli
-from formcurve.operators import rollups
 from formcurve.operators.goals import mart_goals
-from formcurve.plans import ingest, marts
+from formcurve.operators.rollups import weekly_training
+from formcurve.plans import ingest, marts, rollups
+from formcurve.plans.daily import MART_SOURCES, build_daily, refresh_daily
 from formcurve.plans.refresh import run_refresh
 from formcurve.queries.dates import DELIVERED_THROUGH, STORED_THROUGH
 from formcurve.sources.exports import EXPORTS, export_table, read_records
@@ -67,9 +68,11 @@ def test_a_refresh_publishes_only_sound_marts_and_only_once(spark, awkward, ware
         statuses = [step.status for step in refresh().steps]
     assert statuses == ["succeeded"] * 2 + ["failed"] + ["skipped"] * 4
 
-    weeks = rollups.weekly_training
+    def doubled_weeks(daily, goals):
+        return weekly_training(daily, goals).union(weekly_training(daily, goals))
+
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(rollups, "weekly_training", lambda *given: weeks(*given).union(weeks(*given)))
+        patch.setattr(rollups, "weekly_training", doubled_weeks)
         assert [step.step for step in refresh().steps if step.status == "failed"] == ["test keys"]
     assert export_versions() == [0] * len(EXPORTS)
     assert cli.main(["check", "--warehouse", warehouse.root]) == 1
@@ -92,7 +95,7 @@ def test_commands_publish_only_the_athlete_whose_saved_response_was_loaded(
         assert cli.main([*arguments, "--warehouse", warehouse.root]) == 0
 
     today = ("--as-of", str(STORED_THROUGH))
-    warehouse.start_from(awkward.folder, *marts.MART_SOURCES)
+    warehouse.start_from(awkward.folder, *MART_SOURCES)
     run("build", *today)
     run("export")
 
@@ -118,9 +121,26 @@ def test_commands_publish_only_the_athlete_whose_saved_response_was_loaded(
     assert str(seed.seed_date) == "2026-10-12"
 
 
+def test_rollups_follow_an_incremental_refresh_without_a_rewrite(awkward, warehouse, tmp_path):
+    warehouse.start_from(awkward.folder, *MART_SOURCES)
+    marts.materialize_marts(warehouse, STORED_THROUGH)
+    deliveries = scan_table(warehouse.spark, awkward.folder, "activity_payloads")
+    ingest.load_deliveries(warehouse, ingest.ACTIVITIES, deliveries, DELIVERED_THROUGH)
+    marts.refresh_marts(warehouse, DELIVERED_THROUGH)
+
+    loaded = write_tables(tmp_path / "loaded", **plain.after_loads(awkward, "activities_raw"))
+    definitions = {name: f"{name}_training_mart" for name in ("weekly", "monthly", "yearly")}
+    for name, definition in (definitions | {"load_series": "fitness_fatigue_form"}).items():
+        expected = loaded.defined(definition, DELIVERED_THROUGH)
+        assert_same_rows(warehouse.table(name).read(), expected)
+    weekly = warehouse.table("weekly")
+    _, written = weekly.written_since(1)
+    assert written.count() < weekly.read().count() / 2
+
+
 def test_a_refresh_follows_moved_athletes_and_new_goals(spark, awkward, warehouse, tmp_path):
-    warehouse.start_from(awkward.folder, *marts.MART_SOURCES)
-    marts.build_daily(warehouse, STORED_THROUGH)
+    warehouse.start_from(awkward.folder, *MART_SOURCES)
+    build_daily(warehouse, STORED_THROUGH)
     rows = plain.after_loads(awkward)
     for name, changed in (
         ("athletes", [*rows["athletes"][2:], {"athlete_id": "veteran", "location_id": 2}]),
@@ -128,13 +148,13 @@ def test_a_refresh_follows_moved_athletes_and_new_goals(spark, awkward, warehous
     ):
         rows[name] = changed
         warehouse.store(name, frame(spark, name, changed))
-        marts.refresh_daily(warehouse, STORED_THROUGH)
+        refresh_daily(warehouse, STORED_THROUGH)
         expected = write_tables(tmp_path / name, **rows).defined("daily_training_mart")
         assert_same_rows(warehouse.table("daily").read(), expected)
 
 
 def test_the_mart_stream_survives_reordering_repeats_and_a_stop(awkward, warehouse, tmp_path):
-    warehouse.start_from(awkward.folder, *marts.MART_SOURCES)
+    warehouse.start_from(awkward.folder, *MART_SOURCES)
     payloads = sorted(awkward.rows("activity_payloads"), key=lambda row: row["pulled_at"])
 
     def job():

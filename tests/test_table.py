@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from formcurve.operators.changes import snapshot_changes
 from formcurve.sources import table as table_module
-from formcurve.sources.files import Files, staged
+from formcurve.sources.files import staged
 from formcurve.sources.table import Table
 
 
@@ -25,27 +25,29 @@ def contents(rows):
     return sorted(map(tuple, rows.collect()))
 
 
-def test_an_upsert_replaces_every_row_of_its_keys(spark, table):
+def test_an_upsert_replaces_every_row_of_the_withdrawn_keys(spark, table):
     table.replace(pairs(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d")))
-    table.upsert(pairs(spark, (1, "e"), (4, "f")), removed=pairs(spark, (1, ""), (2, "")))
-    table.upsert(pairs(spark, (2, "g")), removed=pairs(spark, (4, "")))
+    table.upsert(pairs(spark, (1, "e"), (4, "f")), withdrawn=pairs(spark, (1, ""), (2, "")))
+    table.upsert(pairs(spark, (2, "g")), withdrawn=pairs(spark, (4, "")))
     assert contents(table.read()) == [(1, "e"), (2, "g"), (3, "d")]
     assert contents(table.read(version=2)) == [(1, "e"), (3, "d"), (4, "f")]
     changes = snapshot_changes(*table.written_since(2))
     assert contents(changes) == [("added", 2, "g"), ("removed", 4, "f")]
+    assert contents(snapshot_changes(*table.written_since(3))) == []
 
 
-@pytest.mark.parametrize(("share", "folders"), [(1000, 3), (0, 1)], ids=["folded", "rewritten"])
-def test_many_upserts_are_compacted_without_changing_the_rows(
-    spark, table, monkeypatch, share, folders
+@pytest.mark.parametrize(
+    ("limit", "value", "folders"), [("MAX_CHANGES", 2, 3), ("MAX_PENDING_KEYS", 4, 1)]
+)
+def test_changes_beyond_a_limit_are_compacted_without_changing_the_rows(
+    spark, table, monkeypatch, limit, value, folders
 ):
-    monkeypatch.setattr(table_module, "MAX_UPSERTS", 2)
-    monkeypatch.setattr(table_module, "REWRITE_SHARE", share)
+    monkeypatch.setattr(table_module, limit, value)
     table.replace(pairs(spark, (1, "a"), (2, "b"), (3, "c")), note={"step": 1})
-    table.upsert(pairs(spark, (1, "d")), removed=pairs(spark, (2, "")))
+    table.upsert(pairs(spark, (1, "d"), (6, "h")), withdrawn=pairs(spark, (1, ""), (2, "")))
     table.upsert(pairs(spark, (1, "e"), (4, "f")))
-    table.upsert(pairs(spark, (5, "g")), removed=pairs(spark, (4, "")))
-    assert contents(table.read()) == [(1, "e"), (3, "c"), (5, "g")]
+    table.upsert(pairs(spark, (5, "g")), withdrawn=pairs(spark, (4, "")))
+    assert contents(table.read()) == [(1, "e"), (3, "c"), (5, "g"), (6, "h")]
     assert (len(table.folders_in_use()), table.note) == (folders, {"step": 1})
     changes = snapshot_changes(*table.written_since(3))
     assert contents(changes) == [("added", 5, "g"), ("removed", 4, "f")]
@@ -78,12 +80,18 @@ def test_reading_a_table_that_was_never_written_fails(table):
         table.read()
 
 
-def test_a_commit_never_replaces_another(spark, tmp_path):
-    files, path = Files(spark), str(tmp_path / "commit")
-    files.create_text(path, "first")
+def test_the_second_of_two_simultaneous_writers_fails(spark, table, monkeypatch):
+    table.replace(pairs(spark, (1, "a")))
+    save = table._save
+
+    def overtaken(rows):
+        Table(spark, table.path, table.key).upsert(pairs(spark, (2, "rival")))
+        return save(rows)
+
+    monkeypatch.setattr(table, "_save", overtaken)
     with pytest.raises(FileExistsError):
-        files.create_text(path, "second")
-    assert files.read_text(path) == "first"
+        table.upsert(pairs(spark, (3, "late")))
+    assert contents(table.read()) == [(1, "a"), (2, "rival")]
 
 
 def test_staged_rows_are_removed_after_use(spark):
