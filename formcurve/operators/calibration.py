@@ -91,28 +91,32 @@ def best_time_constants(
 
     A task gets one athlete's active days, at most one row per date, and advances all candidates
     together as a vector. In SQL every day would have to be repeated once per candidate. The
-    function uses nothing from this package, so executors do not need it installed.
+    functions are nested so that Spark ships them, and executors do not need this package.
     """
     default_days = defaults._asdict()
 
+    def errors(constants, seed, gaps, loads, observed) -> np.ndarray:
+        """The root mean squared error of each time constant over the days after the first."""
+        computed, value = [], seed
+        for kept, gain in zip((1 - 1 / constants) ** gaps[:, None], loads[:, None] / constants):
+            value = value * kept + gain
+            computed.append(value)
+        return np.sqrt(np.nanmean((np.array(computed) - observed[:, None]) ** 2, axis=0))
+
     def fit(history: pa.Table) -> pa.Table:
         history = history.sort_by("day")
         gaps, loads = np.diff(history["day"].to_numpy()), history["load"].to_numpy()[1:]
         fits = []
         for name, default in default_days.items():
-            seed, observed = np.split(history[name].to_numpy(), [1])
-            compared = ~np.isnan(observed)
-            if np.isnan(seed[0]) or compared.sum() < MIN_COMPARED_DAYS:
+            provider = history[name].to_numpy()
+            seed, observed = provider[0], provider[1:]
+            compared_days = np.count_nonzero(~np.isnan(observed))
+            if np.isnan(seed) or compared_days < MIN_COMPARED_DAYS:
                 continue
-            constants = np.array([*candidates, default], dtype=float)
-            values, previous = np.outer(loads, 1 / constants), seed
-            for today, kept in zip(values, (1 - 1 / constants) ** gaps[:, None]):
-                today += kept * previous
-                previous = today
-            errors = np.sqrt(np.mean((values[compared] - observed[compared, None]) ** 2, axis=0))
-            best = np.argmax(errors[:-1] <= errors[:-1].min() + ERROR_TOLERANCE)
-            result = (history["athlete_id"][0], name, compared.sum(), candidates[best])
-            fits.append(dict(zip(FIT_LAYOUT.names, (*result, errors[best], errors[-1]))))
+            rmse = errors(np.array([*candidates, default]), seed, gaps, loads, observed)
+            best = np.argmax(rmse[:-1] <= rmse[:-1].min() + ERROR_TOLERANCE)
+            result = (name, compared_days, candidates[best], rmse[best], rmse[-1])
+            fits.append(dict(zip(FIT_LAYOUT.names, (history["athlete_id"][0], *result))))
         return pa.Table.from_pylist(fits, FIT_LAYOUT)
 
     histories = days.selectExpr(

@@ -18,17 +18,20 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Calendars grow several times over after their last shuffle, so small partitions are worth
-# keeping apart. Streams run the same plans for every batch, so their compiled code is kept too.
-SESSION_DEFAULTS = {
+# Settings that must be given at the start. Streams run the same plans for every batch, so more
+# compiled code is kept than by default.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster has its own. Calendars grow several times over after
+# their last shuffle, so small partitions are worth keeping apart.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -39,7 +42,12 @@ def build_session(
     builder = SparkSession.builder.appName("formcurve")
     if master:
         builder = builder.master(master)
-    return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
+    spark = builder.config(map=START_SETTINGS | (settings or {})).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

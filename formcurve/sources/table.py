@@ -40,11 +40,15 @@ class Write(NamedTuple):
 
 
 class Commit(NamedTuple):
-    """A version of the table: a full write followed by any changes."""
+    """A version of the table, whose ``writes`` are a full one followed by any changes.
+
+    ``changes`` lead here from the version before, and are None if the table was replaced.
+    """
 
     writes: list[Write]
     schema: StructType
     note: Note
+    changes: list[Write] | None = None
 
 
 class Table:
@@ -94,32 +98,27 @@ class Table:
 
     def read(self, version: int | None = None, scan: Scan | None = None) -> DataFrame:
         """The rows of a version, by default the latest. ``scan`` may read folders its own way."""
-        writes, schema, _ = self._commit(version)
-        return self._latest_rows(writes, schema, scan)
+        commit = self._commit(version)
+        return self._latest_rows(commit.writes, commit.schema, scan)
 
-    def written_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+    def written_since(self, version: int, until: int | None = None) -> tuple[DataFrame, DataFrame]:
         """The rows withdrawn and the rows written since a version, which may be 0.
 
-        Both can hold rows that did not really change; after a full write, they hold all rows.
+        Both can hold rows that did not really change, and all rows if no changes are known.
         """
-        writes, schema, _ = self._commit()
-        known = self._commit(version).writes if version else []
-        none = self._scan(writes[0].rows, schema).where("false")
-        shared = sum(old == new for old, new in zip(known, writes))
-        if shared == 0:
-            return self.read(version) if version else none, self.read()
-        if shared == len(writes):
-            return none, none
-        keys = self._keys(writes[shared:], schema)
-        if shared < len(known):
-            # Folding has written the rows of the version's own changes again.
-            keys = keys[self.key].union(self._latest_rows(known[shared:], schema)[self.key])
-        withdrawn = self.read(version).join(keys, self.key, "left_semi")
-        return withdrawn, self._latest_rows(writes[shared:], schema)
-
-    def rewritten_since(self, version: int) -> bool:
-        """True if the table was written in full after that version."""
-        return version == 0 or self._commit(version).writes[0] != self._commit().writes[0]
+        until = until or self.version
+        changes, schema = self._changes(version, until), self._commit(until).schema
+        before = self.read(version) if version else self.read(until).where("false")
+        if changes is None:
+            return before, self.read(until)
+        if not changes:
+            return before.where("false"), before.where("false")
+        withdrawn = before.join(self._keys(changes, schema), self.key, "left_semi")
+        return withdrawn, self._latest_rows(changes, schema)
+
+    def knows_changes_since(self, version: int) -> bool:
+        """False if the table was replaced since that version, or if that lies too far back."""
+        return self._changes(version, self.version) is not None
 
     def folders_in_use(self) -> list[str]:
         """The folders of the latest version. A retention job may expire the others."""
@@ -128,12 +127,17 @@ class Table:
 
     def adopt(self, folder: str, schema: StructType) -> None:
         """Start the table from existing files without copying them. They are only ever read."""
+        if not self._files.exists(folder):
+            raise FileNotFoundError(f"There is nothing at {folder} to start {self.path} from")
         self._publish(1, Commit([Write(self._files.absolute(folder))], schema, {}))
 
     def take_ownership(self) -> None:
         """If the table still rests on adopted files, write it out in full as files of its own."""
-        if not _is_own(self._commit().writes[0].rows):
-            self.replace(self.read(), self.note)
+        version = self.version
+        last = self._commit(version)
+        if not _is_own(last.writes[0].rows):
+            rewritten = [Write(self._save(self.read(version)))]
+            self._publish(version + 1, last._replace(writes=rewritten, changes=[]))
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> None:
         """Replace the whole table."""
@@ -151,10 +155,16 @@ class Table:
             return
         parts = [rows] if withdrawn is None else [rows, withdrawn.select(*self.key)]
         names = side_by_side(self.spark, self._save, parts)
-        key_count = self._scan(names[-1], self._key_schema(rows.schema)).count()
-        last = self._commit(version)
-        writes = self._bounded([*last.writes, Write(names[0], names[-1], key_count)], rows.schema)
-        self._publish(version + 1, Commit(writes, rows.schema, last.note if note is None else note))
+        keys = self._scan(names[-1], self._key_schema(rows.schema))
+        change, last = Write(names[0], names[-1], keys.count()), self._commit(version)
+        writes = self._bounded([*last.writes, change], rows.schema)
+        self._publish(version + 1, Commit(writes, rows.schema, note or last.note, [change]))
+
+    def _changes(self, since: int, until: int) -> list[Write] | None:
+        if since == 0 or until - since > MAX_CHANGES:
+            return None
+        steps = [self._commit(number).changes for number in range(since + 1, until + 1)]
+        return None if None in steps else [change for step in steps for change in step]
 
     def _bounded(self, writes: list[Write], schema: StructType) -> list[Write]:
         """The same table within both limits."""
@@ -213,15 +223,14 @@ class Table:
         if version == 0:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         stored = json.loads(self._files.read_text(self._commit_path(version)))
-        writes = [Write(**write) for write in stored["writes"]]
-        return Commit(writes, StructType.fromJson(stored["schema"]), stored["note"])
+        writes, changes = (
+            stored[name] and [Write(*write) for write in stored[name]]
+            for name in ("writes", "changes")
+        )
+        return Commit(writes, StructType.fromJson(stored["schema"]), stored["note"], changes)
 
     def _publish(self, version: int, commit: Commit) -> None:
-        stored = {
-            "writes": [write._asdict() for write in commit.writes],
-            "note": commit.note,
-            "schema": commit.schema.toNullable().jsonValue(),
-        }
+        stored = commit._asdict() | {"schema": commit.schema.toNullable().jsonValue()}
         self._files.create_text(self._commit_path(version), json.dumps(stored))
 
 

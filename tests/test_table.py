@@ -75,6 +75,12 @@ def test_adopted_files_are_never_changed(spark, table, tmp_path):
     assert {path: path.read_bytes() for path in source.iterdir()} == files
 
 
+def test_a_mistyped_folder_is_not_adopted(spark, table, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        table.adopt(str(tmp_path / "missing"), pairs(spark, (1, "a")).schema)
+    assert not table.exists
+
+
 def test_reading_a_table_that_was_never_written_fails(table):
     with pytest.raises(FileNotFoundError):
         table.read()
