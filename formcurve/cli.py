@@ -4,21 +4,24 @@ import argparse
 import inspect
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from formcurve.operators.body import TYPED_FIELDS
 from formcurve.operators.goals import mart_goals
 from formcurve.plans import checks, ingest, marts, publish
 from formcurve.plans.imports import import_tables
 from formcurve.plans.refresh import run_refresh
 from formcurve.plans.targets import load_targets
 from formcurve.queries.catalog import all_queries
+from formcurve.schemas import ddl
 from formcurve.session import build_session
 from formcurve.sources.database import Database, DatabaseTable
-from formcurve.sources.landing import read_activity_payloads
+from formcurve.sources.landing import read_activity_payloads, read_weather_payloads
 from formcurve.sources.targets import read_targets
 from formcurve.sources.warehouse import Warehouse
 from formcurve.streaming.fitness import stream_load_series
@@ -27,13 +30,14 @@ from formcurve.streaming.progress import stream_weekly_progress
 from formcurve.streaming.rides import stream_ride_weather
 
 FEEDS = {"activities": ingest.ACTIVITIES, "weather": ingest.WEATHER, "body": ingest.BODY_LOG}
+RESPONSE_READERS = {"activities": read_activity_payloads, "weather": read_weather_payloads}
 DERIVED_STREAMS = ("daily-mart", "load-series", "weekly-progress", "ride-weather")
 
 Options = argparse.Namespace
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a refresh or the key tests fail."""
+    """Run one command. The exit code is 1 if a refresh, the key tests or an entry fail."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("formcurve").setLevel(logging.INFO)
@@ -54,10 +58,18 @@ def load(options: Options) -> None:
 
 
 def load_responses(options: Options) -> None:
-    """Load a folder of saved JSON responses of the activity service."""
-    warehouse = _warehouse(options)
-    responses = read_activity_payloads(warehouse.spark, options.folder)
-    ingest.load_deliveries(warehouse, ingest.ACTIVITIES, responses, options.as_of)
+    """Load saved JSON responses from one subfolder per athlete or location."""
+    responses = RESPONSE_READERS[options.feed](_session(), options.folder)
+    ingest.load_deliveries(_warehouse(options), FEEDS[options.feed], responses, options.as_of)
+
+
+def log_body(options: Options) -> int:
+    """Check and store one body measurement, which replaces the athlete's entry for that day."""
+    typed = [getattr(options, field) for field in TYPED_FIELDS]
+    entry = (time.time_ns(), options.athlete, datetime.now(), *typed)
+    entries = _session().createDataFrame([entry], ddl("body_entries"))
+    counts = ingest.load_deliveries(_warehouse(options), ingest.BODY_LOG, entries, date.today())
+    return 1 if counts.rejected else 0
 
 
 def load_goals(options: Options) -> None:
@@ -165,7 +177,15 @@ def _parser() -> argparse.ArgumentParser:
 
     add(refresh, "--input", "--warehouse", "--as-of", "--incremental")
     add(load, "--input", "--warehouse", "--as-of").add_argument("feed", choices=FEEDS)
-    add(load_responses, "--warehouse", "--as-of").add_argument("folder")
+    loading = add(load_responses, "--warehouse", "--as-of")
+    loading.add_argument("feed", choices=RESPONSE_READERS)
+    loading.add_argument("folder")
+    entering = add(log_body, "--warehouse")
+    entering.add_argument("athlete")
+    entering.add_argument("weight", help="in kg")
+    entering.add_argument("--date", help="default: today")
+    entering.add_argument("--body-fat", help="in percent or as a fraction")
+    entering.add_argument("--muscle-mass", help="in kg")
     add(load_goals, "--warehouse").add_argument("file")
     add(migrate, "--input", "--warehouse")
     add(import_database, "--warehouse").add_argument("file", type=Path)

@@ -115,5 +115,5 @@ def load_series(
 
 
 def _form(ctl: str, atl: str) -> str:
-    """Fitness minus fatigue. A steady athlete's is exactly 0, so that tests see it as constant."""
+    """Fitness minus fatigue. A steady athlete's is exactly 0, so studies see it as constant."""
     return f"(({ctl} - {atl}) * int(abs({ctl} - {atl}) > {SERIES_TOLERANCE} * abs({ctl})) + 0D)"

@@ -1,5 +1,6 @@
 """Calorie and minute goals, and how a day, week or month stands against them."""
 
+from collections.abc import Container
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -47,7 +48,7 @@ def mart_goals(lines: DataFrame) -> Goals:
     }
 
 
-def missing_goals(goals: Goals) -> list[tuple[str, str]]:
+def missing_goals(goals: Container[tuple[str, str]]) -> list[tuple[str, str]]:
     """The metrics and periods for which the marts find no band."""
     needed = [(metric, period) for metric in GOAL_COLUMNS for period in GOAL_PERIODS]
     return [goal for goal in needed if goal not in goals]

@@ -42,7 +42,7 @@ def earliest_changes(*changed_days: DataFrame, stored_through: date) -> DataFram
 class Restatement:
     """A calendar stored through one date, its :func:`earliest_changes`, and the date to reach.
 
-    ``touched`` is counted and joined several times, so it should be cached or stored.
+    ``touched`` is counted and joined several times, so it should be staged.
     """
 
     stored: DataFrame

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from formcurve.functions.expressions import named, only_if
+from formcurve.functions.expressions import named
 from formcurve.operators import upsert
 from formcurve.operators.body import TYPED_FIELDS, evolve_body_log, validate_body_entries
 from formcurve.operators.payloads import accepted, explode_weather_daily, parse_activities, rejected
@@ -74,8 +74,10 @@ BODY_LOG = Feed(
 
 
 class LoadCounts(NamedTuple):
+    """How many rows were accepted, and how many were rejected for each reason."""
+
     accepted: int
-    rejected: int
+    rejected: dict[str, int]
 
 
 def load_deliveries(
@@ -88,20 +90,19 @@ def load_deliveries(
     """
     table = warehouse.table(feed.table)
     with staged(warehouse.spark, feed.parse(deliveries, as_of)) as parsed:
-        batch = parsed.agg(
-            *named(
-                accepted="count_if(reason IS NULL)",
-                rejected="count(reason)",
-                oldest=f"min({only_if('reason IS NULL', feed.rule.micros)})",
-            )
-        ).first()
-        if batch.rejected or not feed.quarantine(warehouse).exists:
+        summary = named(rows="count(*)", oldest=f"min({feed.rule.micros})")
+        outcomes = {row.reason: row for row in parsed.groupBy("reason").agg(*summary).collect()}
+        sound = outcomes.pop(None, None)
+        if outcomes or not feed.quarantine(warehouse).exists:
             feed.keep_rejects(warehouse, parsed)
-        if batch.accepted or not table.exists:
+        if sound or not table.exists:
             stored = table.read() if table.exists else parsed.where("false")
-            table.upsert(upsert.merged_rows(stored, accepted(parsed), feed.rule, batch.oldest))
-    log.info("%s: %d rows accepted, %d rejected", feed.deliveries, batch.accepted, batch.rejected)
-    return LoadCounts(batch.accepted, batch.rejected)
+            oldest = sound.oldest if sound else None
+            table.upsert(upsert.merged_rows(stored, accepted(parsed), feed.rule, oldest))
+    rejects = {reason: outcomes[reason].rows for reason in sorted(outcomes)}
+    counts = LoadCounts(sound.rows if sound else 0, rejects)
+    log.info("%s: %d rows accepted, rejected: %s", feed.deliveries, counts.accepted, rejects or 0)
+    return counts
 
 
 def ingest(warehouse: Warehouse, feed: Feed, input_dir: str, as_of: date) -> LoadCounts:

@@ -17,7 +17,7 @@ from formcurve.operators.calendars import fill_calendar
 from formcurve.operators.days import ATHLETE, ATHLETE_DAY, daily_load
 from formcurve.operators.forecasts import ACTIVE, classification_scores, holdout_split
 from formcurve.operators.habits import ACTIVITY_FEATURES, LOAD_FEATURES, with_habits
-from formcurve.session import cached
+from formcurve.sources.files import staged
 from formcurve.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -94,11 +94,11 @@ def _train_and_forecast(
     examples = holdout_split(calendar, as_of).select(
         *kept, "in_holdout", *named(forecast=forecaster.untrained_forecast, **forecaster.features)
     )
-    with cached(examples):
-        features = array_to_vector(F.array(*forecaster.features)).alias(
-            "features", metadata={"ml_attr": {"num_attrs": len(forecaster.features)}}
-        )
-        days = examples.select("*", features, *named(label=f"double({forecaster.label})"))
+    features = array_to_vector(F.array(*forecaster.features)).alias(
+        "features", metadata={"ml_attr": {"num_attrs": len(forecaster.features)}}
+    )
+    with staged(warehouse.spark, examples) as stored:
+        days = stored.select("*", features, *named(label=f"double({forecaster.label})"))
         training, holdout = days.where("NOT in_holdout"), days.where("in_holdout")
         if training.isEmpty():
             log.warning("No day precedes the holdout, so no %s model is trained", forecaster.name)

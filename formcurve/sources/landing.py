@@ -27,14 +27,23 @@ def stream_landed(spark: SparkSession, layout: str, folder: str) -> DataFrame:
 
 
 def read_activity_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved responses of the activity service, ``<athlete>/<any name>.json``, as deliveries.
+    """Saved responses of the activity service, ``<athlete>/<any name>.json``, as deliveries."""
+    return _saved_responses(spark, folder).withColumnRenamed("asked_for", "polled_athlete_id")
 
-    A file's modification time stands for the time of the pull, and its path gives the id.
-    """
+
+def read_weather_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved responses of the weather archive, ``<location>/<any name>.json``, as deliveries."""
+    location = "coalesce(try_cast(asked_for AS bigint), raise_error('No location: ' || asked_for))"
+    responses = _saved_responses(spark, folder)
+    return responses.selectExpr("* EXCEPT (asked_for)", f"{location} AS location_id")
+
+
+def _saved_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """A file's modification time stands for the time of the pull, and with its path is the id."""
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.json")
     return reader.text(folder, wholetext=True).selectExpr(
-        "xxhash64(_metadata.file_path) AS payload_id",
-        "element_at(split(_metadata.file_path, '/'), -2) AS polled_athlete_id",
+        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS payload_id",
+        "element_at(split(_metadata.file_path, '/'), -2) AS asked_for",
         "_metadata.file_modification_time AS pulled_at",
         "200 AS http_status",
         "value AS body",

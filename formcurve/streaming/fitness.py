@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from formcurve.operators.days import dated_activities
 from formcurve.operators.fitness import load_series
 from formcurve.operators.incremental import Restatement, earliest_changes
-from formcurve.session import cached
+from formcurve.sources.files import staged
 from formcurve.sources.warehouse import Warehouse
 from formcurve.streaming.ledger import Ledger
 from formcurve.streaming.runner import start
@@ -52,7 +52,8 @@ def close_days(warehouse: Warehouse, through: date) -> None:
         series.replace(load_series(ledger.read(), through), note)
     elif built != note:
         changed_days = dated_activities(ledger.changes_since(built["ledger_version"]))
-        with cached(earliest_changes(changed_days, stored_through=stored_through)) as touched:
+        earliest = earliest_changes(changed_days, stored_through=stored_through)
+        with staged(warehouse.spark, earliest) as touched:
             restatement = Restatement(series.read(), touched, stored_through, through)
             series.upsert(restatement.series(ledger.read()), restatement.outdated_keys(), note)
 

@@ -69,6 +69,11 @@ def job_tables(request, table_set) -> Tables:
     return table_set(request.param)
 
 
+@pytest.fixture(scope="session")
+def awkward(table_set) -> Tables:
+    return table_set(AWKWARD)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -27,11 +27,6 @@ from tests import plain_loads as plain
 from tests.support import assert_same_rows, frame, pick, rows_of, write_tables
 
 
-@pytest.fixture(scope="module")
-def awkward(table_set):
-    return table_set("awkward")
-
-
 @contextmanager
 def stop_before_commit(table_name):
     """Let a job write that table's files, and fail it just before they become visible."""
@@ -103,7 +98,7 @@ def test_commands_publish_only_the_athlete_whose_saved_response_was_loaded(
     response.parent.mkdir(parents=True)
     earlier = {"id": "new", "icu_athlete_id": "novice", "start_date_local": "2026-10-12T08:00:00"}
     response.write_text(json.dumps([earlier], indent=2))
-    run("load-responses", str(tmp_path / "responses"), *today)
+    run("load-responses", "activities", str(tmp_path / "responses"), *today)
     run("build", "--incremental", *today)
     run("export", "--changed-only")
 

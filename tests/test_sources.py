@@ -1,11 +1,13 @@
 """Goal files, databases and the shared work folder."""
 
+import json
 import logging
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from formcurve import cli
 from formcurve.plans.imports import import_tables
 from formcurve.plans.targets import load_targets
 from formcurve.session import work_folder
@@ -61,6 +63,15 @@ def test_imported_tables_equal_the_originals(warehouse, database, originals):
         assert_same_rows(warehouse.table(row["table_name"]).read(), original)
 
 
+def test_the_import_command_reads_its_description(warehouse, database, originals, tmp_path):
+    table = {"layout": "body_log_raw", "name": "own_log", "constants": {"athlete_id": "idle"}}
+    description = tmp_path / "database.json"
+    description.write_text(json.dumps({"url": database.url, "connections": 1, "tables": [table]}))
+    assert cli.main(["import-database", str(description), "--warehouse", warehouse.root]) == 0
+    expected = originals["body_log_raw"].where("athlete_id = 'idle'")
+    assert_same_rows(warehouse.table("body_log_raw").read(), expected)
+
+
 def test_connections_get_similar_shares_despite_old_and_missing_dates(spark, database):
     rows = scan_database(spark, database, DatabaseTable("activities_raw", "activities_raw"))
     shares = rows.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()
