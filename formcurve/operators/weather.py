@@ -33,8 +33,27 @@ def weather_days(weather: DataFrame) -> DataFrame:
 
 
 def with_weather(located_days: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add the day's weather, null where missing. The date in the key splits a crowded location."""
-    return located_days.join(weather_days(weather), list(LOCATION_DAY), "left")
+    """Add the day's weather, null where missing.
+
+    The join is by location and week. That spreads a crowded location over many tasks, yet keeps
+    an athlete's week together, so that later totals still shrink before their shuffle. The weeks
+    are numbered only after grouping, because Spark splits a skewed join only if it shuffles both
+    sides for it.
+    """
+    week = "trunc(calendar_date, 'week')"
+    entries = f"collect_set(struct(calendar_date, struct({', '.join(WEATHER_COLUMNS)})))"
+    weeks = (
+        weather_days(weather)
+        .groupBy("location_id", *named(monday=week))
+        .agg(*named(seven_days=f"map_from_entries({entries})"))
+        .selectExpr("location_id", "unix_date(monday) AS week_number", "seven_days")
+    )
+    return (
+        located_days.selectExpr("*", f"unix_date({week}) AS week_number")
+        .join(weeks, ["location_id", "week_number"], "left")
+        .selectExpr("*", "try_element_at(seven_days, calendar_date) AS measures")
+        .selectExpr("* EXCEPT (week_number, seven_days, measures)", "measures.*")
+    )
 
 
 def weather_date_range(activities: DataFrame, athletes: DataFrame, as_of: date) -> DataFrame:

@@ -42,10 +42,11 @@ def build_session(
     builder = SparkSession.builder.appName("formcurve")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=START_SETTINGS | (settings or {})).getOrCreate()
-    given = spark.sparkContext.getConf()
+    settings = START_SETTINGS | (settings or {})
+    spark = builder.config(map=settings).getOrCreate()
+    submitted = spark.sparkContext.getConf()
     for name, value in DEFAULT_SETTINGS.items():
-        if not given.contains(name):
+        if name not in settings and not submitted.contains(name):
             spark.conf.set(name, value)
     return spark
 
