@@ -54,6 +54,11 @@ def missing_goals(goals: Container[tuple[str, str]]) -> list[tuple[str, str]]:
     return [goal for goal in needed if goal not in goals]
 
 
+def goal_summary(goals: Goals) -> dict[str, list[int | None]]:
+    """The goals as plain JSON values, by which a table can tell whether they have changed."""
+    return {f"{metric} per {period}": list(band) for (metric, period), band in goals.items()}
+
+
 def target_columns(metric: str) -> tuple[str, ...]:
     """The names of a goal's minimum, maximum and status columns."""
     return tuple(f"{GOAL_COLUMNS[metric]}_{part}" for part in ("min", "max", "status"))

@@ -2,7 +2,8 @@
 
 Spark cannot overwrite files that it is reading, and an interrupted overwrite loses the table. So
 every write goes to a new folder, and a small numbered commit file then names the folders that make
-up the table. Nothing is ever deleted. Of two jobs that write at once, the later to commit fails.
+up the table. Nothing is ever deleted. A table is meant to have one writer at a time; a write
+that is overtaken by another fails.
 
 A small change writes only its own rows, and readers leave out the rows that it replaces by a
 broadcast of their keys. Once there are too many keys for that, the table is written anew instead,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from formcurve.operators.days import dated_activities
-from formcurve.operators.goals import Goals
+from formcurve.operators.goals import Goals, goal_summary
 from formcurve.operators.rollups import start_of, weekly_progress
 from formcurve.sources.files import staged
 from formcurve.sources.warehouse import Warehouse
@@ -20,18 +20,24 @@ LEDGER_VALUES = ("athlete_id", "start_date_local", "calories", "moving_time_secs
 def stream_weekly_progress(
     warehouse: Warehouse, goals: Goals, last_day: date = date.max, every: str | None = None
 ) -> StreamingQuery:
-    """Recompute the weeks that each batch touches. Activities after ``last_day`` do not count."""
+    """Recompute the weeks that each batch touches. Activities after ``last_day`` do not count.
+
+    The first batch under new goals recomputes all weeks.
+    """
     ledger = Ledger(warehouse, PROGRESS_TABLE, "activities_raw", LEDGER_VALUES)
     weeks = warehouse.table(PROGRESS_TABLE)
 
     def apply(batch: DataFrame) -> None:
         ledger.record(batch)
-        changes = dated_activities(ledger.changes_since(weeks.note.get("ledger_version", 0)))
+        built, note = weeks.note, {"ledger_version": ledger.version, "goals": goal_summary(goals)}
+        totals = weekly_progress(ledger.read(), goals, last_day)
+        if built.get("goals") != note["goals"]:
+            weeks.replace(totals, note)
+            return
+        changes = dated_activities(ledger.changes_since(built["ledger_version"]))
         changed_weeks = changes.selectExpr("athlete_id", f"{start_of('week')} AS week_start")
         with staged(warehouse.spark, changed_weeks.distinct()) as touched:
             # Spark moves this join below the aggregation whenever the weeks fit a broadcast.
-            totals = weekly_progress(ledger.read(), goals, last_day)
-            restated = totals.join(touched, weeks.key, "left_semi")
-            weeks.upsert(restated, withdrawn=touched, note={"ledger_version": ledger.version})
+            weeks.upsert(totals.join(touched, weeks.key, "left_semi"), touched, note)
 
     return start(ledger.arrivals(), warehouse, PROGRESS_TABLE, apply, every)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from formcurve import cli
-from formcurve.operators.goals import mart_goals
+from formcurve.operators.goals import Band, mart_goals
 from formcurve.operators.rollups import weekly_training
 from formcurve.plans import ingest, marts, rollups
 from formcurve.plans.daily import MART_SOURCES, build_daily, refresh_daily
@@ -24,7 +24,7 @@ from formcurve.streaming import fitness, progress, rides
 from formcurve.streaming.ingest import stream_daily_mart
 from formcurve.streaming.runner import landing_folder
 from tests import plain_loads as plain
-from tests.support import assert_same_rows, frame, pick, rows_of, write_tables
+from tests.support import activity, assert_same_rows, frame, pick, rows_of, utc, write_tables
 
 
 @contextmanager
@@ -199,6 +199,35 @@ def test_the_series_stream_survives_reordering_edits_and_a_stop(awkward, warehou
     assert_same_rows(series, awkward.defined("fitness_fatigue_form"))
 
 
+def test_days_are_written_as_they_close_and_restated_from_a_late_activity_on(warehouse):
+    series = warehouse.table(fitness.SERIES_TABLE)
+
+    def arrive(athlete, day, pulled_on):
+        values = {"training_load": 42, "ctl": 0, "atl": 0, "pulled_at": utc(f"2026-10-{pulled_on}")}
+        workout = activity(f"{athlete}{day}", f"2026-10-{day}", athlete, **values)
+        version = series.version
+        deliver(warehouse, "activities_raw", [workout])
+        fitness.stream_load_series(warehouse).awaitTermination()
+        _, written = series.written_since(version)
+        return {(row.athlete_id, row.calendar_date.day): row.ctl for row in written.collect()}
+
+    assert arrive("quiet", 10, pulled_on=10) == {}
+    assert arrive("busy", 13, pulled_on=13) == {("quiet", day): 0 for day in (10, 11, 12)}
+    assert arrive("quiet", 12, pulled_on=14) == pytest.approx(
+        {("quiet", 12): 1, ("quiet", 13): 41 / 42, ("busy", 13): 0}
+    )
+
+
+def test_new_goals_reach_the_weeks_that_no_batch_touches(warehouse):
+    for day, minimum in ((1, 100), (15, 900)):
+        workout = activity(str(day), f"2026-09-{day:02}", calories=500)
+        deliver(warehouse, "activities_raw", [workout])
+        goals = {("exercise_calories", "week"): Band(minimum)}
+        progress.stream_weekly_progress(warehouse, goals).awaitTermination()
+    weeks = warehouse.table(progress.PROGRESS_TABLE).read().collect()
+    assert [week.exercise_calorie_target_status for week in weeks] == ["below_target"] * 2
+
+
 def test_the_progress_stream_survives_reordering_edits_and_a_stop(spark, awkward, warehouse):
     goals = mart_goals(scan_table(spark, awkward.folder, "targets"))
 
