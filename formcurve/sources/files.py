@@ -38,12 +38,19 @@ class Files:
             stream.close()
 
     def create_text(self, location: str, text: str) -> None:
-        """Create a file that appears whole or not at all, and never replaces another."""
+        self.create(location, text.encode())
+
+    def create(self, location: str, content: bytes) -> None:
+        """Create a file that appears whole or not at all, and never replaces another.
+
+        The second promise needs a file system whose rename refuses to replace, as that of HDFS
+        does. On an object store, two writers in the same instant can both succeed.
+        """
         system, path = self._locate(location)
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):
@@ -54,13 +61,21 @@ class Files:
         return path.getFileSystem(self._configuration), path
 
 
+def session_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder in the shared work folder, which is removed when the application ends."""
+    system, path = Files(spark)._locate(work_folder(spark, label))
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return system.makeQualified(path).toString()
+
+
 def stage(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """The rows as written to a new folder in the shared work folder.
+    """The rows as written to a new :func:`session_folder`.
 
     That cuts their lineage in a way that survives the loss of an executor, and lets Spark choose
     its joins by their real size.
     """
-    return _written(spark, rows, work_folder(spark, "staged"))
+    return _written(spark, rows, f"{session_folder(spark, 'staged')}/rows")
 
 
 @contextmanager
