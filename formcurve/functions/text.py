@@ -73,4 +73,11 @@ def at_offset(wall_clock: str, offset: str = "'Z'") -> str:
 
 
 def _date_time_part(text: str, group: int) -> str:
-    return rf"regexp_extract({text}, r'\A({DATE}T{TIME})({OFFSET}?)\z', {group})"
+    return rf"regexp_extract({_extended_form(text)}, r'\A({DATE}T{TIME})({OFFSET}?)\z', {group})"
+
+
+def _extended_form(text: str) -> str:
+    """A date-time with a decimal point, and with the separators that the basic form leaves out."""
+    basic, extended = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)", "$1-$2-$3T$4:$5"
+    with_seconds = rf"regexp_replace(replace({text}, ',', '.'), r'{basic}(\d\d)', '{extended}:$6')"
+    return f"regexp_replace({with_seconds}, r'{basic}(?!:)', '{extended}')"

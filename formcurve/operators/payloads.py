@@ -5,30 +5,40 @@ rejected row has a ``reason`` and keeps its text in ``raw_json``. A response tha
 gives one row, at ``position`` -1.
 """
 
+from collections.abc import Iterator
 from datetime import date
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcurve.functions import text, variants
+from formcurve.functions import json_texts, text, variants
 from formcurve.functions.expressions import all_present, as_rows, literal, named, only_if, record
-from formcurve.schemas import ACTIVITY_FIELDS, WEATHER_MEASURES, ActivityField
+from formcurve.schemas import ACTIVITY_FIELDS, WEATHER_MEASURES
+from formcurve.shipping import ship_package
 
 # The earliest date for which activities are requested.
 OLDEST_ACTIVITY_DATE = date(2000, 1, 1)
 
 WHOLE_RESPONSE = -1
 
-# The strict conversion to each column type. Text and flags depend on the member's JSON kind and
-# get it as a variant. Numbers may be quoted, so for them, as for times, its text is enough.
-FROM_VARIANT = {"string": variants.scalar_text, "boolean": variants.json_flag}
-FROM_TEXT = {
+# The strict conversion of a scalar's text to each column type. Numbers may be quoted.
+CONVERSIONS = {
+    "string": str,
+    "boolean": "try_cast({} AS boolean)".format,
     "int": text.to_int,
     "double": text.to_double,
     "timestamp_ntz": text.to_wall_clock,
     "timestamp": text.to_instant,
 }
 
+ELEMENTS = (
+    "payload_id bigint, pulled_at timestamp, position int, response_fault string, raw_json string,"
+    " members array<binary>"
+)
+ELEMENTS_PER_BATCH = 2000
+
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The parsed rows that can be loaded."""
@@ -48,26 +58,29 @@ def parse_activities(
     A response is rejected as ``http_error`` or ``bad_body``. An element is rejected as
     ``missing_id``, as ``bad_value`` if a member does not fit its column, or as ``out_of_range``
     if its local date lies outside ``oldest`` through ``newest``.
+
+    A response is only split where it is read. Its elements are then dealt over all tasks, which
+    also drops repeated deliveries, and are converted there; ``raw_json`` is their exact text.
     """
-    responses = _responses(payloads, element=("", "array<variant>"))
-    elements = _explode_items(
-        responses.selectExpr("*", "from_json(body, 'array<string>') AS element_text"),
-        arrays=("element", "element_text"),
-        body_fault=only_if("element IS NULL", "'bad_body'"),
+    ship_package(payloads.sparkSession)
+    place = ["payload_id", "position"]
+    elements = (
+        payloads.select("payload_id", "pulled_at", "http_status", "body")
+        .mapInArrow(_split_responses, ELEMENTS)
+        .repartition(*place)
+        .dropDuplicates(place)
+    )
+    misfits = (
+        f"(members[{index}] IS NOT NULL AND typed.{field.column} IS NULL)"
+        for index, field in enumerate(ACTIVITY_FIELDS)
     )
     in_range = f"date(typed.start_date_local) BETWEEN {literal(oldest)} AND {literal(newest)}"
     reason = f"""CASE WHEN response_fault IS NOT NULL THEN response_fault
-                      WHEN NOT {variants.has_value("given.id")} THEN 'missing_id'
-                      WHEN {" OR ".join(map(_misfit, ACTIVITY_FIELDS))} THEN 'bad_value'
+                      WHEN members[0] IS NULL THEN 'missing_id'
+                      WHEN {" OR ".join(misfits)} THEN 'bad_value'
                       WHEN NOT {in_range} THEN 'out_of_range' END"""
-    object_text = only_if("given IS NOT NULL", "item.element_text")
-    return _with_typed_members(elements).selectExpr(
-        "payload_id",
-        "position",
-        "typed.*",
-        f"coalesce(rejected_body, {object_text}, to_json(item.element)) AS raw_json",
-        "pulled_at",
-        as_rows({"reason": reason}),
+    return elements.selectExpr("*", f"{_typed_members()} AS typed").selectExpr(
+        *place, "typed.*", "raw_json", "pulled_at", as_rows({"reason": reason})
     )
 
 
@@ -79,8 +92,9 @@ def explode_weather_daily(payloads: DataFrame) -> DataFrame:
     Measures beyond the last date are ignored.
     """
     measures = {member: column for column, member in WEATHER_MEASURES.items()}
-    responses = _responses(
-        payloads,
+    responses = variants.with_members(
+        payloads.dropDuplicates(["payload_id"]),
+        "body",
         whole=("", "struct<>"),
         north=(".latitude", "variant"),
         east=(".longitude", "variant"),
@@ -112,11 +126,6 @@ def explode_weather_daily(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _responses(payloads: DataFrame, **members: tuple[str, str]) -> DataFrame:
-    """Each response once, however often it was delivered, with the given members of its body."""
-    return variants.with_members(payloads.dropDuplicates(["payload_id"]), "body", **members)
-
-
 def _explode_items(responses: DataFrame, arrays: tuple[str, ...], body_fault: str) -> DataFrame:
     """An ``item`` for each position of the parallel arrays, or one row for a faulty response."""
     fault = f"if(http_status <=> 200, {body_fault}, 'http_error')"
@@ -130,22 +139,39 @@ def _explode_items(responses: DataFrame, arrays: tuple[str, ...], body_fault: st
     )
 
 
-def _with_typed_members(elements: DataFrame) -> DataFrame:
-    """Add the element's mapped members as ``given``, null if it is no object, and as ``typed``.
+def _split_responses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = (pa.int32(), pa.string(), pa.string(), pa.list_(pa.binary()))
+    names = ("position", "response_fault", "raw_json", "members")
+    for batch in batches:
+        for rows in batched(_elements(batch), ELEMENTS_PER_BATCH):
+            responses, *columns = zip(*rows)
+            elements = batch.select(["payload_id", "pulled_at"]).take(list(responses))
+            for name, values, kind in zip(names, columns, kinds):
+                elements = elements.append_column(name, pa.array(values, kind))
+            yield elements
+
+
+def _elements(responses: pa.RecordBatch) -> Iterator[tuple]:
+    """The response's row, then position, fault, text and members, of each element or fault."""
+    names = [field.member for field in ACTIVITY_FIELDS]
+    for row, (status, value) in enumerate(zip(responses["http_status"], responses["body"])):
+        body, succeeded = value.as_py(), status.as_py() == 200
+        elements = json_texts.split_array(body, names) if succeeded and body else None
+        if elements is None:
+            yield row, WHOLE_RESPONSE, "bad_body" if succeeded else "http_error", body, None
+        for position, element in enumerate(elements or ()):
+            yield row, position, None, *element
+
+
+def _typed_members() -> str:
+    """A struct of the members in their columns' types; null for each one that does not fit.
 
     The lambda keeps the thirty conversions out of the stage's generated method, which would
     otherwise grow past the size that the JVM still compiles.
     """
-    kinds, values = [], {}
-    for column, member, kind in ACTIVITY_FIELDS:
-        kinds.append(f"{member} {'variant' if kind in FROM_VARIANT else 'string'}")
-        values[column] = (FROM_VARIANT | FROM_TEXT)[kind](f"members.{member}")
-    return elements.selectExpr(
-        "*", f"try_cast(item.element AS struct<{', '.join(kinds)}>) AS given"
-    ).selectExpr("*", f"transform(array(given), members -> {record(values)})[0] AS typed")
-
-
-def _misfit(field: ActivityField) -> str:
-    given = f"given.{field.member}"
-    present = variants.has_value(given) if field.type in FROM_VARIANT else all_present(given)
-    return f"({present} AND typed.{field.column} IS NULL)"
+    values = {}
+    for index, (column, _, kind) in enumerate(ACTIVITY_FIELDS):
+        fits = f"= '{json_texts.FLAG}'" if kind == "boolean" else f"<> '{json_texts.NESTED}'"
+        value = CONVERSIONS[kind](f"substr(given[{index}], 2)")
+        values[column] = only_if(f"left(given[{index}], 1) {fits}", value)
+    return f"transform(array(cast(members AS array<string>)), given -> {record(values)})[0]"

@@ -111,7 +111,8 @@ def unmapped_members(activities: DataFrame) -> DataFrame:
     Listing an object's names is cheap, so only objects with a further name are parsed in full.
     """
     mapped = f"array({', '.join(literal(field.member) for field in ACTIVITY_FIELDS)})"
-    extended = activities.where(f"size(array_except(json_object_keys(raw_json), {mapped})) > 0")
+    further_names = f"array_size(array_except(json_object_keys(raw_json), {mapped}))"
+    extended = activities.where(f"NOT {further_names} <=> 0")
     usage = named(
         activity_count="count(*)",
         non_null_count=f"count_if({has_value('value')})",

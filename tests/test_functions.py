@@ -59,10 +59,13 @@ def test_times_keep_the_wall_clock_or_the_instant(spark):
     wall_clocks = {
         skipped_by_summer_time: datetime(2026, 9, 6, 0, 30),
         "2026-01-01T10:00+02:00": datetime(2026, 1, 1, 10),
+        "20261001T080000": datetime(2026, 10, 1, 8),
+        "2026-10-01T08:00:00,5": datetime(2026, 10, 1, 8, 0, 0, 500_000),
     }
     instants = {
         skipped_by_summer_time: utc(skipped_by_summer_time),
         "2026-01-01T10:00+02:00": utc("2026-01-01T08:00"),
+        "20260101T1000+0200": utc("2026-01-01T08:00"),
         "2026-01-01T10:00:00.25-0130": utc("2026-01-01T11:30:00.25"),
     }
     assert_converts(spark, text.to_wall_clock, wall_clocks | refused)

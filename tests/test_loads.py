@@ -2,14 +2,16 @@
 
 import json
 from collections import Counter
+from datetime import date
 
 import pytest
 
+from formcurve.operators.payloads import parse_activities
 from formcurve.queries import loads, quality, streams
 from formcurve.schemas import ACTIVITY_FIELDS
 from tests import plain_loads as plain
 from tests.plain_loads import with_parsed_json
-from tests.support import assert_same_rows, grouped, pick, write_tables
+from tests.support import assert_same_rows, grouped, pick, settings, write_tables
 
 
 def assert_same_table(actual, expected):
@@ -135,3 +137,19 @@ def test_unmapped_members_are_counted(spark, tables):
             }
         )
     assert_same_rows(quality.unmapped_json_fields(spark, tables.folder), expected)
+
+
+def test_a_response_of_any_size_is_loaded_whole_by_several_tasks(spark):
+    notes = "repeat('x', if(n = 1, 21000000, 40000))"
+    element = f"""format_string('{{"id": %d, "notes": "%s"}}', n, {notes})"""
+    body = f"concat('[', array_join(transform(sequence(id + 1, 2900), n -> {element}), ','), ']')"
+    response = spark.range(1).selectExpr(
+        "id AS payload_id", "now() AS pulled_at", "200 AS http_status", f"{body} AS body"
+    )
+    parsed = parse_activities(response, date.max).selectExpr(
+        "int(activity_id) AS id", "reason", "len(raw_json) AS size", "spark_partition_id() AS task"
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = parsed.collect()
+    assert {row.id: row.reason for row in rows} == dict.fromkeys(range(1, 2901))
+    assert sum(row.size for row in rows) > 2**27 and len({row.task for row in rows}) > 1

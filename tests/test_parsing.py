@@ -64,12 +64,27 @@ def test_a_repeated_member_takes_its_last_value(spark):
     assert (row["calories"], row["reason"]) == (2, None)
 
 
+def test_extreme_elements_keep_their_text_and_harm_no_neighbour(spark):
+    deep = "[" * 30_000 + "]" * 30_000
+    cases = {
+        '{"id": "a", "x": 12345678901234567890.5, "y": 1e400, "z": %s}' % ("9" * 5000): None,
+        f'{{"id": "b", "x": {deep}, "{"n" * 60_000}": "\\ud800"}}': None,
+        f'{{"id": "c", "name": {deep}}}': "bad_value",
+        '{ "id" : "d" }': None,
+    }
+    rows = parse(spark, f"[{' , '.join(cases)}]", f"[{deep[:30_000]}1 2{deep[30_000:]}]", deep[:-1])
+    assert {row["raw_json"]: row["reason"] for row in rows[:-2]} == cases
+    assert [row["reason"] for row in rows[-2:]] == ["bad_body"] * 2
+
+
 def test_any_fault_rejects_a_whole_weather_response(spark):
     days = ["2026-10-01", "2026-10-02"]
     cases = {
         weather_body(days, None): [None, None],
         weather_body(days, 1, precipitation_sum=[0, -1e-7, "surplus"]): [None, None],
         weather_body([], 1): [],
+        '{"daily": 3, ' + weather_body(days, 1)[1:]: [None, None],
+        f'{{"x": {"[" * 1100}{"]" * 1100}, ' + weather_body(days, 1)[1:]: [None, None],
         "[]": ["bad_body"],
         weather_body(days, 1) + "}": ["bad_body"],
         '{"daily": 3}': ["missing_array"],
