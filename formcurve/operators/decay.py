@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from formcurve.functions.expressions import BEFORE_THIS_ROW, literal, named, over
+from formcurve.functions.expressions import BEFORE_THIS_ROW, literal, named, only_if, over
 
 # Natural logarithms of the greatest weight within an era, and of the decay that no double survives.
 LOG_MAX_WEIGHT = 500
@@ -40,7 +40,7 @@ def decaying_sums(rows: DataFrame, keys: Sequence[str], series: dict[str, Decay]
 
     ``rows`` must have ``tick``, which starts at 0 and is unique within ``keys``, and
     ``last_tick``, which no tick of the group exceeds. Both are used up. A series whose impulses
-    are all null is null.
+    are all null is null. One whose earlier rows have all faded below the smallest double was 0.
     """
     if any(decay.time_constant <= 1 for decay in series.values()):
         raise ValueError("A time constant must be greater than 1")
@@ -53,8 +53,9 @@ def decaying_sums(rows: DataFrame, keys: Sequence[str], series: dict[str, Decay]
     age = f"(tick - era * {era_length})"
     earlier = over([*keys, "era"], "tick", BEFORE_THIS_ROW)
     before = {
-        f"{name}_before": f"{retained(constant, f'{age} - 1')}"
-        f" * sum(({impulse}) * {retained(constant, f'-{age}')}) {earlier}"
+        f"{name}_before": f"{retained(constant, f'{age} - 1')} * coalesce("
+        f"sum(({impulse}) * {retained(constant, f'-{age}')}) {earlier},"
+        f" {only_if(f'tick > 0 AND ({impulse}) IS NOT NULL', '0D')})"
         for name, (impulse, constant) in series.items()
     }
     after = {

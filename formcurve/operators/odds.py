@@ -2,7 +2,8 @@
 
 Each Newton step is one aggregation that yields the gradient and the information matrix. Spark ML's
 solvers return some large coefficient when the outcomes can be separated or the predictors are
-collinear; here the missing maximum is recognized and reported as null.
+collinear; here the missing maximum is recognized and reported as null. A fit that merely runs
+out of steps raises an error instead.
 """
 
 from collections.abc import Sequence
@@ -90,7 +91,7 @@ def _fit(
         if np.abs(step).max() < STEP_TOLERANCE * max(1, np.abs(weights).max()):
             covariance = to_own_units @ np.linalg.inv(information) @ to_own_units.T
             return list(zip(to_own_units @ (weights + step), np.sqrt(np.diag(covariance))))
-    return None
+    raise ArithmeticError(f"The fit of the odds has not converged after {MAX_STEPS} steps")
 
 
 def _derivatives(

@@ -92,3 +92,9 @@ def test_odds_are_null_without_a_unique_finite_maximum(spark, outcome, predictor
     fit = odds(spark, outcome, **predictors).values()
     estimates = {(row["n"], row["odds_ratio"], row["std_error"]) for row in fit}
     assert estimates == {(len(outcome), None, None)}
+
+
+def test_a_fit_that_runs_out_of_steps_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("formcurve.operators.odds.MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        odds(spark, [1, 0, 0, 0, 1, 1, 1, 0, 0], rain=[0] * 4 + [1] * 5)
