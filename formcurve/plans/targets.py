@@ -4,22 +4,17 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from formcurve.operators.goals import missing_goals, target_bands
+from formcurve.operators.goals import mart_goals, missing_goals, target_bands
 from formcurve.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def load_targets(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Replace the band table, warning of every repeated band and of each that the marts miss.
-
-    The lines are typed by hand and do not grow with the athletes, so the bands are few.
-    """
+    """Replace the band table, warning of every repeated band and of each that the marts miss."""
     bands = target_bands(lines)
-    line_counts = {(band.metric, band.period): band.line_count for band in bands.collect()}
-    for (metric, period), count in line_counts.items():
-        if count > 1:
-            log.warning("Goal %s per %s is given %d times", metric, period, count)
-    for metric, period in missing_goals(line_counts):
+    for band in bands.where("line_count > 1").toLocalIterator():
+        log.warning("Goal %s per %s is given %d times", band.metric, band.period, band.line_count)
+    for metric, period in missing_goals(mart_goals(lines)):
         log.warning("Goal %s per %s is missing, so its bounds are open", metric, period)
     return warehouse.store("targets", bands.drop("line_count"))

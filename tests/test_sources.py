@@ -12,7 +12,7 @@ from formcurve.plans.imports import import_tables
 from formcurve.plans.targets import load_targets
 from formcurve.session import work_folder
 from formcurve.sources.database import Database, DatabaseTable, scan_database
-from formcurve.sources.inputs import scan_targets
+from formcurve.sources.inputs import scan_table, scan_targets
 from formcurve.sources.targets import read_targets
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, frame, rows_of
@@ -63,6 +63,14 @@ def test_imported_tables_equal_the_originals(warehouse, database, originals):
         assert_same_rows(warehouse.table(row["table_name"]).read(), original)
 
 
+def test_a_copy_of_some_columns_leaves_the_stored_table_alone(warehouse, database, originals):
+    name, columns = "body_log_raw", ["log_date", "weight_kg"]
+    whole, excerpt = DatabaseTable(name, name), DatabaseTable(name, name, columns)
+    import_tables(warehouse, database, [whole, excerpt])
+    assert_same_rows(scan_table(warehouse.spark, warehouse.root, name), originals[name])
+    assert_same_rows(warehouse.table(f"{name}_excerpt").read(), originals[name][columns])
+
+
 def test_the_import_command_reads_its_description(warehouse, database, originals, tmp_path):
     table = {"layout": "body_log_raw", "name": "own_log", "constants": {"athlete_id": "idle"}}
     description = tmp_path / "database.json"
