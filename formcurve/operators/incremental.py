@@ -38,11 +38,18 @@ def earliest_changes(*changed_days: DataFrame, stored_through: date) -> DataFram
     )
 
 
+def resuming_day(touched: DataFrame, stored_through: date) -> date:
+    """The earliest stored day from which any athlete resumes."""
+    earliest = touched.selectExpr("min(changed_from)").first()[0]
+    return date.fromordinal(max(earliest.toordinal() - 1, 1)) if earliest else stored_through
+
+
 @dataclass(frozen=True)
 class Restatement:
     """A calendar stored through one date, its :func:`earliest_changes`, and the date to reach.
 
-    ``touched`` is counted and joined several times, so it should be staged.
+    Neither the calendar nor its inputs need any row before the :func:`resuming_day`. ``touched`` is
+    counted and joined several times, so it should be staged.
     """
 
     stored: DataFrame

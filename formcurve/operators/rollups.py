@@ -14,6 +14,17 @@ from formcurve.schemas import BODY_READINGS
 # The column that holds each period's first date. Weeks start on Monday.
 PERIOD_STARTS = {"week": "week_start", "month": "month", "year": "year_start"}
 
+# The stored columns that yearly_activity_summary reads.
+YEARLY_INPUT_COLUMNS = (
+    "athlete_id",
+    "start_date_local",
+    "activity_type",
+    "elevation_gain_m",
+    "moving_time_secs",
+    "distance_m",
+    "training_load",
+)
+
 CONSISTENCY = {
     "active_days": "count_if(is_active_day)",
     "active_day_rate": round_half_away(share("is_active_day"), 3),
@@ -58,6 +69,24 @@ def weekly_progress(activities: DataFrame, goals: Goals, as_of: date) -> DataFra
     )
 
 
+def live_weeks(series: DataFrame, progress: DataFrame, rides: DataFrame) -> DataFrame:
+    """A load series, weekly progress and rides side by side; null where one lacks the week."""
+    closing = {name: f"max_by({name}, calendar_date)" for name in ("ctl", "atl", "tsb")}
+    loads = by_period(series, "week").agg(
+        *named(days_tracked="count(*)", total_load="sum(daily_training_load)", **closing)
+    )
+    cycling = by_period(rides.withColumnRenamed("activity_date", "calendar_date"), "week").agg(
+        *named(
+            ride_count="count(*)",
+            outdoor_ride_count="count_if(went_outside)",
+            ride_temp_max_c="max(temp_max_c)",
+            ride_precipitation_mm="sum(precipitation_mm)",
+        )
+    )
+    week = ["athlete_id", "week_start"]
+    return loads.join(progress, week, "full").join(cycling, week, "full")
+
+
 def first_last_reading(daily: DataFrame, readings: Iterable[str], period: str) -> DataFrame:
     """The earliest and latest non-null value of each reading in every period."""
     return by_period(daily, period).agg(*named(**_first_and_last(readings)))

@@ -47,20 +47,9 @@ BODY_LOG_RULE = MergeRule(
 )
 
 
-def merged_rows(
-    stored: DataFrame, batch: DataFrame, rule: MergeRule, oldest_micros: int | None = None
-) -> DataFrame:
-    """The merged row, with its ranks, of every key in the batch.
-
-    ``oldest_micros`` may give the time of the batch's oldest version. Stored rows from before it
-    are sure to be overwritten, so only their keys and frozen columns are read from storage.
-    """
-    rivals = _with_ranks(stored, rule)
-    if oldest_micros is not None:
-        recent = f"last_rank.micros >= {oldest_micros}"
-        outdated = rivals.where(f"({recent}) IS NOT TRUE").drop(*rule.mutable)
-        rivals = rivals.where(recent).unionByName(outdated, allowMissingColumns=True)
-    rivals = rivals.join(_keys(batch, rule), list(rule.key), "left_semi")
+def merged_rows(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
+    """The merged row, with its ranks, of every key in the batch."""
+    rivals = _with_ranks(stored, rule).join(_keys(batch, rule), list(rule.key), "left_semi")
     versions = rivals.unionByName(_ranked(batch, rule))
     ends = named(
         earliest=f"min(struct({', '.join(['first_rank', *rule.frozen])}))",
@@ -74,14 +63,28 @@ def merged_rows(
     )
 
 
-def upsert(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
-    """The whole table after the batch. Nothing is ever deleted, and nulls overwrite values.
+def merged_table(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
+    """All rows after the batch, with their ranks. None is ever deleted, and nulls overwrite values.
 
     The batch is read more than once, so one that is costly to compute should be staged first.
     """
     untouched = stored.join(_keys(batch, rule), list(rule.key), "left_anti")
-    merged = merged_rows(stored, batch, rule).drop(*RANK_COLUMNS)
-    return untouched.selectExpr(*rule.columns).unionByName(merged)
+    return _with_ranks(untouched, rule).unionByName(merged_rows(stored, batch, rule))
+
+
+def upsert(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
+    """:func:`merged_table` without the ranks."""
+    return merged_table(stored, batch, rule).drop(*RANK_COLUMNS)
+
+
+def with_ranks_of(rows: DataFrame, stored: DataFrame, rule: MergeRule) -> DataFrame:
+    """Let rows that replace stored ones inherit their ranks, so that no replay undoes them."""
+    own = record({"micros": rule.micros, "delivery": "bigint(NULL)", "position": "0"})
+    ranks = _with_ranks(stored, rule).select(*rule.key, *RANK_COLUMNS)
+    last_rank = only_if("last_rank IS NOT NULL", f"greatest(last_rank, {own})")
+    return rows.join(ranks, list(rule.key), "left").selectExpr(
+        *rule.columns, "first_rank", f"{last_rank} AS last_rank"
+    )
 
 
 def upsert_activities(stored: DataFrame, batch: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from formcurve.functions.expressions import literal, one_of
 from formcurve.operators.quality import key_tests
 from formcurve.plans.marts import CALENDAR_MARTS, stored_marts
-from formcurve.sources.warehouse import TABLE_KEYS, Warehouse
+from formcurve.sources.warehouse import PARTITIONINGS, Warehouse
 
 log = logging.getLogger(__name__)
 
-MART_KEYS = {name: TABLE_KEYS[name] for name in CALENDAR_MARTS} | {"diary": ("activity_id",)}
+MART_KEYS = {name: PARTITIONINGS[name].key for name in CALENDAR_MARTS} | {"diary": ("activity_id",)}
 
 Keyed = tuple[DataFrame, Sequence[str]]
 

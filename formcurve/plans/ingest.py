@@ -8,13 +8,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from formcurve.functions.expressions import named
 from formcurve.operators import upsert
 from formcurve.operators.body import TYPED_FIELDS, evolve_body_log, validate_body_entries
+from formcurve.operators.changes import snapshot_changes
 from formcurve.operators.payloads import accepted, explode_weather_daily, parse_activities, rejected
+from formcurve.session import side_by_side
 from formcurve.sources.files import staged
 from formcurve.sources.inputs import scan_table
 from formcurve.sources.landing import land, read_landed
+from formcurve.sources.partitions import Partitioning
 from formcurve.sources.table import Table
 from formcurve.sources.warehouse import Warehouse
 
@@ -39,7 +41,7 @@ class Feed:
     def quarantine(self, warehouse: Warehouse) -> Table:
         """The rejects. They are keyed, so one that is delivered again is still listed once."""
         path = warehouse.path("quarantine", self.deliveries)
-        return Table(warehouse.spark, path, self.reject_key)
+        return Table(warehouse.spark, path, Partitioning(self.reject_key, self.reject_key[0]))
 
     def keep_rejects(self, warehouse: Warehouse, parsed: DataFrame) -> None:
         """Add the rejected ones of the parsed rows to the quarantine."""
@@ -80,48 +82,61 @@ class LoadCounts(NamedTuple):
     rejected: dict[str, int]
 
 
+def merge_into(table: Table, batch: DataFrame, rule: upsert.MergeRule) -> None:
+    """Merge rows into a table, reading and rewriting only the partitions of their keys."""
+    if table.exists:
+        table.rewrite(batch, lambda stored: upsert.merged_table(stored, batch, rule))
+    else:
+        table.replace(upsert.merged_rows(batch.where("false"), batch, rule))
+
+
 def load_deliveries(
     warehouse: Warehouse, feed: Feed, deliveries: DataFrame, as_of: date
 ) -> LoadCounts:
     """Quarantine a batch's rejects and merge the rest into the stored table.
 
-    Only the batch's own keys are written. Loading a batch again, or after a later one, leaves the
-    same table, so the same function serves batch runs, retries and streams.
+    Loading a batch again, or after a later one, leaves the same table, so the same function serves
+    batch runs, retries and streams.
     """
     table = warehouse.table(feed.table)
     with staged(warehouse.spark, feed.parse(deliveries, as_of)) as parsed:
-        summary = named(rows="count(*)", oldest=f"min({feed.rule.micros})")
-        outcomes = {row.reason: row for row in parsed.groupBy("reason").agg(*summary).collect()}
-        sound = outcomes.pop(None, None)
-        if outcomes or not feed.quarantine(warehouse).exists:
-            feed.keep_rejects(warehouse, parsed)
-        if sound or not table.exists:
-            stored = table.read() if table.exists else parsed.where("false")
-            oldest = sound.oldest if sound else None
-            table.upsert(upsert.merged_rows(stored, accepted(parsed), feed.rule, oldest))
-    rejects = {reason: outcomes[reason].rows for reason in sorted(outcomes)}
-    counts = LoadCounts(sound.rows if sound else 0, rejects)
-    log.info("%s: %d rows accepted, rejected: %s", feed.deliveries, counts.accepted, rejects or 0)
+        steps = (
+            lambda: dict(parsed.groupBy("reason").count().collect()),
+            lambda: feed.keep_rejects(warehouse, parsed),
+            lambda: merge_into(table, accepted(parsed), feed.rule),
+        )
+        outcomes, *_ = side_by_side(warehouse.spark, lambda step: step(), steps)
+    counts = LoadCounts(outcomes.pop(None, 0), dict(sorted(outcomes.items())))
+    log.info("%s: %d rows accepted, rejected: %s", feed.deliveries, *counts)
     return counts
 
 
 def ingest(warehouse: Warehouse, feed: Feed, input_dir: str, as_of: date) -> LoadCounts:
     """Land the input folder's deliveries in the warehouse and load them from there.
 
-    The first run starts from the input folder's stored table and writes the merged table in full.
-    Later runs build on the warehouse's own table and write only what they touch.
+    The first run starts from the input folder's stored table, if it has one, and writes the merged
+    table in full. Later runs build on the warehouse's own table and write only what they touch.
     """
     spark = warehouse.spark
     folder = warehouse.new_path("received", feed.deliveries)
     land(scan_table(spark, input_dir, feed.deliveries), feed.deliveries, folder)
     warehouse.start_from(input_dir, feed.table)
-    counts = load_deliveries(warehouse, feed, read_landed(spark, feed.deliveries, folder), as_of)
-    warehouse.table(feed.table).take_ownership()
-    return counts
+    return load_deliveries(warehouse, feed, read_landed(spark, feed.deliveries, folder), as_of)
+
+
+def load_athletes(warehouse: Warehouse, input_dir: str) -> None:
+    """Replace the list of athletes and their locations, unless the input folder's is the same."""
+    table = warehouse.table("athletes")
+    athletes = scan_table(warehouse.spark, input_dir, "athletes")
+    if not table.exists or not snapshot_changes(table.read(), athletes).isEmpty():
+        table.replace(athletes)
 
 
 def migrate_body_logs(warehouse: Warehouse, input_dir: str) -> DataFrame:
     """Merge the two older layouts of the body log into the stored log, and return it."""
-    warehouse.start_from(input_dir, BODY_LOG.table)
     older = [scan_table(warehouse.spark, input_dir, f"body_log_v{layout}") for layout in (1, 2)]
-    return warehouse.store(BODY_LOG.table, evolve_body_log(*older, BODY_LOG.stored(warehouse)))
+    warehouse.start_from(input_dir, BODY_LOG.table)
+    table = warehouse.table(BODY_LOG.table)
+    merged = evolve_body_log(*older, table.read())
+    table.replace(upsert.with_ranks_of(merged, table.read(), BODY_LOG.rule))
+    return BODY_LOG.stored(warehouse)

@@ -10,10 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from formcurve.plans import checks, marts, publish
-from formcurve.plans.ingest import ACTIVITIES, BODY_LOG, WEATHER, ingest
+from formcurve.plans.ingest import ACTIVITIES, BODY_LOG, WEATHER, ingest, load_athletes
 from formcurve.plans.targets import load_targets
+from formcurve.sources.files import Files
 from formcurve.sources.inputs import scan_table, scan_targets
-from formcurve.sources.warehouse import Warehouse
+from formcurve.sources.warehouse import Warehouse, input_path
 
 log = logging.getLogger(__name__)
 
@@ -60,11 +61,21 @@ def run_refresh(
     )
 
 
+def bootstrap(spark: SparkSession, input_dir: str, output_dir: str, as_of: date) -> RefreshReport:
+    """Set up a new installation from responses, athletes and goals alone.
+
+    Stored tables that do not exist yet start empty, whatever else the input folder holds.
+    """
+    Warehouse(spark, output_dir).create_missing(ACTIVITIES.table, WEATHER.table, BODY_LOG.table)
+    return run_refresh(spark, input_dir, output_dir, as_of)
+
+
 def _load_athletes(warehouse: Warehouse, input_dir: str) -> None:
     """Take over the list of athletes. Their body log has a job of its own and is only started."""
-    warehouse.table("athletes").replace(scan_table(warehouse.spark, input_dir, "athletes"))
-    warehouse.start_from(input_dir, BODY_LOG.table)
-    warehouse.table(BODY_LOG.table).take_ownership()
+    load_athletes(warehouse, input_dir)
+    body_log = warehouse.table(BODY_LOG.table)
+    if not body_log.exists and Files(warehouse.spark).exists(input_path(input_dir, BODY_LOG.table)):
+        body_log.replace(scan_table(warehouse.spark, input_dir, BODY_LOG.table))
 
 
 def _run_steps(steps: dict[str, Callable[[], object]]) -> RefreshReport:

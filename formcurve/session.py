@@ -27,10 +27,13 @@ START_SETTINGS = {
 }
 
 # Settings that apply unless the cluster has its own. Calendars grow several times over after
-# their last shuffle, so small partitions are worth keeping apart.
+# their last shuffle, so small partitions are worth keeping apart. A table's early periods are a
+# few dozen small files, which are quicker to list than to start a job for, and quick to open.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
@@ -52,7 +55,12 @@ def build_session(
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path under the folder that ``spark.checkpoint.dir`` shares between all executors.
+    """A fresh path under the :func:`shared_folder`."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The library's place in the folder that ``spark.checkpoint.dir`` shares between executors.
 
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
@@ -61,7 +69,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = _temporary_folder()
-    return f"{shared.rstrip('/')}/formcurve/{label}-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/formcurve"
 
 
 @functools.cache

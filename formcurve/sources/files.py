@@ -1,18 +1,24 @@
 """Small text files and staged rows on whichever file system the cluster uses."""
 
+import fnmatch
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formcurve.session import work_folder
+from formcurve.session import shared_folder, work_folder
 
 
 class Files:
-    """Access to paths through the session's Hadoop configuration."""
+    """Access to paths through the session's Hadoop configuration.
+
+    PySpark has no public way to that, so this class alone reaches into the session's JVM.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -37,8 +43,22 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, location: str, text: str) -> None:
-        self.create(location, text.encode())
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
+        """The names in a folder that match a pattern of wildcards."""
+        system, path = self._locate(folder)
+        return fnmatch.filter((s.getPath().getName() for s in system.listStatus(path)), pattern)
+
+    def put(self, draft: str, location: str) -> None:
+        """Let a finished file take a name, in one step where the file system can do that."""
+        (system, source), (_, target) = self._locate(draft), self._locate(location)
+        if system.getScheme() == "file":
+            os.replace(*(system.makeQualified(path).toUri().getPath() for path in (source, target)))
+            return
+        option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+        context.getFileContext(system.getUri(), self._configuration).rename(source, target, options)
 
     def create(self, location: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another.
@@ -81,9 +101,16 @@ def stage(spark: SparkSession, rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`stage`, but the folder that it made is removed again after use."""
-    folder = work_folder(spark, "staged")
-    try:
+    with temporary_folder(spark, shared_folder(spark)) as folder:
         yield _written(spark, rows, folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A path with a new, random name. Whatever is written there is removed after use."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    try:
+        yield folder
     finally:
         system, path = Files(spark)._locate(folder)
         system.delete(path, True)

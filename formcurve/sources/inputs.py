@@ -4,6 +4,7 @@ An input folder has one Parquet data set per table, named ``<table>.parquet``.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,16 @@ def scan_activities(spark: SparkSession, folder: str) -> DataFrame:
     return scan_table(spark, folder, "activities_raw")
 
 
+def scan_built_days(spark: SparkSession, folder: str, as_of: date) -> DataFrame | None:
+    """The daily mart, if the folder is a warehouse built for that date since its last load."""
+    warehouse = Warehouse(spark, folder)
+    built = warehouse.table("daily").note
+    is_current = built.get("as_of") == as_of.isoformat() and all(
+        warehouse.table(name).version == version for name, version in built["versions"].items()
+    )
+    return warehouse.table("daily").read() if is_current else None
+
+
 def scan_targets(spark: SparkSession, folder: str) -> DataFrame:
     """The goal lines: from ``targets.csv`` if the folder has one, else from the Parquet table."""
     goal_file = input_path(folder, "targets", "csv")

@@ -1,93 +1,49 @@
-"""A stored table that a stopped job cannot leave half written.
+"""A partitioned Parquet table that a stopped job cannot leave half written.
 
-Spark cannot overwrite files that it is reading, and an interrupted overwrite loses the table. So
-every write goes to a new folder, and a small numbered commit file then names the folders that make
-up the table. Nothing is ever deleted. A table is meant to have one writer at a time; a write
-that is overtaken by another fails.
-
-A small change writes only its own rows, and readers leave out the rows that it replaces by a
-broadcast of their keys. Once there are too many keys for that, the table is written anew instead,
-so reading a table never shuffles it.
+Spark cannot overwrite files that it is reading, and an interrupted overwrite loses them. So the
+partitions that a write touches go to a new folder, and a small commit then says which folder holds
+each current partition. Reading is one plain scan. Nothing is ever deleted.
 """
 
-import json
+import math
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import lru_cache, reduce
-from typing import Any, NamedTuple
+from collections.abc import Callable, Iterable
+from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from formcurve.functions.expressions import named
-from formcurve.session import side_by_side
-from formcurve.sources.files import Files
-
-# The most keys that readers broadcast, and the most changes before they are folded into one.
-MAX_PENDING_KEYS = 1_000_000
-MAX_CHANGES = 8
-
-Note = Mapping[str, Any]
-Scan = Callable[[str], DataFrame]
+from formcurve.sources.files import Files, staged
+from formcurve.sources.journal import Entry, Journal
+from formcurve.sources.partitions import UNPLACED, Partitioning, first_day
 
+Note = Entry
 
-class Write(NamedTuple):
-    """The folder of a write's rows and, for a change, that of the keys it withdraws."""
-
-    rows: str
-    keys: str | None = None
-    key_count: int = 0
-
-
-class Commit(NamedTuple):
-    """A version of the table, whose ``writes`` are a full one followed by any changes.
-
-    ``changes`` lead here from the version before, and are None if the table was replaced.
-    """
-
-    writes: list[Write]
-    schema: StructType
-    note: Note
-    changes: list[Write] | None = None
+# Each partition's value, and the write that holds it.
+Writes = list[tuple[int, str]]
 
 
 class Table:
-    """The table under ``path``, whose rows can be changed by ``key``. Rows may share a key.
+    """The table under ``path``. It is meant to have one writer at a time.
 
     Each commit carries a ``note``, in which a job records how far it has come. As the note is
     committed with the rows, the two never disagree.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
+        self, spark: SparkSession, path: str, partitioning: Partitioning = Partitioning()
     ) -> None:
-        self.spark = spark
-        self.path = path
-        self.key = list(key)
-        self._format = file_format
-        self._options = dict(options or {})
+        self.spark, self.path, self.partitioning = spark, path, partitioning
+        self.key = list(partitioning.key)
         self._files = Files(spark)
-        self._version = 0
-        # A written folder never changes, so its files need to be listed only once.
-        self._scan = lru_cache(maxsize=4 * MAX_CHANGES)(self._open)
+        self._commits = Journal(spark, f"{path}/commits")
+        # A version never changes, so its files need to be listed only once.
+        self._scan = lru_cache(maxsize=4)(self._open)
 
     @property
     def version(self) -> int:
-        """The number of commits so far, found by doubling and halving rather than by a listing."""
-        version, step = self._version, 1
-        while step:
-            if self._files.exists(self._commit_path(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        self._version = version
-        return version
+        return self._commits.version
 
     @property
     def exists(self) -> bool:
@@ -95,158 +51,122 @@ class Table:
 
     @property
     def note(self) -> Note:
-        return self._commit().note if self.exists else {}
+        return self._commits.read().get("note", {})
 
-    def read(self, version: int | None = None, scan: Scan | None = None) -> DataFrame:
-        """The rows of a version, by default the latest. ``scan`` may read folders its own way."""
-        commit = self._commit(version)
-        return self._latest_rows(commit.writes, commit.schema, scan)
+    def read(self, version: int | None = None, since: date | None = None) -> DataFrame:
+        """The rows of a version, by default the latest; with ``since``, from that date's period."""
+        wanted = f"period >= {self.partitioning.period_of(since)}" if since else "true"
+        return self._rows(version or self.version, wanted)
 
-    def written_since(self, version: int, until: int | None = None) -> tuple[DataFrame, DataFrame]:
-        """The rows withdrawn and the rows written since a version, which may be 0.
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The rows of the partitions in which the given keys would lie."""
+        return self._rows(self.version, self._among(self._partitions_of(keys)))
 
-        Both can hold rows that did not really change, and all rows if no changes are known.
-        """
+    def written_since(self, version: int, until: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The partitions written since a version, which may be 0: as they were and as they are."""
         until = until or self.version
-        changes, schema = self._changes(version, until), self._commit(until).schema
-        before = self.read(version) if version else self.read(until).where("false")
-        if changes is None:
-            return before, self.read(until)
-        if not changes:
-            return before.where("false"), before.where("false")
-        withdrawn = before.join(self._keys(changes, schema), self.key, "left_semi")
-        return withdrawn, self._latest_rows(changes, schema)
-
-    def knows_changes_since(self, version: int) -> bool:
-        """False if the table was replaced since that version, or if that lies too far back."""
-        return self._changes(version, self.version) is not None
-
-    def folders_in_use(self) -> list[str]:
-        """The folders of the latest version. A retention job may expire the others."""
-        names = [name for write in self._commit().writes for name in (write.rows, write.keys)]
-        return [self._folder(name) for name in dict.fromkeys(names) if name]
-
-    def adopt(self, folder: str, schema: StructType) -> None:
-        """Start the table from existing files without copying them. They are only ever read."""
+        written = self._among(self._written_between(version, until))
+        after = self._rows(until, written)
+        return self._rows(version, written) if version else after.where("false"), after
+
+    def first_day_written_since(self, version: int) -> date | None:
+        """Where the earliest period written since a version begins; None if there is none."""
+        periods = self._written_between(version, self.version)
+        return min(map(first_day, [UNPLACED] if periods is None else periods), default=None)
+
+    def folders_in_use(self, version: int | None = None) -> list[str]:
+        """The folders of a version, by default the latest. A retention job may expire others."""
+        commit, column = self._commits.read(version), self.partitioning.outermost
+        if "adopted" in commit:
+            return [commit["adopted"]]
+        return [
+            f"{self.path}/data/write={write}/{column}={value}" for value, write in commit["writes"]
+        ]
+
+    def adopt(self, folder: str, schema: str) -> None:
+        """Start from existing files, which are only ever read. The first change copies them."""
         if not self._files.exists(folder):
             raise FileNotFoundError(f"There is nothing at {folder} to start {self.path} from")
-        self._publish(1, Commit([Write(self._files.absolute(folder))], schema, {}))
+        self._commits.append({"adopted": self._files.absolute(folder), "schema": schema}, after=0)
 
-    def take_ownership(self) -> None:
-        """If the table still rests on adopted files, write it out in full as files of its own."""
+    def replace(self, rows: DataFrame, note: Note | None = None, since: date | None = None) -> None:
+        """Replace the whole table, or with ``since`` that date's period and all later ones."""
         version = self.version
-        last = self._commit(version)
-        if not _is_own(last.writes[0].rows):
-            rewritten = [Write(self._save(self.read(version)))]
-            self._publish(version + 1, last._replace(writes=rewritten, changes=[]))
+        first = self.partitioning.period_of(since) if since else -math.inf
+        kept = [(period, write) for period, write in self._writes(version) if period < first]
+        self._write(version, kept, rows, note or {})
 
-    def replace(self, rows: DataFrame, note: Note | None = None) -> None:
-        """Replace the whole table."""
-        self._publish(self.version + 1, Commit([Write(self._save(rows))], rows.schema, note or {}))
+    def rewrite(
+        self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], note: Note | None = None
+    ) -> None:
+        """Replace the partitions in which the keys lie by what ``change`` makes of their rows."""
+        version = self.version
+        last = self._commits.read(version)
+        touched = None if "adopted" in last else self._partitions_of(keys)
+        kept = [(value, write) for value, write in self._writes(version) if value not in touched]
+        rows = change(self._rows(version, self._among(touched)))
+        self._write(version, kept, rows, note or last.get("note", {}))
 
     def upsert(
         self, rows: DataFrame, withdrawn: DataFrame | None = None, note: Note | None = None
     ) -> None:
-        """Withdraw stored keys and add rows. By default the rows' own keys are withdrawn."""
+        """Add rows in place of all stored ones with their keys, and withdraw further keys."""
         if not self.key:
             raise ValueError(f"The table at {self.path} has no key to change it by")
-        version = self.version
-        if version == 0:
+        if not self.exists:
             self.replace(rows, note)
             return
-        parts = [rows] if withdrawn is None else [rows, withdrawn.select(*self.key)]
-        names = side_by_side(self.spark, self._save, parts)
-        keys = self._scan(names[-1], self._key_schema(rows.schema))
-        change, last = Write(names[0], names[-1], keys.count()), self._commit(version)
-        writes = self._bounded([*last.writes, change], rows.schema)
-        self._publish(version + 1, Commit(writes, rows.schema, note or last.note, [change]))
-
-    def _changes(self, since: int, until: int) -> list[Write] | None:
-        if since == 0 or until - since > MAX_CHANGES:
+        marked = rows.selectExpr("*", "true AS is_written")
+        if withdrawn is not None:
+            marked = marked.unionByName(withdrawn[self.key], allowMissingColumns=True)
+        with staged(self.spark, marked) as changes:
+            keys, added = changes[self.key], changes.where("is_written").drop("is_written")
+            self.rewrite(
+                keys, lambda old: added.unionByName(old.join(keys, self.key, "left_anti")), note
+            )
+
+    def _writes(self, version: int) -> Writes:
+        return list(map(tuple, self._commits.read(version).get("writes", [])))
+
+    def _written_between(self, since: int, until: int) -> set[int] | None:
+        """The partitions that differ between two versions; None stands for all."""
+        if since < until and "writes" not in self._commits.read(since):
             return None
-        steps = [self._commit(number).changes for number in range(since + 1, until + 1)]
-        return None if None in steps else [change for step in steps for change in step]
-
-    def _bounded(self, writes: list[Write], schema: StructType) -> list[Write]:
-        """The same table within both limits."""
-        base, *changes = writes
-        if _key_count(changes) > MAX_PENDING_KEYS:
-            return [Write(self._save(self._latest_rows(writes, schema)))]
-        if len(changes) > MAX_CHANGES:
-            folded = self._latest_rows(changes, schema), self._keys(changes, schema)[self.key]
-            return [base, Write(*map(self._save, folded), _key_count(changes))]
-        return writes
-
-    def _latest_rows(
-        self, writes: list[Write], schema: StructType, scan: Scan | None = None
-    ) -> DataFrame:
-        """The rows of the writes, without those whose key a later one withdraws."""
-        *older, newest = (
-            scan(self._folder(write.rows)) if scan else self._scan(write.rows, schema)
-            for write in writes
-        )
-        if not older:
-            return newest
-        return (
-            _numbered(older, start=0)
-            .join(self._keys(writes[1:], schema), self.key, "left")
-            .where("withdrawn_by IS NULL OR withdrawn_by <= write_number")
-            .selectExpr(*(f"`{name}`" for name in newest.columns))
-            .unionByName(newest)
-        )
-
-    def _keys(self, changes: list[Write], schema: StructType) -> DataFrame:
-        """Each key that the changes withdraw, with the last of them to do so, counted from 1."""
-        scans = (self._scan(change.keys, self._key_schema(schema)) for change in changes)
-        last = named(withdrawn_by="max(write_number)")
-        keys = _numbered(scans, start=1).groupBy(*self.key).agg(*last)
-        return F.broadcast(keys) if _key_count(changes) <= MAX_PENDING_KEYS else keys
-
-    def _key_schema(self, schema: StructType) -> StructType:
-        return StructType([schema[name] for name in self.key]).toNullable()
-
-    def _folder(self, name: str) -> str:
-        return f"{self.path}/{name}" if _is_own(name) else name
-
-    def _open(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.load(self._folder(name), self._format, schema, **self._options)
-
-    def _save(self, rows: DataFrame) -> str:
-        name = f"data/{uuid.uuid4().hex}"
-        rows.write.save(self._folder(name), self._format, **self._options)
-        return name
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.path}/commits/{version:010d}.json"
-
-    def _commit(self, version: int | None = None) -> Commit:
-        version = self.version if version is None else version
-        if version == 0:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        stored = json.loads(self._files.read_text(self._commit_path(version)))
-        writes, changes = (
-            stored[name] and [Write(*write) for write in stored[name]]
-            for name in ("writes", "changes")
-        )
-        return Commit(writes, StructType.fromJson(stored["schema"]), stored["note"], changes)
+        return {value for value, _ in {*self._writes(since)} ^ {*self._writes(until)}}
 
-    def _publish(self, version: int, commit: Commit) -> None:
-        stored = commit._asdict() | {"schema": commit.schema.toNullable().jsonValue()}
-        self._files.create_text(self._commit_path(version), json.dumps(stored))
+    def _partitions_of(self, keys: DataFrame) -> set[int]:
+        value = self.partitioning.columns[self.partitioning.outermost]
+        return set(keys.selectExpr(f"collect_set({value})").first()[0])
 
+    def _among(self, partitions: Iterable[int] | None) -> str:
+        if partitions is None:
+            return "true"
+        listed = ", ".join(map(str, sorted(partitions)))
+        return f"{self.partitioning.outermost} IN ({listed})" if listed else "false"
 
-def _is_own(name: str) -> bool:
-    """A table's own folders are named relative to it, adopted ones by their absolute path."""
-    return name.startswith("data/")
+    def _rows(self, version: int, partitions: str) -> DataFrame:
+        return self._scan(version).where(partitions).drop("write", *self.partitioning.columns)
 
-
-def _key_count(changes: list[Write]) -> int:
-    return sum(change.key_count for change in changes)
-
-
-def _numbered(frames: Iterable[DataFrame], start: int) -> DataFrame:
-    numbered = (
-        rows.selectExpr("*", f"{number} AS write_number")
-        for number, rows in enumerate(frames, start)
-    )
-    return reduce(DataFrame.unionByName, numbered)
+    def _open(self, version: int) -> DataFrame:
+        if version == 0:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        commit, columns = self._commits.read(version), self.partitioning.columns
+        if "adopted" in commit:
+            rows = self.spark.read.schema(commit["schema"]).parquet(commit["adopted"])
+            return rows.select("*", *named(**columns))
+        schema = ", ".join([commit["schema"], "write string", *(f"{name} int" for name in columns)])
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*self.folders_in_use(version))
+
+    def _write(self, version: int, kept: Writes, rows: DataFrame, note: Note) -> None:
+        """Spark gathers each partition's rows, and splits a large one over several tasks."""
+        columns, write = self.partitioning.columns, uuid.uuid4().hex
+        folder = f"{self.path}/data/write={write}"
+        placed = rows.select("*", *named(**columns))
+        if self.partitioning.by_id or self.partitioning.by_date:
+            placed = placed.hint("rebalance", *columns).sortWithinPartitions(*columns, *self.key)
+        placed.write.partitionBy(*columns).parquet(folder)
+        values = [name.partition("=")[2] for name in self._files.names(folder)]
+        writes = sorted([*kept, *((int(value), write) for value in values if value)])
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        self._commits.append({"writes": writes, "schema": schema, "note": note}, after=version)

@@ -1,29 +1,33 @@
 """The output folder: where each stored table, quarantine, landing folder and model lies."""
 
+import logging
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from formcurve.schemas import ddl
-from formcurve.session import work_folder
+from formcurve.schemas import LAYOUTS, ddl
+from formcurve.sources.files import Files, session_folder
+from formcurve.sources.partitions import YEARS, Partitioning
 from formcurve.sources.table import Table
 
-TABLE_KEYS = {
-    "activities_raw": ("activity_id",),
-    "weather_raw": ("location_id", "weather_date"),
-    "body_log_raw": ("athlete_id", "log_date"),
-    "athletes": ("athlete_id",),
-    "targets": ("metric", "period"),
-    "load_series": ("athlete_id", "calendar_date"),
-    "daily": ("athlete_id", "calendar_date"),
-    "weekly": ("athlete_id", "week_start"),
-    "monthly": ("athlete_id", "month"),
-    "yearly": ("athlete_id", "year"),
-    "live_load_series": ("athlete_id", "calendar_date"),
-    "weekly_progress": ("athlete_id", "week_start"),
-    "ride_weather": ("activity_id",),
+log = logging.getLogger(__name__)
+
+DAYS = Partitioning(("athlete_id", "calendar_date"), by_date="calendar_date")
+WEEKS = Partitioning(("athlete_id", "week_start"), by_date="week_start")
+
+PARTITIONINGS = {
+    "activities_raw": Partitioning(("activity_id",), "activity_id", "start_date_local", YEARS),
+    "weather_raw": Partitioning(("location_id", "weather_date"), by_date="weather_date"),
+    "body_log_raw": Partitioning(("athlete_id", "log_date"), by_date="log_date"),
+    "load_series": DAYS,
+    "daily": DAYS,
+    "weekly": WEEKS,
+    "monthly": Partitioning(("athlete_id", "month"), by_date="month", months=YEARS),
+    "yearly": Partitioning(("athlete_id", "year"), by_date="make_date(year, 1, 1)", months=YEARS),
+    "live_load_series": DAYS,
+    "weekly_progress": WEEKS,
+    "ride_weather": Partitioning(("activity_id",), "activity_id", "activity_date", YEARS),
 }
 
 
@@ -42,8 +46,8 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared work folder."""
-        return cls(spark, work_folder(spark, label))
+        """A new, empty warehouse in the shared work folder, which lasts as long as the session."""
+        return cls(spark, session_folder(spark, label))
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root.rstrip("/"), *parts))
@@ -54,8 +58,8 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
-            path = self.path("tables", name)
-            self._tables[name] = Table(self.spark, path, TABLE_KEYS.get(name, ()))
+            partitioning = PARTITIONINGS.get(name, Partitioning())
+            self._tables[name] = Table(self.spark, self.path("tables", name), partitioning)
         return self._tables[name]
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
@@ -64,9 +68,19 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def create_missing(self, *names: str) -> None:
+        """Create those of the named input tables that do not exist yet, with no rows."""
+        for name in names:
+            if not self.table(name).exists:
+                nulls = (f"NULL::{kind} AS {column}" for column, kind in LAYOUTS[name].items())
+                self.table(name).replace(self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false"))
+                log.info("Created the empty table %s", name)
+
     def start_from(self, input_dir: str, *names: str) -> None:
-        """Let those of the named tables that do not exist yet start as the input folder's."""
+        """Let tables that do not exist yet start as the input folder's, or empty if it has none."""
+        files = Files(self.spark)
         for name in names:
-            table = self.table(name)
-            if not table.exists:
-                table.adopt(input_path(input_dir, name), StructType.fromDDL(ddl(name)))
+            table, given = self.table(name), input_path(input_dir, name)
+            if not table.exists and files.exists(given):
+                table.adopt(given, ddl(name))
+        self.create_missing(*names)

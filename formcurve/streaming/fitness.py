@@ -1,4 +1,4 @@
-"""A stream that maintains the stored load series as activities arrive."""
+"""The live load series, and a stream that maintains it as activities arrive."""
 
 from datetime import date
 
@@ -7,25 +7,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from formcurve.operators.days import dated_activities
 from formcurve.operators.fitness import load_series
-from formcurve.operators.incremental import Restatement, earliest_changes
+from formcurve.operators.incremental import Restatement, earliest_changes, resuming_day
 from formcurve.sources.files import staged
+from formcurve.sources.table import Table
 from formcurve.sources.warehouse import Warehouse
-from formcurve.streaming.ledger import Ledger
+from formcurve.streaming.ledger import Followed, Ledger
 from formcurve.streaming.runner import start
 
 SERIES_TABLE = "live_load_series"
-LEDGER_VALUES = ("athlete_id", "start_date_local", "training_load", "ctl", "atl")
+VALUES = ("athlete_id", "start_date_local", "training_load", "ctl", "atl")
 
 DAY_BEFORE_LATEST_PULL = "date_from_unix_date(int(floor(unix_seconds(max(pulled_at)) / 86400)) - 1)"
 
 
 def stream_load_series(
-    warehouse: Warehouse, last_day: date = date.max, every: str | None = None
+    warehouse: Warehouse, last_day: date | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Write each day for every athlete once it closes, and restate days that activities miss.
 
-    A day closes when an activity is pulled on a later UTC date, but never after ``last_day``. An
-    activity of a closed day, however late, restates its athlete's rows from that day on.
+    A day closes when an activity is pulled on a later UTC date, but never one after ``last_day``,
+    by default today. An activity of a closed day restates its athlete's rows from that day on.
     """
     ledger = _ledger(warehouse)
 
@@ -33,30 +34,34 @@ def stream_load_series(
         closed = batch.selectExpr(DAY_BEFORE_LATEST_PULL).first()[0]
         ledger.record(batch)
         if closed:
-            close_days(warehouse, min(closed, last_day))
+            update_series(warehouse, ledger.table, min(closed, last_day or date.today()))
 
     return start(ledger.arrivals(), warehouse, SERIES_TABLE, apply, every)
 
 
 def close_days(warehouse: Warehouse, through: date) -> None:
-    """Bring the series up to all recorded activities, and forward to a date if it is later.
+    """While the stream is stopped, close days on which nothing has arrived."""
+    update_series(warehouse, _ledger(warehouse).table, through)
 
-    Call it while the stream is stopped to close days on which nothing has arrived.
-    """
-    ledger, series = _ledger(warehouse), warehouse.table(SERIES_TABLE)
+
+def update_series(warehouse: Warehouse, source: Table, through: date) -> None:
+    """Bring the series up to a table of activities, and forward to a date if that is later."""
+    activities, series = Followed(source, VALUES), warehouse.table(SERIES_TABLE)
     built = series.note
     stored_through = date.fromisoformat(built["through"]) if built else through
     through = max(through, stored_through)
-    note = {"through": through.isoformat(), "ledger_version": ledger.version}
-    if not built:
-        series.replace(load_series(ledger.read(), through), note)
+    note = {"through": str(through), "source": activities.path, "version": activities.version}
+    if built.get("source") != note["source"]:
+        series.replace(load_series(activities.read(), through), note)
     elif built != note:
-        changed_days = dated_activities(ledger.changes_since(built["ledger_version"]))
+        changed_days = dated_activities(activities.changes_since(built["version"]))
         earliest = earliest_changes(changed_days, stored_through=stored_through)
         with staged(warehouse.spark, earliest) as touched:
-            restatement = Restatement(series.read(), touched, stored_through, through)
-            series.upsert(restatement.series(ledger.read()), restatement.outdated_keys(), note)
+            since = resuming_day(touched, stored_through)
+            restatement = Restatement(series.read(since=since), touched, stored_through, through)
+            rows = restatement.series(activities.read(since))
+            series.upsert(rows, restatement.outdated_keys(), note)
 
 
 def _ledger(warehouse: Warehouse) -> Ledger:
-    return Ledger(warehouse, SERIES_TABLE, "activities_raw", LEDGER_VALUES)
+    return Ledger(warehouse, SERIES_TABLE, "activities_raw", VALUES)

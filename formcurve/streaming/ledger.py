@@ -1,46 +1,52 @@
-"""A stream's own record of the rows it has seen, cut down to the columns that it needs.
+"""What the live tables follow: some columns of a stored table, or a stream's own record of rows.
 
-Results that are recomputed from a ledger, rather than added up batch by batch, count a row once
+Results that are recomputed from these, rather than added up batch by batch, count a row once
 however often it is delivered, and follow it when it is edited.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from formcurve.operators.changes import snapshot_changes
-from formcurve.operators.upsert import MergeRule, merged_rows
+from formcurve.operators.upsert import MergeRule
+from formcurve.plans.ingest import merge_into
 from formcurve.sources.table import Table
-from formcurve.sources.warehouse import TABLE_KEYS, Warehouse
+from formcurve.sources.warehouse import PARTITIONINGS, Warehouse
 from formcurve.streaming.runner import landed_stream
 
 
+class Followed:
+    """The key and some ``values`` of a table, in the version that it has now."""
+
+    def __init__(self, table: Table, values: tuple[str, ...]) -> None:
+        self.path, self.version = table.path, table.version
+        self._table, self._columns = table, (*table.key, *values)
+
+    def read(self, since: date | None = None) -> DataFrame:
+        return self._table.read(self.version, since).select(*self._columns)
+
+    def changes_since(self, version: int) -> DataFrame:
+        """The rows added and removed since a version; an edit is one of each."""
+        written = self._table.written_since(version, until=self.version)
+        return snapshot_changes(*(rows.select(*self._columns) for rows in written))
+
+
 class Ledger:
-    """For every key of a stored layout, the ``values`` that were pulled last."""
+    """For every key of a stored layout, the ``values`` that were pulled last among landed rows."""
 
     def __init__(
         self, warehouse: Warehouse, stream: str, layout: str, values: tuple[str, ...]
     ) -> None:
-        key = TABLE_KEYS[layout]
-        self.columns = (*key, *values)
+        path, partitioning = warehouse.path("ledgers", stream, layout), PARTITIONINGS[layout]
+        self.table = Table(warehouse.spark, path, partitioning)
         self._warehouse, self._layout = warehouse, layout
-        self._table = Table(warehouse.spark, warehouse.path("ledgers", stream, layout), key)
-        self._rule = MergeRule((*self.columns, "pulled_at"), key, delivery="0L", position="0")
-
-    @property
-    def version(self) -> int:
-        return self._table.version
+        columns = (*partitioning.key, *values, "pulled_at")
+        self._rule = MergeRule(columns, partitioning.key, delivery="0L", position="0")
 
     def arrivals(self) -> DataFrame:
         """The stream to record. Spark prunes no columns of a micro-batch, so it is cut here."""
         return landed_stream(self._warehouse, self._layout).select(*self._rule.columns)
 
     def record(self, batch: DataFrame) -> None:
-        stored = self._table.read() if self._table.exists else batch.where("false")
-        self._table.upsert(merged_rows(stored, batch, self._rule))
-
-    def read(self) -> DataFrame:
-        return self._table.read().select(*self.columns)
-
-    def changes_since(self, version: int) -> DataFrame:
-        """The rows added and removed since a version; an edit is one of each."""
-        before, after = self._table.written_since(version)
-        return snapshot_changes(before.select(*self.columns), after.select(*self.columns))
+        merge_into(self.table, batch, self._rule)

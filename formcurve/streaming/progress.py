@@ -1,43 +1,56 @@
-"""A stream that keeps each athlete's weekly totals and goal statuses current."""
+"""Each athlete's live weekly totals and goal statuses, and a stream that keeps them current."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from formcurve.operators.days import dated_activities
+from formcurve.functions.expressions import literal
+from formcurve.operators.days import ATHLETE_DAY, dated_activities
 from formcurve.operators.goals import Goals, goal_summary
 from formcurve.operators.rollups import start_of, weekly_progress
 from formcurve.sources.files import staged
+from formcurve.sources.table import Table
 from formcurve.sources.warehouse import Warehouse
-from formcurve.streaming.ledger import Ledger
+from formcurve.streaming.ledger import Followed, Ledger
 from formcurve.streaming.runner import start
 
 PROGRESS_TABLE = "weekly_progress"
-LEDGER_VALUES = ("athlete_id", "start_date_local", "calories", "moving_time_secs")
+VALUES = ("athlete_id", "start_date_local", "calories", "moving_time_secs")
 
 
 def stream_weekly_progress(
     warehouse: Warehouse, goals: Goals, last_day: date = date.max, every: str | None = None
 ) -> StreamingQuery:
-    """Recompute the weeks that each batch touches. Activities after ``last_day`` do not count.
-
-    The first batch under new goals recomputes all weeks.
-    """
-    ledger = Ledger(warehouse, PROGRESS_TABLE, "activities_raw", LEDGER_VALUES)
-    weeks = warehouse.table(PROGRESS_TABLE)
+    """Recompute the weeks that each batch touches. Activities after ``last_day`` do not count."""
+    ledger = Ledger(warehouse, PROGRESS_TABLE, "activities_raw", VALUES)
 
     def apply(batch: DataFrame) -> None:
         ledger.record(batch)
-        built, note = weeks.note, {"ledger_version": ledger.version, "goals": goal_summary(goals)}
-        totals = weekly_progress(ledger.read(), goals, last_day)
-        if built.get("goals") != note["goals"]:
-            weeks.replace(totals, note)
-            return
-        changes = dated_activities(ledger.changes_since(built["ledger_version"]))
-        changed_weeks = changes.selectExpr("athlete_id", f"{start_of('week')} AS week_start")
+        update_progress(warehouse, ledger.table, goals, last_day)
+
+    return start(ledger.arrivals(), warehouse, PROGRESS_TABLE, apply, every)
+
+
+def update_progress(warehouse: Warehouse, source: Table, goals: Goals, last_day: date) -> None:
+    """Recompute the weeks with changed activities, or with ones that ``last_day`` has moved past.
+
+    New goals recompute all weeks.
+    """
+    activities, weeks = Followed(source, VALUES), warehouse.table(PROGRESS_TABLE)
+    built, basis = weeks.note, [activities.path, goal_summary(goals)]
+    note = {"basis": basis, "version": activities.version, "last_day": last_day.isoformat()}
+    if built.get("basis") != basis:
+        weeks.replace(weekly_progress(activities.read(), goals, last_day), note)
+    elif built != note:
+        days = dated_activities(activities.changes_since(built["version"])).select(*ATHLETE_DAY)
+        earlier, later = sorted([date.fromisoformat(built["last_day"]), last_day])
+        if earlier < later:
+            passed = dated_activities(activities.read(earlier), later).select(*ATHLETE_DAY)
+            days = days.union(passed.where(f"calendar_date > {literal(earlier)}"))
+        changed_weeks = days.selectExpr("athlete_id", f"{start_of('week')} AS week_start")
         with staged(warehouse.spark, changed_weeks.distinct()) as touched:
+            since = touched.selectExpr("min(week_start)").first()[0] or date.max
+            totals = weekly_progress(activities.read(since), goals, last_day)
             # Spark moves this join below the aggregation whenever the weeks fit a broadcast.
             weeks.upsert(totals.join(touched, weeks.key, "left_semi"), touched, note)
-
-    return start(ledger.arrivals(), warehouse, PROGRESS_TABLE, apply, every)

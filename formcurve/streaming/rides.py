@@ -1,31 +1,29 @@
-"""A stream that pairs each ride with its day's weather, whichever of the two arrives first.
+"""Each ride with its day's weather, and a stream that pairs them whichever arrives first.
 
 The archive lags by days and back-filled rides by months. A stream-to-stream outer join would have
 to give up at its watermark, so both sides are kept as stored tables instead: a ride is written at
 once, and written again when its weather arrives.
 """
 
-from collections.abc import Callable
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from formcurve.functions.expressions import literal, one_of
 from formcurve.operators.days import ATHLETE, CYCLING_TYPES, OUTDOOR_RIDE, dated_activities
-from formcurve.operators.skew import sized_lookup
+from formcurve.operators.skew import salted_lookup, sized_lookup
 from formcurve.schemas import WEATHER_MEASURES
-from formcurve.session import side_by_side
 from formcurve.sources.files import staged
 from formcurve.sources.table import Table
 from formcurve.sources.warehouse import Warehouse
-from formcurve.streaming.ledger import Ledger
-from formcurve.streaming.runner import start
+from formcurve.streaming.ledger import Followed, Ledger
+from formcurve.streaming.runner import start_together
 
 RIDES_TABLE = "ride_weather"
-RIDE_COLUMNS = ("activity_id", "athlete_id", "activity_date", "went_outside", "location_id")
+RIDE_COLUMNS = ["activity_id", "athlete_id", "activity_date", "went_outside", "location_id"]
 PLACE = ["location_id", "activity_date"]
-LEDGER_VALUES = {
+VALUES = {
     "activities_raw": ("athlete_id", "activity_type", "start_date_local"),
     "weather_raw": tuple(WEATHER_MEASURES),
 }
@@ -35,52 +33,55 @@ def stream_ride_weather(
     warehouse: Warehouse, athletes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Maintain one row per ride with the weather at its athlete's location, null until known."""
-    ledgers = {
-        layout: Ledger(warehouse, RIDES_TABLE, layout, values)
-        for layout, values in LEDGER_VALUES.items()
-    }
-    locate = partial(
-        sized_lookup,
-        lookup=athletes.select("athlete_id", "location_id"),
-        lookup_rows=athletes.count(),
-        keys=ATHLETE,
-        spread_by="activity_id",
+    ledgers = [Ledger(warehouse, RIDES_TABLE, *followed) for followed in VALUES.items()]
+    return start_together(
+        [(ledger.arrivals(), ledger.record) for ledger in ledgers],
+        warehouse,
+        RIDES_TABLE,
+        lambda: update_rides(warehouse, *(ledger.table for ledger in ledgers), athletes),
+        every,
     )
 
-    def apply(batch: DataFrame) -> None:
-        def record(layout: str) -> None:
-            ledgers[layout].record(batch.where(f"layout = {literal(layout)}"))
 
-        side_by_side(warehouse.spark, record, ledgers)
-        _pair(warehouse.table(RIDES_TABLE), *ledgers.values(), locate)
-
-    activities, weather = (
-        ledger.arrivals().selectExpr("*", f"{literal(layout)} AS layout")
-        for layout, ledger in ledgers.items()
-    )
-    arrivals = activities.unionByName(weather, allowMissingColumns=True)
-    return start(arrivals, warehouse, RIDES_TABLE, apply, every)
-
-
-def _pair(
-    paired: Table, activities: Ledger, weather: Ledger, locate: Callable[[DataFrame], DataFrame]
+def update_rides(
+    warehouse: Warehouse,
+    activity_source: Table,
+    weather_source: Table,
+    athletes: DataFrame,
+    athletes_version: int = 0,
 ) -> None:
-    """Write the rides that are new or edited, and the stored ones whose weather is."""
-    edits = activities.changes_since(paired.note.get("activities", 0))
-    revisions = weather.changes_since(paired.note.get("weather", 0))
-    rides = locate(_rides(edits.where("change_type = 'added'")))
-    if paired.exists:
-        waiting = paired.read().join(_by_place(revisions), PLACE, "left_semi")
-        rides = rides.unionByName(waiting.join(edits, paired.key, "left_anti")[list(RIDE_COLUMNS)])
-    pairs = rides.join(_by_place(weather.read()), PLACE, "left")
-    with staged(paired.spark, pairs.select(*RIDE_COLUMNS, *WEATHER_MEASURES)) as rows:
-        withdrawn = rows[paired.key].union(edits.where("change_type = 'removed'")[paired.key])
-        note = {"activities": activities.version, "weather": weather.version}
-        paired.upsert(rows, withdrawn, note)
-
-
-def _rides(activities: DataFrame) -> DataFrame:
-    return (
+    """Write the rides that are new or edited, and the stored ones whose weather is.
+
+    Another ``athletes_version`` places all rides anew.
+    """
+    activities = Followed(activity_source, VALUES["activities_raw"])
+    weather = Followed(weather_source, VALUES["weather_raw"])
+    spark, paired = warehouse.spark, warehouse.table(RIDES_TABLE)
+    built, basis = paired.note, [activities.path, weather.path, athletes_version]
+    note = {"basis": basis, "activities": activities.version, "weather": weather.version}
+    if built.get("basis") != basis:
+        paired.replace(ride_weather(_rides(activities.read(), athletes), weather.read()), note)
+    elif built != note:
+        with (
+            staged(spark, activities.changes_since(built["activities"])) as edits,
+            staged(spark, _by_place(weather.changes_since(built["weather"]))[PLACE]) as revised,
+        ):
+            waiting = paired.read(since=_earliest(revised)).join(revised, PLACE, "left_semi")
+            rides = _rides(edits.where("change_type = 'added'"), athletes).unionByName(
+                waiting.join(edits, paired.key, "left_anti")[RIDE_COLUMNS]
+            )
+            with staged(spark, rides) as due:
+                paired.upsert(ride_weather(due, weather.read(_earliest(due))), edits, note)
+
+
+def ride_weather(rides: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add the day's measures. The join is salted, since one place and day can hold many rides."""
+    paired = salted_lookup(rides, _by_place(weather), PLACE, "activity_id")
+    return paired.select(*RIDE_COLUMNS, *WEATHER_MEASURES)
+
+
+def _rides(activities: DataFrame, athletes: DataFrame) -> DataFrame:
+    rides = (
         dated_activities(activities)
         .where(one_of("activity_type", CYCLING_TYPES))
         .selectExpr(
@@ -90,7 +91,13 @@ def _rides(activities: DataFrame) -> DataFrame:
             f"activity_type = {literal(OUTDOOR_RIDE)} AS went_outside",
         )
     )
+    locations = athletes.select("athlete_id", "location_id")
+    return sized_lookup(rides, locations, locations.count(), ATHLETE, "activity_id")
 
 
 def _by_place(weather: DataFrame) -> DataFrame:
     return weather.selectExpr("location_id", "weather_date AS activity_date", *WEATHER_MEASURES)
+
+
+def _earliest(rows: DataFrame) -> date:
+    return rows.selectExpr("min(activity_date)").first()[0] or date.max

@@ -1,10 +1,12 @@
 """Starting a stream that applies each batch to stored tables, and replaying a table through it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from formcurve.session import side_by_side
 from formcurve.sources.landing import land, stream_landed
 from formcurve.sources.warehouse import Warehouse
 
@@ -38,6 +40,31 @@ def start(
     return writer.option("checkpointLocation", warehouse.path("checkpoints", name)).start()
 
 
+def start_together(
+    streams: Sequence[tuple[DataFrame, Callable[[DataFrame], object]]],
+    warehouse: Warehouse,
+    name: str,
+    then: Callable[[], object],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Run several streams as one: each batch goes to their own functions, and ``then`` follows."""
+
+    def apply(batch: DataFrame) -> None:
+        def hand_over(number: int) -> None:
+            stream, receive = streams[number]
+            receive(batch.where(f"stream_number = {number}").select(*stream.columns))
+
+        side_by_side(warehouse.spark, hand_over, range(len(streams)))
+        then()
+
+    numbered = (
+        rows.selectExpr("*", f"{number} AS stream_number")
+        for number, (rows, _) in enumerate(streams)
+    )
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return start(reduce(union, numbered), warehouse, name, apply, every)
+
+
 def replay(
     warehouse: Warehouse,
     history: Mapping[str, DataFrame],

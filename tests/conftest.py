@@ -9,7 +9,7 @@ import pytest
 from formcurve.session import build_session
 from formcurve.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import Tables, write_tables
+from tests.support import Tables, assert_scalable, write_tables
 
 AWKWARD = "awkward"
 
@@ -77,3 +77,19 @@ def awkward(table_set) -> Tables:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def checked_writes(spark, monkeypatch):
+    """Check the plan of every frame that a job writes; its result shows only the last scan."""
+    frame_class, written = type(spark.range(0)), []
+    writer = frame_class.write.fget
+
+    def checked(rows):
+        assert_scalable(rows)
+        written.append(rows)
+        return writer(rows)
+
+    monkeypatch.setattr(frame_class, "write", property(checked))
+    yield
+    assert written

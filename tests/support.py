@@ -1,6 +1,8 @@
 """Building small inputs, and comparing results as plain rows."""
 
+import json
 import math
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formcurve.queries import definitions
 from formcurve.queries.dates import STORED_THROUGH
 from formcurve.schemas import LAYOUTS, ddl
+from formcurve.sources.warehouse import Warehouse
 
 Row = dict
 
@@ -119,6 +122,38 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def unreadable(folders: Iterable[str]) -> Iterator[None]:
+    """Put garbage in place of the data files in some folders, to prove that nothing reads them."""
+    files = [path for folder in folders for path in Path(folder).rglob("[!._]*.*")]
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    try:
+        for path, content in contents.items():
+            path.write_bytes(b"?" * len(content))
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
+def published(warehouse: Warehouse, export: str) -> list[Row]:
+    """The records in an export's folder, file by file and line by line."""
+    files = sorted(Path(warehouse.root, "dashboard", export).rglob("*.json"))
+    return [json.loads(line) for path in files for line in path.read_bytes().splitlines()]
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan has no pairwise join, no row-by-row Python and no sort in a single task."""
+    plan = plan_of(rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+
+
 def rows_of(result: DataFrame | Iterable[Row]) -> list[Row]:
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else list(result)
 

@@ -1,9 +1,10 @@
 """Laws that hold for any input."""
 
 from datetime import date, timedelta
+from statistics import fmean
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from formcurve.operators import upsert
@@ -11,11 +12,11 @@ from formcurve.operators.fitness import TimeConstants, load_series
 from formcurve.operators.forecasts import holdout_start
 from formcurve.plans import learning
 from tests.plain_loads import merge
-from tests.support import activity, assert_same_rows, frame, pick, rows_of, utc
+from tests.support import activity, assert_same_rows, frame, grouped, pick, rows_of, utc
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
-FIRST_DAY = date(1990, 1, 1)
+FIRST_DAY = date(1900, 1, 1)
 
 histories = st.lists(
     st.tuples(st.sampled_from([1, 1, 2, 30, 719, 721, 3243]), st.floats(0, 500)),
@@ -26,6 +27,7 @@ histories = st.lists(
 
 @few_examples
 @given(histories, st.sampled_from([(42, 7), (60, 2), (1.5, 365)]))
+@example([(46_000, 50.0), (1, 20.0)], (42, 7))
 def test_window_sums_equal_the_day_by_day_recurrence(spark, history, constants):
     loads, day = {FIRST_DAY: 10.0}, FIRST_DAY
     for gap, load in history:
@@ -70,10 +72,7 @@ def test_merging_ignores_order_batches_and_repeats(spark, batches):
         batch = frame(spark, "activities_raw", chosen).selectExpr(
             "*", "bigint(moving_time_secs) AS payload_id", "0 AS position"
         )
-        oldest = int(min(version["pulled_at"] for version in chosen).timestamp()) * 10**6
-        merged = upsert.merged_rows(table, batch, rule, oldest)
-        untouched = table.join(batch, "activity_id", "left_anti")
-        merged = merged.unionByName(untouched, allowMissingColumns=True)
+        merged = upsert.merged_table(table, batch, rule)
         table = spark.createDataFrame(merged.toArrow(), merged.schema)
 
     blank = dict.fromkeys(rule.columns)
@@ -123,3 +122,21 @@ def test_a_short_history_still_gets_forecasts(spark, warehouse, forecast, column
     values = [row[column] for row in rows_of(forecast(warehouse, workouts, as_of))]
     assert len(values) == min(tracked_days, 90)
     assert all(0 <= value <= 50 for value in values)
+
+
+def test_the_stored_scores_are_those_of_the_stored_forecasts(spark, warehouse):
+    workouts = frame(spark, "activities_raw", weekly_habit(range(160), 40))
+    as_of = date(2026, 10, 1)
+    days = rows_of(learning.forecast_load(warehouse, workouts, as_of))
+    errors = [
+        fmean((day["predicted_load"] - day["daily_training_load"]) ** 2 for day in own) ** 0.5
+        for own in grouped(days, "athlete_id").values()
+    ]
+    (scores,) = warehouse.table("load_forecast_scores").read().collect()
+    assert scores.model_rmse == pytest.approx(fmean(errors))
+
+    days = rows_of(learning.forecast_active_days(warehouse, workouts, as_of))
+    brier = fmean((day["probability"] - day["is_active_day"]) ** 2 for day in days)
+    accuracy = fmean(day["predicted_active"] == day["is_active_day"] for day in days)
+    (scores,) = warehouse.table("active_day_forecast_scores").read().collect()
+    assert (scores.model_brier, scores.accuracy) == pytest.approx((brier, accuracy))

@@ -2,60 +2,48 @@
 
 import json
 import random
-from contextlib import contextmanager
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from formcurve import cli
+from formcurve.operators.changes import snapshot_changes
 from formcurve.operators.goals import Band, mart_goals
 from formcurve.operators.rollups import weekly_training
 from formcurve.plans import ingest, marts, rollups
 from formcurve.plans.daily import MART_SOURCES, build_daily, refresh_daily
 from formcurve.plans.refresh import run_refresh
 from formcurve.queries.dates import DELIVERED_THROUGH, STORED_THROUGH
-from formcurve.sources.exports import EXPORTS, export_table, read_records
+from formcurve.sources.exports import EXPORTS, JSON_OPTIONS, read_records
 from formcurve.sources.inputs import scan_table
-from formcurve.sources.landing import land
-from formcurve.sources.table import Table
 from formcurve.streaming import fitness, progress, rides
 from formcurve.streaming.ingest import stream_daily_mart
-from formcurve.streaming.runner import landing_folder
 from tests import plain_loads as plain
-from tests.support import activity, assert_same_rows, frame, pick, rows_of, utc, write_tables
+from tests.stops import deliver, run_with_a_stop, stop_before_commit
+from tests.support import (
+    activity,
+    assert_same_rows,
+    frame,
+    payload,
+    pick,
+    rows_of,
+    unreadable,
+    utc,
+    write_tables,
+)
 
+DEFINITIONS = {name: f"{name}_training_mart" for name in marts.CALENDAR_MARTS} | {
+    "load_series": "fitness_fatigue_form"
+}
 
-@contextmanager
-def stop_before_commit(table_name):
-    """Let a job write that table's files, and fail it just before they become visible."""
-    publish = Table._publish
 
-    def interrupted(table, *arguments):
-        if table.path.endswith(f"/tables/{table_name}"):
-            raise InterruptedError(table_name)
-        publish(table, *arguments)
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_publish", interrupted)
-        yield
-
-
-def deliver(warehouse, layout, rows):
-    land(frame(warehouse.spark, layout, rows), layout, landing_folder(warehouse, layout))
-
-
-def run_with_a_stop(job, table_name):
-    with stop_before_commit(table_name), pytest.raises(StreamingQueryException):
-        job().awaitTermination()
-    job().awaitTermination()
+def dashboard_files(warehouse):
+    files = Path(warehouse.root, "dashboard").rglob("*.json")
+    return {(path, path.stat().st_mtime_ns) for path in files}
 
 
 def test_a_refresh_publishes_only_sound_marts_and_only_once(spark, awkward, warehouse, tmp_path):
-    def export_versions():
-        return [export_table(warehouse, export).version for export in EXPORTS]
-
     def refresh():
         return run_refresh(spark, awkward.folder, warehouse.root, DELIVERED_THROUGH)
 
@@ -69,17 +57,19 @@ def test_a_refresh_publishes_only_sound_marts_and_only_once(spark, awkward, ware
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(rollups, "weekly_training", doubled_weeks)
         assert [step.step for step in refresh().steps if step.status == "failed"] == ["test keys"]
-    assert export_versions() == [0] * len(EXPORTS)
+    assert not dashboard_files(warehouse)
     assert cli.main(["check", "--warehouse", warehouse.root]) == 1
 
     assert refresh().succeeded
+    first_files = dashboard_files(warehouse)
     folders = ["--input", awkward.folder, "--warehouse", warehouse.root]
     assert cli.main(["refresh", *folders, "--as-of", str(DELIVERED_THROUGH), "--incremental"]) == 0
-    assert export_versions() == [1] * len(EXPORTS)
+    assert dashboard_files(warehouse) == first_files
 
     rows = plain.after_loads(awkward, "activities_raw", "weather_raw")
     loaded = write_tables(tmp_path / "loaded", **rows)
-    published = export_table(warehouse, EXPORTS[0]).read()
+    reader = spark.read.schema(warehouse.table("daily").read().schema).options(**JSON_OPTIONS)
+    published = reader.json(EXPORTS[0].folder(warehouse))
     assert_same_rows(published, loaded.defined("daily_training_mart", DELIVERED_THROUGH))
 
 
@@ -93,6 +83,7 @@ def test_commands_publish_only_the_athlete_whose_saved_response_was_loaded(
     warehouse.start_from(awkward.folder, *MART_SOURCES)
     run("build", *today)
     run("export")
+    first_files = dashboard_files(warehouse)
 
     response = tmp_path / "responses" / "novice" / "latest.json"
     response.parent.mkdir(parents=True)
@@ -102,9 +93,10 @@ def test_commands_publish_only_the_athlete_whose_saved_response_was_loaded(
     run("build", "--incremental", *today)
     run("export", "--changed-only")
 
-    daily = export_table(warehouse, EXPORTS[0])
-    newest = [path.read_text() for path in Path(daily.folders_in_use()[1]).glob("*.json")]
-    written = [json.loads(line) for line in "".join(newest).splitlines()]
+    replaced = {path: path.read_text() for path, _ in dashboard_files(warehouse) - first_files}
+    assert sorted(path.parent.name for path in replaced) == sorted(e.name for e in EXPORTS)
+    (daily,) = (text for path, text in replaced.items() if path.parent.name == "daily")
+    written = [json.loads(line) for line in daily.splitlines() if '"novice"' in line]
     days = [f"2026-10-{day}T00:00:00.000" for day in (12, 13, 14)]
     assert [tuple(record.values())[:2] for record in written] == [("novice", day) for day in days]
     records = rows_of(read_records(warehouse, EXPORTS[0]).where("athlete_id = 'novice'"))
@@ -124,8 +116,7 @@ def test_rollups_follow_an_incremental_refresh_without_a_rewrite(awkward, wareho
     marts.refresh_marts(warehouse, DELIVERED_THROUGH)
 
     loaded = write_tables(tmp_path / "loaded", **plain.after_loads(awkward, "activities_raw"))
-    definitions = {name: f"{name}_training_mart" for name in ("weekly", "monthly", "yearly")}
-    for name, definition in (definitions | {"load_series": "fitness_fatigue_form"}).items():
+    for name, definition in DEFINITIONS.items():
         expected = loaded.defined(definition, DELIVERED_THROUGH)
         assert_same_rows(warehouse.table(name).read(), expected)
     weekly = warehouse.table("weekly")
@@ -133,6 +124,45 @@ def test_rollups_follow_an_incremental_refresh_without_a_rewrite(awkward, wareho
     assert written.count() < weekly.read().count() / 2
 
 
+def test_a_recent_change_touches_no_earlier_year_of_any_table(spark, awkward, warehouse, tmp_path):
+    for name in MART_SOURCES:
+        warehouse.store(name, scan_table(spark, awkward.folder, name))
+    marts.materialize_marts(warehouse, STORED_THROUGH)
+    new = {"id": "new", "icu_athlete_id": "veteran", "start_date_local": "2026-10-01T08:00"}
+    response = [payload(1, json.dumps([new | {"icu_training_load": 80}]))]
+    deliveries = frame(spark, "activity_payloads", response)
+    ingest.load_deliveries(warehouse, ingest.ACTIVITIES, deliveries, DELIVERED_THROUGH)
+
+    def earlier_years():
+        periods = Path(warehouse.root).rglob("period=20*")
+        return {path for path in periods if path.name < "period=2026"}
+
+    before = earlier_years()
+    with unreadable(path for path in before if "id_range=-1" not in path.parts):
+        marts.refresh_marts(warehouse, DELIVERED_THROUGH)
+    assert earlier_years() == before
+
+    given = plain.after_loads(awkward) | {"activity_payloads": response}
+    changed = write_tables(tmp_path / "a", **given)
+    loaded = write_tables(tmp_path / "b", **plain.after_loads(changed, "activities_raw"))
+    for name, definition in DEFINITIONS.items():
+        expected = loaded.defined(definition, DELIVERED_THROUGH)
+        assert_same_rows(warehouse.table(name).read(), expected)
+
+
+def test_a_replayed_entry_does_not_win_after_a_migration(spark, awkward, warehouse):
+    def enter(number, weight):
+        entry = {"entry_id": number, "athlete_id": "x", "weight_text": weight}
+        entry["entered_at"] = datetime(2026, 10, 1, number)
+        entries = frame(spark, "body_entries", [entry])
+        ingest.load_deliveries(warehouse, ingest.BODY_LOG, entries, STORED_THROUGH)
+
+    enter(2, "80")
+    ingest.migrate_body_logs(warehouse, awkward.folder)
+    enter(1, "70")
+    assert ingest.BODY_LOG.stored(warehouse).where("athlete_id = 'x'").first().weight_kg == 80
+
+
 def test_a_refresh_follows_moved_athletes_and_new_goals(spark, awkward, warehouse, tmp_path):
     warehouse.start_from(awkward.folder, *MART_SOURCES)
     build_daily(warehouse, STORED_THROUGH)
@@ -207,8 +237,8 @@ def test_days_are_written_as_they_close_and_restated_from_a_late_activity_on(war
         workout = activity(f"{athlete}{day}", f"2026-10-{day}", athlete, **values)
         version = series.version
         deliver(warehouse, "activities_raw", [workout])
-        fitness.stream_load_series(warehouse).awaitTermination()
-        _, written = series.written_since(version)
+        fitness.stream_load_series(warehouse, DELIVERED_THROUGH).awaitTermination()
+        written = snapshot_changes(*series.written_since(version)).where("change_type = 'added'")
         return {(row.athlete_id, row.calendar_date.day): row.ctl for row in written.collect()}
 
     assert arrive("quiet", 10, pulled_on=10) == {}
@@ -218,6 +248,15 @@ def test_days_are_written_as_they_close_and_restated_from_a_late_activity_on(war
     )
 
 
+def test_a_wrong_pull_time_closes_no_day_after_today(warehouse):
+    today = date.today()
+    workout = activity("1", str(today - timedelta(days=2)), pulled_at=utc("2099-01-01"))
+    deliver(warehouse, "activities_raw", [workout])
+    fitness.stream_load_series(warehouse).awaitTermination()
+    days = warehouse.table(fitness.SERIES_TABLE).read().collect()
+    assert today <= max(day.calendar_date for day in days) <= date.today()
+
+
 def test_new_goals_reach_the_weeks_that_no_batch_touches(warehouse):
     for day, minimum in ((1, 100), (15, 900)):
         workout = activity(str(day), f"2026-09-{day:02}", calories=500)

@@ -1,19 +1,22 @@
-"""Stored tables: upserts, history, and what a failed write leaves behind."""
+"""Stored tables: upserts, pruning, history, and what a failed write leaves behind."""
 
+import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from formcurve.operators.changes import snapshot_changes
-from formcurve.sources import table as table_module
 from formcurve.sources.files import staged
+from formcurve.sources.partitions import IDS_PER_RANGE, Partitioning
 from formcurve.sources.table import Table
+from tests.support import plan_of, unreadable
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), ["id"])
+    return Table(spark, str(tmp_path / "table"), Partitioning(("id",), by_id="id"))
 
 
 def pairs(spark, *rows):
@@ -26,31 +29,37 @@ def contents(rows):
 
 
 def test_an_upsert_replaces_every_row_of_the_withdrawn_keys(spark, table):
-    table.replace(pairs(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d")))
+    table.replace(pairs(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d")), note={"step": 1})
     table.upsert(pairs(spark, (1, "e"), (4, "f")), withdrawn=pairs(spark, (1, ""), (2, "")))
     table.upsert(pairs(spark, (2, "g")), withdrawn=pairs(spark, (4, "")))
-    assert contents(table.read()) == [(1, "e"), (2, "g"), (3, "d")]
+    assert (contents(table.read()), table.note) == ([(1, "e"), (2, "g"), (3, "d")], {"step": 1})
     assert contents(table.read(version=2)) == [(1, "e"), (3, "d"), (4, "f")]
     changes = snapshot_changes(*table.written_since(2))
     assert contents(changes) == [("added", 2, "g"), ("removed", 4, "f")]
     assert contents(snapshot_changes(*table.written_since(3))) == []
+    assert re.findall("FileScan|Join|Union|Exchange", plan_of(table.read())) == ["FileScan"]
 
 
-@pytest.mark.parametrize(
-    ("limit", "value", "folders"), [("MAX_CHANGES", 2, 3), ("MAX_PENDING_KEYS", 4, 1)]
-)
-def test_changes_beyond_a_limit_are_compacted_without_changing_the_rows(
-    spark, table, monkeypatch, limit, value, folders
-):
-    monkeypatch.setattr(table_module, limit, value)
-    table.replace(pairs(spark, (1, "a"), (2, "b"), (3, "c")), note={"step": 1})
-    table.upsert(pairs(spark, (1, "d"), (6, "h")), withdrawn=pairs(spark, (1, ""), (2, "")))
-    table.upsert(pairs(spark, (1, "e"), (4, "f")))
-    table.upsert(pairs(spark, (5, "g")), withdrawn=pairs(spark, (4, "")))
-    assert contents(table.read()) == [(1, "e"), (3, "c"), (5, "g"), (6, "h")]
-    assert (len(table.folders_in_use()), table.note) == (folders, {"step": 1})
-    changes = snapshot_changes(*table.written_since(3))
-    assert contents(changes) == [("added", 5, "g"), ("removed", 4, "f")]
+def test_untouched_partitions_are_neither_read_nor_rewritten(spark, table):
+    far, farther = IDS_PER_RANGE, 2 * IDS_PER_RANGE
+    table.replace(pairs(spark, (1, "a"), (far, "b"), (farther, "c")))
+    untouched = table.folders_in_use()[1]
+    with unreadable([untouched]):
+        table.upsert(pairs(spark, (2, "d")), withdrawn=pairs(spark, (farther, "")))
+        before, after = map(contents, table.written_since(1))
+    assert (before, after) == ([(1, "a"), (farther, "c")], [(1, "a"), (2, "d")])
+    assert table.folders_in_use()[1:] == [untouched]
+    assert contents(table.read()) == [(1, "a"), (2, "d"), (far, "b")]
+
+
+def test_periods_are_pruned_and_replaced_from_a_date_on(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "days"), Partitioning(("id",), by_date="id"))
+    table.replace(pairs(spark, *((f"DATE '2026-{month}-15'", "old") for month in (3, 4, 8))))
+    table.replace(pairs(spark, ("DATE '2026-06-30'", "new")), since=date(2026, 5, 20))
+    assert contents(table.read()) == [(date(2026, 3, 15), "old"), (date(2026, 6, 30), "new")]
+    assert list(map(table.first_day_written_since, (1, 2))) == [date(2026, 4, 1), None]
+    recent = table.read(since=date(2026, 6, 1))
+    assert re.search(r"PartitionFilters: \[[^]]*period#\d+ >= 202604", plan_of(recent))
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, table):
@@ -59,25 +68,24 @@ def test_a_failed_write_leaves_the_previous_table(spark, table):
     for write in (table.replace, table.upsert):
         with pytest.raises(PySparkException):
             write(failing)
-    reopened = Table(spark, table.path, table.key)
+    reopened = Table(spark, table.path, table.partitioning)
     assert (reopened.version, contents(reopened.read())) == (1, [(1, "a")])
 
 
 def test_adopted_files_are_never_changed(spark, table, tmp_path):
-    source, rows = tmp_path / "source", pairs(spark, (1, "a"), (2, "b"))
-    rows.write.parquet(str(source))
+    source = tmp_path / "source"
+    pairs(spark, (IDS_PER_RANGE, "a"), (2, "b")).write.parquet(str(source))
     files = {path: path.read_bytes() for path in source.iterdir()}
-    table.adopt(str(source), rows.schema)
+    table.adopt(str(source), "id int, value string")
     table.upsert(pairs(spark, (2, "c")))
-    table.take_ownership()
-    assert contents(table.read()) == [(1, "a"), (2, "c")]
+    assert contents(table.read()) == [(2, "c"), (IDS_PER_RANGE, "a")]
     assert all(folder.startswith(table.path) for folder in table.folders_in_use())
     assert {path: path.read_bytes() for path in source.iterdir()} == files
 
 
-def test_a_mistyped_folder_is_not_adopted(spark, table, tmp_path):
+def test_a_mistyped_folder_is_not_adopted(table, tmp_path):
     with pytest.raises(FileNotFoundError):
-        table.adopt(str(tmp_path / "missing"), pairs(spark, (1, "a")).schema)
+        table.adopt(str(tmp_path / "missing"), "id int, value string")
     assert not table.exists
 
 
@@ -86,17 +94,16 @@ def test_reading_a_table_that_was_never_written_fails(table):
         table.read()
 
 
-def test_the_second_of_two_simultaneous_writers_fails(spark, table, monkeypatch):
+def test_the_second_of_two_simultaneous_writers_fails(spark, table):
     table.replace(pairs(spark, (1, "a")))
-    save = table._save
+    late = pairs(spark, (3, "late"))
 
-    def overtaken(rows):
-        Table(spark, table.path, table.key).upsert(pairs(spark, (2, "rival")))
-        return save(rows)
+    def overtaken(stored):
+        Table(spark, table.path, table.partitioning).upsert(pairs(spark, (2, "rival")))
+        return stored.union(late)
 
-    monkeypatch.setattr(table, "_save", overtaken)
     with pytest.raises(FileExistsError):
-        table.upsert(pairs(spark, (3, "late")))
+        table.rewrite(late, overtaken)
     assert contents(table.read()) == [(1, "a"), (2, "rival")]
 
 
