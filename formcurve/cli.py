@@ -12,12 +12,15 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from formcurve.operators.body import TYPED_FIELDS
+from formcurve.operators.breaks import Segments
 from formcurve.operators.goals import mart_goals
 from formcurve.plans import checks, ingest, marts, publish
+from formcurve.plans import refresh as refreshing
+from formcurve.plans.findings import write_findings
 from formcurve.plans.imports import import_tables
-from formcurve.plans.refresh import run_refresh
 from formcurve.plans.targets import load_targets
 from formcurve.queries.catalog import all_queries
+from formcurve.queries.dates import WINTER_BREAK
 from formcurve.schemas import ddl
 from formcurve.session import build_session
 from formcurve.sources.database import Database, DatabaseTable
@@ -26,12 +29,13 @@ from formcurve.sources.targets import read_targets
 from formcurve.sources.warehouse import Warehouse
 from formcurve.streaming.fitness import stream_load_series
 from formcurve.streaming.ingest import stream_daily_mart, stream_upsert
+from formcurve.streaming.live import stream_live_tables
 from formcurve.streaming.progress import stream_weekly_progress
 from formcurve.streaming.rides import stream_ride_weather
 
 FEEDS = {"activities": ingest.ACTIVITIES, "weather": ingest.WEATHER, "body": ingest.BODY_LOG}
 RESPONSE_READERS = {"activities": read_activity_payloads, "weather": read_weather_payloads}
-DERIVED_STREAMS = ("daily-mart", "load-series", "weekly-progress", "ride-weather")
+DERIVED_STREAMS = ("live-tables", "daily-mart", "load-series", "weekly-progress", "ride-weather")
 
 Options = argparse.Namespace
 
@@ -46,12 +50,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def refresh(options: Options) -> int:
     """Load the responses, rebuild the marts, test them and publish what changed."""
-    report = run_refresh(
+    report = refreshing.run_refresh(
         _session(), options.input, options.warehouse, options.as_of, options.incremental
     )
     return 0 if report.succeeded else 1
 
 
+def bootstrap(options: Options) -> int:
+    """Set up a new warehouse from responses, athletes and goals alone."""
+    report = refreshing.bootstrap(_session(), options.input, options.warehouse, options.as_of)
+    return 0 if report.succeeded else 1
+
+
 def load(options: Options) -> None:
     """Load one kind of delivery from the input folder into its stored table."""
     ingest.ingest(_warehouse(options), FEEDS[options.feed], options.input, options.as_of)
@@ -77,6 +87,11 @@ def load_goals(options: Options) -> None:
     load_targets(_warehouse(options), read_targets(_session(), options.file))
 
 
+def load_athletes(options: Options) -> None:
+    """Replace the list of athletes and their locations by the input folder's."""
+    ingest.load_athletes(_warehouse(options), options.input)
+
+
 def migrate(options: Options) -> None:
     """Merge the older layouts of the body log into the stored one."""
     ingest.migrate_body_logs(_warehouse(options), options.input)
@@ -110,10 +125,18 @@ def export(options: Options) -> None:
     write(_warehouse(options))
 
 
+def findings(options: Options) -> None:
+    """Run all studies and backtests on the stored marts, and store each athlete's findings."""
+    stored = write_findings(_warehouse(options), Segments(*options.segments))
+    stored.groupBy("study", "finding").count().orderBy("study", "finding").show()
+
+
 def stream(options: Options) -> None:
     """Keep a table current from the warehouse's landing folders."""
     warehouse, every = _warehouse(options), options.every
     match options.name:
+        case "live-tables":
+            running = stream_live_tables(warehouse, every=every)
         case "daily-mart":
             running = stream_daily_mart(warehouse, every=every)
         case "load-series":
@@ -176,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add(refresh, "--input", "--warehouse", "--as-of", "--incremental")
+    add(bootstrap, "--input", "--warehouse", "--as-of")
     add(load, "--input", "--warehouse", "--as-of").add_argument("feed", choices=FEEDS)
     loading = add(load_responses, "--warehouse", "--as-of")
     loading.add_argument("feed", choices=RESPONSE_READERS)
@@ -187,12 +211,21 @@ def _parser() -> argparse.ArgumentParser:
     entering.add_argument("--body-fat", help="in percent or as a fraction")
     entering.add_argument("--muscle-mass", help="in kg")
     add(load_goals, "--warehouse").add_argument("file")
+    add(load_athletes, "--input", "--warehouse")
     add(migrate, "--input", "--warehouse")
     add(import_database, "--warehouse").add_argument("file", type=Path)
     add(build, "--warehouse", "--as-of", "--incremental")
     add(check, "--warehouse")
     add(export, "--warehouse").add_argument(
-        "--changed-only", action="store_true", help="write only athletes whose records differ"
+        "--changed-only", action="store_true", help="write only files whose records differ"
+    )
+    add(findings, "--warehouse").add_argument(
+        "--segments",
+        nargs=3,
+        type=date.fromisoformat,
+        default=WINTER_BREAK,
+        metavar="DATE",
+        help="first and last day before a training break, and the first day after it",
     )
     streaming = add(stream, "--warehouse")
     streaming.add_argument("name", choices=(*FEEDS, *DERIVED_STREAMS))

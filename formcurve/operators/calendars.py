@@ -53,15 +53,19 @@ def with_quiet_days(days: DataFrame, as_of: date, keys: Sequence[str] = ATHLETE)
     )
 
 
-def spread_quiet_days(days: DataFrame) -> DataFrame:
+def spread_quiet_days(days: DataFrame, rest_from: str | None = None) -> DataFrame:
     """Follow each row by a rest day for each of its ``quiet_days``.
 
     ``days_later`` says how far a row lies behind the one it came from. Columns that do not
-    describe the day's activities are carried along unchanged.
+    describe the day's activities are carried along unchanged. ``rest_from`` may be an expression
+    for the date before which no rest days are needed.
     """
-    spread = days.selectExpr(
-        "* EXCEPT (quiet_days)", "explode(sequence(0, quiet_days)) AS days_later"
-    ).withColumn("calendar_date", F.expr("date_add(calendar_date, days_later)"))
+    offsets = "sequence(0, quiet_days)"
+    if rest_from:
+        first = f"greatest(datediff({rest_from}, calendar_date), 1)"
+        offsets = f"array(0) || if({first} > quiet_days, array(), sequence({first}, quiet_days))"
+    spread = days.selectExpr("* EXCEPT (quiet_days)", f"explode({offsets}) AS days_later")
+    spread = spread.withColumn("calendar_date", F.expr("date_add(calendar_date, days_later)"))
     return rest_day_defaults(spread, "days_later > 0")
 
 

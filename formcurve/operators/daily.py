@@ -50,7 +50,9 @@ def complete_days(days: DataFrame, inputs: MartInputs, as_of: date) -> DataFrame
     return attach_targets(with_weather(calendar, inputs.weather), inputs.goals, "day")
 
 
-def training_calendar(activities: DataFrame, body_log: DataFrame, as_of: date) -> DataFrame:
+def training_calendar(
+    activities: DataFrame, body_log: DataFrame, as_of: date, rest_from: str | None = None
+) -> DataFrame:
     """The daily mart without weather and goals, for the summaries that need neither."""
     days = forward_fill_body(activity_days(activities, as_of), body_log)
-    return fitness_fatigue(days, as_of)
+    return fitness_fatigue(days, as_of, rest_from=rest_from)

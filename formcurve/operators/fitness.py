@@ -93,8 +93,12 @@ def fitness_fatigue(
     as_of: date,
     constants: TimeConstants = STANDARD,
     keys: Sequence[str] = ATHLETE,
+    rest_from: str | None = None,
 ) -> DataFrame:
-    """:func:`training_form` on a gap-free calendar through ``as_of``; both series fade at rest."""
+    """:func:`training_form` on a calendar through ``as_of``; both series fade at rest.
+
+    The calendar is gap-free throughout, or from the date that the expression ``rest_from`` gives.
+    """
 
     def faded(name: str, days_later: str) -> str:
         return f"{name} * {retained(getattr(constants, name), days_later)}"
@@ -103,7 +107,7 @@ def fitness_fatigue(
     resting_form = _form(faded("ctl", "days_later - 1"), faded("atl", "days_later - 1"))
     values = {name: F.expr(faded(name, "days_later")) for name in SERIES}
     values["tsb"] = F.expr(f"if(days_later = 0, tsb, {resting_form})")
-    return spread_quiet_days(eventful).withColumns(values).drop("days_later")
+    return spread_quiet_days(eventful, rest_from).withColumns(values).drop("days_later")
 
 
 def load_series(

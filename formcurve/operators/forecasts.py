@@ -94,10 +94,17 @@ def activity_baselines(calendar: DataFrame) -> DataFrame:
     )
 
 
-def load_backtest(forecasts: DataFrame) -> DataFrame:
-    """Per athlete and load baseline, the mean absolute error on the days marked ``in_holdout``."""
+def load_backtest(series: DataFrame, as_of: date, days: int = HOLDOUT_DAYS) -> DataFrame:
+    """Per athlete and load baseline, the mean absolute error of its ``n`` forecasts in the holdout.
+
+    No baseline looks further back than a week, so earlier days are not even read.
+    """
+    first_needed = holdout_start(as_of, days) - timedelta(days=TRAILING_DAYS)
+    recent = series.where(f"calendar_date >= {literal(first_needed)}")
+    forecasts = holdout_split(load_baselines(recent), as_of, days)
     error = "abs(daily_training_load - forecast)"
     scores = named(
+        n="count(forecast)",
         null_forecasts="count_if(forecast IS NULL)",
         mae_all=f"avg({error})",
         mae_active_days=f"avg({only_if('is_active_day', error)})",

@@ -64,15 +64,21 @@ def target_columns(metric: str) -> tuple[str, ...]:
     return tuple(f"{GOAL_COLUMNS[metric]}_{part}" for part in ("min", "max", "status"))
 
 
-def attach_targets(rows: DataFrame, goals: Goals, period: str) -> DataFrame:
-    """Add both goals' bounds and statuses for a day, week or month.
+def goal_values(goals: Goals, metric: str, period: str) -> tuple[str, str, str]:
+    """A goal's minimum, maximum and status for the totals of a day, week or month.
 
     A day is judged on its exact minutes. Longer periods are judged on the rounded hours that the
     athlete sees, and face the full goal even while incomplete.
     """
     minutes = "total_moving_time_min" if period == "day" else "rint(total_moving_time_hours * 60)"
+    value = minutes if metric == "exercise_minutes" else "total_calories"
+    low, high = (f"int({literal(bound)})" for bound in goals.get((metric, period), Band()))
+    return low, high, target_status(value, low, high)
+
+
+def attach_targets(rows: DataFrame, goals: Goals, period: str) -> DataFrame:
+    """Add both goals' bounds and statuses for a day, week or month."""
     added = {}
-    for metric, value in (("exercise_calories", "total_calories"), ("exercise_minutes", minutes)):
-        bounds = [f"int({literal(bound)})" for bound in goals.get((metric, period), Band())]
-        added |= dict(zip(target_columns(metric), [*bounds, target_status(value, *bounds)]))
+    for metric in GOAL_COLUMNS:
+        added |= dict(zip(target_columns(metric), goal_values(goals, metric, period)))
     return rows.select("*", *named(**added))

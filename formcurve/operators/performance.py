@@ -42,11 +42,13 @@ SAMPLES = {
 
 def activity_form(activities: DataFrame, as_of: date) -> DataFrame:
     """Each activity through ``as_of`` with the computed form, fitness and fatigue of its day."""
-    form = training_form(daily_load(activities), as_of).selectExpr(
-        "athlete_id", "calendar_date AS activity_date", "tsb", "ctl", "atl"
-    )
-    joined = activity_diary(activities).join(form, ["athlete_id", "activity_date"])
-    return joined.selectExpr(*ACTIVITY_FORM_COLUMNS)
+    return diary_with_form(activity_diary(activities), training_form(daily_load(activities), as_of))
+
+
+def diary_with_form(diary: DataFrame, series: DataFrame) -> DataFrame:
+    """The diary rows whose day is in a load series, with that day's form, fitness and fatigue."""
+    form = series.selectExpr("athlete_id", "calendar_date AS activity_date", "tsb", "ctl", "atl")
+    return diary.join(form, ["athlete_id", "activity_date"]).selectExpr(*ACTIVITY_FORM_COLUMNS)
 
 
 def form_tests(form: DataFrame, keys: Sequence[str] = ATHLETE) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from formcurve.functions.expressions import as_rows, literal, named
 from formcurve.operators.days import dated_activities
-from formcurve.operators.goals import GOAL_COLUMNS, GOAL_PERIODS, Goals, attach_targets
-from formcurve.operators.rollups import EFFORT, PERIOD_STARTS, by_period, start_of
+from formcurve.operators.goals import GOAL_COLUMNS, GOAL_PERIODS, Goals, goal_values
+from formcurve.operators.rollups import EFFORT, PERIOD_STARTS, start_of
 
 # Quantiles are off by at most 1 / accuracy in rank; distinct counts by about 0.8%.
 QUANTILE_ACCURACY = 1000
@@ -25,9 +24,7 @@ def goal_attainment(calendar: DataFrame, goals: Goals) -> DataFrame:
         above_count="count_if(status = 'above_target')",
         reached_rate="count_if(status <> 'below_target') / count(*)",
     )
-    periods = (_goal_statuses(calendar, goals, period) for period in GOAL_PERIODS)
-    statuses = reduce(DataFrame.unionByName, periods)
-    return statuses.groupBy("period", "period_start", "metric").agg(*counts)
+    return _goal_statuses(calendar, goals).groupBy("period", "period_start", "metric").agg(*counts)
 
 
 def approximate_quantiles(value: str, quantiles: Mapping[str, float]) -> dict[str, str]:
@@ -78,14 +75,17 @@ def active_athletes(activities: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _goal_statuses(calendar: DataFrame, goals: Goals, period: str) -> DataFrame:
-    totals = calendar if period == "day" else by_period(calendar, period).agg(*named(**EFFORT))
-    statuses = [
-        {"metric": literal(metric), "status": f"{prefix}_status"}
-        for metric, prefix in GOAL_COLUMNS.items()
-    ]
-    return attach_targets(totals, goals, period).selectExpr(
-        f"{literal(period)} AS period",
-        f"{PERIOD_STARTS.get(period, 'calendar_date')} AS period_start",
-        as_rows(*statuses),
+def _goal_statuses(calendar: DataFrame, goals: Goals) -> DataFrame:
+    """Every athlete's status per goal and day, week or month, from one pass over the calendar."""
+    starts = {name: "calendar_date" if name == "day" else start_of(name) for name in GOAL_PERIODS}
+    spans = [{"period": literal(name), "period_start": start} for name, start in starts.items()]
+    statuses = []
+    for metric in GOAL_COLUMNS:
+        cases = (f"WHEN '{name}' THEN {goal_values(goals, metric, name)[-1]}" for name in starts)
+        statuses.append({"metric": literal(metric), "status": f"CASE period {' '.join(cases)} END"})
+    return (
+        calendar.selectExpr("*", as_rows(*spans))
+        .groupBy("athlete_id", "period", "period_start")
+        .agg(*named(**EFFORT, total_moving_time_min="sum(total_moving_time_min)"))
+        .selectExpr("period", "period_start", as_rows(*statuses))
     )

@@ -15,11 +15,18 @@ from formcurve.operators.skew import with_group_values
 # Residuals and correlations smaller than this are rounding noise.
 NOISE = "1e-9"
 
+ALPHA = 0.05
+
 SEGMENTS = ("pre", "post")
 
 Metrics = Iterable[str] | Mapping[str, str]
 
 
+def denoised(value: str) -> str:
+    """The value, or 0 if it is no more than rounding noise."""
+    return f"if(abs({value}) < {NOISE}, 0D, {value})"
+
+
 def by_metric(rows: DataFrame, metrics: Metrics) -> DataFrame:
     """Each row once per metric, as ``metric`` and ``value``. A mapping gives their expressions."""
     values = metrics if isinstance(metrics, Mapping) else {name: name for name in metrics}
@@ -90,6 +97,25 @@ def trend_test(diary: DataFrame, metrics: Metrics, keys: Sequence[str] = ATHLETE
     return trends.selectExpr("*", f"{stats.correlation_p('r', 'dof')} AS p")
 
 
+def trend_lines(diary: DataFrame, metrics: Metrics, keys: Sequence[str] = ATHLETE) -> DataFrame:
+    """Like :func:`trend_test`, with the ``slope_per_day`` and whether the metric rises or falls."""
+    day = "unix_date(activity_date)"
+    summary = named(
+        n="count(value)",
+        slope=f"{stats.fitted_line(day, 'value')}.slope",
+        r=denoised(stats.correlation(day, "value")),
+    )
+    trend = f"""CASE WHEN p < {literal(ALPHA)} THEN if(r > 0, 'rising', 'falling')
+                     WHEN p IS NOT NULL THEN 'no_trend' END AS trend"""
+    slope = "CASE WHEN r = 0 THEN 0D WHEN r IS NOT NULL THEN slope END AS slope_per_day"
+    lines = by_metric(diary, metrics).groupBy(*keys, "metric").agg(*summary).where("n >= 3")
+    return (
+        lines.selectExpr(*keys, "metric", "n", "n - 2 AS dof", slope, "r")
+        .selectExpr("*", f"{stats.correlation_p('r', 'dof')} AS p")
+        .selectExpr("*", trend)
+    )
+
+
 def residualize(
     rows: DataFrame,
     residuals: Mapping[str, str],
@@ -106,7 +132,7 @@ def residualize(
         line = f"{name}_line"
         lines[line] = stats.fitted_line(x, y)
         left = f"({y} - {line}.y - {line}.slope * ({x} - {line}.x))"
-        remainders[name] = f"if(abs({left}) < {NOISE}, 0D, {left})"
+        remainders[name] = denoised(left)
     fitted = with_group_values(rows, keys, row_id, **lines)
     return fitted.select(*rows.columns, *named(**remainders))
 
@@ -179,17 +205,19 @@ def welch_t_test(labelled: DataFrame, metrics: Metrics, keys: Sequence[str] = AT
     )
 
 
-def correlation_power(tests: DataFrame, alpha: float = 0.05, power: float = 0.8) -> DataFrame:
-    """Add the sample size that each ``r`` needs by Fisher's z, and whether ``n`` falls short."""
+def required_n(r: str, alpha: float = ALPHA, power: float = 0.8) -> str:
+    """The sample size that a correlation needs by Fisher's z; null if no size would do."""
     z = sum(round(NormalDist().inv_cdf(level), 6) for level in (1 - alpha / 2, power))
-    needed = f"double(greatest(ceil(pow({literal(z)} / atanh(abs(r)), 2) + 3), 4))"
-    return tests.where("r IS NOT NULL").select(
-        "*",
-        *named(
-            required_n=only_if(f"abs(r) >= {NOISE}", needed),
-            underpowered="coalesce(n < required_n, true)",
-        ),
+    needed = f"double(greatest(ceil(pow({literal(z)} / atanh(abs({r})), 2) + 3), 4))"
+    return only_if(f"abs({r}) >= {NOISE}", needed)
+
+
+def correlation_power(tests: DataFrame, alpha: float = ALPHA, power: float = 0.8) -> DataFrame:
+    """Add each ``r``'s :func:`required_n`, and whether ``n`` falls short of it."""
+    needs = named(
+        required_n=required_n("r", alpha, power), underpowered="coalesce(n < required_n, true)"
     )
+    return tests.where("r IS NOT NULL").select("*", *needs)
 
 
 def _segment_moments(labelled: DataFrame, metrics: Metrics, keys: Sequence[str]) -> DataFrame:

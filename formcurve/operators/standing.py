@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from formcurve.functions.expressions import literal, named, only_if, over
+from formcurve.operators.daily import training_calendar
 from formcurve.operators.days import ATHLETE
 from formcurve.operators.fitness import SERIES, SERIES_TOLERANCE, training_form
 from formcurve.schemas import BODY_READINGS
@@ -13,13 +14,14 @@ HABIT_DAYS = 28
 OUTLOOK_DAYS = 28
 
 
-def athlete_status(calendar: DataFrame, as_of: date) -> DataFrame:
+def athlete_status(activities: DataFrame, body_log: DataFrame, as_of: date) -> DataFrame:
     """Each athlete's current values, peak fitness, last activity and latest body readings.
 
     Rest moves fitness towards zero, so an older rest day matters only if fitness is negative.
     """
     week_ago = as_of - timedelta(weeks=1)
-    relevant = calendar.where(f"is_active_day OR ctl < 0 OR calendar_date >= {literal(week_ago)}")
+    rest_from = f"if(ctl < 0, calendar_date, {literal(week_ago)})"
+    relevant = training_calendar(activities, body_log, as_of, rest_from)
     last_active = f"max({only_if('is_active_day', 'calendar_date')})"
     at_peak = f"ctl >= highest - abs(highest) * {SERIES_TOLERANCE}"
     status = named(

@@ -53,6 +53,14 @@ def post_break_trend(
     return significance.trend_test(since, PERFORMANCE_METRICS)
 
 
+def post_break_effort_trend(
+    spark: SparkSession, folder: str, segments: Segments = WINTER_BREAK
+) -> DataFrame:
+    """Whether intensity, load and duration of sessions with power climb back since a break."""
+    since = filter_activities(_diary(spark, folder), start=segments.post_start)
+    return significance.trend_lines(since.where(breaks.HAS_POWER), EFFORT_METRICS)
+
+
 def monthly_metric_means(
     spark: SparkSession, folder: str, segments: Segments = WINTER_BREAK
 ) -> DataFrame:

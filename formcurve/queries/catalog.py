@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from formcurve.queries import (
+    body,
     breaks,
     builds,
     calibration,
@@ -29,6 +30,7 @@ TOPICS = (
     form,
     weather,
     breaks,
+    body,
     forecasts,
     calibration,
     quality,

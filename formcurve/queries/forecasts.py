@@ -1,6 +1,6 @@
 """Next-day forecasts of load and of training at all, and how well they do."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,10 +9,10 @@ from formcurve.operators import forecasts, significance
 from formcurve.operators.calendars import fill_calendar
 from formcurve.operators.days import ATHLETE_DAY, daily_load
 from formcurve.operators.fitness import fitness_fatigue
-from formcurve.operators.standing import outlook
+from formcurve.operators.standing import HABIT_DAYS, outlook
 from formcurve.plans import learning
 from formcurve.queries.dates import STORED_THROUGH
-from formcurve.sources.inputs import scan_activities
+from formcurve.sources.inputs import scan_activities, scan_built_days
 from formcurve.sources.warehouse import Warehouse
 
 
@@ -40,9 +40,8 @@ def load_forecast_backtest(
     spark: SparkSession, folder: str, as_of: date = STORED_THROUGH
 ) -> DataFrame:
     """The errors of the four load forecasts on each athlete's last 90 days."""
-    first_needed = forecasts.holdout_start(as_of) - timedelta(days=forecasts.TRAILING_DAYS)
-    recent = _series(spark, folder, as_of).where(f"calendar_date >= {literal(first_needed)}")
-    return forecasts.load_backtest(forecasts.holdout_split(forecasts.load_baselines(recent), as_of))
+    series = _series(spark, folder, as_of, forecasts.HOLDOUT_DAYS + forecasts.TRAILING_DAYS)
+    return forecasts.load_backtest(series, as_of).drop("n")
 
 
 def rolling_baseline_comparison(
@@ -69,7 +68,7 @@ def active_day_backtest(
 
 def fitness_outlook(spark: SparkSession, folder: str, as_of: date = STORED_THROUGH) -> DataFrame:
     """Each athlete's next four weeks, if they rest and if they keep their weekly habit."""
-    return outlook(_series(spark, folder, as_of), as_of)
+    return outlook(_series(spark, folder, as_of, HABIT_DAYS), as_of)
 
 
 def learned_load_forecast(
@@ -88,10 +87,16 @@ def learned_active_day_forecast(
     return learning.forecast_active_days(warehouse, scan_activities(spark, folder), as_of)
 
 
-def _series(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
-    return fitness_fatigue(daily_load(scan_activities(spark, folder)), as_of)
+def _series(spark: SparkSession, folder: str, as_of: date, days: int | None = None) -> DataFrame:
+    """The load series; with ``days``, only so many at its end are sure to be gap-free."""
+    if built := scan_built_days(spark, folder, as_of):
+        return built
+    rest_from = f"date_sub({literal(as_of)}, {days - 1})" if days else None
+    return fitness_fatigue(daily_load(scan_activities(spark, folder)), as_of, rest_from=rest_from)
 
 
 def _active_flags(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
+    if built := scan_built_days(spark, folder, as_of):
+        return built.select(*ATHLETE_DAY, "is_active_day")
     active = daily_load(scan_activities(spark, folder)).select(*ATHLETE_DAY, "is_active_day")
     return fill_calendar(active, as_of)

@@ -5,13 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from formcurve.operators import performance, significance
+from formcurve.operators.cleaning import activity_diary
 from formcurve.queries.dates import STORED_THROUGH
-from formcurve.sources.inputs import scan_activities
+from formcurve.sources.inputs import scan_activities, scan_built_days
 
 
 def activity_form(spark: SparkSession, folder: str, as_of: date = STORED_THROUGH) -> DataFrame:
     """Each activity with the form, fitness and fatigue of its day."""
-    return performance.activity_form(scan_activities(spark, folder), as_of)
+    activities = scan_activities(spark, folder)
+    if built := scan_built_days(spark, folder, as_of):
+        return performance.diary_with_form(activity_diary(activities), built.where("is_active_day"))
+    return performance.activity_form(activities, as_of)
 
 
 def form_performance_study(

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from formcurve.operators import population
-from formcurve.operators.daily import training_calendar
 from formcurve.operators.goals import mart_goals
 from formcurve.operators.significance import by_metric
 from formcurve.operators.standing import athlete_status
@@ -29,7 +28,7 @@ def athlete_status_today(
 ) -> DataFrame:
     """Each athlete's fitness, fatigue, form, peak, last activity and latest body readings."""
     body_log = scan_table(spark, folder, "body_log_raw")
-    return athlete_status(training_calendar(scan_activities(spark, folder), body_log, as_of), as_of)
+    return athlete_status(scan_activities(spark, folder), body_log, as_of)
 
 
 def target_attainment_rates(

@@ -10,7 +10,7 @@ from formcurve.plans.daily import MART_SOURCES, build_daily
 from formcurve.queries.dates import DELIVERED_THROUGH, STORED_THROUGH
 from formcurve.sources.inputs import scan_table, scan_targets
 from formcurve.sources.warehouse import Warehouse
-from formcurve.streaming import fitness, progress, rides
+from formcurve.streaming import fitness, live, progress, rides
 from formcurve.streaming.ingest import stream_daily_mart, stream_upsert
 from formcurve.streaming.runner import replay
 
@@ -79,6 +79,17 @@ def stream_cycling_weather(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.table(rides.RIDES_TABLE).read()
 
 
+def stream_responses_to_live_tables(
+    spark: SparkSession, folder: str, as_of: date = DELIVERED_THROUGH
+) -> DataFrame:
+    """Carry every response through the stored tables to the live series, weeks and rides."""
+    warehouse = Warehouse.scratch(spark, "live-stream")
+    warehouse.start_from(folder, *live.LIVE_SOURCES)
+    history = _history(spark, folder, "activity_payloads", "weather_payloads")
+    replay(warehouse, history, lambda: live.stream_live_tables(warehouse, as_of))
+    return live.read_live_weeks(warehouse)
+
+
 def _history(spark: SparkSession, folder: str, *tables: str) -> dict[str, DataFrame]:
     return {name: scan_table(spark, folder, name) for name in tables}
 

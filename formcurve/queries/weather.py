@@ -9,7 +9,7 @@ from formcurve.operators.odds import fit_odds
 from formcurve.operators.profiling import describe_numeric
 from formcurve.operators.weather import IS_RAINY, WEATHER_COLUMNS, with_location, with_weather
 from formcurve.queries.dates import STORED_THROUGH
-from formcurve.sources.inputs import scan_activities, scan_table
+from formcurve.sources.inputs import scan_activities, scan_built_days, scan_table
 
 
 def weather_behavior_study(
@@ -95,4 +95,6 @@ def _sources(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 
 def _calendar(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
+    if built := scan_built_days(spark, folder, as_of):
+        return built
     return behavior.weather_calendar(*_sources(spark, folder), as_of)

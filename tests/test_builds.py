@@ -7,8 +7,10 @@ from datetime import date, datetime
 from decimal import Decimal
 from operator import itemgetter
 
+import pytest
+
 from formcurve.queries import builds, marts, quality, streams
-from formcurve.queries.dates import DELIVERED_THROUGH
+from formcurve.queries.dates import DELIVERED_THROUGH, STORED_THROUGH
 from tests import plain_loads as plain
 from tests.support import assert_same_rows, grouped, rows_of, write_tables
 
@@ -24,6 +26,7 @@ EXPORTS = {
 }
 
 
+@pytest.mark.usefixtures("checked_writes")
 def test_full_refresh_builds_weeks_from_the_loaded_tables(spark, job_tables, tmp_path):
     rows = plain.after_loads(job_tables, "activities_raw", "weather_raw")
     loaded = write_tables(tmp_path, **rows)
@@ -31,12 +34,14 @@ def test_full_refresh_builds_weeks_from_the_loaded_tables(spark, job_tables, tmp
     assert_same_rows(builds.full_refresh(spark, job_tables.folder), expected)
 
 
+@pytest.mark.usefixtures("checked_writes")
 def test_incremental_refresh_equals_a_rebuild(spark, job_tables, tmp_path):
     loaded = write_tables(tmp_path, **plain.after_loads(job_tables, *ALL_LOADS))
     expected = loaded.defined("daily_training_mart", DELIVERED_THROUGH)
     assert_same_rows(builds.incremental_mart_refresh(spark, job_tables.folder), expected)
 
 
+@pytest.mark.usefixtures("checked_writes")
 def test_streamed_refresh_equals_a_rebuild(spark, job_tables, tmp_path):
     loaded = write_tables(tmp_path, **plain.after_loads(job_tables, "activities_raw"))
     expected = loaded.defined("daily_training_mart", DELIVERED_THROUGH)
@@ -71,10 +76,23 @@ def as_json(value):
 
 def test_exports_hold_the_marts_in_order(spark, job_tables):
     exported = rows_of(builds.export_dashboard_json(spark, job_tables.folder))
+    assert_exports_hold(exported, job_tables, STORED_THROUGH)
+
+
+def test_a_second_publish_leaves_just_the_current_records(spark, job_tables, tmp_path):
+    exported = rows_of(builds.published_dashboard_records(spark, job_tables.folder))
+    for row in exported:
+        members, names = json.loads(row["record"]), builds.HEADLINE_MEMBERS[row["export_name"]]
+        assert [row.pop("calories"), row.pop("weight_kg")] == [n and members[n] for n in names]
+    loaded = write_tables(tmp_path, **plain.after_loads(job_tables, *ALL_LOADS))
+    assert_exports_hold(exported, loaded, DELIVERED_THROUGH)
+
+
+def assert_exports_hold(exported, tables, as_of):
     records = grouped(exported, "export_name")
     for name, (mart, key) in EXPORTS.items():
         expected = []
-        for athlete, rows in grouped(job_tables.defined(mart), "athlete_id").items():
+        for athlete, rows in grouped(tables.defined(mart, as_of), "athlete_id").items():
             rows.sort(key=lambda row: row[key])
             if name == "activities":
                 rows.sort(key=lambda row: row["start_date_local"] or datetime.max, reverse=True)
@@ -103,6 +121,7 @@ def same_value(first, second):
     return first == second
 
 
+@pytest.mark.usefixtures("checked_writes")
 def test_publishing_reports_what_differs_between_two_builds(spark, job_tables, tmp_path):
     loaded = write_tables(tmp_path, **plain.after_loads(job_tables, *ALL_LOADS))
     expected = []
