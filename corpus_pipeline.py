@@ -50,7 +50,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ids as little-endian 32-bit integers, with digests of them and of their decoding."""
+    """Each row's ids as little-endian 32-bit integers, and digests of them and of their bytes."""
     ranks = vocabulary_path(queries.BYTE_RANKS)
     return bpe_decode(bpe_encode(docs, ranks, packed=True), ranks).selectExpr(
         "doc_id",

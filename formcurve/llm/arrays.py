@@ -46,6 +46,11 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def id_type(packed: bool) -> str:
+    """The Spark type of an :func:`id_column`."""
+    return "binary" if packed else "array<int>"
+
+
 def id_column(ids: np.ndarray, offsets: np.ndarray, packed: bool) -> pa.Array:
     """Token ids as lists, or packed as little-endian 32-bit integers in binary values."""
     ids = ids.astype("<i4", copy=False)
@@ -104,7 +109,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np
 
 
 def hash_longs(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """XXH64 of each 64-bit value. With seeds ``xxhash64(a)`` it is Spark's ``xxhash64(a, value)``."""
+    """XXH64 of 64-bit values. With the seed ``xxhash64(a)`` that is Spark's ``xxhash64(a, v)``."""
     p1, p2, p3, p4, p5 = XXH_PRIMES
     state = (seeds.view(np.uint64) + p5 + 8) ^ (_rotated(values.view(np.uint64) * p2, 31) * p1)
     state = _rotated(state, 27) * p1 + p4

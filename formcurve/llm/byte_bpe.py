@@ -56,7 +56,7 @@ def bpe_encode(
                 "token_ids": arrays.id_column(ids, offsets, packed),
             }
 
-    layout = f"doc_id long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
+    layout = f"doc_id long, n_tokens long, token_ids {arrays.id_type(packed)}"
     return map_batches(docs.selectExpr("doc_id", TEXT_BYTES), encode, layout)
 
 

@@ -120,7 +120,8 @@ class DualTreeSearch:
     def _bounds(self, groups: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         left, right = self.queries.centres(groups), self.data.centres(nodes)
         left_norm, right_norm = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
-        reach = np.outer(left_norm + self.queries.radius[groups], right_norm + self.data.radius[nodes])
+        left_radius, right_radius = self.queries.radius[groups], self.data.radius[nodes]
+        reach = np.outer(left_norm + left_radius, right_norm + right_radius)
         return left @ right.T + reach * (1 + ROUNDING) - np.outer(left_norm, right_norm)
 
     def _worst_kth(self, groups: np.ndarray) -> np.ndarray:

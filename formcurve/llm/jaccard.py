@@ -184,8 +184,9 @@ def _blocks(members: DataFrame, block_members: int) -> DataFrame:
 
 
 def _block_pairs(blocks: DataFrame, least: Fraction, hold: Hold) -> DataFrame:
-    """The ``left`` and ``right`` groups of blocks whose prefixes meet; no right for a block alone."""
-    index = blocks.selectExpr("explode(shingles) AS shingle", "struct(block, smallest, largest) AS b")
+    """The ``left`` and ``right`` groups of blocks whose prefixes meet; only left for one alone."""
+    summary = "struct(block, smallest, largest)"
+    index = blocks.selectExpr("explode(shingles) AS shingle", f"{summary} AS b")
     long_enough = f"{{}}.largest * {least.denominator} >= {{}}.smallest * {least.numerator}".format
     meetings = hold(
         index.withColumnRenamed("b", "a")
@@ -195,7 +196,8 @@ def _block_pairs(blocks: DataFrame, least: Fraction, hold: Hold) -> DataFrame:
         .distinct()
     )
     left, right = (
-        blocks.selectExpr(f"block AS {side}_block", f"groups AS {side}") for side in ("left", "right")
+        blocks.selectExpr(f"block AS {side}_block", f"groups AS {side}")
+        for side in ("left", "right")
     )
     across = meetings.join(left, "left_block").join(right, "right_block")
     alone = blocks.where("population > 1").selectExpr("block AS left_block", "groups AS left")

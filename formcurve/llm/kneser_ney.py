@@ -85,7 +85,7 @@ class HashArrays:
 class KneserNeyModel:
     """The models of all languages. ``arrays`` can be written as Parquet and read again.
 
-    Its rows are ranges of the hash: ``frequent``, ``hash_range``, sorted ``hashes`` and ``weights``.
+    A row is a range of the hash: ``frequent``, ``hash_range``, sorted ``hashes`` and ``weights``.
     """
 
     order: int
@@ -118,7 +118,8 @@ def train_kneser_ney(
         entries = hold(_weights(_discounted(counts, hold), order))
         octave = "floor(log2(seen))"
         total = f"sum(count) {over([], 'octave DESC', THROUGH_THIS_ROW)} AS total"
-        totals = entries.groupBy(*named(octave=octave)).count().selectExpr("octave", total).collect()
+        histogram = entries.groupBy(*named(octave=octave)).count()
+        totals = histogram.selectExpr("octave", total).collect()
         rarest = min((row.octave for row in totals if row.total <= frequent_entries), default=64)
         bits = (max((row.total for row in totals), default=0) // ARRAY_ENTRIES + 1).bit_length()
         ranges = entries.groupBy(

@@ -34,7 +34,8 @@ SMOOTHING = 0.02
 CONVERGED_NATS = 0.01
 
 PREDICTIONS = (
-    "doc_id long, lang_pred string, score double, languages array<struct<lang: string, share: double>>"
+    "doc_id long, lang_pred string, score double,"
+    " languages array<struct<lang: string, share: double>>"
 )
 
 
@@ -153,7 +154,8 @@ def select_mixtures(log_likelihoods: np.ndarray, offsets: np.ndarray, penalty: f
     growing = np.arange(len(lengths))
     for size in range(2, shape[1] + 1):
         segments = likelihoods[arrays.ranges(offsets[growing], lengths[growing])]
-        trial, fit = fit_mixtures(segments, arrays.offsets_of(lengths[growing]), places[growing] < size)
+        bounds = arrays.offsets_of(lengths[growing])
+        trial, fit = fit_mixtures(segments, bounds, places[growing] < size)
         pays = fit - best[growing] > penalty * np.log(SEGMENT_BYTES * lengths[growing])
         growing = growing[pays]
         shares[growing], best[growing] = trial[pays], fit[pays]

@@ -31,7 +31,7 @@ def mix_sources(
 
     Every document first gets the whole copies that its source's target allows. The rest is a sample
     of fixed size with probabilities in proportion to the words. Documents whose probability reaches
-    1 are certain; the others are ranked by random odds over inclusion odds, and the first are taken.
+    1 are certain; the rest are ranked by random odds over inclusion odds, and the first are taken.
     Of ``draws`` such samples, each source keeps the one whose words come nearest its target.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``probability``

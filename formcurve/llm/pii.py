@@ -21,7 +21,7 @@ TEXT_KEY = "struct(doc_id AS id, xxhash64(text) AS content) AS text_key"
 
 
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
-    """The rows with surrogates in ``text``, and ``entities``: the kind and surrogate of each mention.
+    """The rows with surrogates in ``text``, and ``entities``: each mention's kind and surrogate.
 
     Found are e-mail and IP addresses, phone, card, account and social security numbers, passwords
     and keys, and names that follow a title or start with a listed given name. A name that was found
@@ -32,8 +32,8 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     and corpus give the same result. Only mentions are shuffled to achieve that, never grouped by
     entity, and the texts meet their replacements in a single join.
 
-    Null, empty and clean texts stay as they are and have no entities. Repeated rows and null ids are
-    treated like any other. All other columns are passed on, except one called ``entities``.
+    Null, empty and clean texts stay as they are and have no entities. Repeated rows and null ids
+    are treated like any other. All other columns are passed on, except one called ``entities``.
     """
     if not secret:
         raise ValueError("Surrogates need a secret")
@@ -42,7 +42,7 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
         surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), secret)
         replacements = keep(
             salted_lookup(mentions, surrogates, ["kind", "value"], "text_key, place")
-            .selectExpr("text_key", "names", "place", "kind", "head", "tail", f"{_written()} AS body")
+            .withColumn("body", F.expr(_written()))
             .groupBy("text_key")
             .agg(
                 *named(
@@ -84,7 +84,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
             part: f"regexp_extract(mention, {whole}, {group})"
             for group, part in enumerate(("head", "body", "tail"), 1)
         }
-        cases.append(f"WHEN mention RLIKE {whole} THEN {record({'kind': literal(kind.name)} | parts)}")
+        parsed = record({"kind": literal(kind.name)} | parts)
+        cases.append(f"WHEN mention RLIKE {whole} THEN {parsed}")
     name = record({"kind": name_kind, "head": "''", "body": "mention", "tail": "''"})
     value = f"""CASE
         WHEN {IS_NUMBER} THEN regexp_replace(body, '[^0-9A-Z]', '')

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 
 class Kind(NamedTuple):
-    """A kind of entity. Of a mention, only the ``body`` between ``head`` and ``tail`` is replaced."""
+    """A kind of entity. Only a mention's ``body``, between ``head`` and ``tail``, is replaced."""
 
     name: str
     head: str
@@ -91,7 +91,8 @@ SCRIPTS = (
         " James Javier John José Joseph Juan Jürgen Klaus Louis Lukas Manuel Michael Miguel Nicolas"
         " Pablo Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang",
         family="Becker Bernard Brown Castro Clarke Dubois Fischer Fontaine García Harris Jiménez"
-        " Keller Lambert López Meyer Miller Moreau Navarro Richter Romero Smith Taylor Wagner Wilson",
+        " Keller Lambert López Meyer Miller Moreau Navarro Richter Romero Smith Taylor Wagner"
+        " Wilson",
         syllables="ba ce di fo ga he jo ki la me no pa ri so ta ve",
     ),
 )
@@ -134,7 +135,7 @@ def given_names() -> list[str]:
 
 
 def person_pattern() -> str:
-    """A title and a name, or a listed given name and a family name; without the title in group 1."""
+    """A title and a name, or a listed given name and a family name. Group 1 has just the names."""
     word = r"\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
     title = rf"(?:{'|'.join(TITLES.split())})\.? "
     announced = rf"(?:{title}){{1,3}}+|(?=(?:{'|'.join(given_names())})[ -]{word})"

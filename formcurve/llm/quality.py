@@ -20,7 +20,8 @@ from formcurve.operators.skew import sized_lookup
 UNKNOWN_LANGUAGE = "und"
 
 # Bytes that start a character of content: ASCII letters and digits, and all beyond ASCII.
-CONTENT = arrays.byte_class((string.ascii_letters + string.digits).encode() + bytes(range(192, 256)))
+CONTENT = arrays.byte_class(f"{string.ascii_letters}{string.digits}".encode())
+CONTENT[0xC0:] = True
 
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
@@ -71,7 +72,8 @@ def quality_verdicts(
         bands = hold(_bands(scored.where("NOT base_failed AND entropy IS NOT NULL"), rules))
         return keep(
             sized_lookup(scored, bands, bands.count(), ["lang"], "doc_id")
-            .selectExpr("*", "reach * sqrt(greatest(1, try_divide(usual_chars, content_chars))) AS room")
+            .selectExpr("*", "greatest(1, try_divide(usual_chars, content_chars)) AS shortfall")
+            .selectExpr("*", "reach * sqrt(shortfall) AS room")
             .selectExpr(
                 "doc_id",
                 *STATISTICS,
@@ -105,7 +107,8 @@ def _scores(
                     "missing": missing,
                 }
 
-    numbers = ", ".join(f"{name} long" for name in ("doc_id", *STATISTICS, "content_chars", "units"))
+    counts = ("doc_id", *STATISTICS, "content_chars", "units")
+    numbers = ", ".join(f"{name} long" for name in counts)
     hashed = texts.selectExpr("*", "xxhash64(lang) AS lang_hash")
     scored = map_batches(hashed, score, f"{numbers}, lang string, missing array<long>")
     scored = hold(scored.withColumn("row", F.monotonically_increasing_id()))
@@ -129,8 +132,9 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     """Each language's band, from histograms of all its documents."""
     quartiles = "percentile(step / 1000D, array(0.25, 0.5, 0.75), count)"
     spread = f"{literal(rules.deviations / NORMAL_IQR)} * (quartiles[2] - quartiles[0])"
+    bins = named(step="rint(1000 * entropy)", size="rint(8 * ln(content_chars))")
     return (
-        scored.groupBy("lang", *named(step="rint(1000 * entropy)", size="rint(8 * ln(content_chars))"))
+        scored.groupBy("lang", *bins)
         .count()
         .groupBy("lang")
         .agg(

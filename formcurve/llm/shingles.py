@@ -42,7 +42,8 @@ def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     data, offsets = arrays.flat_bytes(texts)
     words, offsets = arrays.words(LOWER_CASE[data], offsets)
     distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[words.indices.to_numpy()]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)
+    hashed = hashes[words.indices.to_numpy()]
     lengths = np.diff(offsets)
     counts = np.maximum(lengths - width + 1, lengths > 0)
     starts, ends = arrays.ranges(offsets[:-1], counts), np.repeat(offsets[1:], counts)

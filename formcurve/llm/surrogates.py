@@ -28,7 +28,7 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
             pending = entities.where("surrogate IS NULL").drop("surrogate")
             if pending.isEmpty():
                 return keep(entities)
-            used = entities.selectExpr("explode(array_compact(array(value, surrogate))) AS proposal")
+            used = entities.selectExpr("stack(2, value, surrogate) AS proposal")
             granted = (
                 _proposals(pending, secret, attempt)
                 .join(used, "proposal", "left_anti")

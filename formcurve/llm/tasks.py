@@ -1,11 +1,7 @@
 """Running array code in tasks with bounded memory, and keeping results between steps."""
 
-import functools
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from formcurve.sources.files import Files, session_folder, stage, staged
+from formcurve.shipping import ship_package
+from formcurve.sources.files import stage, staged
 
 # Bytes of text that a task works on at once. A longer document is a slice of its own.
 SLICE_BYTES = 1 << 21
@@ -32,7 +29,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name, as arrays or lists."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     layout = StructType.fromDDL(schema)
     arrow_layout = to_arrow_schema(layout)
 
@@ -102,19 +99,3 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def file_system(uri: str) -> tuple[FileSystem, str]:
     """The file system and path by which a task reads or writes byte ranges of a shared file."""
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
-@functools.cache
-def _ship_package(spark: SparkSession) -> None:
-    """Hand the library's code to the executors, so that it need not be installed there."""
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return  # Imported from an archive, which Spark has distributed already.
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = session_folder(spark, "code")
-    location = f"{folder}/{folder.rpartition('/')[2]}.zip"
-    Files(spark).create(location, content.getvalue())
-    spark.sparkContext.addPyFile(location)

@@ -59,7 +59,8 @@ def count_tokens(
         settled = [pending.limit(0).selectExpr("digest", "0L AS spliced_tokens")]
         while not pending.isEmpty():
             distinct = pending.dropDuplicates(["digest"])
-            outcome = hold(_splice(_encode_chunks(distinct, definition, chunk_chars, overlap_chars)))
+            chunks = _encode_chunks(distinct, definition, chunk_chars, overlap_chars)
+            outcome = hold(_splice(chunks))
             settled.append(outcome.where("aligned").drop("aligned"))
             failed = outcome.where("NOT aligned")
             if failed.isEmpty():

@@ -1,9 +1,9 @@
 """A corpus as one stream of token ids in shard files, with random access to every token.
 
-A store is a folder. ``shards/`` has files of directly addressable codes, and ``index/`` is a Parquet
-table with a row per shard: its place in the stream, its documents and their lengths. Every task
-attempt writes under new names and Spark commits the index, so a lost executor or a repeated task
-leaves at most files that nothing refers to.
+A store is a folder. ``shards/`` has files of directly addressable codes, and ``index/`` is a
+Parquet table with a row per shard: its place in the stream, its documents and their lengths. Every
+task attempt writes under new names and Spark commits the index, so a lost executor or a repeated
+task leaves at most files that nothing refers to.
 """
 
 import uuid
@@ -109,7 +109,7 @@ def read_token_store(spark: SparkSession, folder: str, packed: bool = False) ->
                         "token_ids": arrays.id_column(ids, ends - ends[0], packed),
                     }
 
-    layout = f"doc_id long, start long, n_tokens long, token_ids {'binary' if packed else 'array<int>'}"
+    layout = f"doc_id long, start long, n_tokens long, token_ids {arrays.id_type(packed)}"
     return map_batches(spread(_placed_shards(spark, folder), "file"), read, layout)
 
 

@@ -65,11 +65,11 @@ def write_warc(
     A null html is an empty payload, and a null url becomes ``about:blank``. A page with a null id
     is always a response, and repeated rows give repeated records. Other columns are ignored.
     """
+    url = "coalesce(CAST(url AS STRING), 'about:blank')"
     rows = pages.select(
         *named(
             page_id="CAST(page_id AS LONG)",
-            url=r"replace(replace(replace(coalesce(url, 'about:blank'), '\r', '%0D'), '\n', '%0A'),"
-            " ' ', '%20')",
+            url=rf"replace(replace(replace({url}, '\r', '%0D'), '\n', '%0A'), ' ', '%20')",
             payload="coalesce(CAST(html AS STRING), '')",
         )
     )
@@ -173,10 +173,13 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = 4 << 20) -> D
     entries = entries.selectExpr("*", f"(offset DIV {split_bytes} + 1) * {split_bytes} AS stop")
     layout = ", ".join(f"{column} {kind}" for column, kind in RECORDS.items())
     records = map_batches(spread(entries, "path", "offset"), _records, layout)
-    return records.withColumns({id_: F.col(id_).try_cast("long") for id_ in ("page_id", "refers_to")})
+    ids = {name: F.col(name).try_cast("long") for name in ("page_id", "refers_to")}
+    return records.withColumns(ids)
 
 
-def _open_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.NativeFile, int, int]]:
+def _open_ranges(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[str, pa.NativeFile, int, int]]:
     for batch in batches:
         for row in batch.to_pylist():
             system, path = file_system(row["path"])

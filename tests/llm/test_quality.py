@@ -86,7 +86,8 @@ def test_perplexity_is_the_textbook_one_however_the_model_is_split(spark, freque
 def test_odd_rows_and_both_ends_of_the_band(spark):
     ordinary = [prose(seed, 300) for seed in range(40)] + [prose(99, 300_000)]
     monotonous = " ".join("ka" * length for length in range(20, 90))
-    odd = [*ODD_TEXTS, "a b c\n\na b c\n \n \na b c\r\n#*$%&|<>", "a " * 200, noise(1, 2000), monotonous]
+    repeated_lines = "a b c\n\na b c\n \n \na b c\r\n#*$%&|<>"
+    odd = [*ODD_TEXTS, repeated_lines, "a " * 200, noise(1, 2000), monotonous]
     texts = [*ordinary, *odd, ordinary[0], ordinary[0]]
     ids = [*range(len(texts) - 2), 0, None]
     found = quality_verdicts(documents(spark, texts, ids, langs=[None] * len(texts)))

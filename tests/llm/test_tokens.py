@@ -35,7 +35,7 @@ def whole_ids(path: str, texts) -> list[list[int]]:
 def ranked():
     lines = map(bytes.split, Path(RANKS).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.mark.parametrize("path", [BYTES, WORDS])

@@ -1,5 +1,7 @@
 """The dual-tree search against scoring every pair."""
 
+from operator import mul
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from tests.llm.corpus import SAMPLE, with_clashing_columns
 def every_pair(asking: dict[int, list], data: dict[int, list], k: int) -> list[tuple]:
     found = []
     for query_id, query in sorted(asking.items()):
-        scores = [(-sum(x * y for x, y in zip(query, v)), i) for i, v in data.items() if i != query_id]
+        scores = [(-sum(map(mul, query, vector)), i) for i, vector in data.items() if i != query_id]
         found += [(query_id, rank, i, -s) for rank, (s, i) in enumerate(sorted(scores)[:k], 1)]
     return found
 
@@ -33,7 +35,12 @@ def search(points: np.ndarray, k: int, leaf_size: int) -> DualTreeSearch:
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.integers(1, 150), st.integers(0, 5), st.sampled_from([1, 3, 100, 10**9]), st.integers(1, 7))
+@given(
+    count=st.integers(1, 150),
+    dimensions=st.integers(0, 5),
+    extent=st.sampled_from([1, 3, 100, 10**9]),
+    k=st.integers(1, 7),
+)
 def test_trees_lose_no_score_and_no_tie(count, dimensions, extent, k):
     search(np.random.default_rng(count).integers(-extent, extent + 1, (count, dimensions)), k, 2)
 
@@ -46,7 +53,10 @@ def test_clusters_are_pruned():
 
 def vectors(spark, rows, kind):
     ids, embeddings = [row[0] for row in rows], [row[1] for row in rows]
-    columns = {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(embeddings, pa.list_(kind))}
+    columns = {
+        "vec_id": pa.array(ids, pa.int64()),
+        "embedding": pa.array(embeddings, pa.list_(kind)),
+    }
     return with_clashing_columns(spark, columns)
 
 

@@ -38,17 +38,20 @@ def test_round_trip_with_forged_records_in_payloads(spark, tmp_path, split_bytes
     copies = [*["x" * 1000] * 3, *["y" * 999] * 2]
     texts = [*copies, *forged, *ODD_TEXTS, prose(1, 3000)]
     rows = [(page_id, f"http://example.com/{page_id}", text) for page_id, text in enumerate(texts)]
-    rows += [rows[0], rows[2], (None, None, "x" * 1000), (99, "a\r\n\r\nWARC/1.1 " + "u" * 9000, "z")]
+    forged_url = "a\r\n\r\nWARC/1.1 " + "u" * 9000
+    rows += [rows[0], rows[2], (None, None, "x" * 1000), (99, forged_url, "z")]
     folder = str(tmp_path / "an archive")
     write_warc(pages(spark, rows).coalesce(2), folder, NOON)
     found = read_warc(spark, folder, split_bytes).collect()
-    assert Counter((r.page_id, r.refers_to, bytes(r.payload), r.stated_bytes) for r in found) == Counter(
+    read = Counter((r.page_id, r.refers_to, bytes(r.payload), r.stated_bytes) for r in found)
+    assert read == Counter(
         (page_id, *((2, b"") if page_id in (0, 1) else (None, data)), len(data))
         for page_id, _, text in rows
         for data in [(text or "").encode()]
     )
     records = {row.page_id: row for row in found}
-    assert (records[1].record_type, records[1].refers_to_record) == ("revisit", records[2].record_id)
+    assert records[1].record_type == "revisit"
+    assert records[1].refers_to_record == records[2].record_id
     assert (records[None].url, records[5].url) == ("about:blank", "http://example.com/5")
 
 
@@ -61,7 +64,7 @@ def test_a_very_long_payload_spans_many_ranges(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "content",
-    ["junk" + record("a"), record("a") + "junk" + record("b"), record("a") + record("b" * 200)[:-9]],
+    [f"junk{record('a')}", f"{record('a')}junk{record('b')}", record("a") + record("b" * 200)[:-9]],
     ids=["start", "middle", "end"],
 )
 def test_a_broken_chain_is_an_error(spark, tmp_path, content):
