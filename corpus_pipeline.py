@@ -13,7 +13,7 @@ from formcurve.llm.jaccard import jaccard_components
 from formcurve.llm.mixing import mix_sources, mixed_documents
 from formcurve.llm.pii import replace_personal_data
 from formcurve.llm.quality import quality_verdicts
-from formcurve.llm.tasks import keep
+from formcurve.llm.tasks import keep, scratch
 from formcurve.llm.vocabulary import vocabulary_path
 
 
@@ -73,11 +73,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
     docs = queries.scan(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with scratch() as hold:
+        for stage in earlier:
+            docs = hold(stage(spark, docs, sf_dir))
+        return keep(last(spark, docs, sf_dir))
 
 
 def _with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    ids = chosen.select("doc_id")
+    """The ids are as many as the documents, so they are not broadcast; hashing spares a sort."""
+    ids = chosen.select("doc_id").hint("shuffle_hash")
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_semi")

@@ -76,7 +76,7 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as :func:`mix_sources` takes its id."""
     rows = docs.select("doc_id", F.struct("*").alias("document"))
     taken = mix.where("copies > 0").selectExpr("doc_id AS taken_id", "copies")
-    return rows.join(taken, F.expr("doc_id <=> taken_id")).selectExpr(
+    return rows.join(taken.hint("shuffle_hash"), F.expr("doc_id <=> taken_id")).selectExpr(
         "inline(array_repeat(document, CAST(copies AS INT)))"
     )
 
