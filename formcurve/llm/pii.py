@@ -29,16 +29,21 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
 
     One entity has one surrogate in the whole corpus, however it is spaced or capitalised; different
     entities have different ones; and no surrogate is an entity found anywhere. The same ``secret``
-    and corpus give the same result. Only mentions are shuffled to achieve that, never grouped by
-    entity, and the texts meet their replacements in a single join.
+    and corpus give the same result. Mentions are never grouped by entity, and only the texts that
+    have any are stored and shuffled; the others go straight through in a second scan.
 
     Null, empty and clean texts stay as they are and have no entities. Repeated rows and null ids
     are treated like any other. All other columns are passed on, except one called ``entities``.
     """
     if not secret:
         raise ValueError("Surrogates need a secret")
+    others = docs.drop("entities")
+    entity = f"{patterns.WORD_START}(?:{patterns.entity_pattern()}){patterns.WORD_END}"
+    anything = f"{entity}|{patterns.person_pattern()}"
+    has_mention = F.coalesce(F.col("text").cast("string").rlike(anything), F.lit(False))
+    affected = keep(others.where(has_mention))
     with scratch() as hold:
-        mentions = hold(find_mentions(docs))
+        mentions = hold(find_mentions(affected))
         surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), secret)
         replacements = keep(
             salted_lookup(mentions, surrogates, ["kind", "value"], "text_key, place")
@@ -51,8 +56,12 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
                 )
             )
         )
-    others = docs.drop("entities")
-    rows = others.selectExpr(TEXT_KEY, "CAST(text AS STRING) AS text", "struct(*) AS document")
+    clean = others.where(~has_mention).withColumn("entities", F.array())
+    return clean.union(_rewritten(affected, replacements))
+
+
+def _rewritten(docs: DataFrame, replacements: DataFrame) -> DataFrame:
+    rows = docs.selectExpr(TEXT_KEY, "CAST(text AS STRING) AS text", "struct(*) AS document")
     pieces = (
         f"zip_with(split(text, {_mention_pattern()}), found,"
         " (gap, mention) -> concat_ws('', gap, mention.head, mention.body, mention.tail))"
