@@ -13,8 +13,11 @@ class Kind(NamedTuple):
     tail: str = ""
 
 
-WORD_START = r"(?<![\p{L}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]])"
-WORD_END = r"(?![\p{L}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]])"
+# Kana and Chinese characters are written without spaces, so a mention may touch them. The start is
+# tried at every character, which is why it rules out the commonest case first.
+_WORD_CHARACTER = r"[\p{L}\p{N}&&[^぀-鿿]]"
+WORD_START = f"(?<![a-z])(?<!{_WORD_CHARACTER})"
+WORD_END = f"(?!{_WORD_CHARACTER})"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
