@@ -23,7 +23,7 @@ from formcurve.operators.days import (
     dated_activities,
 )
 from formcurve.operators.fitness import SERIES, SERIES_COLUMNS, fitness_fatigue
-from formcurve.operators.skew import sized_lookup
+from formcurve.operators.skew import salted_lookup, sized_lookup
 from formcurve.operators.weather import LOCATION_DAY, WEATHER_COLUMNS, weather_days, with_location
 from formcurve.schemas import BODY_READINGS
 
@@ -92,8 +92,9 @@ class Restatement:
         valid = self._with_validity(on_revised_dates, "calendar_date").where(
             "calendar_date <= valid_through"
         )
-        located = with_location(valid, athletes)
-        return located.join(revised, list(LOCATION_DAY)).selectExpr(*DAILY_COLUMNS)
+        marked = revised.selectExpr("*", "true AS is_revised")
+        paired = salted_lookup(with_location(valid, athletes), marked, LOCATION_DAY, "athlete_id")
+        return paired.where("is_revised").selectExpr(*DAILY_COLUMNS)
 
     def _with_validity(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Add ``valid_through``: the last stored day of the row's athlete that is still right."""
