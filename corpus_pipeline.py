@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcurve.llm import queries
-from formcurve.llm.byte_bpe import bpe_decode, bpe_encode
+from formcurve.llm.byte_bpe import bpe_encode
 from formcurve.llm.jaccard import jaccard_components
 from formcurve.llm.mixing import mix_sources, mixed_documents
 from formcurve.llm.pii import replace_personal_data
@@ -52,7 +52,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ids as little-endian 32-bit integers, and digests of them and of their bytes."""
     ranks = vocabulary_path(queries.BYTE_RANKS)
-    return bpe_decode(bpe_encode(docs, ranks, packed=True), ranks).selectExpr(
+    return bpe_encode(docs, ranks, packed=True, round_trip=True).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",

@@ -33,12 +33,14 @@ def bpe_encode(
     pattern: str = SPLIT_PATTERN,
     piece_chars: int = 16_384,
     packed: bool = False,
+    round_trip: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``token_ids`` for each row, without special tokens.
 
     The ids are an array, or with ``packed`` little-endian unsigned 32-bit integers in a binary
     value. A text longer than ``piece_chars`` is encoded in pieces that end at safe boundaries, so
-    the ids are those of the whole text. Nothing is shuffled.
+    the ids are those of the whole text. ``round_trip`` adds ``decoded`` as :func:`bpe_decode` does,
+    but within the same Python worker, where a second operator would need another for every task.
 
     Null and empty texts have no ids. Repeated rows and null ids each give their row, and other
     columns are ignored.
@@ -50,13 +52,16 @@ def bpe_encode(
         for batch in slices(batches):
             each = [codec.encode(text, piece_chars) for text in arrays.strings(batch["text"])]
             ids, offsets = np.concatenate(each), arrays.offsets_of(list(map(len, each)))
+            token_ids = arrays.id_column(ids, offsets, packed)
             yield {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(offsets),
-                "token_ids": arrays.id_column(ids, offsets, packed),
+                "token_ids": token_ids,
+                **({"decoded": _decoded(token_ids, ranks)} if round_trip else {}),
             }
 
     layout = f"doc_id long, n_tokens long, token_ids {arrays.id_type(packed)}"
+    layout += ", decoded binary" if round_trip else ""
     return map_batches(docs.selectExpr("doc_id", TEXT_BYTES), encode, layout)
 
 
@@ -70,14 +75,8 @@ def bpe_decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     encoded = encoded.drop("decoded")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokens = _tokens_by_id(ranks)
         for batch in slices(batches, "token_ids"):
-            ids, offsets = arrays.flat_ids(batch["token_ids"])
-            pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-            data, ends = arrays.flat_bytes(pieces)
-            unknown = arrays.sums(pieces.is_null().to_numpy(zero_copy_only=False), offsets)
-            sound = pc.and_(batch["token_ids"].is_valid(), pa.array(unknown == 0))
-            decoded = pc.if_else(sound, arrays.binary_array(data, ends[offsets]), None)
+            decoded = _decoded(batch["token_ids"], ranks)
             yield dict(zip(batch.column_names, batch.columns)) | {"decoded": decoded}
 
     return map_batches(encoded, decode, f"{encoded.schema.toNullable().toDDL()}, decoded binary")
@@ -95,6 +94,15 @@ def safe_pieces(text: str, most_chars: int) -> Iterator[str]:
     yield text[start:]
 
 
+def _decoded(token_ids: pa.Array, ranks: str) -> pa.Array:
+    tokens, (ids, offsets) = _tokens_by_id(ranks), arrays.flat_ids(token_ids)
+    pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    data, ends = arrays.flat_bytes(pieces)
+    unknown = arrays.sums(pieces.is_null().to_numpy(zero_copy_only=False), offsets)
+    sound = pc.and_(token_ids.is_valid(), pa.array(unknown == 0))
+    return pc.if_else(sound, arrays.binary_array(data, ends[offsets]), None)
+
+
 class _Codec:
     def __init__(self, ranks: str, pattern: str) -> None:
         self._ranks, self._pattern = _parse_ranks(ranks), pattern

@@ -92,11 +92,13 @@ class KneserNeyModel:
     arrays: DataFrame
 
     def frequent_part(self) -> HashArrays:
-        """Fetch the arrays whose size :func:`train_kneser_ney` has bounded."""
-        table = self.arrays.where("frequent").toArrow().sort_by("hash_range")
-        hashes, weights = (
-            table[column].combine_chunks().flatten().to_numpy() for column in ("hashes", "weights")
-        )
+        """Fetch the arrays whose size :func:`train_kneser_ney` has bounded, one by one."""
+        fetched = {
+            row.hash_range: (np.array(row.hashes, np.int64), np.array(row.weights, np.int32))
+            for row in self.arrays.where("frequent").toLocalIterator(prefetchPartitions=True)
+        }
+        nothing = np.empty(0, np.int64), np.empty(0, np.int32)
+        hashes, weights = map(np.concatenate, zip(nothing, *map(fetched.pop, sorted(fetched))))
         return HashArrays(self.order, hashes, weights, self.arrays.where("NOT frequent").isEmpty())
 
     def rare_entries(self) -> DataFrame:

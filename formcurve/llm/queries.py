@@ -4,7 +4,7 @@ import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formcurve.llm.byte_bpe import bpe_decode, bpe_encode
+from formcurve.llm.byte_bpe import bpe_encode
 from formcurve.llm.jaccard import jaccard_components
 from formcurve.llm.language import identify_languages, train_language_model
 from formcurve.llm.mixing import mix_sources
@@ -60,8 +60,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode each document; digests of the ids and of the bytes that came back."""
     ranks = vocabulary_path(BYTE_RANKS)
-    encoded = bpe_encode(scan(spark, folder, "documents"), ranks, packed=True)
-    return bpe_decode(encoded, ranks).selectExpr(
+    encoded = bpe_encode(scan(spark, folder, "documents"), ranks, packed=True, round_trip=True)
+    return encoded.selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",

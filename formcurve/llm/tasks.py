@@ -20,7 +20,12 @@ SLICE_BYTES = 1 << 21
 # The text as tasks receive it: its UTF-8 bytes, with null as empty.
 TEXT_BYTES = "CAST(coalesce(CAST(text AS STRING), '') AS BINARY) AS text"
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files are freed as soon as a step ends, so a job needs the disk of its largest step and
+# not that of all together. Batches stay small, since both the JVM and Python buffer whole ones.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 Columns = dict[str, object]
 
@@ -59,7 +64,7 @@ def slices(
 
 def keep(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, where they outlive executors until the application ends."""
-    with releasing_shuffles(rows.sparkSession):
+    with step_settings(rows.sparkSession):
         return stage(rows.sparkSession, rows)
 
 
@@ -69,24 +74,23 @@ def scratch() -> Iterator[Callable[[DataFrame], DataFrame]]:
     with ExitStack() as tables:
 
         def hold(rows: DataFrame) -> DataFrame:
-            with releasing_shuffles(rows.sparkSession):
+            with step_settings(rows.sparkSession):
                 return tables.enter_context(staged(rows.sparkSession, rows))
 
         yield hold
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of a write as soon as it ends; the setting is restored afterwards.
-
-    A job of several steps then needs the disk of its largest step and not that of all together.
-    """
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply ``STEP_SETTINGS`` to the writes in a block, and restore the session's afterwards."""
+    before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
     try:
+        for name, value in STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -26,9 +26,9 @@ from formcurve.llm.tasks import (
     Columns,
     file_system,
     map_batches,
-    releasing_shuffles,
     slices,
     spread,
+    step_settings,
 )
 from formcurve.llm.vocabulary import encoder_for, read_vocabulary
 from formcurve.sources.files import Files
@@ -82,7 +82,7 @@ def write_token_store(
     texts = docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", TEXT_BYTES)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = texts.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
-    with releasing_shuffles(spark):
+    with step_settings(spark):
         map_batches(ordered, write, INDEX).write.parquet(f"{folder}/index")
 
 

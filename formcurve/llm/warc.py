@@ -21,9 +21,9 @@ from formcurve.llm.tasks import (
     file_system,
     keep,
     map_batches,
-    releasing_shuffles,
     scratch,
     spread,
+    step_settings,
 )
 from formcurve.operators.skew import salted_lookup, sized_lookup
 
@@ -75,7 +75,7 @@ def write_warc(
     )
     # SHA-1 collisions can be made on purpose, so a second hash must agree too.
     rows = rows.selectExpr("*", "sha1(payload) AS digest", "xxhash64(payload) AS checksum")
-    with scratch() as hold, releasing_shuffles(pages.sparkSession):
+    with scratch() as hold, step_settings(pages.sparkSession):
         large = hold(
             rows.where(f"page_id IS NOT NULL AND octet_length(payload) >= {revisit_bytes}").drop(
                 "payload"

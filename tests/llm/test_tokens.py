@@ -69,13 +69,15 @@ def test_pieces_end_where_the_split_pattern_does(ranked):
 @pytest.mark.parametrize("packed", [False, True])
 def test_bpe_equals_the_library_and_decodes_to_the_text(spark, ranked, packed):
     texts, ids = [*TEXTS, "ab" * 4000, "twice", "twice"], [*range(len(TEXTS)), None, 0, 0]
-    encoded = bpe_encode(documents(spark, texts, ids), RANKS, piece_chars=40, packed=packed)
+    docs = documents(spark, texts, ids)
+    encoded = bpe_encode(docs, RANKS, piece_chars=40, packed=packed)
     expected = Counter()
     for doc_id, text in zip(ids, texts):
         tokens = ranked.encode_ordinary(text or "")
         written = struct.pack(f"<{len(tokens)}I", *tokens) if packed else tokens
         expected[doc_id, len(tokens), tuple(written), (text or "").encode()] += 1
     rows = bpe_decode(encoded, RANKS).collect()
+    assert bpe_encode(docs, RANKS, packed=packed, round_trip=True).collect() == rows
     assert Counter((*row[:2], tuple(row.token_ids), bytes(row.decoded)) for row in rows) == expected
 
 
