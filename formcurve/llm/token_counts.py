@@ -84,12 +84,14 @@ def _count_single_chunks(
     for batch in slices(batches, size=4 << 20):
         n_bytes = pc.binary_length(batch["text"])
         huge = pc.greater(n_bytes, most_bytes)
-        _, offsets = encoder_for(definition).encode(pc.if_else(huge, b"", batch["text"]))
+        # A copy, because Arrow's if_else gives wrong offsets for a slice of a binary array.
+        texts = pa.concat_arrays([batch["text"]])
+        _, offsets = encoder_for(definition).encode(pc.if_else(huge, b"", texts))
         yield {
             "doc_id": batch["doc_id"],
             "n_bytes": n_bytes,
             "n_tokens": offsets[1:] - offsets[:-1],
-            "text": pc.if_else(huge, batch["text"], None),
+            "text": pc.if_else(huge, texts, None),
         }
 
 
