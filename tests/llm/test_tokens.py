@@ -58,6 +58,15 @@ def test_spliced_counts_equal_those_of_whole_texts(spark, path):
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
+def test_counts_of_a_batch_that_is_worked_off_in_several_slices(spark):
+    distinct = [prose(1, 3000), prose(2, 5000), None, "short"]
+    copies = 100
+    assert copies * sum(len(text or "") for text in distinct) > 6 << 20
+    found = count_tokens(documents(spark, distinct * copies).coalesce(1), BYTES)
+    expected = list(map(len, whole_ids(BYTES, distinct))) * copies
+    assert [row.n_tokens for row in found.orderBy("doc_id").collect()] == expected
+
+
 def test_pieces_end_where_the_split_pattern_does(ranked):
     for seed in range(400):
         text = noise(seed, 200)
