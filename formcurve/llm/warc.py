@@ -4,6 +4,7 @@ A task that starts in the middle of a file cannot tell a record from a payload t
 reading verifies the chain of boundaries. Each task emits every candidate in its range with the
 offset of its successor, and pointer jumping from the start of the file keeps only those that can be
 reached: first within each range, then across the ranges in a logarithmic number of joins.
+In a compressed archive the candidates are gzip members, and the chain is verified alike.
 """
 
 import re
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcurve.functions.expressions import literal, named
+from formcurve.llm.gzip_members import GzipRange, is_compressed
 from formcurve.llm.tasks import (
     SLICE_BYTES,
     Columns,
@@ -48,6 +50,9 @@ RECORDS = {"path": "string", "offset": "long", "stated_bytes": "long", "payload"
     column: "string" for column in FIELDS
 }
 
+# Consecutive records: the offset of each, that of its successor, its header and its block.
+Chain = Iterator[tuple[int, int, bytes, bytes]]
+
 
 def write_warc(
     pages: DataFrame,
@@ -139,7 +144,9 @@ def _record_id(page_id: str) -> str:
 
 
 def read_warc(spark: SparkSession, folder: str, split_bytes: int = 4 << 20) -> DataFrame:
-    """Every record of the uncompressed archives in a folder, and nothing that only looks like one.
+    """Every record of the archives in a folder, and nothing that only looks like one.
+
+    An archive is plain, or has each record in a gzip member of its own, as crawlers write them.
 
     The columns are ``path``, ``offset``, those of ``FIELDS``, ``payload`` (without any HTTP head)
     and ``stated_bytes``, the payload's length by that head. A task holds one range and one record
@@ -202,9 +209,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     The exit is null if the chain breaks first.
     """
     for path, file, start, stop in _open_ranges(batches):
-        data = _with_open_headers(file, start, stop)
-        links = np.array([(at, end) for at, _, end in _headers(data, stop - start)], np.int64)
-        offsets, successors = start + links.reshape(-1, 2).T
+        offsets, successors = np.array(_links(file, start, stop), np.int64).reshape(-1, 2).T
         own = np.arange(len(offsets))
         following = np.searchsorted(offsets, successors).clip(max=len(offsets) - 1)
         last = np.where(offsets[following] == successors, following, own)
@@ -218,6 +223,13 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         }
 
 
+def _links(file: pa.NativeFile, start: int, stop: int) -> list[tuple[int, int]]:
+    if is_compressed(file):
+        return list(GzipRange(file, start, stop).members())
+    data = _with_open_headers(file, start, stop)
+    return [(start + at, start + end) for at, _, end in _headers(data, stop - start)]
+
+
 def _headers(data: bytes, stop: int) -> Iterator[tuple[int, int, int]]:
     """Start, start of the block, and end of each apparent record that starts before ``stop``.
 
@@ -244,27 +256,44 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The records on the chain from each verified entry to the end of its range."""
     rows, held = [], 0
     for path, file, start, stop in _open_ranges(batches):
-        data, expected = _with_open_headers(file, start, stop), 0
-        for at, block_at, end in _headers(data, stop - start):
-            if at != expected or start + end > file.size():
-                continue
-            block = data[block_at:end]
-            if end > len(data):
-                block = file.read_at(end - block_at, start + block_at)
-            if not block.endswith(BLANK_LINE):
-                break
-            parsed = _parse(data[at:block_at], block[: -len(BLANK_LINE)])
-            rows.append((path, start + at, *parsed))
-            expected, held = end, held + end - at
+        chain, reached = _compressed_chain if is_compressed(file) else _plain_chain, start
+        for offset, reached, header, block in chain(file, start, stop):
+            rows.append((path, offset, *_parse(header, block)))
+            held += len(header) + len(block)
             if held >= SLICE_BYTES:
                 yield dict(zip(RECORDS, zip(*rows)))
                 rows, held = [], 0
-        if start + expected < stop:
-            raise ValueError(f"No whole WARC record at byte {start + expected} of {path}")
+        if reached < stop:
+            raise ValueError(f"No whole WARC record at byte {reached} of {path}")
     if rows:
         yield dict(zip(RECORDS, zip(*rows)))
 
 
+def _plain_chain(file: pa.NativeFile, start: int, stop: int) -> Chain:
+    data, expected = _with_open_headers(file, start, stop), 0
+    for at, block_at, end in _headers(data, stop - start):
+        if at != expected or start + end > file.size():
+            continue
+        block = data[block_at:end]
+        if end > len(data):
+            block = file.read_at(end - block_at, start + block_at)
+        if not block.endswith(BLANK_LINE):
+            return
+        yield start + at, start + end, data[at:block_at], block[: -len(BLANK_LINE)]
+        expected = end
+
+
+def _compressed_chain(file: pa.NativeFile, start: int, stop: int) -> Chain:
+    members, offset = GzipRange(file, start, stop), start
+    while offset < stop and (successor := members.inflate(offset, record := bytearray())):
+        _, block_at, end = next(_headers(record, 1), (None, None, None))
+        if end != len(record) or not record.endswith(BLANK_LINE):
+            return
+        header, block = record[:block_at], record[block_at : -len(BLANK_LINE)]
+        yield offset, successor, bytes(header), bytes(block)
+        offset = successor
+
+
 def _parse(header: bytes, block: bytes) -> tuple:
     unfolded = re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace"))
     lines = (line.partition(":") for line in unfolded.split("\r\n"))

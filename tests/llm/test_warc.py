@@ -1,6 +1,9 @@
 """Archives come back exactly, whatever their payloads pretend to be."""
 
+import gzip
+import random
 from collections import Counter
+from itertools import accumulate
 
 import duckdb
 import pyarrow as pa
@@ -73,6 +76,35 @@ def test_a_broken_chain_is_an_error(spark, tmp_path, content):
         read_warc(spark, str(tmp_path), 200).collect()
 
 
+def member(block: bytes, level: int = 6) -> bytes:
+    """A compressed record. At level 0 its block stands in the file byte for byte."""
+    head = record("", len(block)).encode()[:-4]
+    return gzip.compress(head + block + b"\r\n\r\n", level, mtime=0)
+
+
+@pytest.mark.parametrize("split_bytes", [2503, 1 << 20])
+def test_compressed_archives_that_quote_members_beside_a_plain_one(spark, tmp_path, split_bytes):
+    quoted = member(b"inner")
+    blocks = [quoted * 200, b"", quoted[:30], random.Random(0).randbytes(40_000), member(quoted, 0)]
+    members = [member(block, level) for level in (0, 6) for block in blocks]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "plain.warc").write_bytes(record("plain").encode())
+    found = read_warc(spark, str(tmp_path), split_bytes).orderBy("path", "offset").collect()
+    expected = [*zip(accumulate(map(len, members), initial=0), blocks * 2), (0, b"plain")]
+    assert [(row.offset, bytes(row.payload)) for row in found] == expected
+
+
+@pytest.mark.parametrize(
+    "damaged",
+    [member(b"b")[:-3], member(b"b")[:-8] + bytes(8), gzip.compress(record("b").encode() * 2)],
+    ids=["cut off", "wrong checksum", "two records"],
+)
+def test_an_unsound_member_is_an_error(spark, tmp_path, damaged):
+    (tmp_path / "broken.warc.gz").write_bytes(member(b"a") + damaged)
+    with pytest.raises(PythonException, match=f"No whole WARC record at byte {len(member(b'a'))}"):
+        read_warc(spark, str(tmp_path)).collect()
+
+
 def test_empty_table(spark, tmp_path):
     write_warc(pages(spark, []), f"{tmp_path}/w", NOON)
     assert read_warc(spark, f"{tmp_path}/w").collect() == []
