@@ -16,6 +16,18 @@ IS_FEMALE_FORM = (
     f"kind = 'family_name' AND body RLIKE '({patterns.MALE_ENDINGS}){patterns.FEMALE_SUFFIX}$'"
 )
 
+# A text's lists of given names, and the titles that put a name on each.
+INTRODUCERS = {
+    "women": patterns.FEMALE_TITLES,
+    "men": patterns.MALE_TITLES,
+    "everyone": patterns.TITLES,
+}
+GENDER_VOTE = "int(array_contains(women, mention)) - int(array_contains(men, mention))"
+IS_GIVEN_NAME = (
+    f"{one_of('mention', patterns.given_names())} OR"
+    f" (array_contains(everyone, mention) AND NOT {one_of('mention', patterns.family_names())})"
+)
+
 # Tells texts apart even where ids are null or repeated.
 TEXT_KEY = "struct(doc_id AS id, xxhash64(text) AS content) AS text_key"
 
@@ -25,12 +37,13 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
 
     Found are e-mail and IP addresses, phone, card, account and social security numbers, passwords
     and keys, and names that follow a title or start with a listed given name. A name that was found
-    is also replaced wherever else the document uses a part of it.
+    is also replaced wherever else the document uses a part of it. A given name that is not listed
+    takes its gender from most of the titles before it in the corpus, or else from its ending.
 
     One entity has one surrogate in the whole corpus, however it is spaced or capitalised; different
     entities have different ones; and no surrogate is an entity found anywhere. The same ``secret``
-    and corpus give the same result. Mentions are never grouped by entity, and only the texts that
-    have any are stored and shuffled; the others go straight through in a second scan.
+    and corpus give the same result. An entity's mentions are never gathered, and only the texts
+    that have any are stored and shuffled; the others go straight through in a second scan.
 
     Null, empty and clean texts stay as they are and have no entities. Repeated rows and null ids
     are treated like any other. All other columns are passed on, except one called ``entities``.
@@ -44,7 +57,7 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     affected = keep(others.where(has_mention))
     with scratch() as hold:
         mentions = hold(find_mentions(affected))
-        surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), secret)
+        surrogates = assign_surrogates(_entities(mentions), secret)
         replacements = keep(
             salted_lookup(mentions, surrogates, ["kind", "value"], "text_key, place")
             .withColumn("body", F.expr(_written()))
@@ -60,6 +73,17 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     return clean.union(_rewritten(affected, replacements))
 
 
+def _entities(mentions: DataFrame) -> DataFrame:
+    """Each ``kind`` and ``value`` once, and whether it would be a ``female`` given name."""
+    female = f"""CASE
+        WHEN {one_of("value", patterns.given_names())}
+            THEN {one_of("value", patterns.female_names())}
+        WHEN sum(gender_vote) <> 0 THEN sum(gender_vote) > 0
+        ELSE value RLIKE '[{patterns.FEMALE_GIVEN_ENDINGS}]$'
+    END"""
+    return mentions.groupBy("kind", "value").agg(*named(female=female))
+
+
 def _rewritten(docs: DataFrame, replacements: DataFrame) -> DataFrame:
     rows = docs.selectExpr(TEXT_KEY, "CAST(text AS STRING) AS text", "struct(*) AS document")
     pieces = (
@@ -81,11 +105,17 @@ def _rewritten(docs: DataFrame, replacements: DataFrame) -> DataFrame:
 def find_mentions(docs: DataFrame) -> DataFrame:
     """Every mention: its ``place`` in its text, ``kind``, parts, and the ``value`` it stands for.
 
-    The first one of a text also carries the ``names`` that the text was searched for.
+    The first one of a text also carries the ``names`` that the text was searched for. The
+    ``gender_vote`` is 1 for a name that the text introduces as a woman's, and -1 for a man's.
     """
     people = f"regexp_extract_all(text, {literal(patterns.person_pattern())}, 1)"
     names = f"array_join(array_distinct(flatten(transform({people}, p -> split(p, '[ -]')))), '|')"
-    name_kind = f"if({one_of('mention', patterns.given_names())}, 'given_name', 'family_name')"
+    titled = f"array_distinct(regexp_extract_all(text, {literal(patterns.person_pattern())}, 0))"
+    introduced = {
+        group: f"regexp_extract_all(titled, {literal(patterns.introduction_pattern(titles))}, 1)"
+        for group, titles in INTRODUCERS.items()
+    }
+    name_kind = f"if({IS_GIVEN_NAME}, 'given_name', 'family_name')"
     cases = []
     for kind in patterns.KINDS:
         whole = literal(f"^({kind.head})({kind.body})({kind.tail})$")
@@ -104,16 +134,20 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     END"""
     return (
         docs.selectExpr(TEXT_KEY, "CAST(text AS STRING) AS text")
-        .selectExpr("text_key", "text", as_rows({"names": names}))
+        .selectExpr("*", as_rows({"names": names}))
+        .selectExpr("*", as_rows({"titled": f"if(names = '', '', array_join({titled}, ';'))"}))
+        .selectExpr("*", as_rows(introduced))
         .selectExpr(
             "text_key",
             "names",
+            *introduced,
             f"posexplode(regexp_extract_all(text, {_mention_pattern()}, 0)) AS (place, mention)",
         )
         .selectExpr(
             "text_key",
             "place",
             "if(place = 0, names, NULL) AS names",
+            f"{GENDER_VOTE} AS gender_vote",
             f"inline(array(CASE {' '.join(cases)} ELSE {name} END))",
         )
         .selectExpr("*", f"{value} AS value")

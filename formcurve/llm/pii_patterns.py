@@ -56,8 +56,15 @@ KINDS = (
     ),
 )
 
-# Words that announce a name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Srta Señor Señora"
+# Words that announce a woman's name, a man's, or anyone's.
+FEMALE_TITLES = "Mrs Ms Miss Frau Mme Mlle Madame Sra Srta Señora"
+MALE_TITLES = "Mr Herr Monsieur Sr Señor"
+TITLES = f"{FEMALE_TITLES} {MALE_TITLES} Dr Prof"
+
+# Last letters that suggest a woman's given name where no list or title tells.
+FEMALE_GIVEN_ENDINGS = "aаяαη"
+
+_NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
 
 
 class Script(NamedTuple):
@@ -137,10 +144,27 @@ def given_names() -> list[str]:
     return [name for script in SCRIPTS for name in f"{script.female} {script.male}".split()]
 
 
+def female_names() -> list[str]:
+    return [name for script in SCRIPTS for name in script.female.split()]
+
+
+def family_names() -> list[str]:
+    return [name for script in SCRIPTS for name in script.family.split()]
+
+
+def introduction_pattern(titles: str) -> str:
+    """One of the titles before a full name. Group 1 has the given name."""
+    announced = f"{WORD_START}{_title(titles)}(?:{_title(TITLES)}){{0,2}}+"
+    return rf"{announced}({_NAME_WORD})(?:-{_NAME_WORD})? \p{{Lu}}"
+
+
+def _title(titles: str) -> str:
+    return rf"(?:{'|'.join(titles.split())})\.? "
+
+
 def person_pattern() -> str:
     """A title and a name, or a listed given name and a family name. Group 1 has just the names."""
-    word = r"\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
-    title = rf"(?:{'|'.join(TITLES.split())})\.? "
+    word, title = _NAME_WORD, _title(TITLES)
     announced = rf"(?:{title}){{1,3}}+|(?=(?:{'|'.join(given_names())})[ -]{word})"
     two_capitals = r"(?=\p{Lu}\p{Ll}{1,30}+\.?[ -]\p{Lu})"
     return rf"{two_capitals}{WORD_START}(?:{announced})({word}(?:[ -]{word}){{0,2}}){WORD_END}"

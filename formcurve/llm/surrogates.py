@@ -5,7 +5,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from formcurve.functions.expressions import literal, named, one_of
+from formcurve.functions.expressions import literal, named
 from formcurve.llm.pii_patterns import ALPHABETS, SCRIPTS
 from formcurve.llm.tasks import keep, scratch
 
@@ -13,9 +13,11 @@ from formcurve.llm.tasks import keep, scratch
 PROPOSALS = 4
 EXACT_ATTEMPTS = 3
 
+ENTITY = ("kind", "value", "female")
+
 
 def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
-    """Add ``surrogate`` to distinct rows of ``kind`` and ``value``.
+    """The ``surrogate`` of each distinct ``kind`` and ``value``. Given names follow ``female``.
 
     Every entity proposes a few surrogates, drawn from a hash of the secret and itself. A proposal
     fails if it is a real value, is taken already, or has a better claimant. Entities left without
@@ -23,11 +25,11 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     list that is used up ends with all surrogates distinct. The secret shows in Spark's plans.
     """
     with scratch() as hold:
-        entities = hold(entities.selectExpr("kind", "value", "CAST(NULL AS STRING) AS surrogate"))
+        entities = hold(entities.selectExpr(*ENTITY, "CAST(NULL AS STRING) AS surrogate"))
         for attempt in count():
             pending = entities.where("surrogate IS NULL").drop("surrogate")
             if pending.isEmpty():
-                return keep(entities)
+                return keep(entities.drop("female"))
             used = entities.selectExpr("stack(2, value, surrogate) AS proposal")
             granted = (
                 _proposals(pending, secret, attempt)
@@ -39,7 +41,7 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
             )
             entities = hold(
                 entities.join(granted, ["kind", "value"], "left").selectExpr(
-                    "kind", "value", "coalesce(surrogate, granted) AS surrogate"
+                    *ENTITY, "coalesce(surrogate, granted) AS surrogate"
                 )
             )
 
@@ -101,7 +103,7 @@ def _name(syllables: int) -> str:
     for script in SCRIPTS:
         listed = f"""CASE
             WHEN kind = 'family_name' THEN {_pick(script.family, "'name'")}
-            WHEN {one_of("value", script.female.split())} THEN {_pick(script.female, "'name'")}
+            WHEN female THEN {_pick(script.female, "'name'")}
             ELSE {_pick(script.male, "'name'")}
         END"""
         parts = [_pick(script.syllables, str(place)) for place in range(syllables)]
