@@ -36,6 +36,9 @@ SPARE_SHARE = 0.1
 BLOCK_MEMBERS = 512
 BLOCK_SHINGLES = 1 << 18
 
+# The most shingles whose frequencies are sent to every executor, at sixteen bytes each.
+HOT_SHINGLES = 100_000
+
 
 def jaccard_components(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, block_members: int = BLOCK_MEMBERS
@@ -125,12 +128,18 @@ def _one_each(sets: DataFrame, suspects: DataFrame) -> DataFrame:
 def _shared_shingles(sets: DataFrame, hold: Hold) -> DataFrame:
     """Each set's ``shared`` shingles, rarest first. Only these can be in an intersection.
 
-    The frequencies are written first, so that Spark can split the join where a shingle is frequent.
+    A shingle is hot if it has over one in ``HOT_SHINGLES`` of the shared postings, so there are
+    fewer hot ones than that. They are looked up in a broadcast, and no key of the join is large.
     """
     postings = sets.selectExpr("doc_id", "explode(shingles) AS shingle")
     frequencies = hold(postings.groupBy("shingle").count().where("count > 1"))
+    total = frequencies.agg(F.sum("count")).first()[0] or 0
+    is_hot = F.col("count") > total // HOT_SHINGLES
+    hot = F.broadcast(frequencies.where(is_hot))
     return (
-        postings.join(frequencies, "shingle")
+        postings.join(hot, "shingle", "left_anti")
+        .join(frequencies.where(~is_hot), "shingle")
+        .unionByName(postings.join(hot, "shingle"))
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(*named(shared="sort_array(collect_list(struct(count, shingle))).shingle"))

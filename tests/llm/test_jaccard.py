@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from formcurve.llm import queries
+from formcurve.llm import jaccard, queries
 from formcurve.llm.components import connected_components
 from formcurve.llm.jaccard import jaccard_components
 from tests.llm.corpus import ODD_TEXTS, SAMPLE, WORD, documents, prose, sample_rows
@@ -55,6 +55,15 @@ def test_families_chains_and_odd_rows(spark, width, threshold):
     assert sorted(map(tuple, found.collect())) == all_pairs(numbered, width, threshold)
 
 
+def test_sets_with_both_hot_and_other_shared_shingles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "HOT_SHINGLES", 200)
+    draw, passage = random.Random(2), prose(0, 40)
+    texts = [edited(f"{passage} {prose(1 + n // 3, 60)}", draw, n % 3) for n in range(60)]
+    expected = all_pairs(dict(enumerate(texts)), 5, "0.8")
+    assert 20 <= len({component for _, _, component, _ in expected}) < 40
+    assert sorted(map(tuple, jaccard_components(documents(spark, texts)).collect())) == expected
+
+
 def test_sample(spark):
     texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
     found = queries.near_duplicates(spark, SAMPLE)
