@@ -4,7 +4,8 @@ The search follows Curtin and Ram (2014). For nodes with centres ``q`` and ``r``
 ``a`` and ``b``, no inner product of their points exceeds ``<q, r> + a |r| + b |q| + a b``.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -97,7 +98,7 @@ class DualTreeSearch:
             self._operands = [queries.points, data.points]
 
     def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Descend both trees together. Returns query ids, data ids and scores."""
+        """Descend both trees together, and return what was :meth:`found`."""
         root = np.zeros(1, int)
         pending = [(root, root)]
         while pending:
@@ -114,9 +115,17 @@ class DualTreeSearch:
                 node = nodes[index]
                 children = self.data.first_child[node] + np.arange(self.data.child_count[node])
                 pending.append((groups[alive[:, index]], children))
+        return self.found()
+
+    def found(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best so far, as query ids, data ids and scores."""
         rows, places = np.nonzero(self.scores != self.unfilled)
         return self.queries.ids[rows], self.ids[rows, places], self.scores[rows, places]
 
+    def resume(self, earlier: "DualTreeSearch") -> None:
+        """Start from what the same queries found in other data."""
+        self.scores, self.ids, self.pairs_scored = earlier.scores, earlier.ids, earlier.pairs_scored
+
     def _bounds(self, groups: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         left, right = self.queries.centres(groups), self.data.centres(nodes)
         left_norm, right_norm = np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1)
@@ -145,3 +154,22 @@ class DualTreeSearch:
         order = np.lexsort((~ids, score, query))[::-1]
         best = order[np.flatnonzero(np.diff(query[order], prepend=-1))[:, None] + np.arange(self.k)]
         self.scores[query[best[:, 0]]], self.ids[query[best[:, 0]]] = score[best], ids[best]
+
+
+def search_forest(
+    queries: CoverTree, forest: Sequence[CoverTree], k: int, exclude_own: bool
+) -> DualTreeSearch:
+    """Search one or more data trees in turn. Each is pruned by the scores of those before it.
+
+    Dimensions that only one tree of a pair has add nothing to a score and are left out.
+    """
+    earlier = None
+    for data in forest:
+        shared = min(queries.points.shape[1], data.points.shape[1])
+        pair = (replace(tree, points=tree.points[:, :shared]) for tree in (queries, data))
+        search = DualTreeSearch(*pair, k, exclude_own)
+        if earlier:
+            search.resume(earlier)
+        search.run()
+        earlier = search
+    return earlier

@@ -1,7 +1,9 @@
 """Exact top-k search by inner product, with cover trees over both the queries and the data."""
 
 from collections.abc import Iterator
-from dataclasses import fields, replace
+from dataclasses import fields
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from formcurve.functions.expressions import over
-from formcurve.llm.cover_tree import CoverTree, DualTreeSearch, build_tree
+from formcurve.llm.cover_tree import CoverTree, build_tree, search_forest
 from formcurve.llm.tasks import Columns, keep, map_batches, scratch, slices, spread
 
 DATA_LEAF = 32
 
+# The most data trees that a task holds while the query trees pass through it.
+SHELF_TREES = 16
+
 TREE = (
     "block long, ids array<long>, points array<{}>, first array<long>, count array<long>,"
     " radius array<double>, first_child array<long>, child_count array<long>"
@@ -33,8 +38,9 @@ def top_k_inner_products(
     """Each query's ``k`` highest scores: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. Each is dealt into blocks by the hash of the id,
-    so that copies of one vector make no block larger, and each block gets a cover tree. Every query
-    tree then descends every data tree, and only ``k`` rows per query leave a pair of blocks. With
+    so that copies of one vector make no block larger, and each block gets a cover tree. The data
+    trees are dealt onto shelves. A query tree travels once to each shelf and descends its trees in
+    turn, pruning by the best scores so far, and only ``k`` rows per query leave a shelf. With
     ``exclude_own`` a query does not find its own id. Integer vectors have exact integer scores.
 
     Ties go to the smaller id, and a query has fewer rows if there are fewer candidates. Rows with
@@ -45,29 +51,41 @@ def top_k_inner_products(
         raise ValueError("k must be positive")
     kinds = [rows.schema["embedding"].dataType.elementType for rows in (queries, data)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for pair in zip(batch["query_tree"], batch["data_tree"]):
-                trees = [_unpack(tree) for tree in pair]
-                shared = min(tree.points.shape[1] for tree in trees)
-                trees = [replace(tree, points=tree.points[:, :shared]) for tree in trees]
-                found = DualTreeSearch(*trees, k, exclude_own).run()
-                yield dict(zip(("query_id", "vec_id", "score"), found))
-
     with scratch() as hold:
         query_trees, _ = _forest(queries, number, query_block, leaf_size=1)
         data_trees, blocks = _forest(data, number, data_block, DATA_LEAF)
-        tree = f"struct({', '.join(TREE_FIELDS)})"
-        query_trees = hold(query_trees).selectExpr("block AS query_block", f"{tree} AS query_tree")
-        data_trees = hold(data_trees).selectExpr("block", f"{tree} AS data_tree")
-        visits = query_trees.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS block")
-        pairs = spread(visits, "block").join(spread(data_trees, "block").hint("merge"), "block")
-        found = map_batches(pairs, search, f"query_id long, vec_id long, score {number}")
+        cores = data.sparkSession.sparkContext.defaultParallelism
+        shelves = max(-(-blocks // SHELF_TREES), min(blocks, cores))
+        tree = f"struct({', '.join(TREE_FIELDS)}) AS tree"
+        shelved = hold(data_trees).selectExpr(f"block % {shelves} AS shelf", "false AS asks", tree)
+        visits = hold(query_trees).selectExpr(
+            f"explode(sequence(0L, {shelves - 1}L)) AS shelf", "true AS asks", tree
+        )
+        trees = shelved.unionByName(visits).repartitionById(shelves, F.col("shelf").cast("int"))
+        found = map_batches(
+            trees.sortWithinPartitions("shelf", "asks"),
+            partial(_search_shelves, k=k, exclude_own=exclude_own),
+            f"query_id long, vec_id long, score {number}",
+        )
         rank = f"row_number() {over(['query_id'], 'score DESC, vec_id')} AS rank"
         return keep(found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}"))
 
 
+def _search_shelves(
+    batches: Iterator[pa.RecordBatch], k: int, exclude_own: bool
+) -> Iterator[Columns]:
+    """A shelf's data trees come first and are held. Its query trees are taken one at a time."""
+    rows = (row for batch in batches for row in batch.to_struct_array())
+    for _, shelf in groupby(rows, lambda row: row["shelf"].as_py()):
+        held = []
+        for row in shelf:
+            if not row["asks"].as_py():
+                held.append(_unpack(row["tree"]))
+            elif held:
+                found = search_forest(_unpack(row["tree"]), held, k, exclude_own).found()
+                yield dict(zip(("query_id", "vec_id", "score"), found))
+
+
 def _forest(rows: DataFrame, number: str, block_size: int, leaf_size: int) -> tuple[DataFrame, int]:
     """One row with a cover tree for each block of the usable vectors, and the number of blocks."""
     finite = "x IS NOT NULL AND abs(CAST(x AS DOUBLE)) < CAST('Infinity' AS DOUBLE)"

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formcurve.llm import queries
-from formcurve.llm.cover_tree import DualTreeSearch, build_tree
+from formcurve.llm.cover_tree import DualTreeSearch, build_tree, search_forest
 from formcurve.llm.top_k import top_k_inner_products
 from tests.llm.corpus import SAMPLE, with_clashing_columns
 
@@ -51,6 +51,19 @@ def test_clusters_are_pruned():
     assert search(centres + draw.integers(-9, 9, centres.shape), 5, 8).pairs_scored < 0.25 * 200_000
 
 
+def test_scores_from_earlier_trees_prune_later_ones():
+    points, ids = np.random.default_rng(0).integers(-500, 500, (2000, 3)), np.arange(2000)
+    asking = build_tree(ids[::50], points[::50], 1)
+    forest = [build_tree(ids[part::10], points[part::10], 4) for part in range(10)]
+    together = search_forest(asking, forest, 5, exclude_own=True)
+    apart = sum(search_forest(asking, [tree], 5, exclude_own=True).pairs_scored for tree in forest)
+    data = dict(enumerate(points.tolist()))
+    expected = every_pair({i: data[i] for i in range(0, 2000, 50)}, data, 5)
+    found = zip(*(column.tolist() for column in together.found()))
+    assert sorted(found) == sorted((query, i, score) for query, _, i, score in expected)
+    assert together.pairs_scored < 0.75 * apart
+
+
 def vectors(spark, rows, kind):
     ids, embeddings = [row[0] for row in rows], [row[1] for row in rows]
     columns = {
@@ -60,15 +73,16 @@ def vectors(spark, rows, kind):
     return with_clashing_columns(spark, columns)
 
 
+@pytest.mark.parametrize("data_block", [60, 3])
 @pytest.mark.parametrize("kind", [pa.int32(), pa.float32()])
-def test_many_blocks_with_copies_and_odd_rows(spark, kind):
+def test_many_blocks_with_copies_and_odd_rows(spark, kind, data_block):
     draw = np.random.default_rng(1)
     data = dict(enumerate([*draw.integers(-4, 5, (200, 6)).tolist(), *[[4] * 6] * 100, [9], []]))
     unusable = [(400, None), (401, [9, None]), (None, [99] * 6)]
     if kind == pa.float32():
         unusable += [(402, [float("nan")]), (403, [float("inf")]), (404, [float("-inf")])]
     rows = vectors(spark, [*data.items(), (3, data[3]), *unusable], kind)
-    found = top_k_inner_products(rows, rows, 4, query_block=100, data_block=60)
+    found = top_k_inner_products(rows, rows, 4, query_block=100, data_block=data_block)
     assert sorted(map(tuple, found.collect())) == every_pair(data, data, 4)
 
 
