@@ -15,13 +15,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcurve.functions.expressions import THROUGH_THIS_ROW, named, over
 from formcurve.llm import arrays
 from formcurve.llm.ngrams import START, count_ngrams, gram_windows, mask, within
-from formcurve.llm.tasks import keep, scratch
+from formcurve.llm.tasks import file_system, keep, scratch
 from formcurve.operators.skew import sized_lookup
 
 # Weights are whole numbers of this fraction of a nat, so that their sums depend on no order.
@@ -81,6 +82,26 @@ class HashArrays:
         return weights, known
 
 
+@dataclass(frozen=True)
+class ArrayFiles:
+    """Where :class:`HashArrays` lie. Tasks read them there, so the application never holds them."""
+
+    order: int
+    files: list[str]
+    complete: bool
+
+    def load(self) -> HashArrays:
+        ranges = {}
+        for system, path in map(file_system, self.files):
+            with pq.ParquetFile(path, filesystem=system) as file:
+                for row in file.iter_batches(batch_size=1, use_threads=False):
+                    columns = [row[name].flatten().to_numpy() for name in ("hashes", "weights")]
+                    ranges[row["hash_range"][0].as_py()] = columns
+        nothing = np.empty(0, np.int64), np.empty(0, np.int32)
+        hashes, weights = map(np.concatenate, zip(nothing, *map(ranges.pop, sorted(ranges))))
+        return HashArrays(self.order, hashes, weights, self.complete)
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
     """The models of all languages. ``arrays`` can be written as Parquet and read again.
@@ -91,15 +112,15 @@ class KneserNeyModel:
     order: int
     arrays: DataFrame
 
+    def frequent_files(self) -> ArrayFiles:
+        """Write the part whose size :func:`train_kneser_ney` has bounded to the shared folder."""
+        stored = keep(self.arrays.where("frequent").hint("rebalance"))
+        complete = self.arrays.where("NOT frequent").isEmpty()
+        return ArrayFiles(self.order, stored.inputFiles(), complete)
+
     def frequent_part(self) -> HashArrays:
-        """Fetch the arrays whose size :func:`train_kneser_ney` has bounded, one by one."""
-        fetched = {
-            row.hash_range: (np.array(row.hashes, np.int64), np.array(row.weights, np.int32))
-            for row in self.arrays.where("frequent").toLocalIterator(prefetchPartitions=True)
-        }
-        nothing = np.empty(0, np.int64), np.empty(0, np.int32)
-        hashes, weights = map(np.concatenate, zip(nothing, *map(fetched.pop, sorted(fetched))))
-        return HashArrays(self.order, hashes, weights, self.arrays.where("NOT frequent").isEmpty())
+        """That part in this process, to inspect it or to score a few texts."""
+        return self.frequent_files().load()
 
     def rare_entries(self) -> DataFrame:
         """``hash`` and ``weight`` of all other entries."""

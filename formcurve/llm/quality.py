@@ -91,13 +91,13 @@ def _scores(
     texts: DataFrame, model: KneserNeyModel, hold: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Each row's statistics and log probability, from one pass over the texts."""
-    frequent = model.frequent_part()
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+    frequent = model.frequent_files()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        known = frequent.load()
         for batch in slices(batches):
             for _, rows in by_language(batch):
-                units, missing = shared.value.score(rows["text"], rows["lang_hash"][0].as_py())
+                units, missing = known.score(rows["text"], rows["lang_hash"][0].as_py())
                 data, offsets = arrays.flat_bytes(rows["text"])
                 yield text_statistics(rows["text"]) | {
                     "doc_id": rows["doc_id"],
@@ -112,7 +112,6 @@ def _scores(
     hashed = texts.selectExpr("*", "xxhash64(lang) AS lang_hash")
     scored = map_batches(hashed, score, f"{numbers}, lang string, missing array<long>")
     scored = hold(scored.withColumn("row", F.monotonically_increasing_id()))
-    shared.destroy()
     if frequent.complete:
         return scored
     rest = (
