@@ -11,6 +11,8 @@ With every set sorted rarest shingle first, two sets can only be similar if thei
 
 No pair of documents is ever a row. A large family of near copies becomes several blocks whose pairs
 go to different tasks, and a passage that many documents share sorts behind their prefixes.
+
+Counting links takes every such pair of blocks. Components alone do not: see :func:`_spanned_roots`.
 """
 
 from collections.abc import Callable
@@ -25,7 +27,7 @@ from formcurve.llm.components import connected_components
 from formcurve.llm.prefix_groups import LINKS, link_blocks
 from formcurve.llm.shingles import shingle_sets
 from formcurve.llm.tasks import keep, map_batches, scratch, spread
-from formcurve.operators.skew import salted_lookup, with_group_values
+from formcurve.operators.skew import salted_lookup, sized_lookup, with_group_values, with_position
 
 Hold = Callable[[DataFrame], DataFrame]
 
@@ -39,15 +41,23 @@ BLOCK_SHINGLES = 1 << 18
 # The most shingles whose frequencies are sent to every executor, at sixteen bytes each.
 HOT_SHINGLES = 100_000
 
+# A shingle is crowded if it is in the prefixes of more blocks than this.
+CROWD_BLOCKS = 16
+
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_members: int = BLOCK_MEMBERS
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    block_members: int = BLOCK_MEMBERS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles are at least ``threshold`` similar.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and
     ``n_links`` (the other documents it links to, copies included). No link is lost or invented
-    unless two shingles share a 64-bit hash.
+    unless two shingles share a 64-bit hash. Without ``count_links`` there is no ``n_links``; the
+    components are the same, and a family of near copies costs its size and not the square of it.
 
     A text with fewer words is one shingle. Null and wordless texts have none and link to nothing.
     Rows with the same id are one document; if their texts differ, a fixed one of them counts. Rows
@@ -68,19 +78,15 @@ def jaccard_components(
             sets = briefly(_one_each(whole, suspects))
             members = hold(_members(_shared_shingles(sets, briefly), suspects, prefix))
         blocks = hold(_blocks(members, block_members))
-        pairs = _block_pairs(blocks, least, hold)
-        links = hold(map_batches(pairs, partial(link_blocks, threshold=least), LINKS))
-        roots = connected_components(links.select("doc_id", "root")).toDF("representative", "root")
-        degrees = links.groupBy("doc_id").sum("links").toDF("representative", "links")
-        linked = degrees.join(roots, "representative", "left")
-        return keep(
-            salted_lookup(documents, linked, ["representative"], "doc_id").selectExpr(
-                "doc_id",
-                "size AS n_shingles",
-                "coalesce(root, representative) AS component_id",
-                "copies - 1 + coalesce(links, 0) AS n_links",
-            )
-        )
+        result = ["doc_id", "size AS n_shingles", "coalesce(root, representative) AS component_id"]
+        if count_links:
+            linked = _counted_roots(blocks, least, hold)
+            result.append("copies - 1 + coalesce(links, 0) AS n_links")
+        else:
+            linked = _spanned_roots(members, blocks, block_members, least, hold)
+        linked = linked.withColumnRenamed("node", "representative")
+        placed = salted_lookup(documents, linked, ["representative"], "doc_id")
+        return keep(placed.selectExpr(*result))
 
 
 def _with_representatives(sets: DataFrame) -> DataFrame:
@@ -192,23 +198,98 @@ def _blocks(members: DataFrame, block_members: int) -> DataFrame:
     )
 
 
-def _block_pairs(blocks: DataFrame, least: Fraction, hold: Hold) -> DataFrame:
-    """The ``left`` and ``right`` groups of blocks whose prefixes meet; only left for one alone."""
-    summary = "struct(block, smallest, largest)"
-    index = blocks.selectExpr("explode(shingles) AS shingle", f"{summary} AS b")
+def _counted_roots(blocks: DataFrame, least: Fraction, hold: Hold) -> DataFrame:
+    """Each linked ``node`` with its ``root`` and ``links``, from all pairs of blocks that meet."""
+    index = _prefix_index(blocks)
+    meetings = hold(_meetings(index, index, least).where("left_block < right_block"))
+    links = hold(_verified(_with_lone_blocks(_paired(meetings, blocks, blocks), blocks), least))
+    degrees = links.groupBy("doc_id").sum("links").toDF("node", "links")
+    return degrees.join(connected_components(links.select("doc_id", "root")), "node", "left")
+
+
+def _spanned_roots(
+    members: DataFrame, blocks: DataFrame, block_members: int, least: Fraction, hold: Hold
+) -> DataFrame:
+    """``node`` and ``root``, without verifying most pairs that other links connect anyway.
+
+    The blocks of a crowded shingle first meet only their neighbours in a chain, which joins nearly
+    all of a family. A link that this misses matters only between two components, and then one of
+    its ends lies outside the shingle's largest component. These strays get blocks of their own,
+    which meet all blocks of the shingle, so the result is exact.
+    """
+    index = hold(with_group_values(_prefix_index(blocks), ["shingle"], "block", crowd="count(*)"))
+    sparse, crowded = (index.where(f"crowd {sign} {CROWD_BLOCKS}") for sign in ("<=", ">"))
+    meetings = _meetings(sparse, sparse, least).where("left_block < right_block")
+    meetings = hold(meetings.unionByName(_neighbours(crowded)).distinct())
+    links = _verified(_with_lone_blocks(_paired(meetings, blocks, blocks), blocks), least)
+    roots = connected_components(links.select("doc_id", "root"))
+    if crowded.isEmpty():
+        return roots
+    strays = hold(_strays(members, roots, crowded, hold))
+    if strays.isEmpty():
+        return roots
+    stray_blocks = hold(_blocks(strays, block_members))
+    meetings = hold(_meetings(_prefix_index(stray_blocks), crowded, least))
+    links = _verified(_paired(meetings, stray_blocks, blocks), least)
+    return connected_components(links.select("doc_id", "root").union(roots))
+
+
+def _neighbours(index: DataFrame) -> DataFrame:
+    """Each block with the next of a shingle. All shingles use one order, so few pairs differ."""
+    places = with_position(index, ["shingle"], "shiftright(block, 56)", "block")
+    following = places.selectExpr("shingle", "position - 1 AS position", "block AS right_block")
+    return places.join(following, ["shingle", "position"]).selectExpr(
+        "block AS left_block", "right_block"
+    )
+
+
+def _strays(members: DataFrame, roots: DataFrame, crowded: DataFrame, hold: Hold) -> DataFrame:
+    """The members outside the largest component of any crowded shingle in their prefix."""
+    postings = members.join(roots.toDF("doc_id", "root"), "doc_id", "left").selectExpr(
+        "doc_id", "coalesce(root, doc_id) AS component", "explode(prefix) AS shingle"
+    )
+    leaders = hold(
+        postings.groupBy("shingle", "component")
+        .count()
+        .groupBy("shingle")
+        .agg(*named(leader="max(struct(count, component)).component"))
+        .join(crowded.select("shingle").distinct(), "shingle")
+    )
+    outside = sized_lookup(postings, leaders, leaders.count(), ["shingle"], "doc_id")
+    return members.join(outside.where("component <> leader").select("doc_id").distinct(), "doc_id")
+
+
+def _prefix_index(blocks: DataFrame) -> DataFrame:
+    return blocks.selectExpr("explode(shingles) AS shingle", "block", "smallest", "largest")
+
+
+def _meetings(left: DataFrame, right: DataFrame, least: Fraction) -> DataFrame:
+    """The blocks of two indexes that share a prefix shingle and have sets of fitting sizes."""
+    summary = "struct(block, smallest, largest) AS {}".format
     long_enough = f"{{}}.largest * {least.denominator} >= {{}}.smallest * {least.numerator}".format
-    meetings = hold(
-        index.withColumnRenamed("b", "a")
-        .join(index, "shingle")
-        .where(f"a.block < b.block AND {long_enough('a', 'b')} AND {long_enough('b', 'a')}")
+    return (
+        left.selectExpr("shingle", summary("a"))
+        .join(right.selectExpr("shingle", summary("b")), "shingle")
+        .where(f"{long_enough('a', 'b')} AND {long_enough('b', 'a')}")
         .selectExpr("a.block AS left_block", "b.block AS right_block")
         .distinct()
     )
-    left, right = (
-        blocks.selectExpr(f"block AS {side}_block", f"groups AS {side}")
-        for side in ("left", "right")
-    )
-    across = meetings.join(left, "left_block").join(right, "right_block")
+
+
+def _paired(meetings: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Add the ``left`` and ``right`` groups to each meeting."""
+    for side, blocks in (("left", left), ("right", right)):
+        groups = blocks.selectExpr(f"block AS {side}_block", f"groups AS {side}")
+        meetings = meetings.join(groups, f"{side}_block")
+    return meetings
+
+
+def _with_lone_blocks(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add each block as a pair without a right side, for the links within it."""
     alone = blocks.where("population > 1").selectExpr("block AS left_block", "groups AS left")
-    pairs = across.unionByName(alone, allowMissingColumns=True)
-    return spread(pairs, "left_block", "right_block").select("left", "right")
+    return pairs.unionByName(alone, allowMissingColumns=True)
+
+
+def _verified(pairs: DataFrame, least: Fraction) -> DataFrame:
+    groups = spread(pairs, "left_block", "right_block").select("left", "right")
+    return map_batches(groups, partial(link_blocks, threshold=least), LINKS)

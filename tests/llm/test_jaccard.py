@@ -39,7 +39,7 @@ def edited(text: str, draw: random.Random, edits: int) -> str:
 
 
 @pytest.mark.parametrize(("width", "threshold"), [(4, "0.85"), (1, "0.5")])
-def test_families_chains_and_odd_rows(spark, width, threshold):
+def test_families_chains_and_odd_rows(spark, monkeypatch, width, threshold):
     draw, passage, long_text = random.Random(5), prose(0, 70), prose(1, 150_000)
     family = [edited(prose(2, 120), draw, draw.randrange(5)) for _ in range(120)]
     chain = [" ".join(prose(3, 400).split()[at : at + 100]) for at in range(0, 300, 6)]
@@ -51,8 +51,37 @@ def test_families_chains_and_odd_rows(spark, width, threshold):
     numbered = dict(zip(draw.sample(range(-500, 500), len(texts)), texts))
     repeated = list(numbered.items())[::7]
     ids, rows = zip(*numbered.items(), *repeated, (None, family[0]))
-    found = jaccard_components(documents(spark, rows, ids), width, float(threshold), 16)
-    assert sorted(map(tuple, found.collect())) == all_pairs(numbered, width, threshold)
+    docs, expected = documents(spark, rows, ids), all_pairs(numbered, width, threshold)
+    found = jaccard_components(docs, width, float(threshold), 16)
+    assert sorted(map(tuple, found.collect())) == expected
+    monkeypatch.setattr(jaccard, "CROWD_BLOCKS", 2)
+    found = jaccard_components(docs, width, float(threshold), 2, count_links=False)
+    assert sorted(map(tuple, found.collect())) == [row[:3] for row in expected]
+
+
+def test_components_alone_verify_a_small_share_of_a_large_family(spark, monkeypatch):
+    verify, verified = jaccard._verified, []
+
+    def counted(pairs, least):
+        verified.append(pairs.count())
+        return verify(pairs, least)
+
+    monkeypatch.setattr(jaccard, "_verified", counted)
+    docs = documents(spark, [f"{prose(2, 100)} copy{number}" for number in range(2000)])
+    found = jaccard_components(docs, block_members=4, count_links=False)
+    assert found.groupBy("component_id").count().collect() == [(0, 2000)]
+    assert sum(verified) <= 2 * 2000 / 4
+
+
+def test_strays_find_the_links_that_neighbours_miss(spark, monkeypatch):
+    neighbours = jaccard._neighbours
+    monkeypatch.setattr(jaccard, "_neighbours", lambda index: neighbours(index).limit(0))
+    monkeypatch.setattr(jaccard, "CROWD_BLOCKS", 1)
+    draw = random.Random(3)
+    texts = [edited(prose(n % 2, 120), draw, draw.randrange(6)) for n in range(90)]
+    found = jaccard_components(documents(spark, texts), block_members=1, count_links=False)
+    expected = all_pairs(dict(enumerate(texts)), 5, "0.8")
+    assert sorted(map(tuple, found.collect())) == [row[:3] for row in expected]
 
 
 def test_sets_with_both_hot_and_other_shared_shingles(spark, monkeypatch):
@@ -77,5 +106,6 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     assert roots == dict.fromkeys(range(1, 60), 0) | dict.fromkeys(range(101, 201), 100)
 
 
-def test_empty_table(spark):
-    assert jaccard_components(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [True, False])
+def test_empty_table(spark, count_links):
+    assert jaccard_components(documents(spark, []), count_links=count_links).collect() == []
