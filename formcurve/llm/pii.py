@@ -11,7 +11,7 @@ from formcurve.operators.skew import salted_lookup
 
 # Kinds whose separators are a matter of writing: only their digits and letters tell them apart.
 IS_NUMBER = one_of("kind", ("card", "iban", "phone", "ssn"))
-IGNORES_CASE = one_of("kind", ("email", "ipv6"))
+IGNORES_CASE = one_of("kind", ("email", "ipv6", "mac"))
 IS_FEMALE_FORM = (
     f"kind = 'family_name' AND body RLIKE '({patterns.MALE_ENDINGS}){patterns.FEMALE_SUFFIX}$'"
 )
@@ -35,10 +35,11 @@ TEXT_KEY = "struct(doc_id AS id, xxhash64(text) AS content) AS text_key"
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """The rows with surrogates in ``text``, and ``entities``: each mention's kind and surrogate.
 
-    Found are e-mail and IP addresses, phone, card, account and social security numbers, passwords
-    and keys, and names that follow a title or start with a listed given name. A name that was found
-    is also replaced wherever else the document uses a part of it. A given name that is not listed
-    takes its gender from most of the titles before it in the corpus, or else from its ending.
+    Found are street, e-mail, IP and hardware addresses, phone, card, account and social security
+    numbers, passwords, keys and web tokens, and names that follow a title or start with a listed
+    given name. A name that was found is also replaced wherever else the document uses a part of
+    it. A given name that is not listed takes its gender from most of the titles before it in the
+    corpus, or else from its ending.
 
     One entity has one surrogate in the whole corpus, however it is spaced or capitalised; different
     entities have different ones; and no surrogate is an entity found anywhere. The same ``secret``

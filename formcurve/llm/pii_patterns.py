@@ -21,6 +21,8 @@ WORD_END = f"(?!{_WORD_CHARACTER})"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
+_NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
+_STREET_TYPE = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd)"
 _SECRET_LABEL = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|secret[_-]?key)"
 
 # Earlier kinds win where two could match. Every repetition is bounded or possessive.
@@ -32,6 +34,8 @@ KINDS = (
         r"\.\p{L}{2,24}",
     ),
     Kind("secret", "A[KS]IA", "[0-9A-Z]{16}"),
+    Kind("secret", "AIza", r"[\w-]{35}"),
+    Kind("secret", "eyJ", r"[\w-]{8,4096}+\.[\w-]{8,}+\.[\w-]{8,}+"),
     Kind("secret", "gh[pousr]_|xox[abp]-|sk[-_](?:live_|test_)?", "[0-9A-Za-z][0-9A-Za-z_-]{19,}+"),
     Kind(
         "secret",
@@ -54,6 +58,8 @@ KINDS = (
         "",
         rf"[0-9A-Fa-f]{{4}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})",
     ),
+    Kind("mac", "", "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}"),
+    Kind("street", r"(?=\d)(?<!\b[Ii]n )", rf"\d{{1,5}}(?: {_NAME_WORD}){{1,3}}", f" {_STREET_TYPE}"),
 )
 
 # Words that announce a woman's name, a man's, or anyone's.
@@ -64,8 +70,6 @@ TITLES = f"{FEMALE_TITLES} {MALE_TITLES} Dr Prof"
 # Last letters that suggest a woman's given name where no list or title tells.
 FEMALE_GIVEN_ENDINGS = "aаяαη"
 
-_NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
-
 
 class Script(NamedTuple):
     """Common names in one script, and syllables to coin more."""

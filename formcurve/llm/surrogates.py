@@ -14,6 +14,7 @@ PROPOSALS = 4
 EXACT_ATTEMPTS = 3
 
 ENTITY = ("kind", "value", "female")
+TAKES_NAME = "kind IN ('given_name', 'family_name', 'street')"
 
 
 def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
@@ -22,7 +23,7 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     Every entity proposes a few surrogates, drawn from a hash of the secret and itself. A proposal
     fails if it is a real value, is taken already, or has a better claimant. Entities left without
     one try again, and after a few attempts with ever longer proposals, so even a format or a name
-    list that is used up ends with all surrogates distinct. The secret shows in Spark's plans.
+    list that is used up ends with all surrogates distinct.
     """
     with scratch() as hold:
         entities = hold(entities.selectExpr(*ENTITY, "CAST(NULL AS STRING) AS surrogate"))
@@ -47,16 +48,21 @@ def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
 
 
 def _proposals(entities: DataFrame, secret: str, attempt: int) -> DataFrame:
-    inner = f"sha2(concat_ws('|', {literal(secret)}, kind, {attempt}, choice, value), 256)"
+    """The secret comes in as data, since a literal would show in Spark's plans and event logs."""
+    key = entities.sparkSession.sql("VALUES (?)", [secret]).scalar()
+    inner = f"sha2(concat_ws('|', secret, kind, {attempt}, choice, value), 256)"
     extra = max(attempt - EXACT_ATTEMPTS + 1, 0)
     return (
         entities.selectExpr("*", f"explode(sequence(1, {PROPOSALS})) AS choice")
-        .selectExpr("*", f"sha2(concat({literal(secret)}, {inner}), 256) AS seed")
+        .withColumn("secret", key)
+        .selectExpr("* EXCEPT (secret)", f"sha2(concat(secret, {inner}), 256) AS seed")
         .selectExpr("*", f"explode(array({_scrambled(extra)})) AS scrambled")
+        .selectExpr("*", f"explode(array(if({TAKES_NAME}, {_name(attempt)}, NULL))) AS name")
         .selectExpr(
             *("kind", "value", "choice", "seed"),
             f"""explode(array(CASE
-                WHEN kind IN ('given_name', 'family_name') THEN {_name(attempt)}
+                WHEN kind IN ('given_name', 'family_name') THEN name
+                WHEN kind = 'street' THEN concat({_house_number()}, ' ', name)
                 WHEN kind = 'email' THEN {_email()}
                 WHEN kind = 'card' THEN {_card()}
                 WHEN kind = 'iban' THEN {_iban()}
@@ -83,7 +89,7 @@ def _scrambled(extra: int) -> str:
     def draw(alphabet: str) -> str:
         return f"substr({literal(alphabet)}, 1 + {_below(len(alphabet), 'i')}, 1)"
 
-    is_hex = "kind IN ('secret', 'ipv6') AND value RLIKE '^[0-9A-Fa-f:-]+$'"
+    is_hex = "kind IN ('secret', 'ipv6', 'mac') AND value RLIKE '^[0-9A-Fa-f:-]+$'"
     classes = " ".join(
         f"WHEN c RLIKE {literal(members)} THEN {draw(alphabet)}"
         for members, alphabet in ALPHABETS.items()
@@ -102,7 +108,7 @@ def _name(syllables: int) -> str:
     cases = []
     for script in SCRIPTS:
         listed = f"""CASE
-            WHEN kind = 'family_name' THEN {_pick(script.family, "'name'")}
+            WHEN kind <> 'given_name' THEN {_pick(script.family, "'name'")}
             WHEN female THEN {_pick(script.female, "'name'")}
             ELSE {_pick(script.male, "'name'")}
         END"""
@@ -112,6 +118,11 @@ def _name(syllables: int) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
+def _house_number() -> str:
+    """As many digits as the address starts with, the first of them not 0."""
+    return f"concat(1 + {_below(9, "'house'")}, substr(substring_index(scrambled, ' ', 1), 2))"
+
+
 def _email() -> str:
     """An address under the same top-level domain."""
     domain = "substring_index(value, '.', -1)"
