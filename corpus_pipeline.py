@@ -28,7 +28,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies and of repeated rows, keep one with the smallest id."""
-    firsts = jaccard_components(docs).where("doc_id = component_id")
+    firsts = jaccard_components(docs, count_links=False).where("doc_id = component_id")
     return _with_ids(docs, firsts).dropDuplicates(["doc_id"])
 
 
