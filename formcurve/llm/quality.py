@@ -26,6 +26,9 @@ CONTENT[0xC0:] = True
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
 
+# The 64-bit words of the bitmap that marks the hashes of repeated texts.
+BITMAP_WORDS = 1 << 18
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -55,6 +58,9 @@ def quality_verdicts(
     text's, per character of content. Padding a text with symbols therefore raises it, even where
     the corpus has so much of such padding that the model predicts it well.
 
+    Exact copies in a language count as one document, in the default model and in the band, so
+    adding copies changes no verdict.
+
     Null and empty texts have no words, fail the base rules and have no perplexity; any other text
     without content is rejected too. Null languages are judged together. Repeated rows and null ids
     each give their row, limits themselves are within the band, and other columns are ignored.
@@ -64,7 +70,8 @@ def quality_verdicts(
     )
     too_repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     with scratch() as hold:
-        scored = _scores(texts, model or train_kneser_ney(texts), hold).selectExpr(
+        model = model or train_kneser_ney(_distinct(texts, hold))
+        scored = _scores(texts, model, hold).selectExpr(
             "*",
             f"n_words < {rules.min_words} OR {too_repetitive} AS base_failed",
             f"try_divide(-units / {UNITS_PER_NAT}D, content_chars) AS entropy",
@@ -87,6 +94,22 @@ def quality_verdicts(
         )
 
 
+def _distinct(texts: DataFrame, hold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each ``lang`` and ``text`` once.
+
+    Only texts whose hash is marked as repeated are shuffled. They are compared whole, so a text
+    that shares its mark by chance costs time but is not lost.
+    """
+    hashed = texts.selectExpr("lang", "text", "xxhash64(lang, text) AS hash")
+    word, bit = named(word=f"pmod(hash >> 6, {BITMAP_WORDS})"), "shiftleft(1L, int(hash & 63))"
+    repeated = hashed.groupBy("hash").count().where("count > 1")
+    bitmap = hold(repeated.groupBy(*word).agg(*named(bits=f"bit_or({bit})")))
+    looked_up = hashed.select("*", *word).join(F.broadcast(bitmap), "word", "left")
+    marked = F.expr(f"(coalesce(bits, 0) & {bit}) <> 0")
+    single = looked_up.where(~marked).select("lang", "text")
+    return single.union(looked_up.where(marked).select("lang", "text").distinct())
+
+
 def _scores(
     texts: DataFrame, model: KneserNeyModel, hold: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -102,14 +125,15 @@ def _scores(
                 yield text_statistics(rows["text"]) | {
                     "doc_id": rows["doc_id"],
                     "lang": rows["lang"],
+                    "text_hash": rows["text_hash"],
                     "content_chars": arrays.sums(CONTENT[data], offsets),
                     "units": units,
                     "missing": missing,
                 }
 
-    counts = ("doc_id", *STATISTICS, "content_chars", "units")
+    counts = ("doc_id", "text_hash", *STATISTICS, "content_chars", "units")
     numbers = ", ".join(f"{name} long" for name in counts)
-    hashed = texts.selectExpr("*", "xxhash64(lang) AS lang_hash")
+    hashed = texts.selectExpr("*", "xxhash64(lang) AS lang_hash", "xxhash64(text) AS text_hash")
     scored = map_batches(hashed, score, f"{numbers}, lang string, missing array<long>")
     scored = hold(scored.withColumn("row", F.monotonically_increasing_id()))
     if frequent.complete:
@@ -128,12 +152,14 @@ def _scores(
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's band, from histograms of all its documents."""
+    """Each language's band, from histograms of all its distinct texts."""
     quartiles = "percentile(step / 1000D, array(0.25, 0.5, 0.75), count)"
     spread = f"{literal(rules.deviations / NORMAL_IQR)} * (quartiles[2] - quartiles[0])"
     bins = named(step="rint(1000 * entropy)", size="rint(8 * ln(content_chars))")
     return (
-        scored.groupBy("lang", *bins)
+        scored.select("lang", "text_hash", *bins)
+        .distinct()
+        .groupBy("lang", "step", "size")
         .count()
         .groupBy("lang")
         .agg(

@@ -99,6 +99,23 @@ def test_odd_rows_and_both_ends_of_the_band(spark):
     assert not predictable.base_failed and predictable.perplexity < predictable.min_perplexity
 
 
+def padded(seed: int) -> str:
+    """Prose deliberately corrupted with symbols, made up for the tests."""
+    return " ".join(f"{word} #*$%&" for word in prose(seed, 300).split())
+
+
+def test_copies_in_a_third_of_the_rows_change_no_verdict(spark):
+    clean, junk = [prose(seed, 300) for seed in range(200)], [padded(seed) for seed in (200, 201)]
+    texts = [*clean, *junk]
+    alone = by_id(quality_verdicts(documents(spark, texts)))
+    texts += [clean[0]] * (len(texts) // 2)
+    found = by_id(quality_verdicts(documents(spark, texts)))
+    assert [found[at]["kept"] for at in range(len(texts))] == [text in clean for text in texts]
+    for doc_id, text in enumerate(texts):
+        assert not found[doc_id]["base_failed"]
+        assert found[doc_id] == alone[texts.index(text)] | {"doc_id": doc_id}
+
+
 def test_sample_keeps_good_documents_and_rejects_poor_ones(spark):
     found = by_id(queries.perplexity_quality(spark, SAMPLE))
     for row in sample_rows("documents"):
