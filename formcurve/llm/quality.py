@@ -18,6 +18,7 @@ from formcurve.llm.text_statistics import STATISTICS, text_statistics
 from formcurve.operators.skew import sized_lookup
 
 UNKNOWN_LANGUAGE = "und"
+ALL_LANGUAGES = "mul"
 
 # Bytes that start a character of content: ASCII letters and digits, and all beyond ASCII.
 CONTENT = arrays.byte_class(f"{string.ascii_letters}{string.digits}".encode())
@@ -37,7 +38,8 @@ class QualityRules:
     A language's band lies around the median log perplexity of its documents that pass the base
     rules. It reaches ``deviations`` robust standard deviations to either side, and at least the
     factor ``min_factor``. For a document shorter than the median it widens with the root of the
-    shortfall, as sampling error does. A language with under ``min_documents`` has no band.
+    shortfall, as sampling error does. A language with under ``min_documents`` such documents is
+    judged by the band of all languages together.
     """
 
     min_words: int = 50
@@ -59,34 +61,43 @@ def quality_verdicts(
     the corpus has so much of such padding that the model predicts it well.
 
     Exact copies in a language count as one document, in the default model and in the band, so
-    adding copies changes no verdict.
+    adding copies changes no verdict. A language too rare for a band of its own is judged as if the
+    whole corpus were one language. Unless a ``model`` is given, that takes a second model and
+    another pass over all texts.
 
     Null and empty texts have no words, fail the base rules and have no perplexity; any other text
     without content is rejected too. Null languages are judged together. Repeated rows and null ids
     each give their row, limits themselves are within the band, and other columns are ignored.
     """
-    texts = docs.selectExpr(
-        "doc_id", f"coalesce(CAST(lang AS STRING), '{UNKNOWN_LANGUAGE}') AS lang", TEXT_BYTES
-    )
-    too_repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+    lang = f"coalesce(CAST(lang AS STRING), '{UNKNOWN_LANGUAGE}')"
+    texts = docs.selectExpr("doc_id", f"{lang} AS lang", f"{lang} AS own_lang", TEXT_BYTES)
+    too_few = f"documents < {rules.min_documents}"
     with scratch() as hold:
-        model = model or train_kneser_ney(_distinct(texts, hold))
-        scored = _scores(texts, model, hold).selectExpr(
-            "*",
-            f"n_words < {rules.min_words} OR {too_repetitive} AS base_failed",
-            f"try_divide(-units / {UNITS_PER_NAT}D, content_chars) AS entropy",
-        )
-        bands = hold(_bands(scored.where("NOT base_failed AND entropy IS NOT NULL"), rules))
+        scored = _measured(texts, rules, model, hold)
+        bands = hold(_bands(scored, rules))
+        banded = sized_lookup(scored, bands, bands.count(), ["lang"], "doc_id")
+        rare = bands.where(too_few).selectExpr("lang AS own_lang", "documents")
+        if rare_languages := rare.count():
+            as_one = {"lang": F.lit(ALL_LANGUAGES)}
+            if model:
+                pooled = scored.withColumns(as_one)
+            else:
+                pooled = _measured(texts.withColumns(as_one), rules, None, hold)
+            band = hold(_bands(pooled, rules).drop("documents"))
+            banded = banded.where(f"({too_few}) IS NOT TRUE").unionByName(
+                sized_lookup(pooled, rare, rare_languages, ["own_lang"], "doc_id")
+                .where(too_few)
+                .join(F.broadcast(band), "lang")
+            )
+        shortfall = "greatest(1, try_divide(usual_chars, content_chars))"
         return keep(
-            sized_lookup(scored, bands, bands.count(), ["lang"], "doc_id")
-            .selectExpr("*", "greatest(1, try_divide(usual_chars, content_chars)) AS shortfall")
+            banded.selectExpr("*", f"{shortfall} AS shortfall")
             .selectExpr("*", "reach * sqrt(shortfall) AS room")
             .selectExpr(
                 "doc_id",
                 *STATISTICS,
                 "base_failed",
-                "NOT base_failed AND entropy IS NOT NULL"
-                " AND coalesce(abs(entropy - centre) <= room, true) AS kept",
+                "NOT base_failed AND entropy IS NOT NULL AND abs(entropy - centre) <= room AS kept",
                 "exp(entropy) AS perplexity",
                 "exp(centre - room) AS min_perplexity",
                 "exp(centre + room) AS max_perplexity",
@@ -94,6 +105,22 @@ def quality_verdicts(
         )
 
 
+def _measured(
+    texts: DataFrame,
+    rules: QualityRules,
+    model: KneserNeyModel | None,
+    hold: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Each row's scores with ``base_failed`` and ``entropy``, by default under a model of them."""
+    too_repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+    scored = _scores(texts, model or train_kneser_ney(_distinct(texts, hold)), hold)
+    return scored.drop("missing").selectExpr(
+        "*",
+        f"n_words < {rules.min_words} OR {too_repetitive} AS base_failed",
+        f"try_divide(-units / {UNITS_PER_NAT}D, content_chars) AS entropy",
+    )
+
+
 def _distinct(texts: DataFrame, hold: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each ``lang`` and ``text`` once.
 
@@ -125,6 +152,7 @@ def _scores(
                 yield text_statistics(rows["text"]) | {
                     "doc_id": rows["doc_id"],
                     "lang": rows["lang"],
+                    "own_lang": rows["own_lang"],
                     "text_hash": rows["text_hash"],
                     "content_chars": arrays.sums(CONTENT[data], offsets),
                     "units": units,
@@ -134,7 +162,8 @@ def _scores(
     counts = ("doc_id", "text_hash", *STATISTICS, "content_chars", "units")
     numbers = ", ".join(f"{name} long" for name in counts)
     hashed = texts.selectExpr("*", "xxhash64(lang) AS lang_hash", "xxhash64(text) AS text_hash")
-    scored = map_batches(hashed, score, f"{numbers}, lang string, missing array<long>")
+    layout = f"{numbers}, lang string, own_lang string, missing array<long>"
+    scored = map_batches(hashed, score, layout)
     scored = hold(scored.withColumn("row", F.monotonically_increasing_id()))
     if frequent.complete:
         return scored
@@ -152,12 +181,13 @@ def _scores(
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's band, from histograms of all its distinct texts."""
+    """Each language's band, from histograms of all its distinct texts that pass the base rules."""
     quartiles = "percentile(step / 1000D, array(0.25, 0.5, 0.75), count)"
     spread = f"{literal(rules.deviations / NORMAL_IQR)} * (quartiles[2] - quartiles[0])"
     bins = named(step="rint(1000 * entropy)", size="rint(8 * ln(content_chars))")
     return (
-        scored.select("lang", "text_hash", *bins)
+        scored.where("NOT base_failed AND entropy IS NOT NULL")
+        .select("lang", "text_hash", *bins)
         .distinct()
         .groupBy("lang", "step", "size")
         .count()
@@ -169,9 +199,9 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
                 documents="sum(count)",
             )
         )
-        .where(f"documents >= {rules.min_documents}")
         .selectExpr(
             "lang",
+            "documents",
             "usual_chars",
             "quartiles[1] AS centre",
             f"greatest({spread}, {literal(math.log(rules.min_factor))}) AS reach",

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from statistics import median
 
 import pytest
 
@@ -116,6 +117,35 @@ def test_copies_in_a_third_of_the_rows_change_no_verdict(spark):
         assert found[doc_id] == alone[texts.index(text)] | {"doc_id": doc_id}
 
 
+@pytest.mark.parametrize("common", [40, 6])
+def test_rare_languages_are_judged_with_the_whole_corpus(spark, common):
+    clean = [prose(seed, 300) for seed in range(common + 1)]
+    texts = [*clean, padded(100), *[noise(1, 2000)] * 12]
+    langs = ["en"] * common + ["eu", "eu"] + [None] * 12
+    found = by_id(quality_verdicts(documents(spark, texts, langs=langs)))
+    assert [found[at]["kept"] for at in range(len(clean) + 1)] == [True] * len(clean) + [False]
+    pooled = PlainKneserNey(list(set(texts)), 5)
+    centre = median(map(pooled.perplexity, set(texts)))
+    own = {"en": PlainKneserNey(clean[:common], 5)} if common >= 10 else {}
+    for doc_id, (text, lang) in enumerate(zip(texts, langs)):
+        expected = own.get(lang, pooled).perplexity(text)
+        assert not found[doc_id]["base_failed"]
+        assert found[doc_id]["perplexity"] == pytest.approx(expected, rel=1e-4)
+        if lang not in own:
+            low, high = found[doc_id]["min_perplexity"], found[doc_id]["max_perplexity"]
+            assert math.sqrt(low * high) == pytest.approx(centre, rel=1e-3)
+            assert found[doc_id]["kept"] == (centre / 1.25 <= expected <= 1.25 * centre)
+
+
+def test_rare_languages_get_a_band_under_a_given_model(spark):
+    known = [prose(seed, 300) for seed in range(100, 140)]
+    model = train_kneser_ney(documents(spark, known, langs=["en", "eu"] * 20))
+    texts = [*(prose(seed, 300) for seed in range(21)), padded(21)]
+    docs = documents(spark, texts, langs=["en"] * 20 + ["eu"] * 2)
+    found = by_id(quality_verdicts(docs, model=model))
+    assert [found[at]["kept"] for at in range(22)] == [True] * 21 + [False]
+
+
 def test_sample_keeps_good_documents_and_rejects_poor_ones(spark):
     found = by_id(queries.perplexity_quality(spark, SAMPLE))
     for row in sample_rows("documents"):
