@@ -25,7 +25,8 @@ _NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
 _STREET_TYPE = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd)"
 _SECRET_LABEL = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|secret[_-]?key)"
 
-# Earlier kinds win where two could match. Every repetition is bounded or possessive.
+# Earlier kinds win where two could match. Every repetition is bounded or possessive, except that
+# a labelled secret runs to its end and steps back once, to its last letter or digit.
 KINDS = (
     Kind(
         "email",
@@ -41,7 +42,7 @@ KINDS = (
         "secret",
         rf"{_SECRET_LABEL}[\x22\x27]? {{0,3}}(?:= {{0,3}}[\x22\x27]?|: {{0,3}}[\x22\x27]"
         r"|: {0,3}(?=\S{0,64}\d))|Bearer (?=\S{0,64}\d)",
-        r"[\p{L}\p{N}][^\s\x22\x27,;&<>]{4,4096}[\p{L}\p{N}]",
+        r"[\p{L}\p{N}][^\s\x22\x27,;&<>]{4,}[\p{L}\p{N}]",
     ),
     Kind("iban", "", r"[A-Z]{2}\d\d ?[0-9A-Z]{4} ?\d{4}(?: ?[0-9A-Z]{4}){1,5}(?: ?\d{1,3})?"),
     Kind("phone", r"(?:\+1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"),

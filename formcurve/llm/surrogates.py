@@ -16,6 +16,9 @@ EXACT_ATTEMPTS = 3
 ENTITY = ("kind", "value", "female")
 TAKES_NAME = "kind IN ('given_name', 'family_name', 'street')"
 
+# Worked out once per value: asking for each character would take the square of its length.
+IS_HEX = "kind IN ('secret', 'ipv6', 'mac') AND value RLIKE '^[0-9A-Fa-f:-]+$'"
+
 
 def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """The ``surrogate`` of each distinct ``kind`` and ``value``. Given names follow ``female``.
@@ -53,7 +56,8 @@ def _proposals(entities: DataFrame, secret: str, attempt: int) -> DataFrame:
     inner = f"sha2(concat_ws('|', secret, kind, {attempt}, choice, value), 256)"
     extra = max(attempt - EXACT_ATTEMPTS + 1, 0)
     return (
-        entities.selectExpr("*", f"explode(sequence(1, {PROPOSALS})) AS choice")
+        entities.selectExpr("*", f"explode(array({IS_HEX})) AS is_hex")
+        .selectExpr("*", f"explode(sequence(1, {PROPOSALS})) AS choice")
         .withColumn("secret", key)
         .selectExpr("* EXCEPT (secret)", f"sha2(concat(secret, {inner}), 256) AS seed")
         .selectExpr("*", f"explode(array({_scrambled(extra)})) AS scrambled")
@@ -89,14 +93,13 @@ def _scrambled(extra: int) -> str:
     def draw(alphabet: str) -> str:
         return f"substr({literal(alphabet)}, 1 + {_below(len(alphabet), 'i')}, 1)"
 
-    is_hex = "kind IN ('secret', 'ipv6', 'mac') AND value RLIKE '^[0-9A-Fa-f:-]+$'"
     classes = " ".join(
         f"WHEN c RLIKE {literal(members)} THEN {draw(alphabet)}"
         for members, alphabet in ALPHABETS.items()
     )
     redrawn = f"""CASE
-        WHEN c BETWEEN 'a' AND 'f' AND {is_hex} THEN {draw(string.ascii_lowercase[:6])}
-        WHEN c BETWEEN 'A' AND 'F' AND {is_hex} THEN {draw(string.ascii_uppercase[:6])}
+        WHEN c BETWEEN 'a' AND 'f' AND is_hex THEN {draw(string.ascii_lowercase[:6])}
+        WHEN c BETWEEN 'A' AND 'F' AND is_hex THEN {draw(string.ascii_uppercase[:6])}
         {classes} ELSE c
     END"""
     characters = f"split(concat(repeat(left(value, 1), {extra}), value), '')"
