@@ -51,7 +51,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def refresh(options: Options) -> int:
     """Load the responses, rebuild the marts, test them and publish what changed."""
     report = refreshing.run_refresh(
-        _session(), options.input, options.warehouse, options.as_of, options.incremental
+        _session(),
+        options.input,
+        options.warehouse,
+        options.as_of,
+        options.incremental,
+        options.gzip,
     )
     return 0 if report.succeeded else 1
 
@@ -122,7 +127,7 @@ def check(options: Options) -> int:
 def export(options: Options) -> None:
     """Write the stored marts as JSON for the dashboard."""
     write = publish.publish_changes if options.changed_only else publish.export_dashboard
-    write(_warehouse(options))
+    write(_warehouse(options), options.gzip)
 
 
 def findings(options: Options) -> None:
@@ -186,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
             "help": "last day to cover (default: today)",
         },
         "--incremental": {"action": "store_true", "help": "restate only the days that changed"},
+        "--gzip": {"action": "store_true", "help": "write the exports as .json.gz"},
     }
     parser = argparse.ArgumentParser(prog="formcurve", description="Training analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -198,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(flag, **shared[flag])
         return subparser
 
-    add(refresh, "--input", "--warehouse", "--as-of", "--incremental")
+    add(refresh, "--input", "--warehouse", "--as-of", "--incremental", "--gzip")
     add(bootstrap, "--input", "--warehouse", "--as-of")
     add(load, "--input", "--warehouse", "--as-of").add_argument("feed", choices=FEEDS)
     loading = add(load_responses, "--warehouse", "--as-of")
@@ -216,7 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     add(import_database, "--warehouse").add_argument("file", type=Path)
     add(build, "--warehouse", "--as-of", "--incremental")
     add(check, "--warehouse")
-    add(export, "--warehouse").add_argument(
+    add(export, "--warehouse", "--gzip").add_argument(
         "--changed-only", action="store_true", help="write only files whose records differ"
     )
     add(findings, "--warehouse").add_argument(

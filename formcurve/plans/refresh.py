@@ -38,13 +38,18 @@ class RefreshReport:
 
 
 def run_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str, as_of: date, incremental: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    as_of: date,
+    incremental: bool = False,
+    compressed: bool = False,
 ) -> RefreshReport:
     """Load the input folder's responses into the warehouse at ``output_dir`` and publish the marts.
 
     The first failure skips all later steps, so a mart that fails its tests is never published.
     Rejected responses are quarantined and fail nothing. Every step may be repeated, so after a
-    stop the refresh is simply started again.
+    stop the refresh is simply started again. With ``compressed``, the exports are gzipped.
     """
     warehouse = Warehouse(spark, output_dir)
     build = marts.refresh_marts if incremental else marts.materialize_marts
@@ -56,7 +61,7 @@ def run_refresh(
             "load athletes": lambda: _load_athletes(warehouse, input_dir),
             "build marts": lambda: build(warehouse, as_of),
             "test keys": lambda: checks.require_sound_keys(warehouse),
-            "publish": lambda: publish.publish_changes(warehouse),
+            "publish": lambda: publish.publish_changes(warehouse, compressed),
         }
     )
 
