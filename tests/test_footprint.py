@@ -58,3 +58,10 @@ def test_overlapping_writes_restore_a_setting_when_the_last_one_ends(spark):
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
     second.close()
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_publishing_changes_writes_compressed_files(spark, scratch, tmp_path):
+    tables = write_tables(tmp_path / "in", activities_raw=[activity("i1", "2026-10-12")])
+    report = builds.publish_changed_exports(spark, tables.folder)
+    assert [row.status for row in report.collect()] == ["unchanged"] * 5
+    assert [path.suffix for path in Path(scratch.root).glob("dashboard/*/*")] == [".gz"] * 5
