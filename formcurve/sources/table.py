@@ -14,6 +14,8 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 
 from formcurve.functions.expressions import named
+from formcurve.operators.sieve import split_by_keys
+from formcurve.session import overridden
 from formcurve.sources.files import Files, staged, write_parquet
 from formcurve.sources.journal import Entry, Journal
 from formcurve.sources.partitions import UNPLACED, Partitioning, first_day
@@ -23,6 +25,10 @@ Note = Entry
 # Each partition's value, and the write that holds it.
 Writes = list[tuple[int, str]]
 
+# A task that copies rows keeps a file open for up to so many partitions, rather than sort them.
+OPEN_FILES = 100
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class Table:
     """The table under ``path``. It is meant to have one writer at a time.
@@ -99,13 +105,21 @@ class Table:
     def rewrite(
         self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], note: Note | None = None
     ) -> None:
-        """Replace the partitions in which the keys lie by what ``change`` makes of their rows."""
+        """Replace the stored rows that have the keys by what ``change`` makes of them.
+
+        ``change`` may also get some rows with other keys, and must return those as they are. The
+        remaining rows of the keys' partitions are copied from file to file, without a shuffle.
+        """
         version = self.version
         last = self._commits.read(version)
         touched = None if "adopted" in last else self._partitions_of(keys)
         kept = [(value, write) for value, write in self._writes(version) if value not in touched]
-        rows = change(self._rows(version, self._among(touched)))
-        self._write(version, kept, rows, note or last.get("note", {}))
+        stored = self._rows(version, self._among(touched))
+        near, copied = split_by_keys(stored, keys[self.key])
+        rows = change(near)
+        if "adopted" in last:
+            rows, copied = rows.unionByName(copied, allowMissingColumns=True), None
+        self._write(version, kept, rows, note or last.get("note", {}), copied)
 
     def upsert(
         self, rows: DataFrame, withdrawn: DataFrame | None = None, note: Note | None = None
@@ -158,14 +172,30 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*self.folders_in_use(version))
 
-    def _write(self, version: int, kept: Writes, rows: DataFrame, note: Note) -> None:
-        """Spark gathers each partition's rows, and splits a large one over several tasks."""
+    def _write(
+        self,
+        version: int,
+        kept: Writes,
+        rows: DataFrame,
+        note: Note,
+        copied: DataFrame | None = None,
+    ) -> None:
+        """Spark gathers each partition's rows, and splits a large one over several tasks.
+
+        The ``copied`` rows lie together already, and are written by the tasks that read them.
+        """
         columns, write = self.partitioning.columns, uuid.uuid4().hex
         folder = f"{self.path}/data/write={write}"
         placed = rows.select("*", *named(**columns))
         if self.partitioning.by_id or self.partitioning.by_date:
             placed = placed.hint("rebalance", *columns).sortWithinPartitions(*columns, *self.key)
-        write_parquet(placed, folder, *columns)
+        if copied is None:
+            write_parquet(placed, folder, *columns)
+        else:
+            in_place = copied.select("*", *named(**columns))
+            placed = placed.unionByName(in_place, allowMissingColumns=True)
+            with overridden(placed.sparkSession, OPEN_FILES_SETTING, str(OPEN_FILES)):
+                write_parquet(placed, folder, *columns)
         values = [name.partition("=")[2] for name in self._files.names(folder)]
         writes = sorted([*kept, *((int(value), write) for value in values if value)])
         schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)

@@ -1,17 +1,19 @@
 """What the jobs shuffle, write and leave on disk."""
 
 import time
+import uuid
 from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
+from formcurve.operators import sieve
 from formcurve.queries import builds
 from formcurve.session import overridden
 from formcurve.sources.exports import EXPORTS, read_records
 from formcurve.sources.files import SHUFFLE_CLEANUP_SETTING
 from formcurve.sources.warehouse import Warehouse
-from tests.support import activity, write_tables
+from tests.support import activity, assert_same_rows, settings, write_tables
 
 
 @pytest.fixture
@@ -21,6 +23,25 @@ def scratch(warehouse, monkeypatch):
     return warehouse
 
 
+@pytest.fixture
+def shuffled_rows(spark):
+    """Runs an action as if nothing fitted a broadcast, and counts the rows that it shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def count(action):
+        group = uuid.uuid4().hex
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            action()
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+    yield count
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def calendar(spark, athletes=200, days=100):
     return spark.range(athletes * days).selectExpr(
         f"string(id DIV {days}) AS athlete_id",
@@ -65,3 +86,21 @@ def test_publishing_changes_writes_compressed_files(spark, scratch, tmp_path):
     report = builds.publish_changed_exports(spark, tables.folder)
     assert [row.status for row in report.collect()] == ["unchanged"] * 5
     assert [path.suffix for path in Path(scratch.root).glob("dashboard/*/*")] == [".gz"] * 5
+
+
+@pytest.mark.parametrize("max_words", [1, sieve.MAX_WORDS])
+def test_a_sieve_loses_no_row_and_misses_no_key_even_when_full(spark, monkeypatch, max_words):
+    monkeypatch.setattr(sieve, "MAX_WORDS", max_words)
+    rows = spark.range(2000).selectExpr("id", "nullif(id % 1000, 0) AS key")
+    keys = spark.range(50).selectExpr("int(nullif(id, 0)) AS key")
+    near, apart = ([row.id for row in part.collect()] for part in sieve.split_by_keys(rows, keys))
+    assert sorted(near + apart) == list(range(2000))
+    assert all(number % 1000 >= 50 for number in apart)
+
+
+def test_an_upsert_does_not_shuffle_the_rows_that_it_keeps(spark, warehouse, shuffled_rows):
+    table, days = warehouse.table("daily"), calendar(spark)
+    table.replace(days)
+    edited = days.where("athlete_id = '7'").selectExpr("* EXCEPT (load)", "-1D AS load")
+    assert 0 < shuffled_rows(lambda: table.upsert(edited)) < 2000
+    assert_same_rows(table.read(), days.where("athlete_id <> '7'").union(edited))
