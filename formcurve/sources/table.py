@@ -75,6 +75,20 @@ class Table:
         after = self._rows(until, written)
         return self._rows(version, written) if version else after.where("false"), after
 
+    def changed_since(self, version: int, until: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """:meth:`written_since`, without most of the rows that were only copied.
+
+        Both sides lose the same rows, so they differ just as the whole versions do.
+        """
+        until = until or self.version
+        before, after = self.written_since(version, until)
+        writes = [self._commits.read(step + 1).get("keys") for step in range(version, until)]
+        if not writes or not all(writes):
+            return before, after
+        reader = self.spark.read.schema(after[self.key].schema)
+        keys = reader.parquet(*map(self._keys_folder, writes))
+        return split_by_keys(before, keys)[0], split_by_keys(after, keys)[0]
+
     def first_day_written_since(self, version: int) -> date | None:
         """Where the earliest period written since a version begins; None if there is none."""
         periods = self._written_between(version, self.version)
@@ -100,7 +114,8 @@ class Table:
         version = self.version
         first = self.partitioning.period_of(since) if since else -math.inf
         kept = [(period, write) for period, write in self._writes(version) if period < first]
-        self._write(version, kept, rows, note or {})
+        commit = self._write(uuid.uuid4().hex, kept, rows)
+        self._commits.append({**commit, "note": note or {}}, after=version)
 
     def rewrite(
         self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], note: Note | None = None
@@ -112,14 +127,18 @@ class Table:
         """
         version = self.version
         last = self._commits.read(version)
+        write = uuid.uuid4().hex
+        keys = self._noted_keys(keys, version, write)
         touched = None if "adopted" in last else self._partitions_of(keys)
         kept = [(value, write) for value, write in self._writes(version) if value not in touched]
         stored = self._rows(version, self._among(touched))
-        near, copied = split_by_keys(stored, keys[self.key])
+        near, copied = split_by_keys(stored, keys)
         rows = change(near)
         if "adopted" in last:
             rows, copied = rows.unionByName(copied, allowMissingColumns=True), None
-        self._write(version, kept, rows, note or last.get("note", {}), copied)
+        commit = self._write(write, kept, rows, copied)
+        note = note or last.get("note", {})
+        self._commits.append({**commit, "note": note, "keys": write}, after=version)
 
     def upsert(
         self, rows: DataFrame, withdrawn: DataFrame | None = None, note: Note | None = None
@@ -139,6 +158,16 @@ class Table:
                 keys, lambda old: added.unionByName(old.join(keys, self.key, "left_anti")), note
             )
 
+    def _keys_folder(self, write: str) -> str:
+        return f"{self.path}/keys/{write}"
+
+    def _noted_keys(self, keys: DataFrame, version: int, write: str) -> DataFrame:
+        """Keep a write's keys beside the table, in the types that they have in it."""
+        schema, folder = self._scan(version)[self.key].schema, self._keys_folder(write)
+        typed = keys.select(*(keys[field.name].cast(field.dataType) for field in schema))
+        write_parquet(typed, folder)
+        return self.spark.read.schema(schema).parquet(folder)
+
     def _writes(self, version: int) -> Writes:
         return list(map(tuple, self._commits.read(version).get("writes", [])))
 
@@ -173,19 +202,13 @@ class Table:
         return reader.parquet(*self.folders_in_use(version))
 
     def _write(
-        self,
-        version: int,
-        kept: Writes,
-        rows: DataFrame,
-        note: Note,
-        copied: DataFrame | None = None,
-    ) -> None:
+        self, write: str, kept: Writes, rows: DataFrame, copied: DataFrame | None = None
+    ) -> Entry:
         """Spark gathers each partition's rows, and splits a large one over several tasks.
 
         The ``copied`` rows lie together already, and are written by the tasks that read them.
         """
-        columns, write = self.partitioning.columns, uuid.uuid4().hex
-        folder = f"{self.path}/data/write={write}"
+        columns, folder = self.partitioning.columns, f"{self.path}/data/write={write}"
         placed = rows.select("*", *named(**columns))
         if self.partitioning.by_id or self.partitioning.by_date:
             placed = placed.hint("rebalance", *columns).sortWithinPartitions(*columns, *self.key)
@@ -199,4 +222,4 @@ class Table:
         values = [name.partition("=")[2] for name in self._files.names(folder)]
         writes = sorted([*kept, *((int(value), write) for value in values if value)])
         schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        self._commits.append({"writes": writes, "schema": schema, "note": note}, after=version)
+        return {"writes": writes, "schema": schema}

@@ -28,7 +28,7 @@ class Followed:
 
     def changes_since(self, version: int) -> DataFrame:
         """The rows added and removed since a version; an edit is one of each."""
-        written = self._table.written_since(version, until=self.version)
+        written = self._table.changed_since(version, until=self.version)
         return snapshot_changes(*(rows.select(*self._columns) for rows in written))
 
 

@@ -13,6 +13,7 @@ from formcurve.session import overridden
 from formcurve.sources.exports import EXPORTS, read_records
 from formcurve.sources.files import SHUFFLE_CLEANUP_SETTING
 from formcurve.sources.warehouse import Warehouse
+from formcurve.streaming.ledger import Followed
 from tests.support import activity, assert_same_rows, settings, write_tables
 
 
@@ -104,3 +105,20 @@ def test_an_upsert_does_not_shuffle_the_rows_that_it_keeps(spark, warehouse, shu
     edited = days.where("athlete_id = '7'").selectExpr("* EXCEPT (load)", "-1D AS load")
     assert 0 < shuffled_rows(lambda: table.upsert(edited)) < 2000
     assert_same_rows(table.read(), days.where("athlete_id <> '7'").union(edited))
+
+
+def test_following_a_table_compares_only_rows_near_its_edits(spark, warehouse, shuffled_rows):
+    table, days, found = warehouse.table("daily"), calendar(spark), []
+
+    def follow():
+        changes = Followed(table, ("load",)).changes_since(1)
+        found[:] = sorted((row.change_type, row.load) for row in changes.collect())
+
+    table.replace(days)
+    table.upsert(days.where("load = 5").selectExpr("* EXCEPT (load)", "-1D AS load"))
+    table.upsert(days.where("load = 6"), withdrawn=days.where("load = 99"))
+    assert 0 < shuffled_rows(follow) < 2000
+    assert found == [("added", -1), ("removed", 5), ("removed", 99)]
+    table.replace(days.where("load <> 1234"))
+    follow()
+    assert found == [("removed", 1234)]
