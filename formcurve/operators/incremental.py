@@ -23,6 +23,7 @@ from formcurve.operators.days import (
     dated_activities,
 )
 from formcurve.operators.fitness import SERIES, SERIES_COLUMNS, fitness_fatigue
+from formcurve.operators.sieve import split_by_keys
 from formcurve.operators.skew import salted_lookup, sized_lookup
 from formcurve.operators.weather import LOCATION_DAY, WEATHER_COLUMNS, weather_days, with_location
 from formcurve.schemas import BODY_READINGS
@@ -93,7 +94,8 @@ class Restatement:
             "calendar_date <= valid_through"
         )
         marked = revised.selectExpr("*", "true AS is_revised")
-        paired = salted_lookup(with_location(valid, athletes), marked, LOCATION_DAY, "athlete_id")
+        near, _ = split_by_keys(with_location(valid, athletes), revised.select(*LOCATION_DAY))
+        paired = salted_lookup(near, marked, LOCATION_DAY, "athlete_id")
         return paired.where("is_revised").selectExpr(*DAILY_COLUMNS)
 
     def _with_validity(self, rows: DataFrame, spread_by: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the jobs shuffle, write and leave on disk."""
 
+import json
 import time
 import uuid
 from contextlib import ExitStack
@@ -8,13 +9,16 @@ from pathlib import Path
 import pytest
 
 from formcurve.operators import sieve
+from formcurve.plans import daily, ingest
 from formcurve.queries import builds
+from formcurve.queries.dates import STORED_THROUGH
 from formcurve.session import overridden
 from formcurve.sources.exports import EXPORTS, read_records
 from formcurve.sources.files import SHUFFLE_CLEANUP_SETTING
+from formcurve.sources.inputs import scan_table
 from formcurve.sources.warehouse import Warehouse
 from formcurve.streaming.ledger import Followed
-from tests.support import activity, assert_same_rows, settings, write_tables
+from tests.support import activity, assert_same_rows, payload, settings, write_tables
 
 
 @pytest.fixture
@@ -43,6 +47,21 @@ def shuffled_rows(spark):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+@pytest.fixture(scope="module")
+def one_edit(tmp_path_factory):
+    """Tables with 5,000 activities, and a response that gives one of them its calories."""
+    stored = [activity(f"i{n}", f"2026-10-{n % 14 + 1:02}", f"a{n % 101}") for n in range(5000)]
+    edit = {"id": "i0", "icu_athlete_id": "a0", "start_date_local": "2026-10-01T00:00:00"}
+    response = payload(1, json.dumps([edit | {"calories": 300}]))
+    folder = tmp_path_factory.mktemp("edit")
+    return write_tables(folder, activities_raw=stored, activity_payloads=[response])
+
+
+def load_responses(warehouse, tables):
+    responses = scan_table(warehouse.spark, tables.folder, "activity_payloads")
+    ingest.load_deliveries(warehouse, ingest.ACTIVITIES, responses, STORED_THROUGH)
+
+
 def calendar(spark, athletes=200, days=100):
     return spark.range(athletes * days).selectExpr(
         f"string(id DIV {days}) AS athlete_id",
@@ -122,3 +141,12 @@ def test_following_a_table_compares_only_rows_near_its_edits(spark, warehouse, s
     table.replace(days.where("load <> 1234"))
     follow()
     assert found == [("removed", 1234)]
+
+
+def test_a_refresh_shuffles_no_untouched_activities(warehouse, one_edit, shuffled_rows):
+    warehouse.start_from(one_edit.folder, *daily.MART_SOURCES)
+    daily.build_daily(warehouse, STORED_THROUGH)
+    load_responses(warehouse, one_edit)
+    assert 0 < shuffled_rows(lambda: daily.refresh_daily(warehouse, STORED_THROUGH)) < 1000
+    (day,) = warehouse.table("daily").read().where("total_calories > 0").collect()
+    assert (day.athlete_id, day.calendar_date.day, day.total_calories) == ("a0", 1, 300)
