@@ -124,9 +124,9 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def write_parquet(rows: DataFrame, folder: str, *partition_by: str, mode: str = "error") -> None:
-    """Write rows, so that a job needs the disk of its largest shuffle and not that of all."""
+    """Write rows compactly, since every version is kept, and free the shuffles behind them."""
     with freeing_shuffles(rows.sparkSession):
-        rows.write.parquet(folder, mode, list(partition_by) or None)
+        rows.write.parquet(folder, mode, list(partition_by) or None, compression="zstd")
 
 
 def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:

@@ -6,11 +6,12 @@ import uuid
 from contextlib import ExitStack
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from formcurve.operators import sieve
 from formcurve.plans import daily, ingest
-from formcurve.queries import builds
+from formcurve.queries import builds, streams
 from formcurve.queries.dates import STORED_THROUGH
 from formcurve.session import overridden
 from formcurve.sources.exports import EXPORTS, read_records
@@ -62,6 +63,11 @@ def load_responses(warehouse, tables):
     ingest.load_deliveries(warehouse, ingest.ACTIVITIES, responses, STORED_THROUGH)
 
 
+def codecs(folder):
+    files = map(pq.read_metadata, Path(folder).rglob("*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
 def calendar(spark, athletes=200, days=100):
     return spark.range(athletes * days).selectExpr(
         f"string(id DIV {days}) AS athlete_id",
@@ -150,3 +156,9 @@ def test_a_refresh_shuffles_no_untouched_activities(warehouse, one_edit, shuffle
     assert 0 < shuffled_rows(lambda: daily.refresh_daily(warehouse, STORED_THROUGH)) < 1000
     (day,) = warehouse.table("daily").read().where("total_calories > 0").collect()
     assert (day.athlete_id, day.calendar_date.day, day.total_calories) == ("a0", 1, 300)
+
+
+def test_the_versions_that_a_stream_writes_are_compact(spark, scratch, one_edit):
+    stored = streams.stream_activity_upsert(spark, one_edit.folder)
+    assert stored.selectExpr("count(*)", "sum(calories)").first() == (5000, 300)
+    assert codecs(scratch.path("tables")) == {"ZSTD"}
