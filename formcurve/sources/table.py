@@ -134,7 +134,7 @@ class Table:
         stored = self._rows(version, self._among(touched))
         near, copied = split_by_keys(stored, keys)
         rows = change(near)
-        if "adopted" in last:
+        if "adopted" in last and self._is_scattered(stored):
             rows, copied = rows.unionByName(copied, allowMissingColumns=True), None
         commit = self._write(write, kept, rows, copied)
         note = note or last.get("note", {})
@@ -181,6 +181,11 @@ class Table:
         value = self.partitioning.columns[self.partitioning.outermost]
         return set(keys.selectExpr(f"collect_set({value})").first()[0])
 
+    def _is_scattered(self, rows: DataFrame) -> bool:
+        """Whether a task that copied the rows as it reads them would write too many small files."""
+        files = rows.select(*named(task="spark_partition_id()", **self.partitioning.columns))
+        return not files.distinct().groupBy("task").count().where(f"count > {OPEN_FILES}").isEmpty()
+
     def _among(self, partitions: Iterable[int] | None) -> str:
         if partitions is None:
             return "true"

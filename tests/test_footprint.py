@@ -11,7 +11,7 @@ import pytest
 
 from formcurve.operators import sieve
 from formcurve.plans import daily, ingest
-from formcurve.queries import builds, streams
+from formcurve.queries import builds, loads, streams
 from formcurve.queries.dates import STORED_THROUGH
 from formcurve.session import overridden
 from formcurve.sources.exports import EXPORTS, read_records
@@ -162,3 +162,19 @@ def test_the_versions_that_a_stream_writes_are_compact(spark, scratch, one_edit)
     stored = streams.stream_activity_upsert(spark, one_edit.folder)
     assert stored.selectExpr("count(*)", "sum(calories)").first() == (5000, 300)
     assert codecs(scratch.path("tables")) == {"ZSTD"}
+
+
+def test_a_first_load_does_not_shuffle_the_given_table(spark, scratch, one_edit, shuffled_rows):
+    assert 0 < shuffled_rows(lambda: loads.ingest_activities(spark, one_edit.folder)) < 500
+    stored = ingest.ACTIVITIES.stored(scratch)
+    assert stored.selectExpr("count(*)", "sum(calories)").first() == (5000, 300)
+
+
+def test_scattered_adopted_rows_are_gathered(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("formcurve.sources.table.OPEN_FILES", 1)
+    table, days, given = warehouse.table("daily"), calendar(spark, 10), str(tmp_path / "given")
+    days.repartition(8).write.parquet(given)
+    table.adopt(given, "athlete_id string, calendar_date date, load double")
+    table.upsert(days.where("load = 5"))
+    assert len(table.read().inputFiles()) == 2
+    assert_same_rows(table.read(), days)
