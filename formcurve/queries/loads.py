@@ -135,7 +135,7 @@ def diary_snapshot_changes(
     table = warehouse.table(feed.table)
     before_load = table.version
     ingest.load_deliveries(warehouse, feed, scan_table(spark, folder, feed.deliveries), as_of)
-    return snapshot_changes(*map(activity_diary, table.written_since(before_load)))
+    return snapshot_changes(*map(activity_diary, table.changed_since(before_load)))
 
 
 def _ingest(spark: SparkSession, folder: str, feed: ingest.Feed, as_of: date) -> DataFrame:

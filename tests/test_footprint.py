@@ -178,3 +178,12 @@ def test_scattered_adopted_rows_are_gathered(spark, warehouse, tmp_path, monkeyp
     table.upsert(days.where("load = 5"))
     assert len(table.read().inputFiles()) == 2
     assert_same_rows(table.read(), days)
+
+
+def test_diary_changes_are_found_without_shuffling_the_diary(spark, one_edit, shuffled_rows):
+    def compare():
+        changes = loads.diary_snapshot_changes(spark, one_edit.folder)
+        found = sorted(changes["change_type", "activity_id", "calories"].collect())
+        assert found == [("added", "i0", 300), ("removed", "i0", None)]
+
+    assert 0 < shuffled_rows(compare) < 500
