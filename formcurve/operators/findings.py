@@ -13,6 +13,9 @@ from formcurve.operators.cleaning import complete_cases, filter_activities
 from formcurve.operators.performance import diary_with_form, form_tests
 from formcurve.operators.significance import ALPHA, denoised, required_n, trend_test, welch_t_test
 
+# About so many days are sorted by one task.
+DAYS_PER_TASK = 500_000
+
 
 def athlete_findings(
     diary: DataFrame, series: DataFrame, daily: DataFrame, as_of: date, segments: Segments
@@ -25,14 +28,17 @@ def athlete_findings(
     placed = complete_cases(diary, ("athlete_id", "activity_date"))
     around = welch_t_test(label_segments(placed, segments), PERFORMANCE_METRICS)
     since = trend_test(filter_activities(placed, start=segments.post_start), PERFORMANCE_METRICS)
-    active = forecasts.holdout_split(forecasts.activity_baselines(daily), as_of)
+    tasks = _sorting_tasks(daily)
+    days = daily.repartition(tasks, "athlete_id")
+    series = series.repartition(tasks, "athlete_id", "calendar_date")
+    active = forecasts.holdout_split(forecasts.activity_baselines(days), as_of)
     too_few = f"coalesce(n < {required_n('r')}, true)"
     studies = [
         _tests("form", form_tests(diary_with_form(placed, series)), "test_name", "n", "r", too_few),
         _tests("weather", weather_tests(daily, "is_active_day"), "factor", "n", "statistic"),
         _tests("break", around, "metric", "n_pre + n_post", "t"),
         _tests("trend", since, "metric", "n", "r"),
-        _rows("load_backtest", forecasts.load_backtest(daily, as_of), "baseline", "n", "mae_all"),
+        _rows("load_backtest", forecasts.load_backtest(days, as_of), "baseline", "n", "mae_all"),
         _rows(
             "active_backtest",
             forecasts.activity_backtest(active),
@@ -42,6 +48,12 @@ def athlete_findings(
     return reduce(DataFrame.unionByName, studies)
 
 
+def _sorting_tasks(calendar: DataFrame) -> int:
+    """Spark would size tasks by shuffled bytes, but days take many times as much once in memory."""
+    cores = calendar.sparkSession.sparkContext.defaultParallelism
+    return max(cores, calendar.count() // DAYS_PER_TASK + 1)
+
+
 def _tests(
     study: str, tests: DataFrame, name: str, n: str, statistic: str, too_few: str = "false"
 ) -> DataFrame:

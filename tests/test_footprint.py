@@ -1,6 +1,7 @@
 """What the jobs shuffle, write and leave on disk."""
 
 import json
+import re
 import time
 import uuid
 from contextlib import ExitStack
@@ -9,17 +10,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from formcurve.operators import sieve
+from formcurve.operators import findings, sieve
+from formcurve.operators.cleaning import activity_diary
 from formcurve.plans import daily, ingest
 from formcurve.queries import builds, loads, streams
-from formcurve.queries.dates import STORED_THROUGH
+from formcurve.queries.dates import STORED_THROUGH, WINTER_BREAK
 from formcurve.session import overridden
 from formcurve.sources.exports import EXPORTS, read_records
 from formcurve.sources.files import SHUFFLE_CLEANUP_SETTING
 from formcurve.sources.inputs import scan_table
 from formcurve.sources.warehouse import Warehouse
 from formcurve.streaming.ledger import Followed
-from tests.support import activity, assert_same_rows, payload, settings, write_tables
+from tests.support import activity, assert_same_rows, payload, plan_of, settings, write_tables
 
 
 @pytest.fixture
@@ -187,3 +189,13 @@ def test_diary_changes_are_found_without_shuffling_the_diary(spark, one_edit, sh
         assert found == [("added", "i0", 300), ("removed", "i0", None)]
 
     assert 0 < shuffled_rows(compare) < 500
+
+
+def test_the_tasks_that_sort_days_for_findings_grow_with_the_days(warehouse, one_edit, monkeypatch):
+    monkeypatch.setattr(findings, "DAYS_PER_TASK", 1)
+    warehouse.start_from(one_edit.folder, *daily.MART_SOURCES)
+    daily.build_daily(warehouse, STORED_THROUGH)
+    days = warehouse.table("daily").read()
+    diary = activity_diary(warehouse.table("activities_raw").read())
+    plan = plan_of(findings.athlete_findings(diary, days, days, STORED_THROUGH, WINTER_BREAK))
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == [str(days.count() + 1)] * 3
