@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from formcurve.functions.expressions import literal, named, only_if, record
 from formcurve.functions.text import at_offset
+from formcurve.operators.sieve import split_by_keys
 from formcurve.schemas import LAYOUTS
 
 RANK_COLUMNS = ("first_rank", "last_rank")
@@ -73,8 +74,10 @@ def merged_table(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFr
 
 
 def upsert(stored: DataFrame, batch: DataFrame, rule: MergeRule) -> DataFrame:
-    """:func:`merged_table` without the ranks."""
-    return merged_table(stored, batch, rule).drop(*RANK_COLUMNS)
+    """:func:`merged_table` without the ranks. Rows that the batch cannot touch are not moved."""
+    near, apart = split_by_keys(stored, batch.select(*rule.key))
+    merged = merged_table(near, batch, rule).drop(*RANK_COLUMNS)
+    return merged.unionByName(apart.select(*rule.columns))
 
 
 def with_ranks_of(rows: DataFrame, stored: DataFrame, rule: MergeRule) -> DataFrame:

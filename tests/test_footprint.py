@@ -199,3 +199,11 @@ def test_the_tasks_that_sort_days_for_findings_grow_with_the_days(warehouse, one
     diary = activity_diary(warehouse.table("activities_raw").read())
     plan = plan_of(findings.athlete_findings(diary, days, days, STORED_THROUGH, WINTER_BREAK))
     assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == [str(days.count() + 1)] * 3
+
+
+def test_a_dry_run_does_not_shuffle_the_stored_table(spark, one_edit, shuffled_rows):
+    def merge():
+        merged = loads.upsert_activities(spark, one_edit.folder)
+        assert merged.selectExpr("count(*)", "sum(calories)").first() == (5000, 300)
+
+    assert 0 < shuffled_rows(merge) < 500
