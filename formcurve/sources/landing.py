@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formcurve.schemas import LAYOUTS, ddl
-from formcurve.sources.files import Files
+from formcurve.sources.files import Files, write_parquet
 
 # A micro-batch takes at most this much, so that a backlog is worked off in steps that commit.
 MAX_BATCH_BYTES = 256 * 1024**3
@@ -11,7 +11,7 @@ MAX_BATCH_BYTES = 256 * 1024**3
 
 def land(deliveries: DataFrame, layout: str, folder: str) -> None:
     """Add deliveries to a landing folder."""
-    deliveries.selectExpr(*LAYOUTS[layout]).write.mode("append").parquet(folder)
+    write_parquet(deliveries.selectExpr(*LAYOUTS[layout]), folder, mode="append")
 
 
 def read_landed(spark: SparkSession, layout: str, folder: str) -> DataFrame:

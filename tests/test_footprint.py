@@ -207,3 +207,9 @@ def test_a_dry_run_does_not_shuffle_the_stored_table(spark, one_edit, shuffled_r
         assert merged.selectExpr("count(*)", "sum(calories)").first() == (5000, 300)
 
     assert 0 < shuffled_rows(merge) < 500
+
+
+def test_the_series_stream_lands_and_keeps_its_rows_compactly(spark, scratch, one_edit):
+    series = streams.stream_fitness_fatigue(spark, one_edit.folder)
+    assert_same_rows(series, one_edit.defined("fitness_fatigue_form"))
+    assert codecs(scratch.path("landing")) == codecs(scratch.path("ledgers")) == {"ZSTD"}
