stream_responses_to_live_tables: scan a table once per keyed write

Symptom: Each batch scanned the stored activities three times to merge them and six more times to learn what had changed, and each live table twice to rewrite it.
Evidence: At sf0.01 on three executors the job had read 665,599 rows in 326 scans and 458 stages when it was stopped at 1,500 MB of Spark driver memory, early in the last of three batches.
Fix: One scan copies the untouched rows and sets aside those near the keys. The merge, and whatever follows the table, read only the rows set aside and their successors. Keys are counted together with their partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3711 -> 2948 s, shuffle 6.63 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 21.66 -> 11.36 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 246 -> 239 MB; at 6 GB of input CPU 13403 -> 10564 s, shuffle 47.06 -> 46.42 GB, spill 0.00 -> 0.00 GB, read 127.54 -> 67.01 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 3586 -> 3494 s, shuffle 6.31 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 21.54 -> 11.28 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 246 -> 239 MB.

@@ -1,5 +1,7 @@
 """Setting aside the rows that a set of keys cannot match, before they are shuffled for a join."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,22 @@ MAX_WORDS = 1 << 21
 MARKS = " | ".join(f"shiftleft(1L, int((sieve_hash >> {6 * n}) & 63))" for n in range(4))
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(
+    rows: DataFrame,
+    keys: DataFrame,
+    key_count: int | None = None,
+    divert: Callable[[DataFrame], DataFrame] | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """The rows that may have one of the keys, and the rest, which surely have none.
 
     No row is shuffled. The first part also holds a few rows with other keys, and more once the
-    filter is full, so an exact join must follow. ``keys`` is read twice, and should be cheap.
+    filter is full, so an exact join must follow. Without ``key_count``, ``keys`` is read twice.
+
+    Every use of a part reads ``rows`` anew. To read them once, pass ``divert``: it gets them all,
+    marked by ``is_near``, writes them, and returns those that are still wanted in the parts.
     """
-    words, kinds = min(keys.count() // KEYS_PER_WORD + 1, MAX_WORDS), dict(rows.dtypes)
+    key_count = keys.count() if key_count is None else key_count
+    words, kinds = min(key_count // KEYS_PER_WORD + 1, MAX_WORDS), dict(rows.dtypes)
     key = ", ".join(f"try_cast({name} AS {kinds[name]})" for name in keys.columns)
 
     def hashed(keyed: DataFrame) -> DataFrame:
@@ -26,5 +37,8 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
 
     sieve = hashed(keys).groupBy("sieve_word").agg(*named(sieve_bits=f"bit_or({MARKS})"))
     sifted = hashed(rows).join(F.broadcast(sieve), "sieve_word", "left")
-    may_match = F.expr(f"(({MARKS}) & ~coalesce(sieve_bits, 0L)) = 0")
-    return sifted.where(may_match)[rows.columns], sifted.where(~may_match)[rows.columns]
+    may_match = f"(({MARKS}) & ~coalesce(sieve_bits, 0L)) = 0"
+    marked = sifted.select(*rows.columns, *named(is_near=may_match))
+    if divert:
+        marked = divert(marked)
+    return marked.where("is_near")[rows.columns], marked.where("NOT is_near")[rows.columns]

@@ -13,6 +13,9 @@ ID_RANGES = 1024
 # The partition of rows that have no such number, or no date.
 UNPLACED = -1
 
+# Where a write sets aside the stored rows that it may change. No version includes this partition.
+ASIDE = -2
+
 
 @dataclass(frozen=True)
 class Partitioning:

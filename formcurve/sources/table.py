@@ -3,13 +3,17 @@
 Spark cannot overwrite files that it is reading, and an interrupted overwrite loses them. So the
 partitions that a write touches go to a new folder, and a small commit then says which folder holds
 each current partition. Reading is one plain scan. Nothing is ever deleted.
+
+A write by keys reads its partitions once. It copies most rows and sets aside those near the keys,
+then adds what becomes of these, flagged in the hidden column ``is_near``. The rows set aside and
+the flagged ones also tell what the write changed.
 """
 
 import math
 import uuid
 from collections.abc import Callable, Iterable
 from datetime import date
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +22,7 @@ from formcurve.operators.sieve import split_by_keys
 from formcurve.session import overridden
 from formcurve.sources.files import Files, staged, write_parquet
 from formcurve.sources.journal import Entry, Journal
-from formcurve.sources.partitions import UNPLACED, Partitioning, first_day
+from formcurve.sources.partitions import ASIDE, UNPLACED, Partitioning, first_day
 
 Note = Entry
 
@@ -78,13 +82,18 @@ class Table:
     def changed_since(self, version: int, until: int | None = None) -> tuple[DataFrame, DataFrame]:
         """:meth:`written_since`, without most of the rows that were only copied.
 
-        Both sides lose the same rows, so they differ just as the whole versions do.
+        Both sides lose the same rows, so they differ just as the whole versions do. After a single
+        write by keys, the copied rows are not even read.
         """
         until = until or self.version
         before, after = self.written_since(version, until)
-        writes = [self._commits.read(step + 1).get("keys") for step in range(version, until)]
+        commits = [self._commits.read(step + 1) for step in range(version, until)]
+        writes = [commit.get("keys") for commit in commits]
         if not writes or not all(writes):
             return before, after
+        if len(commits) == 1 and commits[0].get("set_aside"):
+            rewritten = self._rows(until, f"write = '{writes[0]}' AND is_near")
+            return self._set_aside(writes[0], like=before), rewritten
         reader = self.spark.read.schema(after[self.key].schema)
         keys = reader.parquet(*map(self._keys_folder, writes))
         return split_by_keys(before, keys)[0], split_by_keys(after, keys)[0]
@@ -129,16 +138,20 @@ class Table:
         last = self._commits.read(version)
         write = uuid.uuid4().hex
         keys = self._noted_keys(keys, version, write)
-        touched = None if "adopted" in last else self._partitions_of(keys)
+        key_counts = self._partitions_of(keys)
+        touched = None if "adopted" in last else set(key_counts)
         kept = [(value, write) for value, write in self._writes(version) if value not in touched]
         stored = self._rows(version, self._among(touched))
-        near, copied = split_by_keys(stored, keys)
-        rows = change(near)
-        if "adopted" in last and self._is_scattered(stored):
-            rows, copied = rows.unionByName(copied, allowMissingColumns=True), None
-        commit = self._write(write, kept, rows, copied)
-        note = note or last.get("note", {})
-        self._commits.append({**commit, "note": note, "keys": write}, after=version)
+        key_count = sum(key_counts.values())
+        in_place = not ("adopted" in last and self._is_scattered(stored))
+        if in_place:
+            near, _ = split_by_keys(stored, keys, key_count, partial(self._copy, write))
+            rows = change(near).selectExpr("*", "true AS is_near")
+        else:
+            near, apart = split_by_keys(stored, keys, key_count)
+            rows = change(near).unionByName(apart, allowMissingColumns=True)
+        commit = {**self._write(write, kept, rows), "keys": write, "set_aside": in_place}
+        self._commits.append({**commit, "note": note or last.get("note", {})}, after=version)
 
     def upsert(
         self, rows: DataFrame, withdrawn: DataFrame | None = None, note: Note | None = None
@@ -158,6 +171,12 @@ class Table:
                 keys, lambda old: added.unionByName(old.join(keys, self.key, "left_anti")), note
             )
 
+    def _data_folder(self, write: str) -> str:
+        return f"{self.path}/data/write={write}"
+
+    def _aside_folder(self, write: str) -> str:
+        return f"{self._data_folder(write)}/{self.partitioning.outermost}={ASIDE}"
+
     def _keys_folder(self, write: str) -> str:
         return f"{self.path}/keys/{write}"
 
@@ -177,9 +196,10 @@ class Table:
             return None
         return {value for value, _ in {*self._writes(since)} ^ {*self._writes(until)}}
 
-    def _partitions_of(self, keys: DataFrame) -> set[int]:
+    def _partitions_of(self, keys: DataFrame) -> dict[int, int]:
+        """The partitions in which the keys lie, each with its number of them."""
         value = self.partitioning.columns[self.partitioning.outermost]
-        return set(keys.selectExpr(f"collect_set({value})").first()[0])
+        return dict(keys.groupBy(*named(value=value)).count().collect())
 
     def _is_scattered(self, rows: DataFrame) -> bool:
         """Whether a task that copied the rows as it reads them would write too many small files."""
@@ -192,8 +212,9 @@ class Table:
         listed = ", ".join(map(str, sorted(partitions)))
         return f"{self.partitioning.outermost} IN ({listed})" if listed else "false"
 
-    def _rows(self, version: int, partitions: str) -> DataFrame:
-        return self._scan(version).where(partitions).drop("write", *self.partitioning.columns)
+    def _rows(self, version: int, wanted: str) -> DataFrame:
+        hidden = ("is_near", "write", *self.partitioning.columns)
+        return self._scan(version).where(wanted).drop(*hidden)
 
     def _open(self, version: int) -> DataFrame:
         if version == 0:
@@ -202,29 +223,35 @@ class Table:
         if "adopted" in commit:
             rows = self.spark.read.schema(commit["schema"]).parquet(commit["adopted"])
             return rows.select("*", *named(**columns))
-        schema = ", ".join([commit["schema"], "write string", *(f"{name} int" for name in columns)])
+        hidden = ("is_near boolean", "write string", *(f"{name} int" for name in columns))
+        schema = ", ".join([commit["schema"], *hidden])
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*self.folders_in_use(version))
 
-    def _write(
-        self, write: str, kept: Writes, rows: DataFrame, copied: DataFrame | None = None
-    ) -> Entry:
-        """Spark gathers each partition's rows, and splits a large one over several tasks.
+    def _copy(self, write: str, marked: DataFrame) -> DataFrame:
+        """Copy stored rows, but set aside and return those marked ``is_near``.
 
-        The ``copied`` rows lie together already, and are written by the tasks that read them.
+        The rows lie together already, and are written by the tasks that read them.
         """
-        columns, folder = self.partitioning.columns, f"{self.path}/data/write={write}"
+        columns = self.partitioning.columns
+        places = {name: f"if(is_near, {ASIDE}, {value})" for name, value in columns.items()}
+        with overridden(marked.sparkSession, OPEN_FILES_SETTING, str(OPEN_FILES + 1)):
+            write_parquet(marked.select("*", *named(**places)), self._data_folder(write), *columns)
+        self._files.make_folder(self._aside_folder(write))
+        return self._set_aside(write, like=marked)
+
+    def _set_aside(self, write: str, like: DataFrame) -> DataFrame:
+        """The rows that a write has set aside, in the columns of the given ones."""
+        return self.spark.read.schema(like.schema).parquet(self._aside_folder(write))[like.columns]
+
+    def _write(self, write: str, kept: Writes, rows: DataFrame) -> Entry:
+        """Spark gathers each partition's rows, and splits a large one over several tasks."""
+        columns, folder = self.partitioning.columns, self._data_folder(write)
         placed = rows.select("*", *named(**columns))
         if self.partitioning.by_id or self.partitioning.by_date:
             placed = placed.hint("rebalance", *columns).sortWithinPartitions(*columns, *self.key)
-        if copied is None:
-            write_parquet(placed, folder, *columns)
-        else:
-            in_place = copied.select("*", *named(**columns))
-            placed = placed.unionByName(in_place, allowMissingColumns=True)
-            with overridden(placed.sparkSession, OPEN_FILES_SETTING, str(OPEN_FILES)):
-                write_parquet(placed, folder, *columns)
-        values = [name.partition("=")[2] for name in self._files.names(folder)]
-        writes = sorted([*kept, *((int(value), write) for value in values if value)])
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        write_parquet(placed, folder, *columns, mode="append")
+        values = {int(name.partition("=")[2]) for name in self._files.names(folder, "*=*")}
+        writes = sorted([*kept, *((value, write) for value in values - {ASIDE})])
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.drop("is_near").dtypes)
         return {"writes": writes, "schema": schema}
