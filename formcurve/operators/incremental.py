stream_daily_mart_refresh: withdraw days without scanning the mart

Symptom: Each batch scanned the stored mart just to list days to withdraw, although the restated rows replace nearly all of them anyway.
Evidence: At sf0.1 on three executors, restating the first batch read 695,928 rows, the mart's 290,966 twice, and staged 18,171 changes.
Fix: A calendar has no gaps, so it can lose only the days from a removed activity up to the earliest added one. These days now come from the changes themselves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3231 -> 3632 s, shuffle 7.58 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 20.92 -> 11.15 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 15226 -> 13170 s, shuffle 52.44 -> 52.19 GB, spill 0.00 -> 0.00 GB, read 126.50 -> 67.66 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 4067 -> 2949 s, shuffle 7.36 -> 7.34 GB, spill 0.00 -> 0.00 GB, read 20.66 -> 11.00 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -30,13 +30,24 @@ from formcurve.schemas import BODY_READINGS
 
 
 def earliest_changes(*changed_days: DataFrame, stored_through: date) -> DataFrame:
-    """Per touched athlete, ``changed_from``: their earliest changed day within the stored range."""
-    days = reduce(DataFrame.unionByName, (rows.select(*ATHLETE_DAY) for rows in changed_days))
-    return (
-        days.where(f"calendar_date <= {literal(stored_through)}")
-        .groupBy("athlete_id")
-        .agg(*named(changed_from="min(calendar_date)"))
+    """Per touched athlete, ``changed_from``: their earliest changed day within the stored range.
+
+    Activities decide which days are tracked, so their changes, and no others, must come with a
+    ``change_type``. ``removed_from`` and ``added_from`` are the earliest days of either type.
+    """
+
+    def typed(rows: DataFrame) -> DataFrame:
+        change_type = "change_type" if "change_type" in rows.columns else "string(NULL)"
+        return rows.select(*ATHLETE_DAY, *named(change_type=change_type))
+
+    earliest = named(
+        changed_from="min(calendar_date)",
+        removed_from="min(calendar_date) FILTER (WHERE change_type = 'removed')",
+        added_from="min(calendar_date) FILTER (WHERE change_type = 'added')",
     )
+    days = reduce(DataFrame.unionByName, map(typed, changed_days))
+    within = days.where(f"calendar_date <= {literal(stored_through)}")
+    return within.groupBy("athlete_id").agg(*earliest)
 
 
 def resuming_day(touched: DataFrame, stored_through: date) -> date:
@@ -67,8 +78,15 @@ class Restatement:
         return self.touched.count()
 
     def outdated_keys(self) -> DataFrame:
-        """The stored days to withdraw. Those still tracked come back among the restated rows."""
-        return self._pending(self.stored.select(*ATHLETE_DAY), "calendar_date")
+        """The stored days to withdraw. Those still tracked come back among the restated rows.
+
+        A calendar has no gaps, so it need not be read for this. It can lose only the days from a
+        removed activity up to the earliest added one; the restated rows replace all the others.
+        """
+        last_day = f"coalesce(date_sub(added_from, 1), {literal(self.stored_through)})"
+        return self.touched.where(f"removed_from <= {last_day}").selectExpr(
+            "athlete_id", f"explode(sequence(removed_from, {last_day})) AS calendar_date"
+        )
 
     def series(self, activities: DataFrame) -> DataFrame:
         """The restated and the new rows of a stored load series."""
@@ -100,7 +118,8 @@ class Restatement:
 
     def _with_validity(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Add ``valid_through``: the last stored day of the row's athlete that is still right."""
-        return sized_lookup(rows, self.touched, self.touched_count, ATHLETE, spread_by).selectExpr(
+        changes = self.touched.select("athlete_id", "changed_from")
+        return sized_lookup(rows, changes, self.touched_count, ATHLETE, spread_by).selectExpr(
             "* EXCEPT (changed_from)",
             f"coalesce(date_sub(changed_from, 1), {literal(self.stored_through)}) AS valid_through",
         )

@@ -8,12 +8,13 @@ import pytest
 
 from formcurve.operators import sieve
 from formcurve.operators.changes import snapshot_changes
-from formcurve.plans import ingest
-from formcurve.queries.dates import STORED_THROUGH
+from formcurve.plans import daily, ingest
+from formcurve.queries.dates import DELIVERED_THROUGH, STORED_THROUGH
 from formcurve.sources.partitions import Partitioning
 from formcurve.sources.table import Table
 from formcurve.streaming.ledger import Followed
-from tests.support import activity, frame, payload
+from tests.plain_loads import after_loads
+from tests.support import activity, assert_same_rows, frame, payload, write_tables
 
 
 @pytest.fixture
@@ -77,3 +78,32 @@ def test_null_and_repeated_keys_survive_being_set_aside(spark, tmp_path, monkeyp
     changes = {("added", None, "c"): 1, ("added", 2, "d"): 1, ("removed", 2, None): 2}
     for since, until, expected in ((1, 2, changes), (2, 3, {}), (1, 3, changes)):
         assert tally(snapshot_changes(*table.changed_since(since, until))) == expected
+
+
+def test_a_refresh_withdraws_days_without_a_scan_to_find_them(warehouse, rows_read, tmp_path):
+    edited = ("later", "earlier", "undated", "future", "first of two", "second of two")
+    stored = [activity(f"i{n}", "2026-07-01", f"a{n}", ctl=5, atl=6) for n in range(100)]
+    stored += [activity(name, "2026-09-28", name, ctl=5, atl=6) for name in (*edited, "later")]
+    stored += [
+        activity("kept second", "2026-10-02", "first of two"),
+        activity("kept first", "2026-09-20", "second of two"),
+        activity("nobody's", "2026-09-28", None),
+    ]
+    edits = [
+        *(fetched(name, "2026-10-05", name) for name in ("later", "first of two", "second of two")),
+        fetched("earlier", "2026-09-25", "earlier"),
+        fetched("undated", "2026-09-28", "undated", start_date_local=None),
+        fetched("future", "2026-10-20", "future"),
+        fetched("nobody's", "2026-10-05", None),
+    ]
+    responses = [payload(1, json.dumps(edits))]
+    given = write_tables(tmp_path / "given", activities_raw=stored, activity_payloads=responses)
+    warehouse.start_from(given.folder, *daily.MART_SOURCES)
+    daily.build_daily(warehouse, STORED_THROUGH)
+    days = warehouse.table("daily").read().count()
+    ingest.ingest(warehouse, ingest.ACTIVITIES, given.folder, DELIVERED_THROUGH)
+
+    read = rows_read(lambda: daily.refresh_daily(warehouse, STORED_THROUGH))
+    loaded = write_tables(tmp_path / "loaded", **after_loads(given, "activities_raw"))
+    assert_same_rows(warehouse.table("daily").read(), loaded.defined("daily_training_mart"))
+    assert 0 < read < 2.5 * days
