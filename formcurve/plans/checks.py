@@ -45,3 +45,9 @@ def require_sound_keys(warehouse: Warehouse) -> None:
     """Raise unless all marts pass their key tests."""
     if not marts_pass(run_key_tests(warehouse)):
         raise KeyTestFailure("A mart has repeated or null keys; see the key_tests table")
+
+
+def tested_sizes(warehouse: Warehouse) -> dict[str, int]:
+    """The rows of each calendar mart, as the last key tests counted them."""
+    results = warehouse.table("key_tests").read().where(one_of("relation", CALENDAR_MARTS))
+    return dict(results.select("relation", "rows_checked").collect())

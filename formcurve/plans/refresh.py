@@ -61,7 +61,7 @@ def run_refresh(
             "load athletes": lambda: _load_athletes(warehouse, input_dir),
             "build marts": lambda: build(warehouse, as_of),
             "test keys": lambda: checks.require_sound_keys(warehouse),
-            "publish": lambda: publish.publish_changes(warehouse, compressed),
+            "publish": lambda: _publish_tested(warehouse, compressed),
         }
     )
 
@@ -83,6 +83,11 @@ def _load_athletes(warehouse: Warehouse, input_dir: str) -> None:
         body_log.replace(scan_table(warehouse.spark, input_dir, BODY_LOG.table))
 
 
+def _publish_tested(warehouse: Warehouse, compressed: bool) -> None:
+    """Every row of a calendar that has passed has an athlete, so its tests counted its records."""
+    publish.publish_changes(warehouse, compressed, checks.tested_sizes(warehouse))
+
+
 def _run_steps(steps: dict[str, Callable[[], object]]) -> RefreshReport:
     outcomes, error = [], None
     for name, step in steps.items():

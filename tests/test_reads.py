@@ -8,13 +8,15 @@ import pytest
 
 from formcurve.operators import sieve
 from formcurve.operators.changes import snapshot_changes
-from formcurve.plans import daily, ingest
+from formcurve.plans import daily, ingest, publish
+from formcurve.plans.refresh import run_refresh
 from formcurve.queries.dates import DELIVERED_THROUGH, STORED_THROUGH
+from formcurve.sources.exports import EXPORTS, shard_count
 from formcurve.sources.partitions import Partitioning
 from formcurve.sources.table import Table
 from formcurve.streaming.ledger import Followed
 from tests.plain_loads import after_loads
-from tests.support import activity, assert_same_rows, frame, payload, write_tables
+from tests.support import activity, assert_same_rows, frame, payload, published, write_tables
 
 
 @pytest.fixture
@@ -107,3 +109,25 @@ def test_a_refresh_withdraws_days_without_a_scan_to_find_them(warehouse, rows_re
     loaded = write_tables(tmp_path / "loaded", **after_loads(given, "activities_raw"))
     assert_same_rows(warehouse.table("daily").read(), loaded.defined("daily_training_mart"))
     assert 0 < read < 2.5 * days
+
+
+def test_a_refresh_does_not_count_the_tested_marts_again(
+    spark, warehouse, rows_read, tmp_path, monkeypatch
+):
+    stored = [activity(f"i{n}", "2026-01-01", f"a{n}") for n in range(10)]
+    stored += [activity("nobody's", "2026-01-01", None), activity("undated", None, "a0")]
+    given = write_tables(tmp_path / "given", activities_raw=stored)
+    publish_changes, read, sizes = publish.publish_changes, [], []
+
+    def measured(*arguments):
+        read.append(rows_read(lambda: publish_changes(*arguments)))
+
+    def noted(size):
+        sizes.append(size)
+        return shard_count(size)
+
+    monkeypatch.setattr(publish, "publish_changes", measured)
+    monkeypatch.setattr(publish, "shard_count", noted)
+    assert run_refresh(spark, given.folder, warehouse.root, STORED_THROUGH).succeeded
+    assert sorted(sizes) == sorted(len(published(warehouse, export.name)) for export in EXPORTS)
+    assert sum(sizes) <= sum(read) < 1.1 * sum(sizes)
